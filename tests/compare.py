@@ -21,7 +21,7 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 
 def stated(folder: str, name: str) -> pa.Table:
     """The result of the named DuckDB statement."""
-    return connect(folder).execute(statements.complete(name)).to_arrow_table()
+    return connect(folder).sql(statements.complete(name)).to_arrow_table()
 
 
 def _sort_key(value: object) -> tuple:
