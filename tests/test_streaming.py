@@ -17,9 +17,10 @@ from topicloom.day import Day
 from topicloom.sources.schemas import WATCH_HISTORY
 from topicloom.sources.state_table import StateTable
 from topicloom.streaming.base import StreamJob, watch_stream
+from topicloom.streaming.factor_refresh import AlsRefresh
 from topicloom.streaming.ingest import WatchIngest
 from topicloom.streaming.tag_views import SlidingTagViews
-from topicloom.streaming.viewers import AlsRefresh, RecentTags
+from topicloom.streaming.viewers import RecentTags
 
 
 @pytest.fixture(scope="module")

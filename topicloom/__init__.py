@@ -2,7 +2,7 @@
 
 from topicloom.config import AlsSettings, Rules
 from topicloom.jobs.daily import backfill, publish_day
-from topicloom.sources.tables import Locations
+from topicloom.sources.locations import Locations, Source
 from topicloom.sources.topic_table import TopicTable
 
-__all__ = ["AlsSettings", "Locations", "Rules", "TopicTable", "backfill", "publish_day"]
+__all__ = ["AlsSettings", "Locations", "Rules", "Source", "TopicTable", "backfill", "publish_day"]

@@ -5,9 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +21,13 @@ from topicloom.jobs.daily import backfill, publish_day
 from topicloom.jobs.history import load_reports
 from topicloom.plans import REPORTS
 from topicloom.session import build_session
-from topicloom.sources.tables import Locations
+from topicloom.sources.locations import Locations, Source
 from topicloom.streaming.activation import UserActivation
 from topicloom.streaming.base import StreamJob, watch_stream
+from topicloom.streaming.factor_refresh import AlsRefresh
 from topicloom.streaming.ingest import WatchIngest
 from topicloom.streaming.tag_views import SlidingTagViews
-from topicloom.streaming.viewers import AlsRefresh, RecentTags, TfidfTopics
+from topicloom.streaming.viewers import RecentTags, TfidfTopics
 
 MODELS = {"tfidf": TFIDF, "recency": RECENCY, "als": ALS}
 STREAMS: dict[str, Callable[[Day, str], StreamJob]] = {
@@ -45,6 +48,7 @@ def _input_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     group = parser.add_argument_group("inputs")
     group.add_argument("--data", help="folder with one <table>.parquet for each input that is not given below")
+    group.add_argument("--sources", type=Path, help="TOML file with the path, format, options and columns of inputs")
     for field in fields(Locations):
         group.add_argument(_flag(field.name), metavar="PATH")
     return parser
@@ -62,12 +66,15 @@ def _setting_options() -> argparse.ArgumentParser:
                 parsing = {"nargs": "+", "metavar": "TEXT"}
             else:
                 parsing = {"type": int if field.default is None else type(field.default), "metavar": "VALUE"}
-            group.add_argument(_flag(prefix + field.name), default=field.default, help="default: %(default)s", **parsing)
+            flag = _flag(prefix + field.name)
+            group.add_argument(flag, default=field.default, help="default: %(default)s", **parsing)
     return parser
 
 
 def _locations(args: argparse.Namespace) -> Locations:
-    given = {field.name: path for field in fields(Locations) if (path := getattr(args, field.name))}
+    described = tomllib.loads(args.sources.read_text(encoding="utf-8")) if args.sources else {}
+    given = {table: Source(**description) for table, description in described.items()}
+    given |= {field.name: path for field in fields(Locations) if (path := getattr(args, field.name))}
     if args.data:
         return replace(Locations.of(args.data), **given)
     if missing := [_flag(field.name) for field in fields(Locations) if field.name not in given]:
@@ -113,7 +120,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(report).parameters}
     rows = report(spark, _locations(args), **accepted)
     if args.output:
-        rows.write.mode("overwrite").parquet(args.output)
+        rows.write.parquet(args.output)
     else:
         _show(rows)
 
@@ -160,7 +167,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     report = command("report", _report, "compute a named report", dated, inputs)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
-    report.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
+    report.add_argument("--output", help="a new folder for the result as Parquet; without it, show the first rows")
     report.add_argument("--store", help="where a report that keeps a table or a model puts it")
 
     stream = command("stream", _stream, "run a streaming job", dated, inputs, settings)

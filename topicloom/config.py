@@ -15,7 +15,9 @@ DAILY_MODELS = (TFIDF, RECENCY, ALS)
 # The two kinds of topic that a viewer can be given.
 TAG = "tag"
 PERSON = "person"
+KINDS = (TAG, PERSON)
 
+# Scores are published to four decimals. Sums of fractions count as equal if they agree to six.
 SCORE_DECIMALS = 4
 TIE_DECIMALS = 6
 
@@ -24,6 +26,7 @@ TIE_DECIMALS = 6
 class Rules:
     """Which viewing, titles and topics count, and how many topics a viewer gets."""
 
+    # Days of viewing that count, up to and including the as-of day.
     window_days: int = 90
     recent_days: int = 15
 
@@ -31,10 +34,14 @@ class Rules:
     relevant_grades: tuple[str, ...] = ("Extremely Relevant", "Highly Relevant", "Relevant")
     tag_type: str = "L2-tag"
     person_types: tuple[str, ...] = ("Actor", "Director")
+    #: A tag can be given to viewers once more than this many titles are published under it.
     published_above: int = 10
+    #: How many names count from the head of a title's actors, and of its directors.
     leading_credits: int = 5
 
+    #: Usable titles that a viewer needs for the TF-IDF models.
     min_titles: int = 2
+    # Picks per viewer. The recency model gives recent and further tags in place of ``tags``.
     tags: int = 8
     people: int = 2
     recent_tags: int = 3
@@ -54,6 +61,12 @@ class Rules:
     def __post_init__(self) -> None:
         if not 1 <= self.recent_days <= self.window_days:
             raise ValueError("recent_days must lie between 1 and window_days")
+        if min(self.tags, self.recent_tags) < 1 or min(self.people, self.further_tags) < 0:
+            raise ValueError("tags and recent_tags must be positive, people and further_tags at least 0")
+
+    @property
+    def picked_kinds(self) -> tuple[str, ...]:
+        return KINDS if self.people else (TAG,)
 
 
 @dataclass(frozen=True)
@@ -66,12 +79,15 @@ class AlsSettings:
     alpha: float = 20.0
     seed: int = 42
 
+    #: Distinct titles, in a catalog or not, that a viewer needs to enter training.
     min_titles: int = 3
     titles_per_user: int = 100
     #: Leave out of a viewer's list the titles that the viewer has watched.
     exclude_watched: bool = False
+    #: Score fewer titles, and accept missing one that beats a list's last by less than this share.
+    search_tolerance: float = 0.0
 
-    #: Block counts follow the number of interactions unless they are given.
+    # Block counts follow the data and the cluster. Give them to get the same vectors on any cluster.
     user_blocks: int | None = None
     title_blocks: int | None = None
     checkpoint_interval: int = 2

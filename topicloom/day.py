@@ -10,17 +10,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.config import ALS, RECENCY, TFIDF, AlsSettings, Rules
-from topicloom.functions.columns import is_tag
+from topicloom.config import ALS, KINDS, RECENCY, TFIDF, AlsSettings, Rules
 from topicloom.functions.days import DayRange, wall_clock
 from topicloom.operators import catalog, factors, picks, profiles, viewing, weights
-from topicloom.operators.layout import Lookup
+from topicloom.operators.index import TopicIndex
 from topicloom.sources import tables
+from topicloom.sources.locations import NUMPY_FORMAT, Locations, Source
 from topicloom.sources.scratch import materialize
-from topicloom.sources.tables import Locations
 
 #: The day that the named reports describe unless they are given another.
 REPORT_DAY = date(2025, 6, 30)
+#: Models are judged on this many days after the as-of day.
+FOLLOWING_DAYS = 7
 
 Data = Locations | str
 
@@ -31,6 +32,9 @@ class Day:
 
     ``data`` is a ``Locations`` or a folder with one ``<table>.parquet`` per input. With
     ``landed_before``, watch rows that landed at or after that moment are ignored.
+
+    Parts are plans, which Spark computes again for each reader. A caller that reads the viewing
+    or the TF-IDF picks more than once calls ``keep_viewing`` or ``keep_leaders`` first.
     """
 
     spark: SparkSession
@@ -45,6 +49,7 @@ class Day:
         self.window = DayRange.ending(self.as_of, self.rules.window_days)
         self.recent = DayRange.ending(self.as_of, self.rules.recent_days)
         self._kept_entries: DataFrame | None = None
+        self._kept_leaders: DataFrame | None = None
 
     # Viewing
 
@@ -57,6 +62,15 @@ class Day:
     def history(self) -> DataFrame:
         return self.history_of(self.window)
 
+    @cached_property
+    def size(self) -> int:
+        """The number of watch reports in the window, by which the heavy steps are partitioned."""
+        return self.history.count()
+
+    def size_of(self, days: int) -> int:
+        """About the number of watch reports in that many days."""
+        return self.size * days // len(self.window)
+
     @property
     def entries(self) -> DataFrame:
         """Distinct user and entry pairs of the window, null entries included."""
@@ -67,7 +81,7 @@ class Day:
     def keep_viewing(self) -> Day:
         """Store the distinct viewing, so that its several readers share one scan of the history."""
         if self._kept_entries is None:
-            self._kept_entries = materialize(self.entries)
+            self._kept_entries = materialize(self.entries.drop("watch_days"))
         return self
 
     def each_of(self, days: DayRange) -> Iterator[Day]:
@@ -94,10 +108,16 @@ class Day:
     def recent_pairs(self) -> DataFrame:
         return self.user_titles.where("is_recent").select("user_id", "title_id")
 
+    @property
+    def pairs_by_period(self) -> DataFrame:
+        """The pairs with ``is_recent``, and ``is_earlier`` for those watched before the recent days."""
+        is_earlier = F.col("first_day") < self.recent.first
+        return self.user_titles.select("user_id", "title_id", "is_recent", is_earlier.alias("is_earlier"))
+
     @property
     def following_pairs(self) -> DataFrame:
         """Distinct pairs of the week after the window. No model of this day reads them."""
-        return viewing.distinct_pairs(self.history_of(self.window.following(7)))
+        return viewing.distinct_pairs(self.history_of(self.window.following(FOLLOWING_DAYS)))
 
     # Catalog, topics and weights
 
@@ -115,7 +135,10 @@ class Day:
 
     @cached_property
     def tag_weights(self) -> DataFrame:
-        return weights.tag_weights(self.weight_vector, self.topics, self.rules)
+        """One finite ``idf`` per ``tag`` that has one. A bare vector can only be read by position."""
+        if self.rules.weights_by_position or Source.of(self.locations.idf_weights).format == NUMPY_FORMAT:
+            return weights.by_position(self.weight_vector, self.topics, self.rules).select("tag", "idf").dropna()
+        return weights.by_name(self.weight_vector)
 
     @property
     def all_pairings(self) -> DataFrame:
@@ -127,23 +150,40 @@ class Day:
         return catalog.publishable(self.all_pairings, self.topics, self.rules)
 
     @cached_property
-    def title_topics(self) -> Lookup:
-        return Lookup.of(catalog.title_topics(self.pairings, self.rules))
+    def index(self) -> TopicIndex:
+        return TopicIndex.of(self.all_pairings, self.topics, self.rules)
+
+    # The TF-IDF models
 
     @property
-    def title_tags(self) -> DataFrame:
-        """Distinct ``title_id`` and ``tag``, as a join side."""
-        return self.title_topics.side.where(is_tag()).select("title_id", F.col("name").alias("tag"))
+    def served_users(self) -> DataFrame:
+        """The viewers with enough usable titles for personal topics."""
+        counts = profiles.usable_title_counts(self.user_titles, self.index)
+        return counts.where(F.col("usable_titles") >= self.rules.min_titles)
 
-    # Profiles and models
+    def frequencies(self, *kinds: str, served_only: bool = False) -> DataFrame:
+        """Term frequencies of the given kinds of topic, or of both."""
+        min_titles = self.rules.min_titles if served_only else 1
+        return profiles.term_frequencies(self.user_titles, self.index.only(*kinds or KINDS), self.size, min_titles)
 
-    @property
-    def frequencies(self) -> DataFrame:
-        return profiles.term_frequencies(self.user_titles, self.title_topics)
+    def profile(self, *kinds: str, served_only: bool = False) -> DataFrame:
+        """The same frequencies with their names, weights and scores."""
+        return profiles.with_scores(self.frequencies(*kinds, served_only=served_only), self.index, self.tag_weights)
 
     @property
-    def profile(self) -> DataFrame:
-        return profiles.with_scores(self.frequencies, self.tag_weights)
+    def leaders(self) -> DataFrame:
+        """The head of each served viewer's rankings, from which both TF-IDF models pick."""
+        if self._kept_leaders is not None:
+            return self._kept_leaders
+        return picks.leaders(self.profile(*self.rules.picked_kinds, served_only=True), self.rules)
+
+    def keep_leaders(self) -> Day:
+        """Store the leaders, so that the profiles are summed and ranked once for all their readers."""
+        if self._kept_leaders is None:
+            self._kept_leaders = materialize(self.leaders)
+        return self
+
+    # The factor model
 
     @cached_property
     def interactions(self) -> factors.Interactions:
@@ -155,16 +195,23 @@ class Day:
 
     @property
     def title_lists(self) -> DataFrame:
-        watched = self.interactions.pairs if self.als.exclude_watched else None
-        return factors.recommend(self.factor_model, self.als.titles_per_user, watched)
+        return factors.recommend(self.factor_model, self.interactions.pairs, self.als)
+
+    def factor_picks(self, model: factors.FactorModel, watched: DataFrame) -> DataFrame:
+        """The picks of any factor model's users under this day's catalog."""
+        lists = factors.recommend(model, watched, self.als)
+        size = model.users.count() * self.als.titles_per_user
+        return picks.roll_up_lists(lists, self.index.only(*self.rules.picked_kinds), self.rules, size)
+
+    # Any model
 
     def picks(self, model: str) -> DataFrame:
         if model == TFIDF:
-            return picks.tfidf_picks(self.profile, self.rules)
+            return picks.tfidf_picks(self.leaders, self.rules)
         if model == RECENCY:
-            return picks.recency_picks(self.profile, self.rules)
+            return picks.recency_picks(self.leaders, self.rules)
         if model == ALS:
-            return picks.roll_up(self.title_lists, self.title_topics, self.rules, short_lists=True)
+            return self.factor_picks(self.factor_model, self.interactions.pairs)
         raise ValueError(f"unknown model {model!r}")
 
     def published(self, model: str) -> DataFrame:

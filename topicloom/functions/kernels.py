@@ -1,4 +1,4 @@
-"""Dense linear algebra on Arrow batches: the only Python that runs inside tasks.
+"""Dense linear algebra on Arrow batches, for the factor model.
 
 Spark decides which vectors meet in a task and keeps each batch bounded. The module is shipped
 by value with the task, so workers need NumPy and PyArrow but no copy of this library.
@@ -18,12 +18,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Scores are rounded here, so that equal vectors tie wherever BLAS happened to place them.
 SCORE_DIGITS = 12
-#: The most scores, or matrix elements, that are held at once.
-BLOCK_VALUES = 1 << 20
+#: The most matrix elements that a step over a batch holds at once.
+BATCH_VALUES = 1 << 20
+#: Inside a tile, items are skipped in blocks of this many, for this many alike queries at a time.
+BLOCK_ITEMS = 32
+BLOCK_QUERIES = 32
 
-MATCHES = pa.schema(
-    [("query", pa.string()), ("rank", pa.int32()), ("item", pa.string()), ("score", pa.float64())]
-)
+_MATCHES = pa.schema({"query": pa.string(), "matches": pa.list_(pa.struct({"item": pa.string(), "score": "double"}))})
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -31,17 +32,37 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.astype(np.float64).reshape(len(lists), -1)
 
 
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def _lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), values)
 
 
-def _slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+def _rows(matrix: np.ndarray) -> pa.ListArray:
+    return _lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def _slices(batches: Iterable[pa.RecordBatch], values_per_row: int) -> Iterator[pa.RecordBatch]:
+    rows = max(BATCH_VALUES // values_per_row, 1)
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
 
 
+def _ceilings(queries: np.ndarray, corners: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each query and set of items, a score that no item of the set exceeds.
+
+    With non-negative values, neither the product with the set's element-wise maximum (its corner)
+    nor the product of the query's length and the greatest item length (its radius) can be exceeded.
+    """
+    bounds = np.minimum(queries @ corners.T, np.outer(np.linalg.norm(queries, axis=1), radii))
+    return (bounds * (1 + 1e-9)).round(SCORE_DIGITS)
+
+
+def _alike_together(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """An order of the vectors by strongest factor, then by length, then by second strongest factor."""
+    strongest = np.argsort(-vectors, axis=1)[:, :2]
+    return np.lexsort((strongest[:, -1], -lengths.astype(np.float16), strongest[:, 0]))
+
+
 def _best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     """Per row, the columns of the ``k`` greatest scores, best first, ties to the left."""
     columns = np.argpartition(scores, -k, axis=1)[:, -k:]
@@ -53,76 +74,109 @@ def _best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     return np.take_along_axis(columns, order, axis=1)
 
 
-def best_items(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` best items of one tile by dot product, ties to the smaller item id.
-
-    Items in a query's ``barred`` list, and scores below its ``floor``, are left out.
+class _ItemBlocks:
+    """A tile's item vectors in small blocks of alike ones, so that most blocks need no scoring."""
+
+    def __init__(self, vectors: np.ndarray) -> None:
+        lengths = np.linalg.norm(vectors, axis=1)
+        order, starts = _alike_together(vectors, lengths), np.arange(0, len(vectors), BLOCK_ITEMS)
+        self.vectors = vectors
+        self.members = np.pad(order, (0, -len(order) % BLOCK_ITEMS), constant_values=-1).reshape(-1, BLOCK_ITEMS)
+        self.corners = np.maximum.reduceat(vectors[order], starts)
+        self.radii = np.maximum.reduceat(lengths[order], starts)
+
+    def best(
+        self, queries: np.ndarray, floors: np.ndarray, barred: pa.ListArray, k: int, tolerance: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's ``k`` best item numbers, and their scores.
+
+        The most promising blocks give each query a floor. Only blocks that can reach it are added.
+        """
+        ceilings = _ceilings(queries, self.corners, self.radii)
+        probes = min(2 * k // BLOCK_ITEMS + 4, len(self.radii))
+        wanted = np.zeros(len(self.radii), dtype=bool)
+        wanted[np.argpartition(ceilings, -probes, axis=1)[:, -probes:]] = True
+        _, scores = self._scores(queries, wanted, barred)
+        floors = np.maximum(floors, np.partition(scores, -k, axis=1)[:, -k])
+
+        wanted |= (ceilings >= floors[:, None] * (1 + tolerance)).any(axis=0)
+        items, scores = self._scores(queries, wanted, barred)
+        columns = _best_columns(scores, k)
+        return items[columns], np.take_along_axis(scores, columns, axis=1)
+
+    def _scores(self, queries: np.ndarray, wanted: np.ndarray, barred: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        items = np.sort(self.members[wanted], axis=None)
+        items = items[items >= 0]
+        scores = (queries @ self.vectors[items].T).round(SCORE_DIGITS)
+        barred_items = barred.flatten().to_numpy()
+        columns = np.searchsorted(items, barred_items).clip(max=len(items) - 1)
+        is_scored = items[columns] == barred_items
+        scores[barred.value_parent_indices().to_numpy()[is_scored], columns[is_scored]] = -np.inf
+        return items, scores
+
+
+def best_items(queries: pa.Table, items: pa.Table, k: int, tolerance: float) -> pa.Table:
+    """Each ``query`` with its ``matches`` in one tile: the ``k`` items of greatest dot product.
+
+    Ties go to the smaller item id. Items in a query's ``barred`` list, and scores below its
+    ``floor``, are left out. A missed item scores less than ``1 + tolerance`` times the last match.
     """
-    if not queries.num_rows or not items.num_rows:
-        return MATCHES.empty_table()
+    if not queries.num_rows:
+        return _MATCHES.empty_table()
     items = items.sort_by("item")
-    item_ids = items["item"].combine_chunks()
-    item_vectors = _matrix(items["item_features"]).T
-    k = min(k, len(item_ids))
-
-    barred = queries["barred"].combine_chunks()
-    barred_column = pc.index_in(pc.list_flatten(barred), item_ids).fill_null(-1).to_numpy()
-    barred_row = pc.list_parent_indices(barred).to_numpy()[barred_column >= 0]
-    barred_column = barred_column[barred_column >= 0]
-
-    query_vectors = _matrix(queries["features"])
-    columns = np.empty((queries.num_rows, k), dtype=np.int64)
-    best = np.empty((queries.num_rows, k))
-    step = max(BLOCK_VALUES // len(item_ids), 16)
-    for start in range(0, queries.num_rows, step):
-        block = slice(start, start + step)
-        scores = query_vectors[block] @ item_vectors
-        scores.round(SCORE_DIGITS, out=scores)
-        here = slice(*np.searchsorted(barred_row, [block.start, block.stop]))
-        scores[barred_row[here] - start, barred_column[here]] = -np.inf
-        columns[block] = _best_columns(scores, k)
-        best[block] = np.take_along_axis(scores, columns[block], axis=1)
-
-    row, place = np.nonzero((best > -np.inf) & (best >= queries["floor"].to_numpy()[:, None]))
-    found = [queries["query"].take(row), place + 1, item_ids.take(columns[row, place]), best[row, place]]
-    return pa.table(found, names=MATCHES.names).cast(MATCHES)
+    item_ids, k = items["item"].combine_chunks(), min(k, items.num_rows)
+    blocks = _ItemBlocks(_matrix(items["item_features"]))
+
+    queries = queries.sort_by("query")
+    vectors, floors, barred = _matrix(queries["features"]), queries["floor"].to_numpy(), queries["barred"]
+    barred_numbers = pc.index_in(pc.list_flatten(barred), item_ids).fill_null(-1).to_numpy()
+    barred = _lists(barred_numbers, pc.list_value_length(barred).to_numpy())
+
+    numbers, scores = np.empty((len(vectors), k), dtype=np.int64), np.empty((len(vectors), k))
+    order = _alike_together(vectors, np.ones(len(vectors)))
+    for some in np.split(order, range(BLOCK_QUERIES, len(order), BLOCK_QUERIES)):
+        numbers[some], scores[some] = blocks.best(vectors[some], floors[some], barred.take(some), k, tolerance)
+
+    kept = (scores > -np.inf) & (scores >= floors[:, None])
+    matches = pa.StructArray.from_arrays([item_ids.take(numbers[kept]), pa.array(scores[kept])], ["item", "score"])
+    return pa.table({"query": queries["query"], "matches": _lists(matches, kept.sum(axis=1))})
 
 
 def route_queries(
-    batches: Iterable[pa.RecordBatch], corners: np.ndarray, radii: np.ndarray, home: bool
+    batches: Iterable[pa.RecordBatch], corners: np.ndarray, radii: np.ndarray, home: bool, tolerance: float
 ) -> Iterator[pa.RecordBatch]:
-    """Add a ``cell`` to each query: its most promising one if ``home``, else one row for
-    every other cell that could hold a score as high as the query's ``floor``.
-
-    With non-negative vectors, no score in a cell exceeds the product with the cell's
-    element-wise maximum (``corners``) or the product of the lengths (``radii``).
+    """Add a ``cell`` to each query: its most promising one if ``home``, else one row for every
+    other cell that could hold a score as high as the query's ``floor``.
     """
-    for batch in _slices(batches, max(BLOCK_VALUES // len(radii), 16)):
-        vectors = _matrix(batch["features"])
-        ceilings = np.minimum(vectors @ corners.T, np.outer(np.linalg.norm(vectors, axis=1), radii))
-        ceilings = ceilings.round(SCORE_DIGITS)
+    for batch in _slices(batches, len(radii)):
+        ceilings = _ceilings(_matrix(batch["features"]), corners, radii)
         row, cell = np.arange(batch.num_rows), ceilings.argmax(axis=1)
         if not home:
-            slack = 1e-9 * (1 + ceilings)
-            worth_a_visit = ceilings + slack >= batch["floor"].to_numpy()[:, None]
+            worth_a_visit = ceilings >= batch["floor"].to_numpy()[:, None] * (1 + tolerance)
             worth_a_visit[row, cell] = False
             row, cell = np.nonzero(worth_a_visit)
         yield batch.take(row).append_column("cell", pa.array(cell, pa.int32()))
 
 
+def gram_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The Gram matrix of each batch's ``features``, as one flat ``gram`` row."""
+    for batch in filter(len, batches):
+        vectors = _matrix(batch["features"])
+        yield pa.record_batch({"gram": _rows((vectors.T @ vectors).reshape(1, -1))})
+
+
 def moments(batches: Iterable[pa.RecordBatch], factors: int) -> Iterator[pa.RecordBatch]:
     """Turn each row's ``vectors`` into ``moments``: their Gram matrix, their sum and their number.
 
     Moments add up, so the vectors of one id may be spread over many rows.
     """
-    for batch in _slices(batches, max(BLOCK_VALUES // factors**2, 1)):
+    for batch in _slices(batches, factors**2):
         vectors = _matrix(pc.list_flatten(batch["vectors"]))
         ends = np.cumsum(pc.list_value_length(batch["vectors"]).to_numpy())
         sums = [
-            np.concatenate([(own.T @ own).ravel(), own.sum(axis=0), [len(own)]])
-            for own in np.split(vectors, ends[:-1])
+            np.concatenate([(own.T @ own).ravel(), own.sum(axis=0), [len(own)]]) for own in np.split(vectors, ends[:-1])
         ]
-        yield pa.record_batch({"id": batch["id"], "moments": _lists(np.stack(sums))})
+        yield pa.record_batch({"id": batch["id"], "moments": _rows(np.stack(sums))})
 
 
 def solve_moments(
@@ -133,16 +187,27 @@ def solve_moments(
     ``gram`` is the Gram matrix of all vectors of the fixed side, watched or not.
     """
     factors = len(gram)
-    for batch in _slices(batches, max(BLOCK_VALUES // factors**2, 1)):
+    for batch in _slices(batches, factors**2):
         own_gram, total, count = np.split(_matrix(batch["moments"]), [factors**2, -1], axis=1)
         ridge = regularisation * count[:, :, None] * np.eye(factors)
         curvature = gram + alpha * own_gram.reshape(-1, factors, factors) + ridge
         features = nonnegative_minimum(curvature, (1 + alpha) * total).astype(np.float32)
         yield pa.record_batch(
-            {"id": batch["id"], "interactions": count[:, 0].astype(np.int64), "features": _lists(features)}
+            {"id": batch["id"], "interactions": count[:, 0].astype(np.int64), "features": _rows(features)}
         )
 
 
+def _solve_free(curvature: np.ndarray, pull: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Solve each system for its free variables, the others being 0. Systems of one size go together."""
+    solution, sizes = np.zeros_like(pull), free.sum(axis=1)
+    for size in np.unique(sizes[sizes > 0]):
+        systems = np.flatnonzero(sizes == size)[:, None]
+        chosen = np.nonzero(free[systems[:, 0]])[1].reshape(-1, size)
+        reduced = curvature[systems[:, :, None], chosen[:, :, None], chosen[:, None, :]]
+        solution[systems, chosen] = np.linalg.solve(reduced, pull[systems, chosen][:, :, None])[:, :, 0]
+    return solution
+
+
 def nonnegative_minimum(curvature: np.ndarray, pull: np.ndarray) -> np.ndarray:
     """Minimise ``x'Ax / 2 - b'x`` over ``x >= 0`` for a stack of positive definite systems.
 
@@ -151,17 +216,15 @@ def nonnegative_minimum(curvature: np.ndarray, pull: np.ndarray) -> np.ndarray:
     """
     systems, size = pull.shape
     solution = np.zeros_like(pull)
-    free = np.ones(pull.shape, dtype=bool)
+    free = pull > pull.mean(axis=1, keepdims=True)
     fewest, patience = np.full(systems, size + 1), np.full(systems, 3)
     todo = np.arange(systems)
     while todo.size:
-        a, b, mask = curvature[todo], pull[todo], free[todo]
-        reduced = np.where(mask[:, :, None] & mask[:, None, :], a, np.eye(size))
-        x = np.linalg.solve(reduced, (b * mask)[:, :, None])
-        solution[todo] = x[:, :, 0]
-        slope = (a @ x)[:, :, 0] - b
+        a, b = curvature[todo], pull[todo]
+        solution[todo] = x = _solve_free(a, b, free[todo])
+        slope = (a @ x[:, :, None])[:, :, 0] - b
         tolerance = 1e-10 * np.abs(b).max(axis=1, keepdims=True)
-        wrong = np.where(mask, x[:, :, 0] * np.einsum("nii->ni", a), slope) < -tolerance
+        wrong = np.where(free[todo], x * np.einsum("nii->ni", a), slope) < -tolerance
 
         count = wrong.sum(axis=1)
         patience[todo] = np.where(count < fewest[todo], 3, patience[todo] - 1)

@@ -17,9 +17,10 @@ def unit(column: str, length: Column) -> Column:
     return F.transform(column, lambda x: F.coalesce(F.try_divide(x, length), F.lit(0.0)))
 
 
-def leading_factor(column: str) -> Column:
-    """Position of the greatest value."""
-    return F.array_position(column, F.array_max(column))
+def strongest_factors(column: str, count: int) -> Column:
+    """The positions of the ``count`` greatest values, greatest first."""
+    placed = F.transform(column, lambda x, position: F.struct(x, position.alias("position")))
+    return F.slice(F.sort_array(placed, asc=False), 1, count)["position"]
 
 
 def vector_sum(column: str) -> Column:

@@ -57,13 +57,15 @@ def _unfinished(table: TopicTable, as_of: date, models: Sequence[str], resume: b
 def _publish(day: Day, table: TopicTable, models: tuple[str, ...]) -> RunReport:
     if not models:
         return RunReport(day.as_of)
-    if day.history.isEmpty():
+    if not day.size:
         raise NoHistoryError(f"no watch history from {day.window}")
     report = RunReport(day.as_of, models, **_topic_counts(day, weighted=models != (ALS,)))
     log.info("%s", report)
     with scratch_scope(day.spark):
-        if len(models) > 1:
+        if ALS in models:
             day.keep_viewing()
+        if TFIDF in models and RECENCY in models:
+            day.keep_leaders()
         for model in models:
             table.publish(day.published(model), day.as_of, model)
             log.info("published %s for %s", model, day.as_of)

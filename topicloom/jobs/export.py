@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.ranking import number_rows
+from topicloom.sources.scratch import materialize
+from topicloom.sources.tables import store_day
 
 _COLUMNS = ("user_id", "tag_name", "tag_id", "tag_score")
 
 
-def export_sorted(published: DataFrame, output: str) -> DataFrame:
-    """Write the rows by viewer and score, both descending, and return them as read back.
+def export_sorted(published: DataFrame, output: str, day: date) -> DataFrame:
+    """Write the rows as the day's folder, by viewer and score descending, and return them as read back.
 
     Files hold consecutive ranges of ``line_no``, so reading them in name order gives the order.
     """
     order = [F.desc("user_id"), F.desc("tag_score"), "tag_name", "tag_id"]
-    lines = number_rows(published.select(*_COLUMNS), order, "line_no", start=1).select("line_no", *_COLUMNS)
-    lines.orderBy("line_no").write.mode("overwrite").parquet(output)
-    return published.sparkSession.read.schema(lines.schema).parquet(output)
+    lines = number_rows(materialize(published.select(*_COLUMNS)), order, "line_no", start=1)
+    return store_day(lines.select("line_no", *_COLUMNS).orderBy("line_no"), output, day)

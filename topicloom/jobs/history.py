@@ -25,8 +25,8 @@ def load_reports(reports: DataFrame, output: str, quarantine: str) -> DataFrame:
     schemas.validate(reports, schemas.WATCH_HISTORY, "watch_history")
     valid = reports.where(viewing.rejection().isNull())
     earliest = valid.groupBy("user_id", "title_ids", "watch_day").agg(F.min("landed_at").alias("landed_at"))
-    tables.replace_days(earliest, output, "watch_day")
-    tables.replace_days(viewing.rejected_reports(reports), quarantine, "watch_day")
+    tables.replace_partitions(earliest, output, "watch_day")
+    tables.replace_partitions(viewing.rejected_reports(reports), quarantine, "watch_day")
 
     fates = reports.groupBy("watch_day").agg(
         F.count("*").alias("rows_in"),
@@ -62,12 +62,13 @@ class UserTitles:
                 return
             if as_of < stored_day or landed_before < stored_cutoff:
                 raise ValueError(f"the table is at {stored_day} with cutoff {stored_cutoff}; neither can go back")
-            arrived = arrived.where((F.col("watch_day") > stored_day) | (F.col("landed_at") >= wall_clock(stored_cutoff)))
+            is_newly_landed = F.col("landed_at") >= wall_clock(stored_cutoff)
+            arrived = arrived.where((F.col("watch_day") > stored_day) | is_newly_landed)
 
         kept = self.table.read().where(window.holds("last_day")).select("user_id", "title_id", "last_day")
         added = viewing.plays(arrived).select("user_id", "title_id", F.col("watch_day").alias("last_day"))
-        recent = DayRange.ending(as_of, self.rules.recent_days)
-        pairs = viewing.latest_days(kept.unionByName(added), "last_day").withColumn("is_recent", recent.holds("last_day"))
+        is_recent = DayRange.ending(as_of, self.rules.recent_days).holds("last_day")
+        pairs = viewing.latest_days(kept.unionByName(added), "last_day").withColumn("is_recent", is_recent)
         self.table.replace(pairs, self.table.version + 1, as_of=as_of.isoformat(), cutoff=landed_before.isoformat())
 
     def read(self) -> DataFrame:

@@ -17,7 +17,7 @@ _SCHEMA = """source string, title_id string, title string, tags array<string>,
     first_seen date, last_seen date, is_current boolean, revisions bigint"""
 
 
-def _merge_snapshot(stored: DataFrame, snapshot: DataFrame, day: date, sources: Sequence[str], rules: Rules) -> DataFrame:
+def _merged(stored: DataFrame, snapshot: DataFrame, day: date, sources: Sequence[str], rules: Rules) -> DataFrame:
     """``stored`` after one snapshot. Only the ``sources`` that delivered can withdraw a title."""
     relevant_tag = F.when(F.col("relevance").isin(*rules.relevant_grades), F.col("tag"))
     states = (
@@ -53,7 +53,8 @@ class TitleRegistry:
             catalog = catalog.where(F.col("snapshot_day") > date.fromisoformat(note["snapshot_day"]))
         deliveries = sorted(catalog.groupBy("snapshot_day").agg(F.collect_set("source")).collect())
         for day, sources in deliveries:
-            merged = _merge_snapshot(self.table.read(), catalog.where(F.col("snapshot_day") == day), day, sources, self.rules)
+            snapshot = catalog.where(F.col("snapshot_day") == day)
+            merged = _merged(self.table.read(), snapshot, day, sources, self.rules)
             self.table.replace(merged, day.toordinal(), snapshot_day=day.isoformat())
         return [day for day, _ in deliveries]
 

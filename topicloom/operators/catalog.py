@@ -5,19 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.config import PERSON, TAG, Rules
+from topicloom.config import KINDS, Rules
 from topicloom.functions.columns import is_person, is_tag, or_empty, sorted_set
 from topicloom.operators import topics as topic_ops
 from topicloom.operators.viewing import with_title
 
-#: Every usable title carries one marker of this kind beside its tags and people. Summing a
-#: viewer's topics then also counts the viewer's usable titles, with no second pass over viewing.
-TITLE_MARKER = "title"
-
-
-def is_title_marker() -> Column:
-    return F.col("kind") == TITLE_MARKER
-
 
 def relevant_tags(catalog: DataFrame, rules: Rules) -> DataFrame:
     """One row per catalog row and entry with a relevant grade, as ``tag``."""
@@ -47,27 +39,12 @@ def publishable(pairings: DataFrame, topics: DataFrame, rules: Rules) -> DataFra
     )
 
 
-def _topic(kind: str, name: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), name.alias("name"))
-
-
-def by_topic(pairings: DataFrame, with_marker: bool = False) -> DataFrame:
-    """Each pairing once for its tag and once for its person, as ``kind`` and ``name``."""
-    topics = [_topic(TAG, F.col("tag")), _topic(PERSON, F.col("person"))]
-    if with_marker:
-        topics.append(_topic(TITLE_MARKER, F.lit("")))
+def by_topic(pairings: DataFrame) -> DataFrame:
+    """Each pairing once for its tag and once for its person, as ``title_id``, ``kind`` and ``name``."""
+    topics = [F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("name")) for kind in KINDS]
     return pairings.select("title_id", F.inline(F.array(*topics)))
 
 
-def title_topics(pairings: DataFrame, rules: Rules) -> DataFrame:
-    """One row per title and topic, marker included. ``pairings`` is what a viewing adds to tf.
-
-    Counting here, once per title, keeps tag-by-person rows out of the join with viewing.
-    """
-    weight = F.lit(1).cast("bigint") if rules.count_by_title else F.count("*")
-    return by_topic(pairings, with_marker=True).groupBy("title_id", "kind", "name").agg(weight.alias("pairings"))
-
-
 def title_sets(pairings: DataFrame) -> DataFrame:
     """One row per usable title, with its smallest name and its sorted tags and people."""
     return pairings.groupBy("title_id").agg(
@@ -75,6 +52,11 @@ def title_sets(pairings: DataFrame) -> DataFrame:
     )
 
 
+def title_names(pairings: DataFrame) -> DataFrame:
+    """One row per usable title, with the sorted ``names`` that its catalog rows give it."""
+    return pairings.select("title_id", "title").distinct().groupBy("title_id").agg(sorted_set("title").alias("names"))
+
+
 def title_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The titles whose topics differ between two sets of publishable pairings, and how."""
     sides = by_topic(old).withColumn("is_new", F.lit(False)).unionByName(

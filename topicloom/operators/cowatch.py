@@ -83,9 +83,8 @@ def shared_audiences(
         titles = titles.join(marked, "title_id", "left").fillna({"wanted": False})
     titles = materialize(titles.withColumn("key", F.monotonically_increasing_id()))
 
-    ordinary = materialize(
-        pairs.where(~F.col("user_id").isin(giants)).join(titles, "title_id").select("user_id", "key", "viewers", "wanted")
-    )
+    ordinary = pairs.where(~F.col("user_id").isin(giants)).join(titles, "title_id")
+    ordinary = materialize(ordinary.select("user_id", "key", "viewers", "wanted"))
     left = ordinary.where("wanted").select("user_id", *_side(ordinary, "a", "key", "viewers"))
     right = ordinary.select("user_id", "wanted", *_side(ordinary, "b", "key", "viewers"))
     audiences = ("viewers_a", "viewers_b")

@@ -22,10 +22,15 @@ from topicloom.sources.scratch import materialize
 
 #: The most vectors that are gathered in one row when a vector is solved for.
 CHUNK_VECTORS = 512
+#: A task of that step takes about this many interactions.
+SOLVE_TASK_INTERACTIONS = 500_000
+#: Training spreads over more cores only while each block keeps this many interactions.
+MIN_BLOCK_INTERACTIONS = 25_000
+
+VECTORS = "id string, interactions bigint, features array<float>"
 
-_SOLVED = "id string, interactions bigint, features array<float>"
-_MOMENTS = "id string, moments array<double>"
 _INDEX_LIMIT = 2**31
+_GRAM_LANES = 64
 
 
 @dataclass(frozen=True)
@@ -65,24 +70,30 @@ class FactorModel:
     users: DataFrame
     titles: DataFrame
 
+    def for_users(self, rows: DataFrame) -> FactorModel:
+        """The model with only the users whose ``user_id`` is in ``rows``."""
+        wanted = rows.select(F.col("user_id").alias("id")).distinct()
+        return FactorModel(materialize(self.users.join(wanted, "id", "left_semi")), self.titles)
+
 
 def train(interactions: Interactions, settings: AlsSettings) -> FactorModel:
     """Fit non-negative vectors by alternating least squares.
 
     MLlib keeps all interactions of an id in one block. When one id has more than a block should
-    hold, the same loss is minimised by ``solve``, which spreads such an id over many tasks.
+    hold, the same loss is minimised by ``Side.solve``, which spreads such an id over many tasks.
     """
+    spark = interactions.pairs.sparkSession
     sides = interactions.users.select("interactions").unionByName(interactions.titles.select("interactions"))
     twice_total, heaviest = sides.select(F.sum("interactions"), F.max("interactions")).first()
-    if heaviest is None or heaviest > settings.block_interactions:
-        nothing = no_rows(interactions.pairs.sparkSession, _SOLVED)
-        if heaviest is None:
-            return FactorModel(nothing, nothing)
-        titles = refine_titles(interactions.pairs, nothing, settings, settings.iterations)
+    if heaviest is None:
+        return FactorModel(no_rows(spark, VECTORS), no_rows(spark, VECTORS))
+    if heaviest > settings.block_interactions:
+        titles = refine_titles(interactions.pairs, no_rows(spark, VECTORS), settings, settings.iterations)
         return FactorModel(fold_in(interactions.pairs, titles, settings), titles)
 
     total = twice_total // 2
-    blocks = max(math.ceil(total / settings.block_interactions), min(math.ceil(total / 10_000), 8))
+    busy_cores = min(math.ceil(total / MIN_BLOCK_INTERACTIONS), spark.sparkContext.defaultParallelism)
+    blocks = max(math.ceil(total / settings.block_interactions), busy_cores)
     fitted = ALS(
         rank=settings.factors,
         maxIter=settings.iterations,
@@ -98,17 +109,18 @@ def train(interactions: Interactions, settings: AlsSettings) -> FactorModel:
         itemCol="title_index",
         ratingCol="interaction",
     ).fit(interactions.indexed)
-
-    def decoded(ids: DataFrame, learned: DataFrame, side: str) -> DataFrame:
-        joined = ids.join(learned.withColumnRenamed("id", f"{side}_index"), f"{side}_index")
-        return materialize(joined.select(F.col(f"{side}_id").alias("id"), "interactions", "features"))
-
     return FactorModel(
-        decoded(interactions.users, fitted.userFactors, "user"), decoded(interactions.titles, fitted.itemFactors, "title")
+        _under_original_ids(fitted.userFactors, interactions.users, "user"),
+        _under_original_ids(fitted.itemFactors, interactions.titles, "title"),
     )
 
 
-def random_vectors(ids: DataFrame, settings: AlsSettings) -> DataFrame:
+def _under_original_ids(learned: DataFrame, ids: DataFrame, side: str) -> DataFrame:
+    joined = ids.join(learned.withColumnRenamed("id", f"{side}_index"), f"{side}_index")
+    return materialize(joined.select(F.col(f"{side}_id").alias("id"), "interactions", "features"))
+
+
+def _random_vectors(ids: DataFrame, settings: AlsSettings) -> DataFrame:
     """Starting ``features`` of about unit length for each ``id``, fixed by the seed."""
     scale = math.sqrt(3 / settings.factors)
     draws = F.transform(
@@ -117,99 +129,107 @@ def random_vectors(ids: DataFrame, settings: AlsSettings) -> DataFrame:
     return ids.select("id", draws.cast("array<float>").alias("features"))
 
 
-def _summed_moments(rows: DataFrame, factors: int) -> DataFrame:
-    """The moments of each ``id``, from rows of its ``vectors``."""
-    parts = rows.select("id", "vectors").mapInArrow(lambda batches: kernels.moments(batches, factors), _MOMENTS)
-    return parts.groupBy("id").agg(vectors.vector_sum("moments").alias("moments"))
-
-
 def _gram(fixed: DataFrame, factors: int) -> np.ndarray:
-    chunks = fixed.groupBy(lane("id", math.ceil(fixed.count() / CHUNK_VECTORS) or 1)).agg(
-        F.collect_list("features").alias("vectors")
-    )
-    total = _summed_moments(chunks.withColumn("id", F.lit("")), factors).first()
-    return np.reshape(total["moments"][: factors**2], (factors, factors)) if total else np.zeros((factors, factors))
+    """The Gram matrix of all vectors, added up from a fixed number of partial sums."""
+    parts = fixed.select("features").mapInArrow(kernels.gram_parts, "gram array<double>")
+    sums = parts.groupBy(F.spark_partition_id() % _GRAM_LANES).agg(vectors.vector_sum("gram").alias("gram"))
+    return sum((np.array(row.gram) for row in sums.collect()), np.zeros(factors**2)).reshape(factors, factors)
 
 
-def solve(pairs: DataFrame, own: str, other: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    """The best vector for each id in column ``own``, given the ``fixed`` vectors of column ``other``.
+@dataclass(frozen=True)
+class Side:
+    """The users, or the titles, of a set of pairs, ready to be solved for given the other side."""
 
-    Pairs without a fixed vector are left out. An id with few pairs is solved where its vectors
-    meet. A hot id is cut into chunks, whose moments are added up before it is solved.
-    """
-    factors, alpha, regularisation = settings.factors, settings.alpha, settings.regularisation
-    gram = _gram(fixed, factors)
-    links = pairs.select(F.col(own).alias("id"), F.col(other).alias("other"))
-    hot = materialize(
-        links.groupBy("id").agg(lanes_for(F.count("*"), CHUNK_VECTORS).alias("chunks")).where(F.col("chunks") > 1)
-    )
-    partners = fixed.select(F.col("id").alias("other"), "features")
-    gathered = F.sort_array(F.collect_list("features")).alias("vectors")
+    #: Each ``id`` with the ``other`` ids that it interacts with.
+    links: DataFrame
+    size: int
+    #: The ids whose links fill several ``chunks``.
+    hot: DataFrame
 
-    whole = spread_by(links.join(hot, "id", "left_anti").join(partners, "other"), "id").groupBy("id").agg(gathered)
-    solved = whole.mapInArrow(
-        lambda rows: kernels.solve_moments(kernels.moments(rows, factors), gram, alpha, regularisation), _SOLVED
-    )
-    split = links.join(hot, "id").join(partners, "other").groupBy("id", lane("other", F.col("chunks"))).agg(gathered)
-    solved_hot = _summed_moments(split, factors).mapInArrow(
-        lambda rows: kernels.solve_moments(rows, gram, alpha, regularisation), _SOLVED
-    )
-    return materialize(solved.unionByName(solved_hot))
+    @classmethod
+    def of(cls, pairs: DataFrame, own: str, other: str) -> Side:
+        links = pairs.select(F.col(own).alias("id"), F.col(other).alias("other"))
+        chunks = links.groupBy("id").agg(lanes_for(F.count("*"), CHUNK_VECTORS).alias("chunks"))
+        return cls(links, links.count(), materialize(chunks.where(F.col("chunks") > 1)))
+
+    def solve(self, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
+        """The best vector for each id, given the other side's ``fixed`` vectors.
+
+        Links without a fixed vector are left out. An id with few links is solved where its
+        vectors meet. A hot id is cut into chunks, whose moments are added up before it is solved.
+        """
+        factors, loss = settings.factors, (_gram(fixed, settings.factors), settings.alpha, settings.regularisation)
+        partners = fixed.select(F.col("id").alias("other"), "features")
+        gathered = F.sort_array(F.collect_list("features")).alias("vectors")
+
+        ordinary = self.links.join(self.hot, "id", "left_anti").join(partners, "other")
+        solved = (
+            spread_by(ordinary, ["id"], self.size, SOLVE_TASK_INTERACTIONS)
+            .groupBy("id")
+            .agg(gathered)
+            .mapInArrow(lambda rows: kernels.solve_moments(kernels.moments(rows, factors), *loss), VECTORS)
+        )
+        solved_hot = (
+            self.links.join(self.hot, "id")
+            .join(partners, "other")
+            .groupBy("id", lane("other", F.col("chunks")))
+            .agg(gathered)
+            .mapInArrow(lambda rows: kernels.moments(rows, factors), "id string, moments array<double>")
+            .groupBy("id")
+            .agg(vectors.vector_sum("moments").alias("moments"))
+            .mapInArrow(lambda rows: kernels.solve_moments(rows, *loss), VECTORS)
+        )
+        return materialize(solved.unionByName(solved_hot))
 
 
 def fold_in(pairs: DataFrame, titles: DataFrame, settings: AlsSettings) -> DataFrame:
-    """Vectors for the users of ``pairs`` under title vectors that stay as they are."""
-    return solve(pairs, "user_id", "title_id", titles, settings)
+    """Vectors for the users of the stored ``pairs``, under title vectors that stay as they are."""
+    return Side.of(pairs, "user_id", "title_id").solve(titles, settings)
 
 
 def refine_titles(pairs: DataFrame, earlier: DataFrame, settings: AlsSettings, iterations: int) -> DataFrame:
     """Title vectors after further iterations from ``earlier`` ones. Titles without one start at random."""
-    ids = pairs.select(F.col("title_id").alias("id")).distinct()
-    titles = materialize(
-        earlier.select("id", "features")
-        .join(ids, "id", "left_semi")
-        .unionByName(random_vectors(ids.join(earlier, "id", "left_anti"), settings))
-    )
+    user_side, title_side = Side.of(pairs, "user_id", "title_id"), Side.of(pairs, "title_id", "user_id")
+    ids = title_side.links.select("id").distinct()
+    known = earlier.select("id", "features").join(ids, "id", "left_semi")
+    titles = materialize(known.unionByName(_random_vectors(ids.join(earlier, "id", "left_anti"), settings)))
     for _ in range(iterations):
-        titles = solve(pairs, "title_id", "user_id", fold_in(pairs, titles, settings), settings)
+        titles = title_side.solve(user_side.solve(titles, settings), settings)
     return titles
 
 
-def _sides(model: FactorModel) -> tuple[DataFrame, DataFrame]:
-    return (
-        model.users.select(F.col("id").alias("query"), "features"),
-        model.titles.select(F.col("id").alias("item"), "features"),
-    )
+def _search(
+    queries: DataFrame, items: DataFrame, k: int, barred: DataFrame | None, tolerance: float = 0.0
+) -> DataFrame:
+    sides = (rows.select(F.col("id").alias(role), "features") for role, rows in (("query", queries), ("item", items)))
+    return nearest.best_matches(*sides, k, None if barred is None else barred.toDF("query", "item"), tolerance)
 
 
-def recommend(model: FactorModel, k: int, watched: DataFrame | None = None) -> DataFrame:
-    """Each user's ``k`` best titles, after leaving out the ``watched`` user and title pairs."""
-    barred = None if watched is None else watched.select("user_id", "title_id").toDF("query", "item")
-    return nearest.best_matches(*_sides(model), k, barred).toDF("user_id", "title_rank", "title_id", "score")
+def recommend(model: FactorModel, watched: DataFrame, settings: AlsSettings) -> DataFrame:
+    """Each ``user_id`` with its best ``titles`` (``title_id``, ``score``), best first.
 
+    If the settings say so, the ``watched`` user and title pairs are left out before the cut.
+    """
+    barred = watched.select("user_id", "title_id") if settings.exclude_watched else None
+    matches = _search(model.users, model.titles, settings.titles_per_user, barred, settings.search_tolerance)
+    titles = F.col("matches").cast("array<struct<title_id: string, score: double>>")
+    return matches.select(F.col("query").alias("user_id"), titles.alias("titles"))
 
-def recommend_approximately(model: FactorModel, k: int, shortlist: int | None = None) -> DataFrame:
-    """Like ``recommend``, but each user is scored against only ``shortlist`` titles.
 
-    By default the shortlist grows with the square root of the number of titles.
-    """
-    shortlist = max(shortlist or math.ceil(math.sqrt(2 * k * model.titles.count())), k)
-    matches = nearest.shortlisted_matches(*_sides(model), k, shortlist)
-    return matches.toDF("user_id", "title_rank", "title_id", "score")
+def as_rows(lists: DataFrame) -> DataFrame:
+    """Title lists as ``user_id, title_rank, title_id, score``."""
+    entries = lists.select("user_id", F.posexplode("titles").alias("index", "entry"))
+    return entries.select("user_id", (F.col("index") + 1).alias("title_rank"), "entry.title_id", "entry.score")
 
 
 def similar_titles(model: FactorModel, k: int) -> DataFrame:
     """Each title's ``k`` nearest other titles by cosine."""
-    directions = materialize(
-        model.titles.withColumn("length", vectors.norm("features")).select(
-            "id", vectors.unit("features", F.col("length")).alias("features")
-        )
-    )
-    itself = directions.select(F.col("id").alias("query"), F.col("id").alias("item"))
-    matches = nearest.best_matches(*_sides(FactorModel(directions, directions)), k, itself)
-    return matches.select(
+    measured = model.titles.withColumn("length", vectors.norm("features"))
+    directions = materialize(measured.select("id", vectors.unit("features", F.col("length")).alias("features")))
+    matches = _search(directions, directions, k, barred=directions.select("id", F.col("id").alias("itself")))
+    return matches.select("query", F.posexplode("matches").alias("index", "match")).select(
         F.col("query").alias("title_id"),
-        F.col("rank").alias("neighbor_rank"),
-        F.col("item").alias("neighbor_id"),
-        F.least("score", F.lit(1.0)).alias("similarity"),
+        (F.col("index") + 1).alias("neighbor_rank"),
+        F.col("match.item").alias("neighbor_id"),
+        F.least("match.score", F.lit(1.0)).alias("similarity"),
     )

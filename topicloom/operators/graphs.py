@@ -59,7 +59,8 @@ def spread_tags(neighbors: DataFrame, title_tags: DataFrame, min_votes: int, max
 
     def winners(votes: DataFrame, step: int) -> DataFrame:
         tally = votes.groupBy("title_id", "tag").agg(F.count("*").cast("int").alias("votes"))
-        best = top_k(tally.where(F.col("votes") >= min_votes), ["title_id"], [F.desc("votes"), "tag"], max_tags, "place")
+        carried = tally.where(F.col("votes") >= min_votes)
+        best = top_k(carried, ["title_id"], [F.desc("votes"), "tag"], max_tags, "place")
         return best.drop("place").withColumn("round_no", F.lit(step))
 
     given_votes = materialize(votes_from(title_tags, waiting))

@@ -1,24 +1,43 @@
-"""Where rows meet: checked broadcasts, explicit partitioning, and joins that split hot keys."""
+"""Where rows meet: checked broadcasts, partitioning by size, and joins that split hot keys."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from topicloom.functions.columns import each_lane, lane, lanes_for, or_zero
 from topicloom.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.topicloom.maxBroadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 128 << 20
+DEFAULT_BROADCAST_LIMIT = 256 << 20
+
+#: Sizes alone never ask for more partitions than this; ``spark.sql.shuffle.partitions`` may.
+MAX_SIZED_PARTITIONS = 16_384
+JOINED_ROWS_PER_TASK = 4_000_000
+
+
+def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
+    """The room that a value takes in a row, with its offsets and padding."""
+    if isinstance(data_type, StructType):
+        return sum((_bytes_in_memory(value[field.name], field.dataType) for field in data_type), F.lit(16))
+    if isinstance(data_type, ArrayType):
+        header = F.lit(24).cast("bigint")
+        total = F.aggregate(value, header, lambda size, item: size + _bytes_in_memory(item, data_type.elementType))
+        return F.coalesce(total, header)
+    return or_zero(F.octet_length(value)) + 16 if isinstance(data_type, StringType) else F.lit(8)
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table of flat rows whose size has been measured against the broadcast limit."""
+    """A stored table whose size in memory has been measured against the broadcast limit.
+
+    This is the only place where the library asks for a broadcast.
+    """
 
     rows: DataFrame
     is_small: bool
@@ -26,30 +45,30 @@ class Lookup:
     @classmethod
     def of(cls, frame: DataFrame) -> Lookup:
         rows = materialize(frame)
-        texts = [field.name for field in rows.schema if field.dataType == StringType()]
-        row_bytes = sum((or_zero(F.octet_length(name)) for name in texts), F.lit(8 + 8 * len(rows.columns)))
+        size = rows.select(F.sum(_bytes_in_memory(F.struct(*rows.columns), rows.schema))).first()[0] or 0
         limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        return cls(rows, rows.select(or_zero(F.sum(row_bytes))).first()[0] <= limit)
+        return cls(rows, size <= limit)
 
     @property
     def side(self) -> DataFrame:
         """The rows as a join side: broadcast if small, else shuffled with adaptive skew handling."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
-    def where(self, condition: Column) -> Lookup:
-        return Lookup(self.rows.where(condition), self.is_small)
-
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough partitions to give each task about ``rows_per_task`` rows, in whole waves of the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SIZED_PARTITIONS)
+    return min(max(math.ceil(rows / rows_per_task / cores), 1) * cores, most)
 
 
-def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` at full width, ahead of a step that multiplies rows.
+def spread_by(frame: DataFrame, keys: Sequence[str], rows: int, rows_per_task: int) -> DataFrame:
+    """Partition by ``keys`` for the work ahead, which is about ``rows`` rows.
 
-    Adaptive execution sizes partitions by their input, and would merge these into too few.
+    Adaptive execution sizes partitions by their input, which gives too few ahead of a step that
+    multiplies rows or computes much for each.
     """
-    return frame.repartition(shuffle_partitions(frame), *keys)
+    return frame.repartition(partitions_for(frame.sparkSession, rows, rows_per_task), *keys)
 
 
 def tiled_join(
@@ -58,20 +77,21 @@ def tiled_join(
     """Inner join for keys that may be hot on both sides at once.
 
     A key with more than ``tile`` rows on a side is cut into lanes by the hash of that side's id,
-    and each pair of lanes meets in a task of its own. The rows are those of a plain join. Both
-    inputs are read twice, so they should be stored or cheap.
+    and each pair of lanes is joined on its own. The rows are those of a plain join. Both inputs
+    are read twice, so they should be stored or cheap.
     """
-    sides = left.select(*key, F.lit(True).alias("_left")).unionByName(
-        right.select(*key, F.lit(False).alias("_left"))
-    )
+    sides = left.select(*key, F.lit(True).alias("_left")).unionByName(right.select(*key, F.lit(False).alias("_left")))
+    counts = sides.groupBy(*key).agg(F.count_if("_left").alias("_lefts"), F.count_if(~F.col("_left")).alias("_rights"))
+    # Keys that are not hot are summed into one row with a null key, which matches nothing.
+    is_hot = F.greatest("_lefts", "_rights") > tile
     hot = materialize(
-        sides.groupBy(*key)
-        .agg(
-            lanes_for(F.count_if("_left"), tile).alias("_left_lanes"),
-            lanes_for(F.count_if(~F.col("_left")), tile).alias("_right_lanes"),
+        counts.groupBy(*[F.when(is_hot, F.col(name)).alias(name) for name in key]).agg(
+            lanes_for(F.max("_lefts"), tile).alias("_left_lanes"),
+            lanes_for(F.max("_rights"), tile).alias("_right_lanes"),
+            F.sum((F.col("_lefts") + 1.0) * (F.col("_rights") + 1)).alias("_work"),
         )
-        .where(F.greatest("_left_lanes", "_right_lanes") > 1)
     )
+    work = hot.select(or_zero(F.sum("_work"))).first()[0]
     tile_key = [*key, "_left_lane", "_right_lane"]
 
     def in_tiles(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
@@ -80,18 +100,16 @@ def tiled_join(
             lane(row_id, F.coalesce(f"_{own}_lanes", F.lit(1))).alias(f"_{own}_lane"),
             each_lane(F.coalesce(f"_{other}_lanes", F.lit(1))).alias(f"_{other}_lane"),
         )
-        return spread_by(placed, *tile_key)
+        return spread_by(placed, tile_key, work, JOINED_ROWS_PER_TASK)
 
-    joined = in_tiles(left, left_id, "left", "right").join(
-        in_tiles(right, right_id, "right", "left").hint("merge"), tile_key
-    )
-    return joined.drop("_left_lane", "_right_lane")
+    tiles = in_tiles(left, left_id, "left", "right"), in_tiles(right, right_id, "right", "left").hint("merge")
+    return tiles[0].join(tiles[1], tile_key).drop("_left_lane", "_right_lane")
 
 
 def explode_range(frame: DataFrame, first: str, last: str, name: str, step: int = 4096) -> DataFrame:
-    """One row per number from ``first`` to ``last``, without building a long range as one array."""
+    """One row per number from ``first`` to ``last``. A long range is shared out among tasks in steps."""
     starts = frame.where(F.col(first) <= F.col(last)).withColumn(
         "_start", F.explode(F.sequence(first, last, F.lit(step)))
     )
     numbers = F.sequence("_start", F.least(F.col("_start") + step - 1, last))
-    return starts.withColumn(name, F.explode(numbers)).drop("_start")
+    return starts.repartition(*starts.columns).withColumn(name, F.explode(numbers)).drop("_start")

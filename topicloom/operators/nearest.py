@@ -1,15 +1,18 @@
-"""The items of greatest dot product for each query vector, exactly or from shortlists.
+"""The items of greatest dot product for each query vector, without scoring every pair.
 
 Queries have ``query`` and ``features``; items have ``item`` and ``features``. All values are
-non-negative. Results have ``query, rank, item, score``, ties to the smaller item id.
+non-negative, which gives cheap upper bounds on the scores in any set of items.
 
-Work is cut into tiles: one cell of items with one lane of the queries sent to it. A tile is a
-matrix product inside a task, and only its best ``k`` scores per query become rows.
+Work is cut into tiles: one cell of items with one lane of the queries sent to it. Both are
+bounded, nothing is broadcast, and a tile returns only its best ``k`` items per query. Bounds
+keep a query away from most cells, and from most items inside the cells that it visits.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,94 +20,106 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from topicloom.functions import kernels, vectors
-from topicloom.functions.columns import each_lane, lane, lanes_for, or_empty
-from topicloom.operators.layout import shuffle_partitions, spread_by
-from topicloom.operators.ranking import number_rows, top_k
+from topicloom.functions.columns import lane, long_array, or_empty
+from topicloom.operators.layout import partitions_for
+from topicloom.operators.ranking import number_rows
+from topicloom.sources.schemas import no_rows
 from topicloom.sources.scratch import materialize
 
-CELL_ITEMS = 32_768
+CELL_ITEMS = 131_072
 LANE_QUERIES = 32_768
+MIN_LANE_QUERIES = 256
 
-_MATCHES = "query string, rank int, item string, score double"
+_MATCHES = "query string, matches array<struct<item: string, score: double>>"
 _NO_FLOOR = float("-inf")
 
 
-def _score_tiles(queries: DataFrame, items: DataFrame, k: int, barred: DataFrame | None) -> DataFrame:
-    """Each query's best ``k`` items within every ``cell`` that it was sent to."""
-    per_lane = min(LANE_QUERIES, max(queries.count() // (2 * shuffle_partitions(queries)), 256))
-    lanes = queries.groupBy("cell").agg(lanes_for(F.count("*"), per_lane).alias("lanes"))
+def _with_barred_lists(queries: DataFrame, items: DataFrame, barred: DataFrame | None) -> DataFrame:
+    """Add the ``barred`` items of each query's cell. The size of a cell bounds the list."""
     if barred is None:
-        queries = queries.withColumn("barred", F.array().cast("array<string>"))
-    else:
-        in_cell = barred.join(items.select("item", "cell"), "item").groupBy("query", "cell")
-        lists = in_cell.agg(F.collect_list("item").alias("barred"))
-        queries = queries.join(lists, ["query", "cell"], "left").withColumn("barred", or_empty("barred"))
-
-    query_tiles = queries.join(lanes, "cell").withColumn("lane", lane("query", F.col("lanes")))
-    item_tiles = items.join(lanes, "cell").select(
-        "item", F.col("features").alias("item_features"), "cell", each_lane(F.col("lanes")).alias("lane")
+        return queries.withColumn("barred", F.array().cast("array<string>"))
+    in_cell = barred.join(items.select("item", "cell"), "item").groupBy("query", "cell")
+    lists = in_cell.agg(F.collect_list("item").alias("barred"))
+    return queries.join(lists, ["query", "cell"], "left").withColumn("barred", or_empty("barred"))
+
+
+def _score_tiles(queries: DataFrame, items: DataFrame, k: int, barred: DataFrame | None, tolerance: float) -> DataFrame:
+    """Each query's best ``k`` items within every ``cell`` that it was sent to. Each tile is one task."""
+    visits = dict(queries.groupBy("cell").count().collect())
+    if not visits:
+        return no_rows(queries.sparkSession, _MATCHES)
+    total = sum(visits.values())
+    per_lane = max(math.ceil(total / partitions_for(queries.sparkSession, total, LANE_QUERIES)), MIN_LANE_QUERIES)
+    lanes = [math.ceil(visits.get(cell, 0) / per_lane) for cell in range(max(visits) + 1)]
+    first_tile, cell_lanes = (F.get(long_array(values), "cell") for values in (accumulate(lanes, initial=0), lanes))
+
+    query_tiles = _with_barred_lists(queries, items, barred).withColumn(
+        "tile", (first_tile + lane("query", cell_lanes)).cast("int")
     )
-    left, right = (spread_by(side, "cell", "lane").groupBy("cell", "lane") for side in (query_tiles, item_tiles))
-    return left.cogroup(right).applyInArrow(lambda some, cell: kernels.best_items(some, cell, k), _MATCHES)
+    item_tiles = items.where(cell_lanes > 0).select(
+        "item",
+        F.col("features").alias("item_features"),
+        F.explode(F.sequence(first_tile, first_tile + cell_lanes - 1).cast("array<int>")).alias("tile"),
+    )
+    left, right = (side.repartitionById(sum(lanes), "tile").groupBy("tile") for side in (query_tiles, item_tiles))
+    return left.cogroup(right).applyInArrow(lambda some, cell: kernels.best_items(some, cell, k, tolerance), _MATCHES)
+
 
+def _in_cells(items: DataFrame, cell_items: int) -> DataFrame:
+    """Give items of about the same ``length`` and with the same strongest factors the same ``cell``."""
+    measured = items.withColumn("length", vectors.norm("features"))
+    order = [F.round(F.log2("length")).desc(), vectors.strongest_factors("features", 2), "item"]
+    return number_rows(measured, order, "place").withColumn("cell", F.floor(F.col("place") / cell_items).cast("int"))
 
-def _router(cells: DataFrame) -> Callable[[DataFrame, bool], DataFrame]:
+
+def _router(cells: DataFrame, tolerance: float) -> Callable[[DataFrame, bool], DataFrame]:
     """A function that sends queries to cells. It holds one vector and one length per cell."""
     bounds = cells.groupBy("cell").agg(vectors.vector_max("features"), F.max("length")).collect()
     _, corners, radii = map(np.array, zip(*sorted(bounds)))
 
     def route(queries: DataFrame, home: bool) -> DataFrame:
         schema = StructType([*queries.schema, StructField("cell", IntegerType())])
-        return materialize(queries.mapInArrow(lambda rows: kernels.route_queries(rows, corners, radii, home), schema))
+        routed = queries.mapInArrow(lambda rows: kernels.route_queries(rows, corners, radii, home, tolerance), schema)
+        return materialize(routed)
 
     return route
 
 
-def best_matches(
-    queries: DataFrame, items: DataFrame, k: int, barred: DataFrame | None = None, cell_items: int = CELL_ITEMS
-) -> DataFrame:
-    """Exactly the ``k`` best items of each query, leaving out the ``barred`` query and item pairs.
+def _merged(found: DataFrame, k: int) -> DataFrame:
+    """Each query's best ``k`` matches, from one list for each cell that had any."""
+    parts = found.where(F.size("matches") > 0).groupBy("query").agg(F.collect_list("matches").alias("parts"))
+    keyed = F.transform(F.flatten("parts"), lambda match: F.struct(-match["score"], match.alias("match")))
+    best = F.when(F.size("parts") == 1, F.col("parts")[0]).otherwise(F.slice(F.sort_array(keyed), 1, k)["match"])
+    return parts.select("query", best.alias("matches"))
 
-    Items that fill more than one cell are grouped by leading factor and length. A query visits
-    its most promising cell first. Its ``k``-th score there is a floor, and it then visits only
-    the cells whose upper bound reaches that floor. Both inputs should be stored tables.
-    """
-    unbounded = queries.select("query", "features", F.lit(_NO_FLOOR).alias("floor"))
-    if items.count() <= cell_items:
-        return _score_tiles(unbounded.withColumn("cell", F.lit(0)), items.withColumn("cell", F.lit(0)), k, barred)
-
-    measured = items.withColumns({"lead": vectors.leading_factor("features"), "length": vectors.norm("features")})
-    cells = number_rows(measured, ["lead", F.desc("length"), "item"], "place").withColumn(
-        "cell", F.floor(F.col("place") / cell_items).cast("int")
-    )
-    route = _router(cells)
-    at_home = materialize(_score_tiles(route(unbounded, True), cells, k, barred))
-    floors = at_home.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
-    bounded = queries.join(floors, "query", "left").select(
-        "query", "features", F.coalesce("floor", F.lit(_NO_FLOOR)).alias("floor")
-    )
-    found = at_home.unionByName(_score_tiles(route(bounded, False), cells, k, barred))
-    return top_k(found.drop("rank"), ["query"], [F.desc("score"), "item"], k, "rank").select(*at_home.columns)
 
+def best_matches(
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    barred: DataFrame | None = None,
+    tolerance: float = 0.0,
+    cell_items: int = CELL_ITEMS,
+) -> DataFrame:
+    """Each ``query`` with its ``k`` best ``matches`` (``item``, ``score``), ties to the smaller item.
 
-def shortlisted_matches(queries: DataFrame, items: DataFrame, k: int, shortlist: int) -> DataFrame:
-    """About the ``k`` best items of each query, with exact scores, from ``shortlist`` candidates.
+    ``barred`` query and item pairs are left out before the cut. The result is exact unless a
+    ``tolerance`` is given; a missed item then scores below ``1 + tolerance`` times the last match.
 
-    Queries with the same two strongest factors form a group. Only the group's mean direction is
-    searched against all items; each member is scored against that direction's best items.
+    Where items fill several cells, a query visits its most promising cell first. Its ``k``-th
+    score there is a floor, and it then visits only the cells whose upper bound reaches that
+    floor. Both inputs should be stored tables.
     """
-    strongest = F.slice(F.sort_array(F.transform("features", lambda x, i: F.struct(x, i.alias("i"))), False), 1, 2)
-    grouped = materialize(
-        queries.withColumn("length", vectors.norm("features")).select(
-            "query",
-            "features",
-            vectors.unit("features", F.col("length")).alias("direction"),
-            F.array_join(F.sort_array(strongest["i"]), "+").alias("cell"),
-        )
-    )
-    means = materialize(
-        grouped.groupBy(F.col("cell").alias("query")).agg(vectors.vector_sum("direction").alias("features"))
-    )
-    shortlists = best_matches(means, items, shortlist).select(F.col("query").alias("cell"), "item")
-    members = grouped.select("query", "features", "cell", F.lit(_NO_FLOOR).alias("floor"))
-    return _score_tiles(members, shortlists.join(items, "item"), k, None)
+    item_count = items.count()
+    if not item_count:
+        return no_rows(queries.sparkSession, _MATCHES)
+    unbounded = queries.select("query", "features", F.lit(_NO_FLOOR).alias("floor"))
+    if item_count <= cell_items:
+        return _score_tiles(*[side.withColumn("cell", F.lit(0)) for side in (unbounded, items)], k, barred, tolerance)
+
+    cells = _in_cells(items, cell_items)
+    route = _router(cells, tolerance)
+    at_home = materialize(_score_tiles(route(unbounded, home=True), cells, k, barred, tolerance))
+    floors = at_home.select("query", F.get("matches.score", k - 1).alias("floor"))
+    bounded = queries.join(floors, "query").select("query", "features", "floor").fillna({"floor": _NO_FLOOR})
+    return _merged(at_home.unionByName(_score_tiles(route(bounded, home=False), cells, k, barred, tolerance)), k)

@@ -1,98 +1,134 @@
 """The few topics that each model picks for a viewer, and their published form.
 
-Picks have the columns ``user_id, kind, name, rank, tag_score``. ``rank`` is the place from 1
-among the viewer's picks of that kind. Ranking uses unrounded scores, ties to the smaller name.
+Picks have the columns ``user_id, topic, kind, name, rank, tag_score``. ``rank`` is the place from
+1 among the viewer's picks of that kind. Ranking uses unrounded scores, ties to the smaller name.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.config import SCORE_DECIMALS, TIE_DECIMALS, VERSION, Rules
+from topicloom.config import PERSON, SCORE_DECIMALS, TAG, TIE_DECIMALS, VERSION, Rules
 from topicloom.functions.columns import is_person, is_tag, per_kind
 from topicloom.operators import profiles
-from topicloom.operators.catalog import is_title_marker
-from topicloom.operators.layout import Lookup, spread_by
+from topicloom.operators.index import TopicIndex
 from topicloom.operators.ranking import rank_within, top_k
 from topicloom.operators.topics import metadata
 from topicloom.sources.schemas import PUBLISHED_TOPICS
 
 VIEWER_KIND = ("user_id", "kind")
+PICK_KEY = ("user_id", "kind", "name")
+
+# The three rankings that the TF-IDF models draw on.
+RECENT_TAGS, TAGS, PEOPLE = range(3)
+
+_PICK = ("user_id", "topic", "kind", "name")
+_VIEWER_SECTION = ("user_id", "section")
 
 
 def published_score(score: str | Column) -> Column:
     return F.round(score, SCORE_DECIMALS)
 
 
-def best_of_each_kind(rows: DataFrame, group: tuple[str, ...], score: str, rules: Rules) -> DataFrame:
-    """Each group's best tags or best people by ``score``, with their ``rank``."""
-    ranked = top_k(rows, group, [F.desc(score), "name"], max(rules.tags, rules.people, 1), "rank")
-    return ranked.where(is_title_marker() | (F.col("rank") <= per_kind(rules.tags, rules.people)))
+def in_section(section: int) -> Column:
+    return F.col("section") == section
 
 
-def tfidf_picks(profile: DataFrame, rules: Rules) -> DataFrame:
-    """The best tags by TF-IDF and the most frequent people, scored 1; with their ``tf`` and ``titles``."""
-    best = profiles.eligible(best_of_each_kind(profile, VIEWER_KIND, "score", rules), rules.min_titles)
-    tag_score = per_kind(published_score("score"), 1.0)
-    return best.select(*profiles.TOPIC_KEY, "rank", tag_score.alias("tag_score"), "tf", "titles")
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc("name")]
 
 
-def recency_picks(profile: DataFrame, rules: Rules) -> DataFrame:
-    """The best recent tags, then the best other tags, and the most frequent people, scored by tf.
+def best_tags(tag_profile: DataFrame, count: int) -> DataFrame:
+    """Each viewer's best tags as ``user_id, tag_rank, tag, tf, tag_score``."""
+    best = top_k(tag_profile, ["user_id"], _best_first(), count, "tag_rank").withColumnRenamed("name", "tag")
+    return best.select("user_id", "tag_rank", "tag", "tf", published_score("score").alias("tag_score"))
+
 
-    A short section is not topped up from another.
+def leaders(profile: DataFrame, rules: Rules) -> DataFrame:
+    """The head of each viewer's three rankings, by ``section``, with ``score`` and ``rank``.
+
+    One sort of the scored profile serves both TF-IDF models, which pick from these few rows.
     """
-    is_recent = F.col("recent_tf") > 0
-    recent_rank = rank_within(VIEWER_KIND, [is_recent.desc(), F.desc("recent_score"), "name"])
-    sectioned = profile.withColumn(
-        "leads", is_tag() & is_recent & (recent_rank <= rules.recent_tags)
-    ).withColumn("score", F.when(F.col("leads"), F.col("recent_score")).otherwise(F.col("score")))
-
-    most = max(rules.recent_tags + rules.further_tags, rules.people, 1)
-    best = top_k(sectioned, VIEWER_KIND, [F.desc("leads"), F.desc("score"), "name"], most, "rank")
-    leading = F.count_if("leads").over(Window.partitionBy(*VIEWER_KIND))
-    best = best.withColumns(
-        {"places": per_kind(leading + rules.further_tags, rules.people), "viewer_recent_tf": profiles.of_viewer("recent_tf")}
+    tag_sections = F.when(F.col("recent_tf") > 0, F.lit([RECENT_TAGS, TAGS])).otherwise(F.lit([TAGS]))
+    sections = per_kind(tag_sections, F.lit([PEOPLE]))
+    score = F.when(in_section(RECENT_TAGS), F.col("recent_score")).otherwise(F.col("score"))
+    entrants = profile.withColumn("section", F.explode(sections)).withColumn("score", score)
+
+    tag_places = max(rules.tags, rules.recent_tags + rules.further_tags)
+    places = F.get(F.lit([rules.recent_tags, tag_places, rules.people]), "section")
+    kind = F.when(in_section(PEOPLE), PERSON).otherwise(TAG)
+    return (
+        top_k(entrants, _VIEWER_SECTION, _best_first(), max(tag_places, rules.people), "rank")
+        .where(F.col("rank") <= places)
+        .select("user_id", "section", "topic", kind.alias("kind"), "name", "rank", "score", "tf", "titles")
     )
-    kept = profiles.eligible(best, rules.min_titles).where(F.col("rank") <= F.col("places"))
-    if not rules.keep_idle_viewers:
-        kept = kept.where(F.col("viewer_recent_tf") > 0)
-    return kept.select(*profiles.TOPIC_KEY, "rank", published_score("score").alias("tag_score"))
 
 
-def roll_up(title_scores: DataFrame, title_topics: Lookup, rules: Rules, short_lists: bool = False) -> DataFrame:
-    """Picks from any model's ``score`` per user and title, with the unrounded sum in ``score``.
+def tfidf_picks(leading: DataFrame, rules: Rules) -> DataFrame:
+    """The best tags by TF-IDF and the most frequent people, scored 1; with their ``tf`` and ``titles``."""
+    picked = leading.where(~in_section(RECENT_TAGS)).where(is_person() | (F.col("rank") <= rules.tags))
+    return picked.select(*_PICK, "rank", per_kind(published_score("score"), 1.0).alias("tag_score"), "tf", "titles")
 
-    Every tag and person of a title receives the title's score once. Topics that always occur
-    together end with equal sums and would fill a viewer's places with one interest, so only the
-    smallest name of each sum stays. ``short_lists`` promises a bounded number of titles per
-    user, which lets the sums be made in place even when the catalog is too large to broadcast.
+
+def recency_picks(leading: DataFrame, rules: Rules) -> DataFrame:
+    """The best recent tags, then the best other tags, and the most frequent people, scored by tf.
+
+    A short section is not topped up from another. A viewer without a recent tag gets no picks,
+    unless the rules keep idle viewers.
     """
-    topics = title_topics.where(~is_title_marker())
-    if short_lists and not topics.is_small:
-        matched = spread_by(profiles.match(title_scores, topics), "user_id")
-    else:
-        matched = profiles.match(title_scores, topics)
-    sums = matched.groupBy(*profiles.TOPIC_KEY).agg(F.sum("score").cast("double").alias("score"))
+    recent = F.collect_list(F.when(in_section(RECENT_TAGS), F.col("topic"))).over(Window.partitionBy("user_id"))
+    picked = (
+        leading.withColumn("recent", recent)
+        .where((F.size("recent") > 0) | F.lit(rules.keep_idle_viewers))
+        .where(~(in_section(TAGS) & F.array_contains("recent", F.col("topic"))))
+        .withColumn("rank", rank_within(_VIEWER_SECTION, _best_first()))
+        .where(~in_section(TAGS) | (F.col("rank") <= rules.further_tags))
+    )
+    rank = F.col("rank") + F.when(in_section(TAGS), F.size("recent")).otherwise(0)
+    return picked.select(*_PICK, rank.alias("rank"), published_score("score").alias("tag_score"))
 
+
+def _best_distinct_sums(sums: DataFrame, rules: Rules) -> DataFrame:
     level = F.rint(F.col("score") * 10**TIE_DECIMALS)
-    best = (
+    return (
         sums.withColumn("rank", F.dense_rank().over(Window.partitionBy(*VIEWER_KIND).orderBy(level.desc())))
         .where(F.col("rank") <= max(rules.tags, rules.people))
         .where(F.col("rank") <= per_kind(rules.tags, rules.people))
+        .withColumn("place", rank_within([*VIEWER_KIND, "rank"], ["name"]))
+        .where(F.col("place") == 1)
+        .select(*_PICK, "rank", published_score("score").alias("tag_score"), "score")
     )
-    return (
-        best.groupBy(*VIEWER_KIND, "rank")
-        .agg(F.min("name").alias("name"), F.min_by("score", "name").alias("score"))
-        .select(*profiles.TOPIC_KEY, "rank", published_score("score").alias("tag_score"), "score")
-    )
 
 
-def popular_topics(recent_pairs: DataFrame, title_topics: Lookup, rules: Rules) -> DataFrame:
+def roll_up(title_scores: DataFrame, index: TopicIndex, rules: Rules, size: int) -> DataFrame:
+    """Picks from any model's ``score`` per user and title, with the unrounded sum in ``score``.
+
+    Every tag and person of a title receives the title's score once. Topics that always occur
+    together end with equal sums and would fill a viewer's places with one interest, so only the
+    smallest name of each sum stays. ``size`` is about the number of scores.
+    """
+    sums = profiles.sum_topics(title_scores, index, {"score": F.sum("score").cast("double")}, size)
+    return _best_distinct_sums(index.named(sums), rules)
+
+
+def roll_up_lists(lists: DataFrame, index: TopicIndex, rules: Rules, size: int) -> DataFrame:
+    """Like ``roll_up``, from one row per user with a short list of scored ``titles``."""
+    sums = profiles.sum_listed_topics(lists, index, {"score": F.sum("score")}, size)
+    return _best_distinct_sums(index.named(sums), rules)
+
+
+def popular_topics(recent_pairs: DataFrame, index: TopicIndex, rules: Rules, size: int) -> DataFrame:
     """The tags and people with the most distinct viewers, scored by that number; no ``user_id``."""
-    best = best_of_each_kind(profiles.reach(recent_pairs, title_topics), ("kind",), "viewers", rules)
-    return best.select("kind", "name", "rank", F.col("viewers").cast("double").alias("tag_score"))
+    reach = profiles.reach(recent_pairs, index, size).withColumn("score", F.col("viewers").cast("double"))
+    return (
+        top_k(reach, ["kind"], _best_first(), max(rules.tags, rules.people), "rank")
+        .where(F.col("rank") <= per_kind(rules.tags, rules.people))
+        .select("topic", "kind", "name", "rank", F.col("score").alias("tag_score"))
+    )
 
 
 def for_everyone(rows: DataFrame, few: DataFrame) -> DataFrame:
@@ -105,7 +141,7 @@ def publish(picks: DataFrame, topics: DataFrame, model: str, rules: Rules) -> Da
     same_topic = F.col("name") == F.col("tag_name")
     if rules.match_topic_type:
         of_type = F.col("type")
-        same_topic &= (is_tag() & (of_type == rules.tag_type)) | (is_person() & of_type.isin(*rules.person_types))
+        same_topic &= per_kind(of_type == rules.tag_type, of_type.isin(*rules.person_types))
     labels = {"tag_name": F.col("name"), "model": F.lit(model), "version": F.lit(VERSION)}
     return picks.join(metadata(topics), same_topic, "left").withColumns(labels).select(*PUBLISHED_TOPICS.names)
 
@@ -117,15 +153,11 @@ def as_lists(picks: DataFrame) -> DataFrame:
     return picks.groupBy("user_id").agg(F.sort_array(F.collect_list(placed))["pick"].alias("picks"))
 
 
-def ranks_side_by_side(**picks: DataFrame) -> DataFrame:
-    """One row per viewer and topic that any input picked, with a rank column for each input.
+def ranks_side_by_side(picks: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per viewer and topic that any input picked, with each input's rank under its key.
 
     The inputs are shuffled together by viewer, so later steps per viewer need no shuffle.
     """
-    parts = [
-        frame.select(*profiles.TOPIC_KEY, F.col("rank").alias(column)) for column, frame in picks.items()
-    ]
-    together = parts[0]
-    for part in parts[1:]:
-        together = together.unionByName(part, allowMissingColumns=True)
-    return together.repartition("user_id").groupBy(*profiles.TOPIC_KEY).agg(*[F.max(c).alias(c) for c in picks])
+    parts = [rows.select(*PICK_KEY, F.col("rank").alias(column)) for column, rows in picks.items()]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return together.repartition("user_id").groupBy(*PICK_KEY).agg(*[F.max(column).alias(column) for column in picks])

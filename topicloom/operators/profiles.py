@@ -1,45 +1,80 @@
 """Viewer profiles: how much each tag and person figures in what a viewer watched.
 
-A profile has one row per ``user_id``, ``kind`` and ``name``. Its size per viewer is bounded by
-the topic dimension, however much the viewer watched, so windows over a viewer are safe on it.
+A profile has one row per ``user_id`` and ``topic``. The topic dimension bounds its size per
+viewer, however much the viewer watched, so windows over a viewer are safe on it.
+
+Every watched title fans out into about ten topic rows, which makes this the heaviest step of a
+run. So rows are brought together by viewer before they fan out, and profiles come back
+partitioned by viewer: summing, scoring and ranking them needs no further shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.config import TAG
 from topicloom.functions.columns import or_zero, per_kind
-from topicloom.operators.catalog import is_title_marker
-from topicloom.operators.layout import Lookup, spread_by
+from topicloom.operators.index import TopicIndex
+from topicloom.operators.layout import spread_by
+from topicloom.sources.scratch import materialize
+
+#: A task sums the topics of about this many watched titles, which it can do without spilling.
+PAIRS_PER_TASK = 100_000
+
+
+def _by_viewer(rows: DataFrame, size: int) -> DataFrame:
+    return spread_by(rows, ["user_id"], size, PAIRS_PER_TASK)
 
-TOPIC_KEY = ("user_id", "kind", "name")
 
+def _with_enough_titles(pairs: DataFrame, min_titles: int) -> DataFrame:
+    counted = pairs.withColumn("usable_titles", F.count("*").over(Window.partitionBy("user_id")))
+    return counted.where(F.col("usable_titles") >= min_titles).drop("usable_titles")
 
-def usable(rows: DataFrame, title_topics: Lookup) -> DataFrame:
-    """The rows whose ``title_id`` contributes topics."""
-    return rows.join(title_topics.side.where(is_title_marker()).select("title_id"), "title_id", "left_semi")
 
+def _totals(matched: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    topic_rows = matched.select("*", F.inline("topics"))
+    return topic_rows.groupBy("user_id", "topic").agg(*[total.alias(name) for name, total in measures.items()])
 
-def match(pairs: DataFrame, title_topics: Lookup) -> DataFrame:
-    """Distinct user and title pairs, each repeated for every topic of its title.
 
-    A catalog that passed the broadcast check also bounds any one viewer's usable titles. The
-    narrow pairs are then shuffled by viewer once, and the tenfold topic rows are joined, summed
-    and ranked in place. With a larger catalog, the join shuffles by title, where adaptive
-    execution splits hit titles, and sums shuffle by viewer and topic after a map-side combine.
+def sum_topics(
+    pairs: DataFrame, index: TopicIndex, measures: Mapping[str, Column], size: int, min_titles: int = 1
+) -> DataFrame:
+    """The profile of each viewer with at least ``min_titles`` usable titles.
+
+    ``pairs`` are distinct ``user_id`` and ``title_id`` rows, about ``size`` of them. The
+    ``measures`` are aggregates over their columns and the title's ``pairings`` with the topic.
+
+    An index that passed the broadcast check also bounds any one viewer's usable titles. A larger
+    one is joined by a shuffle, in which adaptive execution splits hit titles. An account with
+    more titles than a task should take is then summed in parts, wherever its rows lie.
     """
-    if title_topics.is_small:
-        titles = title_topics.side.select("title_id")
-        pairs = spread_by(pairs.join(titles, "title_id", "left_semi"), "user_id")
-    return pairs.join(title_topics.side, "title_id")
+    if index.is_small:
+        gathered = _with_enough_titles(_by_viewer(index.usable(pairs), size), min_titles)
+        return _totals(gathered.join(index.side, "title_id"), measures)
+
+    matched = materialize(pairs.join(index.side, "title_id"))
+    giants = materialize(matched.groupBy("user_id").count().where(F.col("count") > max(PAIRS_PER_TASK, min_titles)))
+    gathered = _with_enough_titles(_by_viewer(matched.join(giants, "user_id", "left_anti"), size), min_titles)
+    of_giants = _totals(matched.join(giants, "user_id", "left_semi"), measures)
+    return _totals(gathered, measures).unionByName(_by_viewer(of_giants, size))
+
 
+def sum_listed_topics(lists: DataFrame, index: TopicIndex, measures: Mapping[str, Column], size: int) -> DataFrame:
+    """Like ``sum_topics``, from one row per ``user_id`` with a short list of ``titles``.
 
-def sum_topics(pairs: DataFrame, title_topics: Lookup, **measures: Column) -> DataFrame:
-    """A profile with the given aggregates, which may use the pairs' columns and ``pairings``."""
-    totals = [measure.alias(name) for name, measure in measures.items()]
-    return match(pairs, title_topics).groupBy(*TOPIC_KEY).agg(*totals)
+    Recommended titles come mostly from the head of the catalog, so the part of a large index that
+    the lists need can often still be broadcast.
+    """
+    entries = ["user_id", F.inline("titles")]
+    if not index.is_small:
+        lists = materialize(lists)
+        index = index.narrowed_to(lists.select(*entries))
+    if index.is_small:
+        return _totals(_by_viewer(lists, size).select(*entries).join(index.side, "title_id"), measures)
+    return _totals(_by_viewer(lists.select(*entries).join(index.side, "title_id"), size), measures)
 
 
 def tf_where(condition: Column) -> Column:
@@ -47,54 +82,46 @@ def tf_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("pairings")).otherwise(0))
 
 
-def term_frequencies(user_titles: DataFrame, title_topics: Lookup) -> DataFrame:
+def term_frequencies(user_titles: DataFrame, index: TopicIndex, size: int, min_titles: int = 1) -> DataFrame:
     """The profile of ``tf``, ``recent_tf`` and distinct ``titles``, both windows in one pass."""
-    return sum_topics(
-        user_titles,
-        title_topics,
-        tf=F.sum("pairings"),
-        recent_tf=tf_where(F.col("is_recent")),
-        titles=F.count("*"),
-    )
+    measures = {"tf": F.sum("pairings"), "recent_tf": tf_where(F.col("is_recent")), "titles": F.count("*")}
+    return sum_topics(user_titles.select("user_id", "title_id", "is_recent"), index, measures, size, min_titles)
 
 
-def with_idf(profile: DataFrame, tag_weights: DataFrame) -> DataFrame:
-    """Add ``idf``: the tag's weight, 0 if it has none, and 1 for people, who are not weighted."""
-    weights = tag_weights.select(F.lit(TAG).alias("weighted_kind"), "tag", F.col("idf").alias("weight"))
-    same_tag = (F.col("kind") == F.col("weighted_kind")) & (F.col("name") == F.col("tag"))
-    return profile.join(weights, same_tag, "left").select(
-        *profile.columns, per_kind(or_zero("weight"), 1.0).alias("idf")
-    )
+def with_idf(profile: DataFrame, index: TopicIndex, tag_weights: DataFrame) -> DataFrame:
+    """Add ``kind``, ``name`` and ``idf``: a tag's weight, 0 if it has none, and 1 for a person.
 
-
-def with_scores(frequencies: DataFrame, tag_weights: DataFrame) -> DataFrame:
-    """Add ``idf`` and the unrounded ``score`` and ``recent_score``."""
-    return with_idf(frequencies, tag_weights).withColumns(
-        {"score": F.col("tf") * F.col("idf"), "recent_score": F.col("recent_tf") * F.col("idf")}
+    Names and weights are merged by a union, whose size the planner can tell, unlike a join's.
+    """
+    weights = tag_weights.select(F.lit(TAG).alias("kind"), F.col("tag").alias("name"), "idf")
+    weighted_names = (
+        index.names.unionByName(weights, allowMissingColumns=True)
+        .groupBy("kind", "name")
+        .agg(F.max("topic").alias("topic"), per_kind(or_zero(F.max("idf")), 1.0).alias("idf"))
     )
+    return profile.join(weighted_names, "topic")
 
 
-def of_viewer(column: str) -> Column:
-    """The value in the viewer's title marker row, on each of the viewer's rows."""
-    return F.max(F.when(is_title_marker(), F.col(column))).over(Window.partitionBy("user_id"))
+def with_scores(frequencies: DataFrame, index: TopicIndex, tag_weights: DataFrame) -> DataFrame:
+    """Add what ``with_idf`` adds, and the unrounded ``score`` and ``recent_score``."""
+    scores = {"score": F.col("tf") * F.col("idf"), "recent_score": F.col("recent_tf") * F.col("idf")}
+    return with_idf(frequencies, index, tag_weights).withColumns(scores)
 
 
-def eligible(profile: DataFrame, min_titles: int) -> DataFrame:
-    """The tag and person rows of viewers with at least ``min_titles`` usable titles."""
-    counted = profile.withColumn("usable_titles", of_viewer("titles"))
-    return counted.where((F.col("usable_titles") >= min_titles) & ~is_title_marker()).drop("usable_titles")
-
-
-def usable_title_counts(user_titles: DataFrame, title_topics: Lookup) -> DataFrame:
+def usable_title_counts(user_titles: DataFrame, index: TopicIndex) -> DataFrame:
     """Per viewer with a usable title: ``usable_titles``, and whether any is recent (``has_recent``)."""
     return (
-        usable(user_titles, title_topics)
+        index.usable(user_titles)
         .groupBy("user_id")
         .agg(F.count("*").alias("usable_titles"), F.bool_or("is_recent").alias("has_recent"))
     )
 
 
-def reach(pairs: DataFrame, title_topics: Lookup) -> DataFrame:
-    """Distinct ``viewers`` per ``kind`` and ``name``."""
-    interests = match(pairs, title_topics).where(~is_title_marker()).select(*TOPIC_KEY).distinct()
-    return interests.groupBy("kind", "name").agg(F.count("*").alias("viewers"))
+def interests(pairs: DataFrame, index: TopicIndex, size: int) -> DataFrame:
+    """The distinct ``user_id`` and ``topic`` of all topics that the watched titles carry."""
+    return sum_topics(pairs, index, {"titles": F.count("*")}, size).drop("titles")
+
+
+def reach(pairs: DataFrame, index: TopicIndex, size: int) -> DataFrame:
+    """Distinct ``viewers`` per ``topic``, with its ``kind`` and ``name``."""
+    return index.named(interests(pairs, index, size).groupBy("topic").agg(F.count("*").alias("viewers")))

@@ -5,15 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from topicloom.operators.ranking import number_rows
 from topicloom.sources.scratch import materialize
 
-_VECTORS = StructType().add("user_id", StringType()).add("features", VectorUDT())
+_VECTORS = StructType().add("user_id", StringType()).add("scores", VectorUDT())
 
 
 @dataclass(frozen=True)
@@ -24,44 +25,56 @@ class Segmentation:
     means: DataFrame
 
 
-def _sparse_vectors(values: DataFrame) -> DataFrame:
-    """One MLlib vector per user, built in its storage layout so that no row passes through Python."""
-    tags = number_rows(values.select("tag").distinct(), ["tag"], "index")
-    entries = F.sort_array(F.collect_list(F.struct(F.col("index").cast("int").alias("index"), "value")))
+def _unit_vectors(scores: DataFrame, positions: DataFrame) -> DataFrame:
+    """One sparse MLlib vector per user, built in its storage layout so that no row passes through Python."""
+    entries = F.sort_array(F.collect_list(F.struct(F.col("position").cast("int").alias("position"), "score")))
     vector = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
-        F.lit(tags.count()).alias("size"),
-        F.col("entries.index").alias("indices"),
-        F.col("entries.value").alias("values"),
+        F.lit(positions.count()).alias("size"),
+        F.col("entries.position").alias("indices"),
+        F.col("entries.score").alias("values"),
     )
-    rows = values.join(tags, "tag").groupBy("user_id").agg(entries.alias("entries"))
-    return materialize(rows.select("user_id", vector.alias("features")), values.sparkSession.read.schema(_VECTORS))
+    rows = scores.where(F.col("score") != 0).join(positions, "tag").groupBy("user_id").agg(entries.alias("entries"))
+    stored = materialize(rows.select("user_id", vector.alias("scores")), scores.sparkSession.read.schema(_VECTORS))
+    return Normalizer(inputCol="scores", outputCol="features").transform(stored)
 
 
-def segment(scores: DataFrame, segments: int, seed: int, max_iterations: int = 40) -> Segmentation:
-    """Group users by their ``score`` per ``tag``, scaled to length 1. Zero scores are ignored."""
-    length = F.sqrt(F.sum(F.col("score") * F.col("score")).over(Window.partitionBy("user_id")))
-    values = materialize(scores.where(F.col("score") != 0).select("user_id", "tag", (F.col("score") / length).alias("value")))
-    if values.isEmpty():
-        assigned = values.select("user_id", F.lit(0).alias("segment"))
+def segment(scores: DataFrame, tags: DataFrame, segments: int, seed: int, max_iterations: int = 40) -> Segmentation:
+    """Group users by their ``score`` per ``tag``, scaled to length 1. Zero scores are ignored.
+
+    ``tags`` lists each possible ``tag`` once. Means and distances are those of the final members,
+    not of the centres of the last iteration.
+    """
+    positions = number_rows(tags, ["tag"], "position")
+    users = _unit_vectors(scores, positions)
+    if users.isEmpty():
+        placed = users.withColumn("segment", F.lit(0))
     else:
-        vectors = _sparse_vectors(values)
-        model = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=1e-3, predictionCol="segment").fit(vectors)
-        assigned = materialize(model.transform(vectors).select("user_id", "segment"))
+        k_means = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=1e-3, predictionCol="segment")
+        placed = k_means.fit(users).transform(users)
+    vector = F.unwrap_udt("features")
+    placed = materialize(
+        placed.select("user_id", "segment", vector["indices"].alias("position"), vector["values"].alias("value"))
+    )
 
-    placed = values.join(assigned, "user_id")
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("size"))
-    totals = placed.groupBy("segment", "tag").agg(F.sum("value").alias("total"))
-    means = materialize(totals.join(sizes, "segment").select("segment", "tag", (F.col("total") / F.col("size")).alias("mean")))
+    values = placed.select("user_id", "segment", F.inline(F.arrays_zip("position", "value")))
+    means = materialize(
+        values.groupBy("segment", "position")
+        .agg(F.sum("value").alias("total"))
+        .join(placed.groupBy("segment").count(), "segment")
+        .join(positions, "position")
+        .select("segment", "position", "tag", (F.col("total") / F.col("count")).alias("mean"))
+    )
+    value, mean = F.col("value"), F.col("mean")
     centres = means.groupBy("segment").agg(
-        F.min_by("tag", F.struct(-F.col("mean"), "tag")).alias("segment_tag"),
-        F.sum(F.col("mean") * F.col("mean")).alias("squared_length"),
+        F.min_by("tag", F.struct(-mean, "tag")).alias("segment_tag"), F.sum(mean * mean).alias("squared_length")
     )
     members = (
-        placed.join(means, ["segment", "tag"])
+        values.join(means, ["segment", "position"])
         .groupBy("user_id", "segment")
-        .agg(F.count("*").alias("tags"), F.sum(F.col("value") * (F.col("value") - 2 * F.col("mean"))).alias("own_part"))
+        .agg(F.count("*").alias("tags"), F.sum(value * (value - 2 * mean)).alias("own_part"))
         .join(centres, "segment")
         .withColumn("squared_distance", F.greatest(F.col("own_part") + F.col("squared_length"), F.lit(0.0)))
+        .select("user_id", "tags", "segment", "segment_tag", "squared_distance")
     )
-    return Segmentation(members.select("user_id", "tags", "segment", "segment_tag", "squared_distance"), means)
+    return Segmentation(members, means.drop("position"))

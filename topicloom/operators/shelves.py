@@ -1,55 +1,77 @@
-"""Lists of titles for a viewer: the most popular unwatched ones, and a reordered common shelf."""
+"""Lists of titles for a viewer: unwatched ones, the ones behind a pick, and a reordered common shelf."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.layout import explode_range, spread_by
+from topicloom.config import TAG
+from topicloom.operators.index import TopicIndex
+from topicloom.operators.layout import explode_range
 from topicloom.operators.picks import for_everyone, published_score
 from topicloom.operators.ranking import number_rows, top_k
+from topicloom.sources.scratch import materialize
 
 
-def popular_unwatched(requests: DataFrame, lists: DataFrame, key: Sequence[str], watched: DataFrame, k: int) -> DataFrame:
+def popular_unwatched(requests: DataFrame, lists: DataFrame, key: str, watched: DataFrame, k: int) -> DataFrame:
     """For each request, the ``k`` titles of its list with the most ``viewers`` that the user lacks.
 
     ``lists`` has ``key, title_id, viewers``. ``requests`` has ``user_id, key, seen``, where ``seen``
     is at least the number of the list's titles that the user has in ``watched``. The answer lies
     in the list's first ``seen + k`` titles, so the work follows the viewing, not the catalog.
     """
-    placed = number_rows(lists, [*key, F.desc("viewers"), "title_id"], "place")
-    extents = placed.groupBy(*key).agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    reach = requests.join(extents, list(key)).withColumn("last", F.least("last", F.col("first") + F.col("seen") + k - 1))
-    candidates = (
-        explode_range(reach, "first", "last", "place")
-        .join(placed.drop(*key), "place")
-        .select("user_id", *key, "place", "title_id", "viewers")
-        .join(watched, ["user_id", "title_id"], "left_anti")
+    placed = number_rows(lists, [key, F.desc("viewers"), "title_id"], "place")
+    extents = placed.groupBy(key).agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    needed = requests.join(extents, key).select(
+        "user_id", "first", F.least("last", F.col("first") + F.col("seen") + k - 1).alias("last")
+    )
+    candidates = explode_range(needed, "first", "last", "place").select("user_id", "place").join(placed, "place")
+    unwatched = candidates.join(watched, ["user_id", "title_id"], "left_anti")
+    best = top_k(unwatched, ["user_id", key], ["place"], k, "title_rank")
+    return best.select("user_id", key, "title_rank", "title_id", "viewers")
+
+
+def main_contributors(picks: DataFrame, user_titles: DataFrame, index: TopicIndex, k: int) -> DataFrame:
+    """For each picked ``topic``, the ``k`` watched titles with the greatest ``contribution`` to its ``tf``.
+
+    Ties go to the title watched last. A viewer's few picks travel with the viewer's titles as one
+    map, so topic rows that were not picked are dropped where they arise.
+    """
+    tf_by_topic = F.map_from_entries(F.collect_list(F.struct("topic", "tf")))
+    picked = materialize(picks.groupBy("user_id").agg(tf_by_topic.alias("picked")))
+    contributions = (
+        index.usable(user_titles)
+        .join(picked, "user_id")
+        .join(index.side, "title_id")
+        .select("user_id", "title_id", "last_day", "picked", F.inline("topics").alias("topic", "contribution"))
+        .withColumn("share", F.col("contribution") / F.try_element_at("picked", "topic"))
+        .where(F.col("share").isNotNull())
+        .drop("picked")
     )
-    best = top_k(candidates, ["user_id", *key], ["place"], k, "title_rank")
-    return best.select("user_id", *key, "title_rank", "title_id", "viewers")
+    order = [F.desc("contribution"), F.desc("last_day"), "title_id"]
+    return top_k(contributions, ["user_id", "topic"], order, k, "title_rank")
 
 
 def common_shelf(audiences: DataFrame, size: int) -> DataFrame:
     """The ``size`` titles with the most ``viewers``, numbered from 1 as ``shelf_rank``."""
-    best = audiences.select(F.struct((-F.col("viewers")).alias("order"), "title_id").alias("entry")).orderBy("entry").limit(size)
-    in_order = best.select(F.sort_array(F.collect_list("entry"))["title_id"].alias("titles"))
-    numbered = in_order.select(F.posexplode("titles").alias("index", "title_id"))
+    best = audiences.orderBy(F.desc("viewers"), "title_id").limit(size)
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("viewers"), "title_id")))["title_id"]
+    numbered = best.select(in_order.alias("titles")).select(F.posexplode("titles").alias("index", "title_id"))
     return numbered.select("title_id", (F.col("index") + 1).alias("shelf_rank"))
 
 
-def rerank(shelf: DataFrame, tag_picks: DataFrame, title_tags: DataFrame, k: int) -> DataFrame:
+def rerank(shelf: DataFrame, tag_picks: DataFrame, index: TopicIndex, most_picks: int, k: int) -> DataFrame:
     """Each picking user's first ``k`` shelf titles by the summed score of the picks that they carry."""
-    shelf_tags = shelf.join(title_tags, "title_id").withColumnRenamed("tag", "name")
-    carried = tag_picks.join(shelf_tags, "name").select("user_id", "title_id", "shelf_rank", "tag_score")
-    users = tag_picks.where(F.col("rank") == 1).select("user_id")
-    baseline = for_everyone(users, shelf).withColumn("tag_score", F.lit(0.0))
-    affinities = (
-        spread_by(carried.unionByName(baseline), "user_id")
-        .groupBy("user_id", "title_id", "shelf_rank")
-        .agg(published_score(F.sum("tag_score")).alias("affinity"))
+    tagged_shelf = shelf.join(index.only(TAG).side, "title_id").select(
+        "title_id", "shelf_rank", F.col("topics.topic").alias("tags")
     )
-    best = top_k(affinities, ["user_id"], [F.desc("affinity"), "shelf_rank"], k, "user_rank")
+    users = tag_picks.groupBy("user_id").agg(F.collect_list(F.struct("topic", "tag_score")).alias("picks"))
+
+    def score_if_carried(place: int) -> Column:
+        pick = F.get("picks", place)
+        return F.when(F.array_contains("tags", pick["topic"]), pick["tag_score"]).otherwise(0.0)
+
+    affinity = published_score(sum(map(score_if_carried, range(most_picks))))
+    scored = for_everyone(users, tagged_shelf).select("user_id", "title_id", "shelf_rank", affinity.alias("affinity"))
+    best = top_k(scored, ["user_id"], [F.desc("affinity"), "shelf_rank"], k, "user_rank")
     return best.select("user_id", "user_rank", "title_id", "shelf_rank", "affinity")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.columns import jaccard
-from topicloom.operators.layout import spread_by, tiled_join
+from topicloom.operators.layout import tiled_join
 from topicloom.operators.ranking import number_rows
 from topicloom.sources.scratch import materialize
 
@@ -65,9 +65,7 @@ def _keys(rows: DataFrame, needed: Column, by_two: Column, by_one: Column, side:
     """The join keys (``first``, ``second``) of each set, and how many tokens follow the key."""
     prefix = F.col("size") - needed + 1
     in_reach = F.greatest(prefix + 1 - F.col("before"), F.lit(0)).cast("int")
-    tokens = spread_by(rows, "id", "part").select(
-        "*", F.posexplode(F.slice("tokens", 1, in_reach)).alias("index", "second")
-    )
+    tokens = rows.select("*", F.posexplode(F.slice("tokens", 1, in_reach)).alias("index", "second"))
     place = F.col("before") + F.col("index") + 1
     firsts = F.concat(
         F.slice("tokens", 1, F.when(by_two, F.col("index")).otherwise(0)),
@@ -136,9 +134,8 @@ def similar_pairs(members: DataFrame, threshold: float, min_size: int = 1, row_t
     copies = _copies(members, min_size)
     rows = _token_rows(members, copies, row_tokens)
 
-    identical = copies.where((F.col("id") == F.col("set_id")) & (F.col("copies") > 1)).select(
-        F.col("id").alias("id_a"), F.col("id").alias("id_b"), F.col("size").alias("shared"), F.lit(1.0).alias("similarity")
-    )
+    repeated = copies.where((F.col("id") == F.col("set_id")) & (F.col("copies") > 1))
+    identical = repeated.select("id", "id", "size", F.lit(1.0)).toDF("id_a", "id_b", "shared", "similarity")
     set_pairs = materialize(_verified(_candidates(rows, threshold), rows, threshold, row_tokens).unionByName(identical))
 
     def ids(side: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.days import DayRange
+from topicloom.operators.index import TopicIndex
 
 #: 2**12 registers: at most 4 KiB per summary and a standard error of 1.6%.
 REGISTER_BITS = 12
@@ -23,14 +24,16 @@ def heavy_hitters(plays: DataFrame, id_columns: Mapping[str, str], min_share: fl
     frequent-items sketch per kind; these are merged in two stages, so that no task takes them all.
     """
     most, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
-    in_lanes = plays.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy("lane").agg(
-        F.count("*").alias("plays"),
-        *[F.call_function("approx_top_k_accumulate", F.col(c), F.lit(tracked)).alias(c) for c in id_columns.values()],
-    )
+    sketches = [
+        F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked)).alias(column)
+        for column in id_columns.values()
+    ]
+    in_lanes = plays.groupBy(F.spark_partition_id() % _MERGE_LANES).agg(F.count("*").alias("plays"), *sketches)
 
     def hitters(kind: str, column: str) -> Column:
         merged = F.call_function("approx_top_k_combine", F.col(column), F.lit(tracked))
-        return F.struct(F.lit(kind).alias("kind"), F.call_function("approx_top_k_estimate", merged, F.lit(most)).alias("items"))
+        items = F.call_function("approx_top_k_estimate", merged, F.lit(most))
+        return F.struct(F.lit(kind).alias("kind"), items.alias("items"))
 
     kinds = F.array(*[hitters(kind, column) for kind, column in id_columns.items()])
     return (
@@ -41,7 +44,7 @@ def heavy_hitters(plays: DataFrame, id_columns: Mapping[str, str], min_share: fl
     )
 
 
-def daily_viewer_sketches(plays: DataFrame, title_topics: DataFrame) -> DataFrame:
+def daily_viewer_sketches(plays: DataFrame, index: TopicIndex) -> DataFrame:
     """One HyperLogLog ``sketch`` of the viewers per ``kind``, ``name`` and ``watch_day``.
 
     Plays are summarised per title first, so that summaries, not plays, fan out to the topics.
@@ -50,8 +53,13 @@ def daily_viewer_sketches(plays: DataFrame, title_topics: DataFrame) -> DataFram
     per_title = plays.groupBy("title_id", "watch_day").agg(
         F.hll_sketch_agg(F.xxhash64("user_id"), REGISTER_BITS).alias("sketch")
     )
-    per_topic = per_title.join(title_topics, "title_id").groupBy("kind", "name", "watch_day")
-    return per_topic.agg(F.hll_union_agg("sketch").alias("sketch"))
+    per_topic = (
+        per_title.join(index.side, "title_id")
+        .withColumn("topic", F.explode("topics.topic"))
+        .groupBy("topic", "watch_day")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
+    return index.named(per_topic).select("kind", "name", "watch_day", "sketch")
 
 
 def viewers_in_windows(sketches: DataFrame, windows: Sequence[DayRange]) -> DataFrame:

@@ -28,9 +28,10 @@ def person_names(topics: DataFrame, rules: Rules) -> DataFrame:
 
 
 def usable_names(topics: DataFrame, rules: Rules) -> DataFrame:
-    """The distinct ``kind`` and ``name`` of all topics that a viewer can be given."""
+    """Each ``kind`` and ``name`` that a viewer can be given, with its smallest id as the key ``topic``."""
     kind = F.when(is_publishable_tag(rules), TAG).when(is_known_person(rules), PERSON)
-    return topics.select(kind.alias("kind"), F.col("topic_name").alias("name")).dropna().distinct()
+    usable = topics.select(kind.alias("kind"), F.col("topic_name").alias("name"), "topic_id").dropna()
+    return usable.groupBy("kind", "name").agg(F.min("topic_id").alias("topic"))
 
 
 def metadata(topics: DataFrame) -> DataFrame:

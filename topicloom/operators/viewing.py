@@ -84,16 +84,21 @@ def latest_days(rows: DataFrame, day_column: str) -> DataFrame:
     return rows.groupBy("user_id", "title_id").agg(F.max(day_column).alias("last_day"))
 
 
-def active_users(distinct_entries: DataFrame, min_titles: int) -> DataFrame:
-    """Users with at least ``min_titles`` distinct entries, and their non-null ``interactions``.
+def is_active(min_titles: int) -> Column:
+    """Aggregate over a user's distinct entries: whether the user enters the factor model.
 
     A null entry counts toward the minimum, but is no interaction.
     """
+    return (F.count("*") >= min_titles) & (F.count("title_id") > 0)
+
+
+def active_users(distinct_entries: DataFrame, min_titles: int) -> DataFrame:
+    """Users with at least ``min_titles`` distinct entries, and their non-null ``interactions``."""
     return (
         distinct_entries.groupBy("user_id")
-        .agg(F.count("*").alias("entries"), F.count("title_id").alias("interactions"))
-        .where((F.col("entries") >= min_titles) & (F.col("interactions") > 0))
-        .drop("entries")
+        .agg(is_active(min_titles).alias("is_active"), F.count("title_id").alias("interactions"))
+        .where("is_active")
+        .drop("is_active")
     )
 
 

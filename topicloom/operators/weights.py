@@ -19,19 +19,18 @@ def by_name(vector: DataFrame) -> DataFrame:
     return latest.where(is_finite("idf"))
 
 
-def tag_positions(topics: DataFrame, rules: Rules) -> DataFrame:
-    """Each tag's last ``list_position`` among the publishable tag topics, ordered by id."""
+def by_position(vector: DataFrame, topics: DataFrame, rules: Rules) -> DataFrame:
+    """Each publishable ``tag`` with the name (``slot_tag``) and finite ``idf`` at its ``list_position``.
+
+    Positions number the publishable tag topics by id. A repeated name has its last position.
+    """
     listed = topics.where(is_publishable_tag(rules)).select("topic_id", F.col("topic_name").alias("tag"))
-    return (
+    positions = (
         number_rows(listed, ["topic_id"], "list_position")
         .where(F.col("tag").isNotNull())
         .groupBy("tag")
         .agg(F.max("list_position").alias("list_position"))
     )
-
-
-def at_positions(vector: DataFrame, positions: DataFrame) -> DataFrame:
-    """Each listed tag with the name (``slot_tag``) and finite ``idf`` found at its position."""
     slots = vector.select(
         F.col("slot").alias("list_position"),
         F.col("tag").alias("slot_tag"),
@@ -40,13 +39,6 @@ def at_positions(vector: DataFrame, positions: DataFrame) -> DataFrame:
     return positions.join(slots, "list_position", "left")
 
 
-def tag_weights(vector: DataFrame, topics: DataFrame, rules: Rules) -> DataFrame:
-    """One finite ``idf`` per ``tag`` that has one, by the lookup that the rules ask for."""
-    if rules.weights_by_position:
-        return at_positions(vector, tag_positions(topics, rules)).select("tag", "idf").dropna()
-    return by_name(vector)
-
-
 def from_catalog(catalog: DataFrame, rules: Rules) -> DataFrame:
     """Smoothed idf of every relevant tag, with titles as the documents."""
     tagged = relevant_tags(with_title(catalog), rules).select("title_id", "tag").dropna().distinct()

@@ -7,14 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.config import TFIDF, Rules
+from topicloom.config import TAG, TFIDF, Rules
 from topicloom.day import REPORT_DAY, Data, Day
-from topicloom.functions.columns import is_tag, jaccard
-from topicloom.operators import evaluation, profiles, sketches, viewing
-from topicloom.operators.catalog import is_title_marker
-from topicloom.operators.ranking import number_rows, top_k
+from topicloom.operators import audiences, profiles, sketches, viewing
+from topicloom.operators.ranking import number_rows
 from topicloom.sources import tables
-from topicloom.sources.scratch import materialize, scratch_path
+from topicloom.sources.scratch import scratch_path
 
 KEENEST_VIEWERS = 100
 RELATED_TAGS = 10
@@ -24,21 +22,21 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def topic_audiences(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
     """For each tag and person, the number of served viewers who met it and the 100 who did most."""
     day = Day(spark, data, as_of)
-    interests = profiles.eligible(day.frequencies, day.rules.min_titles)
-    sizes = interests.groupBy("kind", "name").agg(F.count("tf").alias("audience"))
-    keenest = top_k(interests, ["kind", "name"], [F.desc("tf"), "user_id"], KEENEST_VIEWERS, "user_rank")
-    return keenest.join(sizes, ["kind", "name"]).select("kind", "name", "user_rank", "user_id", "tf", "audience")
+    keenest = audiences.keenest_viewers(day.frequencies(served_only=True), KEENEST_VIEWERS)
+    return day.index.named(keenest).select("kind", "name", "user_rank", "user_id", "tf", "audience")
 
 
 def trending_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """Tags ranked by how much their audience grew from the 15 days before to the last 15 days."""
-    day = Day(spark, data, as_of, Rules(window_days=2 * Rules().recent_days))
-    periods = day.user_titles.select("user_id", "title_id", "is_recent", (F.col("first_day") < day.recent.first).alias("is_earlier"))
-    viewers = profiles.sum_topics(
-        periods, day.title_topics.where(is_tag()), recent=F.bool_or("is_recent"), earlier=F.bool_or("is_earlier")
-    )
-    tags = (
-        viewers.groupBy(F.col("name").alias("tag"))
+    """Tags ranked by how much their audience grew from the 15 days before to the last 15 days.
+
+    ``growth`` is the ratio of distinct viewers, with one added to each side so that a tag without
+    earlier viewers has one too. ``new_viewers`` met the tag only in the later period.
+    """
+    day = Day(spark, data, as_of, Rules(window_days=2 * Rules.recent_days))
+    measures = {"recent": F.bool_or("is_recent"), "earlier": F.bool_or("is_earlier")}
+    counts = (
+        profiles.sum_topics(day.pairs_by_period, day.index.only(TAG), measures, day.size)
+        .groupBy("topic")
         .agg(
             F.count_if("recent").alias("recent_viewers"),
             F.count_if("earlier").alias("earlier_viewers"),
@@ -46,6 +44,7 @@ def trending_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) ->
         )
         .withColumn("growth", (F.col("recent_viewers") + 1) / (F.col("earlier_viewers") + 1))
     )
+    tags = day.index.named(counts).select(F.col("name").alias("tag"), *counts.drop("topic").columns)
     ranked = number_rows(tags, [F.desc("growth"), F.desc("recent_viewers"), "tag"], "trend_rank", start=1)
     return ranked.withColumn("trend_rank", F.col("trend_rank").cast("int"))
 
@@ -53,40 +52,31 @@ def trending_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) ->
 def related_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
     """For each tag, the ten tags that TF-IDF most often picks for the same viewers.
 
-    A viewer has at most eight tag picks, so the combinations per viewer are few and fixed.
+    ``overlap`` is the share of the viewers with either tag who have both.
     """
-    picked = Day(spark, data, as_of).picks(TFIDF).where(is_tag()).groupBy("user_id").agg(F.collect_list("name").alias("tags"))
-    together = materialize(
-        picked.withColumn("tag", F.explode("tags"))
-        .withColumn("related_tag", F.explode("tags"))
-        .groupBy("tag", "related_tag")
-        .agg(F.count("*").alias("shared_users"))
-    )
-    is_itself = F.col("tag") == F.col("related_tag")
-    sizes = together.where(is_itself).select("tag", "shared_users")
-    overlaps = (
-        together.where(~is_itself)
-        .join(sizes.toDF("tag", "users"), "tag")
-        .join(sizes.toDF("related_tag", "related_users"), "related_tag")
-        .withColumn("overlap", jaccard(F.col("shared_users"), F.col("users"), F.col("related_users")))
-    )
-    order = [F.desc("overlap"), F.desc("shared_users"), "related_tag"]
-    return top_k(overlaps, ["tag"], order, RELATED_TAGS, "related_rank").select(
-        "tag", "related_rank", "related_tag", "shared_users", "overlap"
-    )
+    return audiences.picked_together(Day(spark, data, as_of, Rules(people=0)).picks(TFIDF), RELATED_TAGS)
+
 
+def approx_topic_reach(
+    spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None
+) -> DataFrame:
+    """Estimated distinct viewers of every topic over 15 and 90 days, from stored daily sketches.
 
-def approx_topic_reach(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
-    """Estimated distinct viewers of every topic over 15 and 90 days, from stored daily sketches."""
+    Distinct counts of days don't add up, but sketches do: any range of days can be answered from
+    ``output`` alone, with a standard error of 1.6%.
+    """
     day = Day(spark, data, as_of)
     output = output or scratch_path(spark, "reach")
-    daily = sketches.daily_viewer_sketches(viewing.plays(day.history), day.title_topics.side.where(~is_title_marker()))
-    tables.replace_days(daily, output, "watch_day")
+    daily = sketches.daily_viewer_sketches(viewing.plays(day.history), day.index)
+    tables.replace_partitions(daily, output, "watch_day")
     stored = tables.read_written_days(spark, output, daily.schema, "watch_day", day.window)
     return sketches.viewers_in_windows(stored, [day.recent, day.window])
 
 
 def approx_tag_score_quantiles(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """The median, 90th and 99th percentile and maximum of the viewers' scores for each tag."""
-    scores = Day(spark, data, as_of).profile.where(is_tag()).select(F.col("name").alias("tag"), "score")
-    return evaluation.score_quantiles(scores, QUANTILES)
+    """The median, 90th and 99th percentile and maximum of the viewers' scores for each tag.
+
+    Scores of different tags aren't comparable; their percentiles make thresholds that are.
+    """
+    scores = Day(spark, data, as_of).profile(TAG).select(F.col("name").alias("tag"), "score")
+    return audiences.score_quantiles(scores, QUANTILES)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicloom.config import TFIDF
+from topicloom.config import TAG, TFIDF
 from topicloom.day import REPORT_DAY, Data, Day
-from topicloom.functions.columns import folded_name, is_person, is_tag, or_zero, sorted_set
+from topicloom.functions.columns import folded_name, or_zero, sorted_set
 from topicloom.operators import catalog, profiles, topics, viewing, weights
 from topicloom.operators.layout import Lookup
 
@@ -25,22 +26,27 @@ def quality_counts(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) ->
         "tag_topics": topics.tag_names(day.topics, day.rules),
         "people_topics": topics.person_names(day.topics, day.rules),
     }
-    is_eligible = catalog.is_title_marker() & (F.col("titles") >= day.rules.min_titles)
-    matches = profiles.term_frequencies(day.user_titles, day.title_topics.where(~is_person())).agg(
-        or_zero(F.sum(F.when(is_tag(), F.col("tf")))).alias("matched_rows"),
-        F.count_if(is_tag()).alias("user_tag_pairs"),
-        F.count_if(is_eligible).alias("eligible_users"),
-        F.count_if(is_eligible & (F.col("recent_tf") == 0)).alias("users_without_recent"),
-    )
-    return matches.select(*[rows.select(F.count("*")).scalar().alias(name) for name, rows in stages.items()], "*")
+    matches = day.frequencies(TAG).select(or_zero(F.sum("tf")), F.count("*"))
+    served = day.served_users.select(F.count("*"), F.count_if(~F.col("has_recent")))
+    figures = [
+        *[rows.select(F.count("*").alias(name)) for name, rows in stages.items()],
+        matches.toDF("matched_rows", "user_tag_pairs"),
+        served.toDF("eligible_users", "users_without_recent"),
+    ]
+    side_by_side = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+    return side_by_side.select(*[F.max(name).alias(name) for name in side_by_side.columns])
 
 
 def idf_alignment_audit(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """Each publishable tag's weight by vector position beside its weight by name, with its viewers."""
+    """Each publishable tag's weight by vector position beside its weight by name, with its viewers.
+
+    Positions follow the publishable tag topics by id. Once a topic is added or retired after the
+    vector was made, every later tag finds its neighbour's weight; ``aligned`` is false for those.
+    """
     day = Day(spark, data, as_of)
-    by_position = weights.at_positions(day.weight_vector, weights.tag_positions(day.topics, day.rules))
+    by_position = weights.by_position(day.weight_vector, day.topics, day.rules)
     by_name = weights.by_name(day.weight_vector).withColumnRenamed("idf", "named_idf")
-    viewers = profiles.reach(day.pairs, day.title_topics.where(is_tag())).select(F.col("name").alias("tag"), "viewers")
+    viewers = profiles.reach(day.pairs, day.index.only(TAG), day.size).select(F.col("name").alias("tag"), "viewers")
     return (
         by_position.join(by_name, "tag", "left")
         .join(viewers, "tag", "left")
@@ -72,7 +78,11 @@ def hashed_id_collisions(spark: SparkSession, data: Data, as_of: date = REPORT_D
 
 
 def catalog_exclusions(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """The watched or listed titles that give no topics, with the first reason and the viewers lost."""
+    """The watched or listed titles that give no topics, with the first reason and the viewers lost.
+
+    The reasons, in order: ``not_in_catalog``, ``no_relevant_tag``, ``no_publishable_tag``,
+    ``null_people`` and ``no_known_person``. Editors gain most by fixing the titles with most viewers.
+    """
     day = Day(spark, data, as_of)
     listed = catalog.exclusion_reasons(day.catalog, day.topics, day.rules).withColumn("is_listed", F.lit(True))
     reason = F.when(F.col("is_listed"), F.col("reason")).otherwise("not_in_catalog")
@@ -84,18 +94,22 @@ def catalog_exclusions(spark: SparkSession, data: Data, as_of: date = REPORT_DAY
 
 
 def missing_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """Catalog tags and people that are no usable topic, with their audience and a likely spelling."""
+    """Catalog tags and people that are no usable topic, with their audience and a likely spelling.
+
+    ``suggestion`` is a usable name that differs only in spaces and in the case of A to Z.
+    """
     day = Day(spark, data, as_of)
-    usable = topics.usable_names(day.topics, day.rules)
-    missing = Lookup.of(catalog.by_topic(day.all_pairings).dropna().join(usable, ["kind", "name"], "left_anti").distinct())
+    usable, key = topics.usable_names(day.topics, day.rules), ["kind", "name"]
+    missing = Lookup.of(catalog.by_topic(day.all_pairings).dropna().join(usable, key, "left_anti").distinct())
+    viewers = day.pairs.join(missing.side, "title_id").groupBy(*key).agg(F.count_distinct("user_id").alias("viewers"))
     spellings = usable.groupBy("kind", folded_name("name").alias("folded")).agg(F.min("name").alias("suggestion"))
     return (
-        missing.rows.groupBy("kind", "name")
+        missing.rows.groupBy(*key)
         .agg(F.count("*").alias("titles"))
-        .join(profiles.reach(day.pairs, missing), ["kind", "name"], "left")
+        .join(viewers, key, "left")
         .withColumn("folded", folded_name("name"))
         .join(spellings, ["kind", "folded"], "left")
-        .select("kind", "name", "titles", or_zero("viewers").alias("viewers"), "suggestion")
+        .select(*key, "titles", or_zero("viewers").alias("viewers"), "suggestion")
     )
 
 

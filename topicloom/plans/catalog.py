@@ -11,11 +11,16 @@ from topicloom.day import REPORT_DAY, Data, Day
 from topicloom.jobs.title_registry import TitleRegistry
 from topicloom.operators import catalog, topics, viewing, weights
 from topicloom.sources import tables
+from topicloom.sources.locations import Locations
 from topicloom.sources.scratch import scratch_path
 
 
 def catalog_flatten(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """The day's films and series as one row per relevant tag and leading person."""
+    """The day's films and series as one row per relevant tag and leading person.
+
+    The leading people are the first five actors and the first five directors; a row with either
+    list missing has none. Repeated rows and tags stay, since term frequency counts them.
+    """
     return Day(spark, data, as_of).all_pairings
 
 
@@ -53,9 +58,8 @@ def idf_from_catalog(spark: SparkSession, data: Data, as_of: date = REPORT_DAY,
     """
     day = Day(spark, data, as_of)
     fresh = weights.from_catalog(day.catalog, day.rules)
-    folder = f"{output or scratch_path(spark, 'weights')}/idf_day={as_of}"
-    fresh.withColumn("slot", F.monotonically_increasing_id()).write.mode("overwrite").parquet(folder)
-    return spark.read.schema(fresh.schema).parquet(folder)
+    slotted = fresh.withColumn("slot", F.monotonically_increasing_id())
+    return tables.store_day(slotted, output or scratch_path(spark, "weights"), as_of, "idf_day").drop("slot")
 
 
 def catalog_snapshot_diff(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
@@ -66,7 +70,11 @@ def catalog_snapshot_diff(spark: SparkSession, data: Data, as_of: date = REPORT_
 
 
 def catalog_upsert(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """All snapshots merged into one lasting table, where withdrawn titles keep their last tags."""
+    """All snapshots merged into one lasting table, where withdrawn titles keep their last tags.
+
+    Snapshots are merged one at a time, oldest first; a restart goes on with the first unmerged
+    one. ``revisions`` counts how often a title's name or relevant tags changed.
+    """
     registry = TitleRegistry(spark, output or scratch_path(spark, "titles"))
-    registry.catch_up(tables.read_catalog(spark, tables.Locations.of(data)))
+    registry.catch_up(tables.read_catalog(spark, Locations.of(data)))
     return registry.read()

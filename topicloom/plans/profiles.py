@@ -1,4 +1,4 @@
-"""Reports on each viewer's taste: full profiles, and other views of them."""
+"""Reports on each viewer's taste: the steps of TF-IDF one by one, and other views of the profile."""
 
 from __future__ import annotations
 
@@ -7,56 +7,88 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.config import TIE_DECIMALS
+from topicloom.config import PERSON, TAG, TIE_DECIMALS, Rules
 from topicloom.day import REPORT_DAY, Data, Day
-from topicloom.functions.columns import is_person, is_tag
-from topicloom.operators import profiles, segments, topics
+from topicloom.functions.columns import is_tag
+from topicloom.operators import picks, profiles, segments, topics
 from topicloom.operators.layout import Lookup
-from topicloom.operators.picks import VIEWER_KIND
 from topicloom.operators.ranking import rank_within, top_k
 from topicloom.sources.scratch import scratch_path
+from topicloom.sources.tables import store_day
 
+TAG_POOL = 15
 HALF_LIFE_DAYS = 15
 SEGMENTS = 20
 
 
+def user_content(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+    """Every viewer's titles with each of their tag and person pairings: the rows that tf counts.
+
+    The models never build these rows; they are for tracing a score back to the catalog.
+    """
+    day = Day(spark, data, as_of)
+    matches = day.user_titles.join(day.pairings, "title_id")
+    return matches.select("user_id", "title_id", "title", "tag", "person", "first_day", "last_day", "is_recent")
+
+
 def user_tag_scores(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """Every viewer's tags with term frequency and TF-IDF, over 90 days and over the last 15."""
-    tags = Day(spark, data, as_of).profile.where(is_tag()).withColumnRenamed("name", "tag")
+    """Every viewer's tags with term frequency and TF-IDF, over 90 days and over the last 15.
+
+    Nothing is rounded or cut off. A tag without a finite weight scores 0.
+    """
+    tags = Day(spark, data, as_of).profile(TAG).withColumnRenamed("name", "tag")
     rank = rank_within(["user_id"], [F.desc("score"), "tag"])
     return tags.select("user_id", "tag", "tf", "recent_tf", "idf", "score", "recent_score", rank.alias("tag_rank"))
 
 
 def user_people_scores(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
     """Every viewer's actors and directors, by how often they occur in the watched titles."""
-    people = Day(spark, data, as_of).frequencies.where(is_person()).withColumnRenamed("name", "person")
+    day = Day(spark, data, as_of)
+    people = day.index.named(day.frequencies(PERSON)).withColumnRenamed("name", "person")
     rank = rank_within(["user_id"], [F.desc("tf"), "person"])
     return people.select("user_id", "person", "tf", "titles", rank.alias("person_rank"))
 
 
+def user_top_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+    """Every viewer's 15 best tags of 90 days: the picks, and the reserves for a system that filters them."""
+    return picks.best_tags(Day(spark, data, as_of).profile(TAG), TAG_POOL)
+
+
+def user_recent_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+    """Every viewer's three best tags of the last 15 days; no earlier day is read."""
+    rules = Rules(window_days=Rules.recent_days)
+    return picks.best_tags(Day(spark, data, as_of, rules).profile(TAG), rules.recent_tags)
+
+
+def user_top_people(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+    """Every viewer's two most frequent people, also for viewers with a single usable title."""
+    return user_people_scores(spark, data, as_of).where(F.col("person_rank") <= Rules.people)
+
+
 def decayed_tag_scores(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """Each viewer's eight best tags when a title's weight halves every 15 days since it was watched."""
+    """Each viewer's eight best tags when a title's weight halves every 15 days since it was watched.
+
+    This favours recent viewing without the jump that a title makes on leaving the recent window.
+    """
     day = Day(spark, data, as_of)
     age = F.datediff(F.lit(as_of), "last_day")
     faded = day.user_titles.select("user_id", "title_id", F.pow(0.5, age / HALF_LIFE_DAYS).alias("weight"))
-    sums = profiles.sum_topics(
-        faded, day.title_topics.where(~is_person()), tf=F.sum(F.col("weight") * F.col("pairings")), titles=F.count("*")
-    )
-    scored = profiles.with_idf(sums, day.tag_weights).withColumn("score", F.col("tf") * F.col("idf"))
-    best = top_k(scored, VIEWER_KIND, [F.round("score", TIE_DECIMALS).desc(), "name"], day.rules.tags, "tag_rank")
-    return profiles.eligible(best, day.rules.min_titles).select("user_id", "tag_rank", F.col("name").alias("tag"), "score")
+    measures = {"tf": F.sum(F.col("weight") * F.col("pairings"))}
+    sums = profiles.sum_topics(faded, day.index.only(TAG), measures, day.size, day.rules.min_titles)
+    scored = profiles.with_idf(sums, day.index, day.tag_weights).withColumn("score", F.col("tf") * F.col("idf"))
+    best = top_k(scored, ["user_id"], [F.round("score", TIE_DECIMALS).desc(), "name"], day.rules.tags, "tag_rank")
+    return best.select("user_id", "tag_rank", F.col("name").alias("tag"), "score")
 
 
 def user_taste_drift(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """How alike each viewer's tag scores of the last 15 days are to those of the 75 days before."""
+    """How alike each viewer's tag scores of the last 15 days are to those of the 75 days before.
+
+    ``similarity`` is the cosine of the two score vectors, null if either is all zeros. The lower
+    it is, the more the recency model changes for the viewer. Viewers need a tag in both periods.
+    """
     day = Day(spark, data, as_of)
-    periods = day.user_titles.select("user_id", "title_id", "is_recent", (F.col("first_day") < day.recent.first).alias("is_earlier"))
-    counts = profiles.sum_topics(
-        periods,
-        day.title_topics.where(is_tag()),
-        recent=profiles.tf_where(F.col("is_recent")),
-        earlier=profiles.tf_where(F.col("is_earlier")),
-    )
+    measures = {period: profiles.tf_where(F.col(f"is_{period}")) for period in ("recent", "earlier")}
+    counts = profiles.sum_topics(day.pairs_by_period, day.index.only(TAG), measures, day.size)
 
     def score(period: str) -> Column:
         return F.col(period) * F.col("idf")
@@ -67,28 +99,29 @@ def user_taste_drift(spark: SparkSession, data: Data, as_of: date = REPORT_DAY)
     def top_tag(period: str) -> Column:
         return F.min_by("name", F.when(F.col(period) > 0, F.struct(-score(period), "name"))).alias(f"{period}_top_tag")
 
+    cosine = F.try_divide(F.sum(score("recent") * score("earlier")), length("recent") * length("earlier"))
+    new_tags = F.count_if(F.col("earlier") == 0)
     return (
-        profiles.with_idf(counts, day.tag_weights)
+        profiles.with_idf(counts, day.index, day.tag_weights)
         .groupBy("user_id")
-        .agg(
-            F.try_divide(F.sum(score("recent") * score("earlier")), length("recent") * length("earlier")).alias("similarity"),
-            top_tag("recent"),
-            top_tag("earlier"),
-            F.count_if(F.col("earlier") == 0).alias("new_tags"),
-        )
+        .agg(cosine.alias("similarity"), top_tag("recent"), top_tag("earlier"), new_tags.alias("new_tags"))
         .dropna(subset=["recent_top_tag", "earlier_top_tag"])
     )
 
 
 def topic_ancestor_affinity(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """Each viewer's tag counts rolled up to every broader topic, at any depth."""
+    """Each viewer's tag counts rolled up to every broader topic, at any depth.
+
+    A tag counts once for an ancestor, however many paths or cycles lead there.
+    """
     day = Day(spark, data, as_of)
-    starts = day.topics.where(topics.is_publishable_tag(day.rules)).select("topic_id", F.col("topic_name").alias("name"))
-    lineage = Lookup.of(starts.join(topics.ancestors(day.topics), "topic_id").select("name", "ancestor_id").distinct())
-    labels = day.topics.select("topic_id", "topic_name", "topic_type").toDF("ancestor_id", "ancestor_name", "ancestor_type")
+    starts = day.topics.where(topics.is_publishable_tag(day.rules)).select("topic_id", "topic_name")
+    keyed = starts.join(day.index.names.where(is_tag()), F.col("topic_name") == F.col("name"))
+    lineage = Lookup.of(keyed.join(topics.ancestors(day.topics), "topic_id").select("topic", "ancestor_id").distinct())
+    labels = day.topics.select(*[F.col(f"topic_{part}").alias(f"ancestor_{part}") for part in ("id", "name", "type")])
     return (
-        day.frequencies.where(is_tag())
-        .join(lineage.side, "name")
+        day.frequencies(TAG)
+        .join(lineage.side, "topic")
         .groupBy("user_id", "ancestor_id")
         .agg(F.count("*").alias("tags"), F.sum("tf").alias("tf"))
         .join(labels, "ancestor_id")
@@ -99,12 +132,12 @@ def topic_ancestor_affinity(spark: SparkSession, data: Data, as_of: date = REPOR
 def user_taste_segments(
     spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None, seed: int = 42
 ) -> DataFrame:
-    """Each served viewer's taste segment, named by its leading tag. The mean vectors go to ``output``."""
+    """Each served viewer's taste segment out of twenty, named by its leading tag.
+
+    Segments come from k-means on the tag scores. Their mean vectors are stored under ``output``.
+    """
     day = Day(spark, data, as_of)
-    profile = profiles.with_scores(
-        profiles.term_frequencies(day.user_titles, day.title_topics.where(~is_person())), day.tag_weights
-    )
-    scores = profiles.eligible(profile, day.rules.min_titles).select("user_id", F.col("name").alias("tag"), "score")
-    found = segments.segment(scores, SEGMENTS, seed)
-    found.means.write.mode("overwrite").parquet(output or scratch_path(spark, "segments"))
+    scores = day.profile(TAG, served_only=True).select("user_id", F.col("name").alias("tag"), "score")
+    found = segments.segment(scores, topics.tag_names(day.topics, day.rules).distinct(), SEGMENTS, seed)
+    store_day(found.means, output or scratch_path(spark, "segments"), as_of)
     return found.members

@@ -1,7 +1,8 @@
 """What is published: the three daily models, their variants, and the topic table that holds them.
 
-Each function runs the real job into ``output``, or into a scratch folder, and returns the rows
-as read back.
+Published rows have ``tag_id, user_id, tag_name, tag_score, type, category, parent_id, model,
+version``: one for each pick and each topic of that name. Functions with an ``output`` run the real
+job into that table, or into a scratch folder, and return the rows as read back.
 """
 
 from __future__ import annotations
@@ -16,76 +17,114 @@ from topicloom.day import REPORT_DAY, Data, Day
 from topicloom.functions.days import DayRange, landing_cutoff
 from topicloom.jobs.daily import backfill, publish_day
 from topicloom.jobs.export import export_sorted
-from topicloom.operators import picks, profiles, viewing
+from topicloom.operators import picks, viewing
 from topicloom.sources.scratch import scratch_path
 from topicloom.sources.topic_table import TopicTable
 
 
-def _one_model(spark: SparkSession, data: Data, as_of: date, output: str | None, model: str, rules: Rules = Rules()) -> DataFrame:
+def _one_model(spark: SparkSession, data: Data, as_of: date, output: str | None, model: str) -> DataFrame:
     output = output or scratch_path(spark, "topics")
-    publish_day(spark, data, output, as_of, [model], rules=rules)
+    publish_day(spark, data, output, as_of, [model])
     return TopicTable(spark, output).read(DayRange.only(as_of)).where(F.col("model") == model).drop("day")
 
 
 def tfidf_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
-    """Each viewer's eight best tags by TF-IDF and two most frequent people, from 90 days."""
+    """Each viewer's eight best tags by TF-IDF and two most frequent people, from 90 days.
+
+    Term frequency counts the tag and person pairings in a viewer's distinct titles. Viewers need
+    two titles with pairings. People are published with the score 1.
+    """
     return _one_model(spark, data, as_of, output, TFIDF)
 
 
 def recency_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
-    """Each recently active viewer's three best tags of 15 days, five more of 90 days and two people."""
+    """Each recently active viewer's three best tags of 15 days, five more of 90 days and two people.
+
+    The leading tags follow a change of taste quickly and carry their 15-day scores. People are
+    scored by term frequency. Viewers who watched nothing usable in the 15 days get no rows.
+    """
     return _one_model(spark, data, as_of, output, RECENCY)
 
 
 def als_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
-    """Eight tags and two people from each viewer's 100 best titles under the factor model."""
+    """Eight tags and two people from each viewer's 100 best titles under the factor model.
+
+    A topic's score sums the scores of the listed titles that carry it. Unlike TF-IDF, this can
+    give viewers topics that only viewers like them have met.
+    """
     return _one_model(spark, data, as_of, output, ALS)
 
 
-def tfidf_topics_by_title(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
-    """TF-IDF topics where a large cast adds no weight, missing credits drop no title, and types match."""
+def tfidf_topics_by_title(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+    """TF-IDF topics without the catalog's biases.
+
+    A topic counts once per title, so a large cast adds no weight. A missing credit list drops no
+    title. A tag is published only under tag topics, and a person only under people.
+    """
     rules = Rules(count_by_title=True, null_credits_as_empty=True, match_topic_type=True)
-    return _one_model(spark, data, as_of, output, TFIDF, rules)
+    return Day(spark, data, as_of, rules).published(TFIDF)
+
 
+def tfidf_topics_by_position(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+    """TF-IDF topics with each tag's weight taken from its position in the vector, not from its name.
 
-def recency_topics_fallback(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
+    This is what a bare weight vector gives; ``idf_alignment_audit`` shows where the two differ.
+    """
+    return Day(spark, data, as_of, Rules(weights_by_position=True)).published(TFIDF)
+
+
+def recency_topics_fallback(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
     """Recency topics that also serve idle viewers, with five tags and two people from 90 days."""
-    return _one_model(spark, data, as_of, output, RECENCY, Rules(keep_idle_viewers=True))
+    return Day(spark, data, as_of, Rules(keep_idle_viewers=True)).published(RECENCY)
 
 
 def cold_start_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """The topics with the most recent viewers, for viewers with too few usable titles for their own."""
+    """The topics with the most recent viewers, for viewers with too few usable titles for their own.
+
+    Every account seen in the window that TF-IDF does not serve gets the same eight tags and two
+    people, scored by their distinct viewers of the last 15 days.
+    """
     day = Day(spark, data, as_of).keep_viewing()
-    counts = profiles.usable_title_counts(day.user_titles, day.title_topics)
-    served = counts.where(F.col("usable_titles") >= day.rules.min_titles)
-    cold = viewing.seen_users(day.history).join(served, "user_id", "left_anti")
-    popular = picks.popular_topics(day.recent_pairs, day.title_topics, day.rules)
+    cold = viewing.seen_users(day.history).join(day.served_users, "user_id", "left_anti")
+    popular = picks.popular_topics(day.recent_pairs, day.index, day.rules, day.size_of(len(day.recent)))
     return picks.publish(picks.for_everyone(cold, popular), day.topics, POPULAR, day.rules)
 
 
 def daily_topic_dump(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
-    """All three models in one table, by two runs: the second finds the first model done and resumes."""
+    """All three models in one table, by a run that ends after the first and a second that resumes."""
     output = output or scratch_path(spark, "topics")
     publish_day(spark, data, output, as_of, DAILY_MODELS[:1])
     publish_day(spark, data, output, as_of, DAILY_MODELS, resume=True)
     return TopicTable(spark, output).read()
 
 
-def topic_dump_backfill(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
-    """Both TF-IDF models for the day before ``as_of``, the day itself and the day after."""
+def topic_dump_backfill(
+    spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None
+) -> DataFrame:
+    """Both TF-IDF models for the day before ``as_of``, the day itself and the day after.
+
+    Each day uses its own windows, catalog snapshot and weights, and borrows none from another.
+    """
     output = output or scratch_path(spark, "topics")
     backfill(spark, data, output, as_of - timedelta(days=1), as_of + timedelta(days=1))
     return TopicTable(spark, output).read()
 
 
-def topic_dump_late_rerun(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
-    """Both TF-IDF models as of the nightly cutoff, then the plain one again with the late rows."""
+def topic_dump_late_rerun(
+    spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None
+) -> DataFrame:
+    """Both TF-IDF models as of the nightly cutoff, then the plain one again with the late rows.
+
+    The second run replaces its own model's rows and leaves the recency model's as they were.
+    """
     output = output or scratch_path(spark, "topics")
     publish_day(spark, data, output, as_of, [TFIDF, RECENCY], landed_before=landing_cutoff(as_of))
     publish_day(spark, data, output, as_of, [TFIDF])
     return TopicTable(spark, output).read()
 
 
-def topic_dump_sorted_export(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
+def topic_dump_sorted_export(
+    spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None
+) -> DataFrame:
     """The day's TF-IDF topics as numbered lines, by viewer and score, in files that are in order."""
-    return export_sorted(tfidf_topics(spark, data, as_of), output or scratch_path(spark, "export"))
+    return export_sorted(Day(spark, data, as_of).published(TFIDF), output or scratch_path(spark, "export"), as_of)

@@ -7,16 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.config import ALS, RECENCY, TFIDF
+from topicloom.config import ALS, RECENCY, TFIDF, Rules
 from topicloom.day import REPORT_DAY, Data, Day
-from topicloom.functions.columns import is_tag, or_zero, stable_uniform
+from topicloom.functions.columns import or_zero, stable_uniform
 from topicloom.functions.days import DayRange
-from topicloom.operators import picks, profiles, shelves, viewing
-from topicloom.operators.catalog import is_title_marker
+from topicloom.operators import catalog, picks, shelves, viewing
 from topicloom.operators.evaluation import stack_models
-from topicloom.operators.profiles import TOPIC_KEY
-from topicloom.operators.ranking import rank_within, top_k
-from topicloom.sources.scratch import materialize
+from topicloom.operators.picks import PICK_KEY
+from topicloom.operators.ranking import rank_within
 
 SHELF_TITLES = 5
 EXPLAINING_TITLES = 3
@@ -27,77 +25,80 @@ JITTER_RANGE = (0.01, 0.10)
 
 def user_topic_lists(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
     """One ordered list of picks per viewer and TF-IDF model, ready for lookup by key."""
-    day = Day(spark, data, as_of).keep_viewing()
+    day = Day(spark, data, as_of).keep_leaders()
     lists = stack_models({model: picks.as_lists(day.picks(model)) for model in (TFIDF, RECENCY)})
     return lists.select("user_id", "model", "picks")
 
 
 def topic_change_feed(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """The inserts, deletes and moves that turn the previous day's TF-IDF picks into this day's."""
+    """The inserts, deletes and moves that turn the previous day's TF-IDF picks into this day's.
+
+    A serving store applies these instead of reloading everything. A new score alone is no change.
+    """
     before, after = Day(spark, data, as_of).each_of(DayRange.ending(as_of, 2))
-    ranks = picks.ranks_side_by_side(old_rank=before.picks(TFIDF), new_rank=after.picks(TFIDF))
+    ranks = picks.ranks_side_by_side({"old_rank": before.picks(TFIDF), "new_rank": after.picks(TFIDF)})
     old, new = F.col("old_rank"), F.col("new_rank")
     change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("move")
-    return ranks.where(~old.eqNullSafe(new)).select(*TOPIC_KEY, change.alias("change"), old, new)
+    return ranks.where(~old.eqNullSafe(new)).select(*PICK_KEY, change.alias("change"), old, new)
 
 
 def blended_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """The three models' picks in one ranking, by points for rank, as their scores aren't comparable."""
-    day = Day(spark, data, as_of).keep_viewing()
+    """The three models' picks in one ranking, by points for rank, as their scores aren't comparable.
+
+    A model's first pick of a kind earns eight points, its second seven, and so on.
+    """
+    day = Day(spark, data, as_of).keep_viewing().keep_leaders()
     by_column = {"tfidf_rank": day.picks(TFIDF), "recency_rank": day.picks(RECENCY), "als_rank": day.picks(ALS)}
     points = sum(or_zero(day.rules.tags + 1 - F.col(column)) for column in by_column)
     return (
-        picks.ranks_side_by_side(**by_column)
+        picks.ranks_side_by_side(by_column)
         .withColumn("points", points)
         .withColumn("blended_rank", rank_within(picks.VIEWER_KIND, [F.desc("points"), "name"]))
     )
 
 
 def topic_score_jitter(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, seed: int = 42) -> DataFrame:
-    """TF-IDF picks with a small random amount added, so that near-equal ones vary from seed to seed."""
+    """TF-IDF picks with a small random amount added, so that near-equal ones vary from seed to seed.
+
+    The amount is a hash of the seed and the pick, so a retried task draws the same.
+    """
     low, high = JITTER_RANGE
-    jittered = F.col("tag_score") + low + (high - low) * stable_uniform(seed, *TOPIC_KEY)
-    return Day(spark, data, as_of).picks(TFIDF).select(
-        "user_id", "kind", F.col("name").alias("tag_name"), "tag_score", jittered.alias("jittered_score")
-    )
+    jittered = (F.col("tag_score") + low + (high - low) * stable_uniform(seed, *PICK_KEY)).alias("jittered_score")
+    picked = Day(spark, data, as_of).picks(TFIDF)
+    return picked.select("user_id", "kind", F.col("name").alias("tag_name"), "tag_score", jittered)
 
 
 def topic_title_shelves(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """For each TF-IDF pick, the five most watched titles with that topic that the viewer hasn't seen."""
+    """For each TF-IDF pick, the five most watched titles with that topic that the viewer hasn't seen.
+
+    A shelf is short only when the topic has no more titles, however much the viewer has watched.
+    """
     day = Day(spark, data, as_of).keep_viewing()
-    lists = (
-        day.title_topics.rows.where(~is_title_marker())
-        .join(viewing.title_audiences(day.pairs), "title_id", "left")
-        .select("kind", "name", "title_id", or_zero("viewers").alias("viewers"))
+    lists = day.index.title_topics.join(viewing.title_audiences(day.pairs), "title_id", "left").select(
+        "topic", "title_id", or_zero("viewers").alias("viewers")
     )
-    requests = day.picks(TFIDF).select(*TOPIC_KEY, F.col("titles").alias("seen"))
-    return shelves.popular_unwatched(requests, lists, ["kind", "name"], day.pairs, SHELF_TITLES)
+    requests = day.picks(TFIDF).select("user_id", "topic", F.col("titles").alias("seen"))
+    filled = shelves.popular_unwatched(requests, lists, "topic", day.pairs, SHELF_TITLES)
+    return day.index.named(filled).select(*PICK_KEY, "title_rank", "title_id", "viewers")
 
 
 def topic_explanations(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """For each TF-IDF pick, the three watched titles that contribute most, and their shares."""
+    """For each TF-IDF pick, the three watched titles that contribute most, and their shares of its tf."""
     day = Day(spark, data, as_of).keep_viewing()
-    watched = day.user_titles.select("user_id", "title_id", "last_day")
-    contributions = profiles.match(watched, day.title_topics).join(day.picks(TFIDF), list(TOPIC_KEY))
-    order = [F.desc("pairings"), F.desc("last_day"), "title_id"]
-    names = day.pairings.groupBy("title_id").agg(F.min("title").alias("title"))
+    contributors = shelves.main_contributors(day.picks(TFIDF), day.user_titles, day.index, EXPLAINING_TITLES)
     return (
-        top_k(contributions, TOPIC_KEY, order, EXPLAINING_TITLES, "title_rank")
-        .join(names, "title_id")
-        .select(
-            *TOPIC_KEY,
-            "title_rank",
-            "title_id",
-            "title",
-            F.col("pairings").alias("contribution"),
-            (F.col("pairings") / F.col("tf")).alias("share"),
-        )
+        day.index.named(contributors)
+        .join(catalog.title_names(day.pairings), "title_id")
+        .select(*PICK_KEY, "title_rank", "title_id", F.get("names", 0).alias("title"), "contribution", "share")
     )
 
 
 def trending_titles_reranked(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """The 50 titles with the most recent viewers, reordered by each viewer's recency tags; the first ten."""
-    day = Day(spark, data, as_of).keep_viewing()
-    audiences = viewing.title_audiences(profiles.usable(day.recent_pairs, day.title_topics))
-    shelf = materialize(shelves.common_shelf(audiences, TRENDING_TITLES))
-    return shelves.rerank(shelf, materialize(day.picks(RECENCY).where(is_tag())), day.title_tags, TRENDING_SHOWN)
+    """The 50 titles with the most recent viewers, reordered by each viewer's recency tags; the first ten.
+
+    ``affinity`` sums the scores of the viewer's tag picks that a title carries.
+    """
+    day = Day(spark, data, as_of, Rules(people=0)).keep_viewing()
+    shelf = shelves.common_shelf(viewing.title_audiences(day.index.usable(day.recent_pairs)), TRENDING_TITLES)
+    most_picks = day.rules.recent_tags + day.rules.further_tags
+    return shelves.rerank(shelf, day.picks(RECENCY), day.index, most_picks, TRENDING_SHOWN)

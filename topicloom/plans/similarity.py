@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from topicloom.day import REPORT_DAY, Data, Day
 from topicloom.operators import cowatch, graphs, similar_sets
-from topicloom.operators.catalog import is_title_marker
 from topicloom.sources.scratch import materialize
 
 NEIGHBORS = 10
@@ -22,12 +21,19 @@ NEAR_COPY_MIN_TITLES = 5
 
 
 def cowatched_titles(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """For each title, the ten titles whose audience overlaps most with its own."""
+    """For each title, the ten titles whose audience overlaps most with its own.
+
+    ``overlap`` is the share of either title's viewers who watched both; three must have.
+    """
     return cowatch.neighbors(materialize(Day(spark, data, as_of).pairs), NEIGHBORS, MIN_SHARED_VIEWERS)
 
 
 def cowatch_title_groups(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """Titles chained together by strongly shared audiences, such as franchises and dubs."""
+    """Titles chained together by strongly shared audiences, such as franchises and dubs.
+
+    Two titles are linked when at least three viewers, and a fifth of those of either, watched
+    both. A group is named by its smallest title id; an unlinked title is a group of one.
+    """
     pairs = materialize(Day(spark, data, as_of).pairs)
     links = cowatch.shared_audiences(pairs, MIN_SHARED_VIEWERS, GROUP_OVERLAP)
     followers = graphs.connected_components(links, "title_id_a", "title_id_b").toDF("title_id", "group_id")
@@ -43,19 +49,26 @@ def cowatch_title_groups(spark: SparkSession, data: Data, as_of: date = REPORT_D
 
 
 def inferred_title_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """Tags for watched titles without usable metadata, voted by the titles with similar audiences."""
+    """Tags for watched titles without usable metadata, voted by the titles with similar audiences.
+
+    A title takes up to three tags that at least three of its ten neighbours have. It then votes
+    with them itself, until a step (``round_no``) tags nothing more.
+    """
     day = Day(spark, data, as_of)
     pairs = materialize(day.pairs)
-    untagged = materialize(pairs.select("title_id").distinct().join(day.title_tags, "title_id", "left_anti"))
+    untagged = materialize(pairs.select("title_id").distinct().join(day.index.side, "title_id", "left_anti"))
     neighbors = cowatch.neighbors(pairs, NEIGHBORS, MIN_SHARED_VIEWERS, around=untagged)
-    return graphs.spread_tags(neighbors, day.title_tags, MIN_VOTES, INFERRED_TAGS)
+    return graphs.spread_tags(neighbors, day.index.title_tags, MIN_VOTES, INFERRED_TAGS)
 
 
 def approx_similar_titles(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """Pairs of titles that share at least half of their tags and people. None is missed."""
-    topics = Day(spark, data, as_of).title_topics.rows.where(~is_title_marker())
-    members = topics.select(F.col("title_id").alias("id"), F.concat_ws(":", "kind", "name").alias("token"))
-    return similar_sets.similar_pairs(members, NEAR_COPY_SIMILARITY).withColumnsRenamed({"id_a": "title_a", "id_b": "title_b"})
+    """Pairs of titles that share at least half of their tags and people. None is missed.
+
+    Such dubs and sequels count one interest several times in a viewer's profile.
+    """
+    members = Day(spark, data, as_of).index.title_topics.select("title_id", "topic").toDF("id", "token")
+    pairs = similar_sets.similar_pairs(members, NEAR_COPY_SIMILARITY)
+    return pairs.withColumnsRenamed({"id_a": "title_a", "id_b": "title_b"})
 
 
 def approx_similar_users(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:

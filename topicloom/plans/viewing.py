@@ -11,7 +11,7 @@ from topicloom.day import REPORT_DAY, Data, Day
 from topicloom.functions.columns import or_empty, or_zero, sorted_set
 from topicloom.functions.days import CUTOFF_TIME, landing_cutoff
 from topicloom.jobs.history import UserTitles, load_reports
-from topicloom.operators import profiles, sketches, viewing
+from topicloom.operators import catalog, sketches, viewing
 from topicloom.sources.scratch import scratch_path
 
 #: Share of all plays from which an id is reported: midway between 0.1% and 0.2%.
@@ -42,9 +42,7 @@ def active_users(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> D
 
 def min_title_users(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
     """The viewers with enough usable titles for the TF-IDF models, and whether one is recent."""
-    day = Day(spark, data, as_of)
-    counts = profiles.usable_title_counts(day.user_titles, day.title_topics)
-    return counts.where(F.col("usable_titles") >= day.rules.min_titles)
+    return Day(spark, data, as_of).served_users
 
 
 def user_watch_summary(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
@@ -52,35 +50,41 @@ def user_watch_summary(spark: SparkSession, data: Data, as_of: date = REPORT_DAY
 
     The lists are the result itself; they hold distinct usable titles, so the catalog bounds them.
     """
-    day = Day(spark, data, as_of).keep_viewing()
-    counts = day.entries.groupBy("user_id").agg(F.count("title_id").alias("titles"))
-    active = viewing.active_users(day.entries, day.als.min_titles)
-    matched = (
-        day.user_titles.join(day.pairings.select("title_id", "title").distinct(), "title_id")
+    day = Day(spark, data, as_of)
+    is_usable = F.col("names").isNotNull()
+    summaries = (
+        day.entries.join(catalog.title_names(day.pairings), "title_id", "left")
         .groupBy("user_id")
         .agg(
-            sorted_set("title_id").alias("matched_ids"),
-            sorted_set("title").alias("matched_names"),
-            F.bool_or("is_recent").alias("has_recent"),
+            F.count("title_id").alias("titles"),
+            sorted_set(F.when(is_usable, F.col("title_id"))).alias("matched_ids"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("names")))).alias("matched_names"),
+            (F.count_if(is_usable) >= day.rules.min_titles).alias("tfidf_ready"),
+            F.bool_or(is_usable & F.col("is_recent")).alias("has_recent"),
+            viewing.is_active(day.als.min_titles).alias("als_ready"),
         )
     )
-    users = viewing.seen_users(day.history)
-    for part in (counts, active, matched):
-        users = users.join(part, "user_id", "left")
-    tfidf_ready = F.size(or_empty("matched_ids")) >= day.rules.min_titles
-    return users.select(
-        "user_id",
-        or_zero("titles").alias("titles"),
-        or_empty("matched_ids").alias("matched_ids"),
-        or_empty("matched_names").alias("matched_names"),
-        tfidf_ready.alias("tfidf_ready"),
-        (tfidf_ready & F.col("has_recent").eqNullSafe(True)).alias("recency_ready"),
-        F.col("interactions").isNotNull().alias("als_ready"),
+    return (
+        viewing.seen_users(day.history)
+        .join(summaries, "user_id", "left")
+        .fillna(False)
+        .select(
+            "user_id",
+            or_zero("titles").alias("titles"),
+            *[or_empty(name).alias(name) for name in ("matched_ids", "matched_names")],
+            "tfidf_ready",
+            (F.col("tfidf_ready") & F.col("has_recent")).alias("recency_ready"),
+            "als_ready",
+        )
     )
 
 
 def watch_day_coverage(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """Every day of the window, present or not, with its rows, viewers, dirty rows and late rows."""
+    """Every day of the window, present or not, with its rows, viewers, dirty rows and late rows.
+
+    The daily job skips an absent day without a word, so this is the place to see one. A row is
+    late if it landed after the nightly cutoff of its day.
+    """
     day = Day(spark, data, as_of)
     cutoff = F.date_add("watch_day", 1).cast("timestamp_ntz") + F.lit(CUTOFF_TIME)
     counts = {
@@ -99,7 +103,10 @@ def watch_day_coverage(spark: SparkSession, data: Data, as_of: date = REPORT_DAY
 
 
 def approx_heavy_hitters(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
-    """The accounts and titles that hold a visible share of all plays, and so skew joins on them."""
+    """The accounts and titles that hold a visible share of all plays, and so skew joins on them.
+
+    Every id with 0.2% of the plays is reported, none with under 0.1%, from one scan of the history.
+    """
     plays = viewing.plays(Day(spark, data, as_of).history)
     return sketches.heavy_hitters(plays, {"user": "user_id", "title": "title_id"}, HEAVY_SHARE)
 
@@ -110,7 +117,9 @@ def watch_history_load(spark: SparkSession, data: Data, output: str | None = Non
     return load_reports(Day(spark, data, REPORT_DAY).history_of(None), f"{output}/stored", f"{output}/quarantine")
 
 
-def user_titles_incremental(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
+def user_titles_incremental(
+    spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None
+) -> DataFrame:
     """The stored viewing table, brought to the previous night's cutoff and then moved on by a day."""
     table = UserTitles(spark, output or scratch_path(spark, "user-titles"))
     for day in (as_of - timedelta(days=1), as_of):

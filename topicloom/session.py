@@ -2,27 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_AT_START = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams run the same plans again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "500",
+    # Recording the Python call site of every column costs more than building the plans does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 _UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
     # Split a join on a hit title or a shared account even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
+
+
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. SQL settings given here or to ``spark-submit`` win over the library's."""
     spark = SparkSession.builder.appName(name).config(map={**_AT_START, **(settings or {})}).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for key, value in _UNLESS_SET.items():
-        if not given.contains(key):
-            spark.conf.set(key, value)
+    _set_missing(spark, _UNLESS_SET)
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings for which the session has no value of its own."""
+    applied = _set_missing(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)

@@ -10,6 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from topicloom.sources.locations import DAY_PLACEHOLDER
+
 
 class Folder:
     """A path on shared storage. It need not exist yet."""
@@ -32,11 +34,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def day_folders(self, *columns: str) -> dict[date, str]:
-        """Names of the ``<column>=YYYY-MM-DD`` folders inside this one, by day."""
-        pattern = re.compile(rf"(?:{'|'.join(columns)})=(\d{{4}}-\d\d-\d\d)")
-        matches = filter(None, map(pattern.fullmatch, self.names()))
-        return {date.fromisoformat(match[1]): match[0] for match in matches}
+    def day_folders(self, column: str) -> dict[date, str]:
+        """Paths of the ``<column>=YYYY-MM-DD`` folders inside this one, by day."""
+        return dated_paths(self.spark, f"{self.path}/{column}={DAY_PLACEHOLDER}")
 
     def write_text(self, name: str, text: str) -> None:
         stream = self._fs.create(self._path.suffix(f"/{name}"), True)
@@ -74,3 +74,12 @@ class Folder:
         child = self.new_child(label)
         yield child
         child._fs.delete(child._path, True)
+
+
+def dated_paths(spark: SparkSession, template: str) -> dict[date, str]:
+    """The template's path for each day whose dated folder or file exists, from one listing."""
+    before, _, after = template.partition(DAY_PLACEHOLDER)
+    parent, _, prefix = before.rpartition("/")
+    name = re.compile(re.escape(prefix) + r"(\d{4}-\d\d-\d\d)" + re.escape(after.partition("/")[0]))
+    days = [match[1] for match in map(name.fullmatch, Folder(spark, parent or ".").names()) if match]
+    return {date.fromisoformat(day): template.replace(DAY_PLACEHOLDER, day) for day in days}

@@ -14,6 +14,7 @@ def _struct(**fields: T.DataType) -> T.StructType:
 
 
 _TEXT = T.StringType()
+_LONG = T.LongType()
 
 WATCH_HISTORY = _struct(
     user_id=_TEXT,
@@ -31,16 +32,12 @@ CATALOG = _struct(
     gpt_meta=_struct(l2_tags=T.ArrayType(_struct(tag=_TEXT, relevance=_TEXT))),
 )
 
-TOPICS = _struct(
-    topic_id=T.LongType(),
-    topic_name=_TEXT,
-    topic_type=_TEXT,
-    category=_TEXT,
-    parent_id=T.LongType(),
-    published_count=T.LongType(),
+TOPICS, TOPICS_WITH_TEXT_IDS = (
+    _struct(topic_id=key, topic_name=_TEXT, topic_type=_TEXT, category=_TEXT, parent_id=key, published_count=_LONG)
+    for key in (_LONG, _TEXT)
 )
 
-IDF_WEIGHTS = _struct(tag=_TEXT, idf_day=T.DateType(), slot=T.LongType(), idf=T.DoubleType())
+IDF_WEIGHTS = _struct(tag=_TEXT, idf_day=T.DateType(), slot=_LONG, idf=T.DoubleType())
 
 PUBLISHED_TOPICS = _struct(
     tag_id=_TEXT,

@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.applicationId not in _application_folders:
         root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if root is None:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
             root = tempfile.gettempdir()
         folder = Folder(spark, root).session_child("topicloom").path

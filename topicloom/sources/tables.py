@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Container
-from dataclasses import dataclass, fields
+import io
+from collections.abc import Container, Iterable, Iterator
 from datetime import date
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,111 +16,137 @@ from pyspark.sql.types import StructType
 
 from topicloom.functions.days import DayRange
 from topicloom.sources import schemas
-from topicloom.sources.files import Folder
+from topicloom.sources.files import Folder, dated_paths
+from topicloom.sources.locations import DAY_PLACEHOLDER, NUMPY_FORMAT, Locations, Source
 
 
-@dataclass(frozen=True)
-class Locations:
-    """Where the inputs lie. A dated input is one Parquet table or a folder of day folders."""
+def _numpy_vector(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """A saved NumPy vector as ``slot`` and ``idf`` rows without a ``tag``."""
 
-    watch_history: str
-    movie_catalog: str
-    tv_catalog: str
-    topics: str
-    idf_weights: str
+    def values(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in (content for batch in files for content in batch["content"].to_pylist()):
+            vector = np.load(io.BytesIO(content), allow_pickle=False).astype(np.float64)
+            yield pa.record_batch({"slot": np.arange(len(vector), dtype=np.int64), "idf": vector})
 
-    @classmethod
-    def of(cls, data: Locations | str) -> Locations:
-        """``data`` itself, or the ``<table>.parquet`` paths in the folder that it names."""
-        if isinstance(data, Locations):
-            return data
-        return cls(*[f"{str(data).rstrip('/')}/{field.name}.parquet" for field in fields(cls)])
+    files = spark.read.format("binaryFile").load(path).select("content")
+    return files.mapInArrow(values, "slot bigint, idf double").withColumn("tag", F.lit(None).cast("string"))
 
 
-def _read_day_folders(spark: SparkSession, path: str, names: list[str]) -> DataFrame | None:
-    """The rows of the named day folders; None if they hold no file."""
-    if not names:
-        return None
+def _load(spark: SparkSession, source: Source, path: str | list[str] | None, **options: str) -> DataFrame:
+    if source.format == NUMPY_FORMAT:
+        return _numpy_vector(spark, path)
+    return spark.read.format(source.format).options(**source.options, **options).load(path)
+
+
+def _load_days(spark: SparkSession, source: Source, paths: list[str], **options: str) -> list[DataFrame]:
+    """The rows under the paths as one frame, or no frame if they hold no file."""
     try:
-        return spark.read.option("basePath", path).parquet(*[f"{path}/{name}" for name in names])
+        return [_load(spark, source, paths, **options)] if paths else []
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return None
+        return []
 
 
-def read_days(
-    spark: SparkSession, path: str, schema: StructType, day_column: str, days: DayRange | None, table: str
-) -> DataFrame:
-    """The validated rows of ``days``, or of all days, with the declared columns.
+def _stored_parts(spark: SparkSession, source: Source, day_column: str, days: DayRange | None) -> list[DataFrame]:
+    """Frames that hold the rows of ``days``. One listing finds them, so other days are never opened."""
 
-    Day folders are named ``<day_column>=YYYY-MM-DD`` or ``day=YYYY-MM-DD``. One listing finds
-    those in range, so other days are not even listed and absent days are skipped. In a single
-    table the range is pushed down to the Parquet row groups.
-    """
-    folders = Folder(spark, path).day_folders(day_column, "day")
-    if folders:
-        wanted = [name for day, name in folders.items() if days is None or day in days]
-        rows = _read_day_folders(spark, path, wanted)
-        if rows is None:
-            return schemas.no_rows(spark, schema)
-        if day_column not in rows.columns:
-            rows = rows.withColumnRenamed("day", day_column)
-    else:
-        rows = spark.read.parquet(path)
-    schemas.validate(rows, schema, table)
-    rows = rows.select(*schema.names)
-    return rows if days is None else rows.where(days.holds(day_column))
+    def in_range(paths: dict[date, str]) -> dict[date, str]:
+        return {day: path for day, path in paths.items() if days is None or day in days}
 
+    if source.path and DAY_PLACEHOLDER in source.path:
+        deliveries = in_range(dated_paths(spark, source.path))
+        return [
+            rows.withColumn(day_column, F.lit(day))
+            for day, path in deliveries.items()
+            if Folder(spark, path).exists()
+            for rows in _load_days(spark, source, [path])
+        ]
+    for label in (day_column, "day") if source.path else ():
+        if folders := Folder(spark, source.path).day_folders(label):
+            found = _load_days(spark, source, list(in_range(folders).values()), basePath=source.path)
+            return [rows.withColumn(day_column, F.col(label)) for rows in found]
+    return [_load(spark, source, source.path)]
 
-def replace_days(rows: DataFrame, path: str, day_column: str) -> None:
-    """Write one folder per day of ``rows``, replacing those days and leaving all others."""
-    writer = rows.hint("rebalance", day_column).write.partitionBy(day_column)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
+def _mapped(stored: DataFrame, source: Source) -> DataFrame:
+    return stored.withColumns({name: F.expr(expression) for name, expression in source.columns.items()})
 
-def read_written_days(
-    spark: SparkSession, path: str, schema: StructType, day_column: str, days: Container[date] | None = None
+
+def _as_declared(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
+    schemas.validate(rows, schema, table)
+    return rows.select(*schema.names)
+
+
+def read_days(
+    spark: SparkSession, locations: Locations, table: str, schema: StructType, day_column: str, days: DayRange | None
 ) -> DataFrame:
-    """Day folders that this library wrote, whose schema needs no check; no rows if there are none."""
-    folders = Folder(spark, path).day_folders(day_column)
-    wanted = [f"{path}/{name}" for day, name in folders.items() if days is None or day in days]
-    if not wanted:
-        return schemas.no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*wanted).select(*schema.names)
+    """The validated rows of ``days``, or of all days, with the declared columns. Absent days are skipped.
+
+    In a single table the range is pushed down to the Parquet row groups.
+    """
+    source = Source.of(getattr(locations, table))
+    stored = _stored_parts(spark, source, day_column, days)
+    parts = [_as_declared(_mapped(part, source), schema, table) for part in stored]
+    rows = reduce(DataFrame.unionByName, parts) if parts else schemas.no_rows(spark, schema)
+    return rows if days is None else rows.where(days.holds(day_column))
 
 
 def read_history(spark: SparkSession, locations: Locations, days: DayRange | None = None) -> DataFrame:
-    return read_days(
-        spark, locations.watch_history, schemas.WATCH_HISTORY, "watch_day", days, "watch_history"
-    )
+    return read_days(spark, locations, "watch_history", schemas.WATCH_HISTORY, "watch_day", days)
 
 
 def read_catalog(spark: SparkSession, locations: Locations, day: date | None = None) -> DataFrame:
-    """Films and series of one snapshot, or of all, with their ``source`` and graded tag ``entries``."""
+    """Films and series of one snapshot, or of all, with their ``source`` and graded tag ``entries``.
+
+    Only the two fields of an entry that count are read, not the synopsis beside them.
+    """
     days = DayRange.only(day) if day else None
-    parts = [
-        read_days(spark, path, schemas.CATALOG, "snapshot_day", days, f"{source}_catalog").select(
-            F.lit(source).alias("source"),
-            "snapshot_day",
-            "title_id",
-            "title",
-            "actors",
-            "directors",
-            F.col("gpt_meta.l2_tags").cast("array<struct<tag:string,relevance:string>>").alias("entries"),
+    entries = F.arrays_zip(*[F.col(f"gpt_meta.l2_tags.{name}").alias(name) for name in ("tag", "relevance")])
+    columns = ["snapshot_day", "title_id", "title", "actors", "directors", entries.alias("entries")]
+    movies, series = (
+        read_days(spark, locations, f"{source}_catalog", schemas.CATALOG, "snapshot_day", days).select(
+            F.lit(source).alias("source"), *columns
         )
-        for source, path in (("movie", locations.movie_catalog), ("tv", locations.tv_catalog))
-    ]
-    return reduce(DataFrame.unionByName, parts)
+        for source in ("movie", "tv")
+    )
+    return movies.unionByName(series)
 
 
 def read_topics(spark: SparkSession, locations: Locations) -> DataFrame:
-    rows = spark.read.parquet(locations.topics)
-    schemas.validate(rows, schemas.TOPICS, "topics")
-    return rows.select(*schemas.TOPICS.names)
+    """The topic dimension. Its ids may be numbers or, as in some document stores, text."""
+    source = Source.of(locations.topics)
+    rows = _mapped(_load(spark, source, source.path), source)
+    has_text_ids = ("topic_id", "string") in rows.dtypes
+    return _as_declared(rows, schemas.TOPICS_WITH_TEXT_IDS if has_text_ids else schemas.TOPICS, "topics")
 
 
 def read_weights(spark: SparkSession, locations: Locations, day: date) -> DataFrame:
-    return read_days(
-        spark, locations.idf_weights, schemas.IDF_WEIGHTS, "idf_day", DayRange.only(day), "idf_weights"
-    )
+    return read_days(spark, locations, "idf_weights", schemas.IDF_WEIGHTS, "idf_day", DayRange.only(day))
+
+
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write one folder for each value of the columns in ``rows``, replacing those and leaving all others.
+
+    Rebalancing gives a small partition one file and splits a large one among tasks.
+    """
+    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def read_written_days(
+    spark: SparkSession, path: str, schema: StructType, day_column: str, days: Container[date] | None = None
+) -> DataFrame:
+    """Day folders that this library wrote, whose schema needs no check; no rows if there are none."""
+    folders = Folder(spark, path).day_folders(day_column)
+    wanted = [folder for day, folder in folders.items() if days is None or day in days]
+    if not wanted:
+        return schemas.no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*wanted).select(*schema.names)
+
+
+def store_day(rows: DataFrame, path: str, day: date, day_column: str = "day") -> DataFrame:
+    """Write the rows as one day's folder under ``path``, in place of an earlier run's, and read them back."""
+    folder = f"{path}/{day_column}={day}"
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

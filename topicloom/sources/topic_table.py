@@ -37,9 +37,21 @@ class TopicTable:
         return self._status(day, model) == _COMPLETE
 
     def publish(self, rows: DataFrame, day: date, model: str) -> None:
-        """Replace one day and model, also with no rows. All other folders stay as they are."""
+        """Replace one day and model, also with no rows. All other folders stay as they are.
+
+        The new files are written aside and swapped in at the end, so the earlier rows stay in
+        their folder while a rerun computes, and also if it fails.
+        """
         self._set_status(day, model, _WRITING)
-        self._overwrite(rows, day, model)
+        folder = Folder(self.spark, self._folder(day, model))
+        earlier_files = folder.names()
+        labelled = rows.select(*schemas.PUBLISHED_TOPICS.names).withColumns({"day": F.lit(day), "model": F.lit(model)})
+        writer = labelled.write.partitionBy("day", "model").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.root.path)
+        if folder.names() == earlier_files:
+            # Without rows, a dynamic overwrite replaces nothing.
+            self._overwrite(rows.limit(0), day, model)
+        self._set_status(day, model, _COMPLETE)
 
     def read(self, days: DayRange | None = None) -> DataFrame:
         """The rows of ``days``, or of all days, leaving out models that are half-written."""
@@ -74,11 +86,11 @@ class TopicTable:
                 distinct.write.parquet(f"{copy.path}/rows")
                 self._set_status(day, model, f"{_COPY_PREFIX}{copy.path}/rows")
                 self._overwrite(self._read_files(f"{copy.path}/rows", model).coalesce(max_files), day, model)
+                self._set_status(day, model, _COMPLETE)
 
     def _overwrite(self, rows: DataFrame, day: date, model: str) -> None:
         files = rows.select(*schemas.PUBLISHED_TOPICS.names).drop("model")
         files.write.mode("overwrite").parquet(self._folder(day, model))
-        self._set_status(day, model, _COMPLETE)
 
     def _read_files(self, path: str, model: str) -> DataFrame:
         return self.spark.read.schema(schemas.PUBLISHED_TOPICS).parquet(path).withColumn("model", F.lit(model))

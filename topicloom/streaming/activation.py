@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.day import Day
-from topicloom.operators import profiles, viewing
+from topicloom.operators import viewing
 from topicloom.operators.ranking import top_k
 from topicloom.sources.state_table import StateTable
 from topicloom.streaming.base import StreamJob
@@ -24,7 +24,7 @@ class UserActivation(StreamJob):
 
     def __init__(self, day: Day, path: str) -> None:
         super().__init__(day.spark, path)
-        self.title_topics = day.title_topics
+        self.index = day.index
         self.needed = day.rules.min_titles
         self.first_titles = StateTable(day.spark, f"{path}/first_titles", _FIRST_TITLES, ["user_id"])
         self.activations = StateTable(day.spark, f"{path}/activations", _ACTIVATIONS, ["user_id"])
@@ -36,7 +36,7 @@ class UserActivation(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.first_titles.has(batch_id):
             return
-        arrived = self._keep(self._earliest(profiles.usable(viewing.plays(batch), self.title_topics)).drop("place"))
+        arrived = self._keep(self._earliest(self.index.usable(viewing.plays(batch))).drop("place"))
         known = self.first_titles.read().join(arrived, "user_id", "left_semi")
         earliest = self._keep(self._earliest(known.unionByName(arrived)))
         activated = earliest.groupBy("user_id").agg(

@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Container
-from datetime import date
-
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from topicloom.operators import viewing
-from topicloom.sources.tables import read_written_days
+from topicloom.sources.tables import read_written_days, replace_partitions
 from topicloom.streaming.base import StreamJob
 
 _VIEWS = StructType().add("watch_day", DateType()).add("user_id", StringType()).add("title_id", StringType())
+_VIEWS_BY_BATCH = StructType([*_VIEWS, StructField("batch", LongType())])
 
 
 class WatchIngest(StreamJob):
-    """Writes ``views/watch_day=...`` and, for unusable reports, ``quarantine/batch=...``.
+    """Writes ``views/watch_day=...`` and, for unusable reports with their reason, ``quarantine``.
 
     The day folders are their own memory of what was seen: a batch is compared with just the days
-    that it touches. So no row is too late, no state grows, and a repeated batch adds nothing.
+    that it touches, so no row is too late and no state grows. Inside a day, each batch has its
+    own ``batch=...`` part, which a repeated batch replaces with the same rows.
     """
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         viewing.rejected_reports(batch).write.mode("overwrite").parquet(f"{self.path}/quarantine/batch={batch_id}")
         views = self._keep(viewing.plays(batch).select(*_VIEWS.names).distinct())
         days = {row.watch_day for row in views.select("watch_day").distinct().collect()}
-        unseen = views.join(self.read(days), _VIEWS.names, "left_anti")
-        unseen.hint("rebalance", "watch_day").write.mode("append").partitionBy("watch_day").parquet(f"{self.path}/views")
+        stored = read_written_days(self.spark, f"{self.path}/views", _VIEWS_BY_BATCH, "watch_day", days)
+        unseen = views.join(stored.where(F.col("batch") != batch_id), _VIEWS.names, "left_anti")
+        replace_partitions(unseen.withColumn("batch", F.lit(batch_id)), f"{self.path}/views", "watch_day", "batch")
 
-    def read(self, days: Container[date] | None = None) -> DataFrame:
-        return read_written_days(self.spark, f"{self.path}/views", _VIEWS, "watch_day", days)
+    def read(self) -> DataFrame:
+        return read_written_days(self.spark, f"{self.path}/views", _VIEWS, "watch_day")

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.day import Day
-from topicloom.operators import profiles, viewing
+from topicloom.operators import catalog, viewing
+from topicloom.operators.layout import Lookup
 from topicloom.sources.state_table import StateTable
 from topicloom.streaming.base import StreamJob
 
+_DAILY = "tag string, watch_day date, views bigint"
+_WINDOWS = "tag string, window_end date, views bigint"
+
 
 class SlidingTagViews(StreamJob):
     """Counts distinct views per tag and day in Spark's state store, and sums days into windows.
@@ -23,20 +27,18 @@ class SlidingTagViews(StreamJob):
 
     def __init__(self, day: Day, path: str, max_late_days: int | None = None) -> None:
         super().__init__(day.spark, path)
-        self.title_topics, self.title_tags = day.title_topics, day.title_tags
+        self.title_tags = Lookup.of(catalog.title_sets(day.pairings).select("title_id", "tags"))
         self.window_days = day.rules.recent_days
         self.max_late_days = max_late_days
-        self.daily = StateTable(day.spark, f"{path}/daily", "tag string, watch_day date, views bigint", ["tag", "watch_day"])
-        self.windows = StateTable(day.spark, f"{path}/windows", "tag string, window_end date, views bigint")
+        self.daily = StateTable(day.spark, f"{path}/daily", _DAILY, ["tag", "watch_day"])
+        self.windows = StateTable(day.spark, f"{path}/windows", _WINDOWS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         midnight = F.timestamp_seconds(F.unix_date("watch_day").cast("bigint") * 86_400)
-        views = profiles.usable(viewing.plays(stream), self.title_topics).select(
-            "user_id", "title_id", "watch_day", midnight.alias("event_time")
-        )
+        views = viewing.plays(stream).select("user_id", "title_id", "watch_day", midnight.alias("event_time"))
         if self.max_late_days is not None:
             views = views.withWatermark("event_time", f"{self.max_late_days + 1} days")
-        tagged = views.dropDuplicates().join(self.title_tags, "title_id")
+        tagged = views.dropDuplicates().join(self.title_tags.side, "title_id").withColumn("tag", F.explode("tags"))
         return tagged.groupBy("tag", "watch_day", "event_time").agg(F.count("*").alias("views")).drop("event_time")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
