@@ -26,15 +26,18 @@ def spark() -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def change(key: str, value: object) -> None:
-        changed.append(key)
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, str(value))
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")

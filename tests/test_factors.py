@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
 
-from tests.samples import AS_OF, frame, tuples
+from tests.compare import stated
+from tests.samples import AS_OF, ago, frame, tuples
 from topicloom import AlsSettings
 from topicloom.day import Day
 from topicloom.functions import kernels
 from topicloom.jobs.model_store import load_model, save_model
 from topicloom.operators import factors, nearest
+from topicloom.operators.layout import BROADCAST_LIMIT_SETTING
 from topicloom.sources.scratch import materialize
 
 PAIRS = "user_id string, title_id string"
@@ -25,7 +28,8 @@ def vectors_of(rows) -> dict[str, np.ndarray]:
 
 
 def vector_frame(spark, vectors: dict[str, np.ndarray], key: str):
-    return frame(spark, [(name, vector.tolist()) for name, vector in vectors.items()], f"{key} string, features array<float>")
+    rows = [(name, vector.tolist()) for name, vector in vectors.items()]
+    return frame(spark, rows, f"{key} string, features array<float>")
 
 
 def loss(model: factors.FactorModel, pairs: list[tuple], settings: AlsSettings) -> float:
@@ -50,28 +54,28 @@ def test_the_solver_finds_the_best_of_all_supports():
         assert found.min() >= 0 and found @ a @ found / 2 - b @ found == pytest.approx(best)
 
 
-@pytest.mark.parametrize("cell_items", [1000, 16], ids=["one cell", "many cells"])
-def test_best_matches_equal_brute_force_with_ties_zeros_and_barred_items(spark, cell_items):
+@pytest.mark.parametrize(("item_count", "cell_items"), [(120, 1000), (120, 16), (3000, 1000)])
+def test_best_matches_equal_brute_force_with_ties_zeros_and_barred_items(spark, item_count, cell_items):
     draw = np.random.default_rng(3)
 
     def sparse(count: int, prefix: str) -> dict[str, np.ndarray]:
         values = draw.integers(0, 9, (count, 6)) * (draw.random((count, 6)) < 0.4) / 4
         return {f"{prefix}{number}": vector for number, vector in enumerate(values)} | {"": np.zeros(6)}
 
-    queries, items = sparse(300, "q"), sparse(120, "é")
+    queries, items = sparse(300, "q"), sparse(item_count, "é")
     barred = {("q0", item) for item in list(items)[3:]} | {(f"q{n}", f"é{n % 120}") for n in range(300)} | {("q1", "?")}
     found = nearest.best_matches(
         vector_frame(spark, queries, "query"),
         vector_frame(spark, items, "item"),
         7,
         frame(spark, list(barred), "query string, item string"),
-        cell_items,
+        cell_items=cell_items,
     )
     expected = []
     for query, vector in sorted(queries.items()):
         scored = sorted((-float(vector @ other), item) for item, other in items.items() if (query, item) not in barred)
         expected += [(query, rank, item, -score) for rank, (score, item) in enumerate(scored[:7], 1)]
-    assert tuples(found) == expected
+    assert [(query, rank, *match) for query, own in tuples(found) for rank, match in enumerate(own, 1)] == expected
 
 
 def test_solved_vectors_are_optimal_also_for_an_id_that_is_split(spark, monkeypatch):
@@ -97,20 +101,24 @@ class TestPlantedTastes:
     SETTINGS = AlsSettings(factors=3, iterations=5)
 
     @pytest.fixture(scope="class")
-    def pairs(self) -> list[tuple]:
+    @classmethod
+    def pairs(cls) -> list[tuple]:
         draw = random.Random(0)
         return [(f"{g}-u{u}", f"{g}-t{t}") for g in "abc" for u in range(30) for t in draw.sample(range(15), 7)]
 
     @pytest.fixture(scope="class")
-    def interactions(self, spark, pairs) -> factors.Interactions:
-        return factors.Interactions.of(materialize(frame(spark, pairs, PAIRS)), self.SETTINGS)
+    @classmethod
+    def interactions(cls, spark, pairs) -> factors.Interactions:
+        return factors.Interactions.of(materialize(frame(spark, pairs, PAIRS)), cls.SETTINGS)
 
     @pytest.fixture(scope="class")
-    def model(self, interactions) -> factors.FactorModel:
-        return factors.train(interactions, self.SETTINGS)
+    @classmethod
+    def model(cls, interactions) -> factors.FactorModel:
+        return factors.train(interactions, cls.SETTINGS)
 
     def test_viewers_get_unwatched_titles_of_their_own_group(self, model, interactions, pairs):
-        lists = tuples(factors.recommend(model, 5, interactions.pairs), "user_id", "title_id")
+        settings = replace(self.SETTINGS, titles_per_user=5, exclude_watched=True)
+        lists = tuples(factors.as_rows(factors.recommend(model, interactions.pairs, settings)), "user_id", "title_id")
         assert len(lists) == 90 * 5 and not set(lists) & set(pairs)
         assert all(user[0] == title[0] for user, title in lists)
 
@@ -124,10 +132,13 @@ class TestPlantedTastes:
         split = factors.train(interactions, replace(self.SETTINGS, block_interactions=5))
         assert loss(split, pairs, self.SETTINGS) < 1.05 * loss(model, pairs, self.SETTINGS)
 
-    def test_a_stored_model_comes_back_unchanged(self, spark, model, tmp_path):
+    def test_the_latest_whole_model_comes_back_unchanged(self, spark, model, tmp_path):
         with pytest.raises(FileNotFoundError):
             load_model(spark, str(tmp_path))
         save_model(model, self.SETTINGS, AS_OF, str(tmp_path))
+        (tmp_path / f"day={ago(-1)}" / "kind=user").mkdir(parents=True)
+        with pytest.raises(FileNotFoundError):
+            load_model(spark, str(tmp_path), ago(1))
         stored = load_model(spark, str(tmp_path))
         assert (stored.settings, stored.as_of) == (self.SETTINGS, AS_OF)
         assert (tuples(stored.model.users), tuples(stored.model.titles)) == (tuples(model.users), tuples(model.titles))
@@ -142,7 +153,8 @@ def test_indexes_follow_byte_order_and_null_counts_toward_the_minimum(spark):
 
 class TestTrainedModel:
     @pytest.fixture(scope="class")
-    def day(self, spark, medium_data) -> Day:
+    @classmethod
+    def day(cls, spark, medium_data) -> Day:
         return Day(spark, medium_data, AS_OF)
 
     def test_vectors_are_non_negative_and_beat_zeros(self, day):
@@ -152,16 +164,23 @@ class TestTrainedModel:
         assert loss(model, pairs, day.als) < 0.5 * (1 + day.als.alpha) * len(pairs)
 
     def test_lists_hold_the_best_scores_of_all_titles(self, day):
-        users, titles = vectors_of(day.factor_model.users), np.array(list(vectors_of(day.factor_model.titles).values()))
-        scores = np.array([score for _, _, score in tuples(day.title_lists, "user_id", "title_rank", "score")])
+        users = vectors_of(day.factor_model.users)
+        titles = np.array(list(vectors_of(day.factor_model.titles).values()))
+        scores = [entry.score for _, own in tuples(day.title_lists) for entry in own]
         expected = [np.sort(titles @ users[user])[::-1][:100] for user in sorted(users)]
         assert np.allclose(scores, np.concatenate(expected), atol=1e-9)
 
-    def test_shortlists_find_most_of_the_exact_lists(self, day):
-        exact = set(tuples(day.title_lists, "user_id", "title_id"))
-        found = tuples(factors.recommend_approximately(day.factor_model, 100), "user_id", "title_id")
-        assert len(found) == len(set(found)) == len(exact)
-        assert len(exact.intersection(found)) > 0.9 * len(exact)
+    @pytest.mark.parametrize("length", [10, 100])
+    def test_a_tolerant_search_misses_few_titles_and_none_beyond_the_tolerance(self, day, length):
+        settings = replace(day.als, titles_per_user=length)
+        exact, found = (
+            tuples(factors.recommend(day.factor_model, day.pairs, replace(settings, search_tolerance=tolerance)))
+            for tolerance in (0, 0.5)
+        )
+        assert [(user, len(set(own))) for user, own in found] == [(user, length) for user, _ in exact]
+        missed = [(e, own[-1]) for (_, best), (_, own) in zip(exact, found) for e in best if e[0] not in dict(own)]
+        assert len(missed) < 0.1 * length * len(exact)
+        assert all(entry.score <= 1.5 * last.score for entry, last in missed)
 
     def test_similar_titles_are_the_nearest_by_cosine(self, day):
         units = {title: v / (np.linalg.norm(v) or 1) for title, v in vectors_of(day.factor_model.titles).items()}
@@ -172,4 +191,22 @@ class TestTrainedModel:
                 sorted((-round(units[title] @ units[other], 12), other) for other in units if other != title)[:10], 1
             )
         ]
-        assert tuples(factors.similar_titles(day.factor_model, 10), "title_id", "neighbor_rank", "neighbor_id") == expected
+        found = factors.similar_titles(day.factor_model, 10)
+        assert tuples(found, "title_id", "neighbor_rank", "neighbor_id") == expected
+
+    @pytest.mark.parametrize("broadcast_limit", [1 << 30, -1])
+    def test_picks_are_the_best_distinct_sums_over_the_lists(self, day, configure, medium_data, broadcast_limit):
+        sets = {row["title_id"]: row for row in stated(medium_data, "title_sets").to_pylist()}
+        expected = []
+        for user, own in tuples(day.title_lists):
+            for kind, column, places in (("person", "people", 2), ("tag", "tags", 8)):
+                sums = Counter()
+                for title, score in own:
+                    sums.update(dict.fromkeys(sets[title][column], score) if title in sets else {})
+                smallest = {round(sums[name], 6): name for name in sorted(sums, reverse=True)}
+                levels = sorted(smallest, reverse=True)[:places]
+                expected += [(user, kind, rank, smallest[level]) for rank, level in enumerate(levels, 1)]
+
+        configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+        picked = replace(day).factor_picks(day.factor_model, day.pairs)
+        assert tuples(picked, "user_id", "kind", "rank", "name") == expected

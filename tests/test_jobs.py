@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.compare import assert_same_rows, stated
@@ -65,6 +66,15 @@ class TestDailyJob:
         assert tuples(table.read(), "day", "model") == [(ago(1), TFIDF), (AS_OF, RECENCY)]
         assert table.is_complete(AS_OF, TFIDF)
 
+    def test_a_failed_rerun_leaves_the_earlier_files_but_is_not_complete(self, spark, tmp_path):
+        table = TopicTable(spark, str(tmp_path))
+        table.publish(published(spark, "1"), AS_OF, TFIDF)
+        earlier = files_in(tmp_path)
+        failing = published(spark, "2").repartition(2).withColumn("tag_id", F.raise_error("stop").cast("string"))
+        with pytest.raises(Exception, match="stop"):
+            table.publish(failing, AS_OF, TFIDF)
+        assert files_in(tmp_path) == earlier and not table.is_complete(AS_OF, TFIDF)
+
     def test_a_restart_runs_only_the_half_written_model(self, spark, sample_data, tmp_path, monkeypatch):
         stop_at_call(monkeypatch, TopicTable, "_set_status", 4)
         with pytest.raises(InterruptedError):
@@ -177,6 +187,7 @@ def test_fresh_weights_can_stand_in_for_the_ready_made_ones(spark, sample_data,
 def test_the_command_line_runs_the_daily_job_and_a_report(spark, sample_data, tmp_path):
     common = ["--data", sample_data, "--as-of", str(AS_OF), "--output"]
     cli.main(["daily", *common, f"{tmp_path}/topics", "--models", "recency", "--keep-idle-viewers"])
-    assert_same_rows(TopicTable(spark, f"{tmp_path}/topics").read().drop("day"), stated(sample_data, "recency_topics_fallback"))
+    stored = TopicTable(spark, f"{tmp_path}/topics").read().drop("day")
+    assert_same_rows(stored, stated(sample_data, "recency_topics_fallback"))
     cli.main(["report", "title_sets", *common, f"{tmp_path}/sets"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/sets"), stated(sample_data, "title_sets"))

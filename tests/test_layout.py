@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.samples import frame, tuples
-from topicloom.operators.layout import BROADCAST_LIMIT_SETTING, Lookup, explode_range, tiled_join
+from topicloom.operators.layout import BROADCAST_LIMIT_SETTING, Lookup, explode_range, partitions_for, tiled_join
 from topicloom.operators.ranking import number_rows
 
 
@@ -16,6 +16,21 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure):
     assert not Lookup.of(rows).is_small
 
 
+def test_a_lookup_measures_what_its_lists_hold(spark, configure):
+    rows = frame(spark, [([("x" * 100, 1)] * 50,), (None,), ([None],)], "items array<struct<name: string, n: int>>")
+    configure(BROADCAST_LIMIT_SETTING, 10_000)
+    assert Lookup.of(rows).is_small
+    configure(BROADCAST_LIMIT_SETTING, 5_000)
+    assert not Lookup.of(rows).is_small
+
+
+def test_partitions_follow_the_rows_in_whole_waves_up_to_a_limit(spark, configure):
+    cores = spark.sparkContext.defaultParallelism
+    assert [partitions_for(spark, rows, 10) for rows in (0, 10 * cores, 10 * cores + 1)] == [cores, cores, 2 * cores]
+    configure("spark.sql.shuffle.partitions", 50_000)
+    assert partitions_for(spark, 10**12, 10) == 50_000
+
+
 def test_a_tiled_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
     key = F.when(F.col("id") < 200, 0).when(F.col("id") % 7 > 0, F.col("id") % 50).alias("key")
     left, right = (spark.range(size).select(key, F.col("id").alias(name)) for size, name in ((300, "a"), (260, "b")))

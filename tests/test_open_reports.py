@@ -53,7 +53,8 @@ def test_streamed_factor_topics_fit_the_viewers(spark, medium_data):
 def test_blending_and_agreement_follow_from_the_three_models_ranks(spark, small_data):
     blended = serving.blended_topics(spark, small_data).collect()
     columns = {ALS: "als_rank", RECENCY: "recency_rank", TFIDF: "tfidf_rank"}
-    exact = {(p["model"], p["user_id"], p["kind"], p["name"], p["rank"]) for p in stated(small_data, "day_picks").to_pylist()}
+    stated_picks = stated(small_data, "day_picks").select(["model", "user_id", "kind", "name", "rank"])
+    exact = {tuple(pick.values()) for pick in stated_picks.to_pylist()}
     assert {(m, *row[:3], row[columns[m]]) for row in blended for m in (TFIDF, RECENCY) if row[columns[m]]} == exact
 
     lists = defaultdict(list)
@@ -65,7 +66,8 @@ def test_blending_and_agreement_follow_from_the_three_models_ranks(spark, small_
     agreement = evaluation.model_agreement(spark, small_data).collect()
     assert len(agreement) == 6
     for a, b, kind, users, shared, mean_overlap in agreement:
-        sets = [[{r.name for r in rows if r[columns[m]]} for m in (a, b)] for key, rows in lists.items() if key[1] == kind]
+        of_kind = [rows for key, rows in lists.items() if key[1] == kind]
+        sets = [[{row.name for row in rows if row[columns[model]]} for model in (a, b)] for rows in of_kind]
         served = [(x, y) for x, y in sets if x and y]
         assert (users, shared) == (len(served), sum(len(x & y) for x, y in served))
         assert mean_overlap == pytest.approx(np.mean([len(x & y) / len(x | y) for x, y in served]))
@@ -135,6 +137,13 @@ def test_unwatched_lists_are_short_only_when_titles_run_out(spark, sample_data):
     assert found == {user: set().union(*watched.values()) - own for user, own in watched.items()}
 
 
+def test_listed_titles_are_described_if_they_are_usable(spark, sample_data):
+    sets = {title_id: rest for title_id, *rest in map(dict.values, stated(sample_data, "title_sets").to_pylist())}
+    rows = factors.als_recommend_described(spark, sample_data).collect()
+    assert len(rows) == len({row[:2] for row in rows}) == 4 * 6
+    assert all([row.title, row.tags, row.people] == sets.get(row.title_id, [None] * 3) for row in rows)
+
+
 def test_segments_are_stable_and_described_by_their_final_members(spark, medium_data, tmp_path):
     rows = sorted(profiles.user_taste_segments(spark, medium_data, output=str(tmp_path)).collect())
     served = grouped(stated(medium_data, "min_title_users"), "user_id", "user_id")
@@ -177,7 +186,8 @@ def test_heavy_hitters_are_found_among_more_ids_than_the_sketch_holds(spark, tmp
 def test_reach_estimates_are_close_to_the_distinct_viewers(spark, request, data):
     folder = request.getfixturevalue(data)
     viewers = f"""
-        SELECT kind, name, unnest([15, 90]), unnest([count(DISTINCT user_id) FILTER (is_recent), count(DISTINCT user_id)])
+        SELECT kind, name, unnest([15, 90]),
+               unnest([count(DISTINCT user_id) FILTER (is_recent), count(DISTINCT user_id)])
         FROM ({statements.complete("user_titles")}) JOIN ({statements.complete("title_topics")}) USING (title_id)
         GROUP BY kind, name"""
     truth = {tuple(key): count for *key, count in connect(folder).sql(viewers).fetchall() if count}
@@ -188,7 +198,8 @@ def test_reach_estimates_are_close_to_the_distinct_viewers(spark, request, data)
 
 def test_hash_collisions_are_found_within_each_kind(spark, tmp_path):
     ids = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("id"))
-    code, (a, b) = ids.groupBy(F.hash("id")).agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) = 2").first()
+    by_hash = ids.groupBy(F.hash("id")).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    code, (a, b) = by_hash.where("size(ids) = 2").first()
     history = [report(a, [a, "x", "y"], 1), report(b, ["x", "y", "z", "w"], 1), report("short", [b], 1)]
     data = samples.write(tmp_path, watch_history=history)
     assert tuples(audits.hashed_id_collisions(spark, data)) == [("user", a, code, 2, 3), ("user", b, code, 2, 4)]

@@ -7,12 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, stated
 from tests.samples import AS_OF, frame, tuples
 from topicloom import Rules
 from topicloom.config import RECENCY, TFIDF
 from topicloom.day import Day
-from topicloom.operators import picks
+from topicloom.operators import layout, picks, profiles
 from topicloom.operators.layout import BROADCAST_LIMIT_SETTING
 
 
@@ -73,7 +73,7 @@ def test_roll_up_keeps_one_name_per_equal_sum(spark, day):
         [("u", "duo", 0.3), ("u", "solo", 0.1), ("u", "twice", 0.2), ("u", "wide", 0.05), ("u", "unlisted", 9.0)],
         "user_id string, title_id string, score double",
     )
-    assert tuples(picks.roll_up(scores, day.title_topics, day.rules), "kind", "rank", "name", "tag_score") == [
+    assert tuples(picks.roll_up(scores, day.index, day.rules, size=5), "kind", "rank", "name", "tag_score") == [
         ("person", 1, "Bo", 0.4),
         ("person", 2, "Ada", 0.3),
         ("tag", 1, "Heist", 0.3),
@@ -90,21 +90,30 @@ def final_plan(rows) -> str:
 @pytest.mark.parametrize("model", [TFIDF, RECENCY])
 def test_topic_rows_are_never_shuffled_when_the_catalog_is_small(day, model):
     plan = final_plan(day.published(model))
-    assert re.findall(r"Exchange hashpartitioning\(user_id#\d+, (\w+)", plan) == ["8", "title_id"]
-    assert "WindowGroupLimit" in plan and "Python" not in plan
+    assert re.findall(r"Exchange hashpartitioning\(user_id#\d+, ([a-z_]*)", plan) == ["", "title_id"]
+    assert "hashpartitioning(topic" not in plan and "WindowGroupLimit" in plan and "Python" not in plan
 
 
-def test_a_hit_title_is_split_when_the_catalog_is_too_large_to_broadcast(spark, configure, medium_data):
-    expected = Day(spark, medium_data, AS_OF).published(TFIDF).toArrow()
+@pytest.mark.parametrize(("model", "statement"), [(TFIDF, "tfidf_topics"), (RECENCY, "recency_topics")])
+def test_a_large_catalog_with_split_titles_and_accounts_gives_the_same_topics(
+    spark, configure, monkeypatch, small_data, model, statement
+):
+    monkeypatch.setattr(profiles, "PAIRS_PER_TASK", 8)
+    monkeypatch.setattr(layout, "MAX_SIZED_PARTITIONS", 8)
     configure(BROADCAST_LIMIT_SETTING, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 1)
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 4096)
-    rows = Day(spark, medium_data, AS_OF).published(TFIDF)
-    plan = final_plan(rows)
-    assert re.search(r"SortMergeJoin\(skew=true\) \[title_id", plan) and "Broadcast" not in plan
-    assert_same_rows(rows, expected)
+    sizes = stated(small_data, "min_title_users")["usable_titles"].to_pylist()
+    assert min(sizes) <= 8 < max(sizes)
+    assert_same_rows(Day(spark, small_data, AS_OF).published(model), stated(small_data, statement))
+
+
+def test_nothing_is_broadcast_beyond_the_limits(spark, configure, sample_data):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "Broadcast" not in final_plan(Day(spark, sample_data, AS_OF).published(TFIDF))
 
 
 def test_repeating_and_reordering_watch_rows_changes_nothing(spark, small_data):

@@ -13,7 +13,8 @@ from topicloom.operators import cowatch, graphs, similar_sets, topics
 
 
 def overlaps(sets: dict[str, set]) -> list[tuple]:
-    return [(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]
+    shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sorted(sets), 2)}
+    return [(a, b, count, count / len(sets[a] | sets[b])) for (a, b), count in shared.items()]
 
 
 def components(links: list[tuple]) -> list[tuple]:
@@ -38,7 +39,8 @@ def audiences(request) -> dict[str, set]:
 
 
 def pairs_of(spark, audiences: dict[str, set]):
-    return frame(spark, [(user, title) for title, users in audiences.items() for user in users], "user_id string, title_id string")
+    rows = [(user, title) for title, users in audiences.items() for user in users]
+    return frame(spark, rows, "user_id string, title_id string")
 
 
 @pytest.mark.parametrize("every", [1, 4], ids=["all titles", "some titles"])

@@ -3,12 +3,14 @@ from __future__ import annotations
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, stated
 from tests.samples import AS_OF, ago, frame, tuples
-from topicloom import Locations
+from topicloom import Locations, Rules, TopicTable, cli
+from topicloom.day import Day
 from topicloom.functions.days import DayRange
 from topicloom.sources import schemas, scratch, tables
 from topicloom.sources.state_table import StateTable
@@ -37,14 +39,15 @@ def test_validation_names_every_nested_mismatch(spark):
 
 def test_tag_entries_are_read_by_name_whatever_else_they_hold(spark, sample_data, tmp_path):
     locations = Locations.of(sample_data)
-    entries = F.transform("gpt_meta.l2_tags", lambda e: F.struct(F.lit(1).alias("votes"), *[
-        e[name].alias(name) for name in ("relevance", "tag")
-    ]))
+    entries = F.transform(
+        "gpt_meta.l2_tags",
+        lambda entry: F.struct(F.lit(1).alias("votes"), entry.relevance.alias("relevance"), entry.tag.alias("tag")),
+    )
     films = spark.read.parquet(locations.movie_catalog).withColumn("gpt_meta", F.struct(entries.alias("l2_tags")))
     films.write.parquet(f"{tmp_path}/films")
 
     def graded(where: Locations):
-        return tables.read_catalog(spark, where).select("title_id", F.inline("entries")).select("title_id", "tag", "relevance")
+        return tables.read_catalog(spark, where).select("title_id", F.inline("entries"))
 
     assert_same_rows(graded(replace(locations, movie_catalog=f"{tmp_path}/films")), graded(locations))
 
@@ -78,6 +81,59 @@ def test_day_range_and_columns_reach_the_scan_of_a_single_table(spark, configure
     assert "title_ids" not in plan
 
 
+def test_the_synopsis_is_never_read(spark, configure, small_data):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plan = plan_of(Day(spark, small_data, AS_OF).pairings)
+    assert "relevance" in plan and "summary" not in plan
+
+
+def test_inputs_under_other_names_paths_and_formats_are_read_where_they_lie(spark, sample_data, tmp_path):
+    day = Day(spark, sample_data, AS_OF, Rules(weights_by_position=True))
+    history = day.history_of(None).drop("landed_at").toDF("account", "played", "day")
+    history.write.partitionBy("day").parquet(f"{tmp_path}/plays")
+    for table in ("movie_catalog", "tv_catalog"):
+        snapshot = spark.read.parquet(getattr(day.locations, table)).where(F.col("snapshot_day") == AS_OF)
+        snapshot.drop("snapshot_day").withColumnRenamed("title_id", "key").write.parquet(f"{tmp_path}/{AS_OF}/{table}")
+    day.topics.withColumnRenamed("topic_id", "key").write.json(f"{tmp_path}/documents")
+    vector = np.full(17, np.nan)
+    for _, _, slot, idf in day.weight_vector.collect():
+        vector[slot] = idf
+    np.save(tmp_path / f"weights-{AS_OF}.npy", vector)
+
+    (tmp_path / "sources.toml").write_text(
+        f"""
+        movie_catalog = {{ path = "{tmp_path}/{{day}}/movie_catalog", columns.title_id = "key" }}
+        tv_catalog = {{ path = "{tmp_path}/{{day}}/tv_catalog", columns.title_id = "key" }}
+        idf_weights = {{ path = "{tmp_path}/weights-{{day}}.npy", format = "npy" }}
+        [watch_history]
+        path = "{tmp_path}/plays"
+        columns = {{ user_id = "account", title_ids = "played", landed_at = "CAST(day AS TIMESTAMP_NTZ)" }}
+        [topics]
+        format = "json"
+        options.path = "{tmp_path}/documents"
+        columns = {{ topic_id = "lpad(key, 6, '0')", parent_id = "string(parent_id)" }}
+        """
+    )
+    arguments = ["--sources", f"{tmp_path}/sources.toml", "--as-of", str(AS_OF), "--output", f"{tmp_path}/out"]
+    cli.main(["daily", *arguments, "--models", "tfidf"])
+    expected = spark.createDataFrame(stated(sample_data, "tfidf_topics_by_position"))
+    stored = TopicTable(spark, f"{tmp_path}/out").read().drop("day")
+    assert_same_rows(stored, expected.withColumn("tag_id", F.lpad("tag_id", 6, "0")))
+
+
+def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark, configure, monkeypatch, tmp_path):
+    scratch.shared_folder(spark)
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    configure(scratch.SHARED_FOLDER_SETTING, "")
+    monkeypatch.setattr(scratch, "_application_folders", {})
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
+        patch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+        scratch.shared_folder(spark)
+    configure(scratch.SHARED_FOLDER_SETTING, tmp_path)
+    assert all(str(tmp_path) in file for file in scratch.materialize(spark.range(3)).inputFiles())
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     def folder_of(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file:")).parent

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.days import DayRange
@@ -23,22 +23,18 @@ def heavy_hitters(plays: DataFrame, id_columns: Mapping[str, str], min_share: fl
     Estimates are off by less than a third of ``min_share`` times all plays. Each task keeps one
     frequent-items sketch per kind; these are merged in two stages, so that no task takes them all.
     """
-    most, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
+    most, tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(16 / min_share))
     sketches = [
-        F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked)).alias(column)
-        for column in id_columns.values()
+        F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias(kind)
+        for kind, column in id_columns.items()
     ]
-    in_lanes = plays.groupBy(F.spark_partition_id() % _MERGE_LANES).agg(F.count("*").alias("plays"), *sketches)
-
-    def hitters(kind: str, column: str) -> Column:
-        merged = F.call_function("approx_top_k_combine", F.col(column), F.lit(tracked))
-        items = F.call_function("approx_top_k_estimate", merged, F.lit(most))
-        return F.struct(F.lit(kind).alias("kind"), items.alias("items"))
-
-    kinds = F.array(*[hitters(kind, column) for kind, column in id_columns.items()])
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        in_lanes.agg(F.sum("plays").alias("total_plays"), kinds.alias("kinds"))
-        .select("total_plays", F.inline("kinds"))
+        plays.groupBy(F.spark_partition_id() % _MERGE_LANES)
+        .agg(F.count("*").alias("plays"), *sketches)
+        .unpivot("plays", list(id_columns), "kind", "sketch")
+        .groupBy("kind")
+        .agg(F.sum("plays").alias("total_plays"), F.call_function("approx_top_k_estimate", merged, most).alias("items"))
         .select("kind", F.inline("items").alias("id", "plays"), "total_plays")
         .where(F.col("plays") >= F.col("total_plays") * min_share)
     )
