@@ -1,4 +1,4 @@
-"""Command line: ``python -m topicloom <command>``, or this file under ``spark-submit``."""
+"""Command line: ``python -m topicloom <command>``, or ``__main__.py`` under ``spark-submit``."""
 
 from __future__ import annotations
 
@@ -125,6 +125,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(rows)
 
 
+def _list_reports() -> None:
+    for name, report in REPORTS.items():
+        print(f"{name:28}{inspect.getdoc(report).splitlines()[0]}")
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = STREAMS[args.name](Day(spark, _locations(args), args.as_of, **_settings(args)), args.output)
     job.start(watch_stream(spark, args.landing, args.max_files), args.every).awaitTermination()
@@ -165,8 +170,9 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--output", required=True)
     load.add_argument("--quarantine", required=True)
 
+    commands.add_parser("reports", help="list the reports").set_defaults(command="reports")
     report = command("report", _report, "compute a named report", dated, inputs)
-    report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    report.add_argument("name", choices=REPORTS, metavar="name", help="one of those that 'reports' lists")
     report.add_argument("--output", help="a new folder for the result as Parquet; without it, show the first rows")
     report.add_argument("--store", help="where a report that keeps a table or a model puts it")
 
@@ -181,10 +187,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    if args.command == "reports":
+        _list_reports()
+        return
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("topicloom").setLevel(logging.INFO)
     args.run(build_session(f"topicloom {args.command}"), args)
-
-
-if __name__ == "__main__":
-    main()

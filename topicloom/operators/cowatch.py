@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.columns import jaccard, long_array
-from topicloom.operators.layout import tiled_join
+from topicloom.operators.layout import Lookup, tiled_join
 from topicloom.operators.ranking import top_k
 from topicloom.sources.scratch import materialize
 
@@ -30,8 +30,36 @@ def _bit_of(giants: list[str]) -> Column:
     return sum((F.when(F.col("user_id") == giant, 1 << i).otherwise(0) for i, giant in enumerate(giants)), F.lit(0))
 
 
-def _side(rows: DataFrame, side: str, *columns: str) -> list[Column]:
-    return [rows[column].alias(f"{column}_{side}") for column in columns]
+def _side(side: str, *columns: str) -> list[Column]:
+    return [F.col(column).alias(f"{column}_{side}") for column in columns]
+
+
+def _title_table(pairs: DataFrame, giants: list[str], min_shared: int, around: DataFrame | None) -> DataFrame:
+    """Each title that can have a partner, with a numeric ``key``, ``viewers``, giant ``bits`` and ``wanted``."""
+    titles = (
+        pairs.groupBy("title_id")
+        .agg(F.count("*").alias("viewers"), F.bit_or(_bit_of(giants)).alias("bits"))
+        .where(F.col("viewers") >= min_shared)
+    )
+    if around is None:
+        titles = titles.withColumn("wanted", F.lit(True))
+    else:
+        marked = around.select("title_id", F.lit(True).alias("wanted"))
+        titles = titles.join(marked, "title_id", "left").fillna({"wanted": False})
+    return materialize(titles.withColumn("key", F.monotonically_increasing_id()))
+
+
+def _ordinary_votes(pairs: DataFrame, titles: DataFrame, min_overlap: float, tile: int) -> DataFrame:
+    """One row for each account and two of its titles, one of them wanted, that can overlap enough."""
+    watched = materialize(pairs.join(titles, "title_id").select("user_id", "key", "viewers", "bits", "wanted"))
+    left = watched.where("wanted").select("user_id", *_side("a", "key", "viewers", "bits"))
+    right = watched.select("user_id", "wanted", *_side("b", "key", "viewers", "bits"))
+    return (
+        tiled_join(left, right, ["user_id"], "key_a", "key_b", tile)
+        .where((F.col("key_a") < F.col("key_b")) | ~F.col("wanted"))
+        .where(F.least("viewers_a", "viewers_b") / F.greatest("viewers_a", "viewers_b") >= min_overlap)
+        .select("key_a", "bits_a", "key_b", "bits_b")
+    )
 
 
 def _giant_only_candidates(titles: DataFrame, giants: int, min_shared: int, keep: int) -> DataFrame:
@@ -42,18 +70,18 @@ def _giant_only_candidates(titles: DataFrame, giants: int, min_shared: int, keep
     and linking to them connects the same groups as linking every pair would.
     """
     giant_sets = long_array(bits for bits in range(1 << giants) if bits.bit_count() >= min_shared)
-    within = F.explode(F.filter(giant_sets, lambda bits: bits.bitwiseAND(F.col("bits")) == bits)).alias("giant_set")
-    smallest = top_k(titles.select("*", within), ["giant_set"], ["viewers", "title_id"], keep + 1, "place")
-    partners = (
+    within = materialize(
         titles.select("bits")
         .distinct()
-        .select("bits", within)
-        .join(smallest.select("giant_set", F.col("key").alias("partner")), "giant_set")
-        .select("bits", "partner")
-        .distinct()
+        .withColumn("giant_set", F.explode(giant_sets))
+        .where(F.col("giant_set").bitwiseAND(F.col("bits")) == F.col("giant_set"))
+    )
+    smallest = top_k(titles.join(within, "bits"), ["giant_set"], ["viewers", "title_id"], keep + 1, "place")
+    partners = Lookup.of(
+        within.join(smallest.select("giant_set", *_side("b", "key", "bits")), "giant_set").drop("giant_set").distinct()
     )
-    candidates = titles.where("wanted").join(partners, "bits").where(F.col("key") != F.col("partner"))
-    return candidates.select(F.col("key").alias("key_a"), F.col("partner").alias("key_b"))
+    candidates = titles.where("wanted").join(partners.side, "bits").where(F.col("key") != F.col("key_b"))
+    return candidates.select(*_side("a", "key", "bits"), "key_b", "bits_b")
 
 
 def shared_audiences(
@@ -71,48 +99,25 @@ def shared_audiences(
     ``keep`` best partners of each title in ``around``, or of each title.
     """
     giants = _giants(pairs, giant_titles)
-    titles = (
-        pairs.groupBy("title_id")
-        .agg(F.count("*").alias("viewers"), F.bit_or(_bit_of(giants)).alias("bits"))
-        .where(F.col("viewers") >= min_shared)
-    )
-    if around is None:
-        titles = titles.withColumn("wanted", F.lit(True))
-    else:
-        marked = around.select("title_id", F.lit(True).alias("wanted"))
-        titles = titles.join(marked, "title_id", "left").fillna({"wanted": False})
-    titles = materialize(titles.withColumn("key", F.monotonically_increasing_id()))
-
-    ordinary = pairs.where(~F.col("user_id").isin(giants)).join(titles, "title_id")
-    ordinary = materialize(ordinary.select("user_id", "key", "viewers", "wanted"))
-    left = ordinary.where("wanted").select("user_id", *_side(ordinary, "a", "key", "viewers"))
-    right = ordinary.select("user_id", "wanted", *_side(ordinary, "b", "key", "viewers"))
-    audiences = ("viewers_a", "viewers_b")
-    votes = (
-        tiled_join(left, right, ["user_id"], "key_a", "key_b", giant_titles)
-        .where((F.col("key_a") < F.col("key_b")) | ~F.col("wanted"))
-        .where(F.least(*audiences) / F.greatest(*audiences) >= min_overlap)
-        .select("key_a", "key_b", F.lit(1).alias("vote"))
-    )
+    titles = _title_table(pairs, giants, min_shared, around)
+    ordinary = pairs.where(~F.col("user_id").isin(giants))
+    votes = _ordinary_votes(ordinary, titles, min_overlap, giant_titles).withColumn("vote", F.lit(1))
     if len(giants) >= min_shared:
         candidates = _giant_only_candidates(titles, len(giants), min_shared, keep)
         votes = votes.unionByName(candidates.withColumn("vote", F.lit(0)))
-    counted = (
+
+    shared = F.sum("vote") + F.max(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))))
+    return (
         votes.groupBy(F.least("key_a", "key_b").alias("key_a"), F.greatest("key_a", "key_b").alias("key_b"))
-        .agg(F.sum("vote").alias("ordinary"))
-        .where(F.col("ordinary") + len(giants) >= min_shared)
+        .agg(shared.alias("shared_viewers"))
+        .where(F.col("shared_viewers") >= min_shared)
+        .join(titles.select(*_side("a", "key", "title_id", "viewers")), "key_a")
+        .join(titles.select(*_side("b", "key", "title_id", "viewers")), "key_b")
+        .withColumn("overlap", jaccard(F.col("shared_viewers"), F.col("viewers_a"), F.col("viewers_b")))
+        .where(F.col("overlap") >= min_overlap)
+        .select("title_id_a", "title_id_b", "shared_viewers", "overlap")
     )
 
-    for side in "ab":
-        counted = counted.join(titles.select(*_side(titles, side, "key", "title_id", "viewers", "bits")), f"key_{side}")
-    shared = F.col("ordinary") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
-    return counted.select(
-        "title_id_a",
-        "title_id_b",
-        shared.alias("shared_viewers"),
-        jaccard(shared, F.col("viewers_a"), F.col("viewers_b")).alias("overlap"),
-    ).where((F.col("shared_viewers") >= min_shared) & (F.col("overlap") >= min_overlap))
-
 
 def neighbors(
     pairs: DataFrame, k: int, min_shared: int, around: DataFrame | None = None, giant_titles: int = GIANT_TITLES
