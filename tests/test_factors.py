@@ -82,7 +82,8 @@ def test_solved_vectors_are_optimal_also_for_an_id_that_is_split(spark, monkeypa
     monkeypatch.setattr(factors, "CHUNK_VECTORS", 8)
     draw, settings = np.random.default_rng(5), AlsSettings(factors=6)
     titles = {f"t{number}": vector for number, vector in enumerate(draw.integers(0, 5, (60, 6)) / 8)}
-    watched = {"hot": list(titles)[:50], "a": ["t1", "t2", "t3"], "same as a": ["t3", "t1", "t2", "unknown"], "": ["t9"]}
+    watched = {"a": ["t1", "t2", "t3"], "same as a": ["t3", "t1", "t2", "unknown"], "": ["t9"]}
+    watched["hot"] = list(titles)[:50]
     pairs = frame(spark, [(user, title) for user, own in watched.items() for title in own], PAIRS)
     found = vectors_of(factors.fold_in(pairs, vector_frame(spark, titles, "id"), settings))
 

@@ -169,13 +169,14 @@ def test_jitter_is_uniform_and_fixed_by_the_seed(spark, medium_data):
     amounts = np.array([jittered - score for *_, score, jittered in first])
     assert 0.01 - 1e-9 <= amounts.min() and amounts.max() <= 0.10 + 1e-9
     assert abs(amounts.mean() - 0.055) < 0.13 / math.sqrt(len(amounts))
-    assert np.abs(np.histogram(amounts, 3, (0.01, 0.1))[0] / len(amounts) - 1 / 3).max() < 2.5 / math.sqrt(len(amounts))
+    thirds = np.histogram(amounts, 3, (0.01, 0.1))[0] / len(amounts)
+    assert np.abs(thirds - 1 / 3).max() < 2.5 / math.sqrt(len(amounts))
 
 
 def test_heavy_hitters_are_found_among_more_ids_than_the_sketch_holds(spark, tmp_path):
     tail = [report(f"u{n}", [f"t{n}", None, ["", "hit", f"x{n}"][n % 3]], n % 80) for n in range(60_000)]
-    shared = [report("", [f"s{n}" for n in range(300)], 1), report("nearly", ["hit"] * 100, 2), report(None, ["hit"], 3)]
-    history = tail + shared + [report("old", ["hit"] * 999, 90)]
+    shared = [report("", [f"s{n}" for n in range(300)], 1), report("nearly", ["hit"] * 100, 2)]
+    history = tail + shared + [report("old", ["hit"] * 999, 90), report(None, ["hit"], 3)]
     rows = tuples(viewing.approx_heavy_hitters(spark, samples.write(tmp_path, watch_history=history)))
     truth = {("title", ""): 20_000, ("title", "hit"): 20_100, ("user", ""): 300}
     assert [row[:2] for row in rows] == sorted(truth)

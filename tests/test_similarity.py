@@ -74,8 +74,9 @@ def test_components_of_a_long_chain_a_hub_and_odd_links(spark):
 def test_tags_spread_one_step_at_a_time_and_then_stay(spark):
     neighbors = {"x": "abc", "y": "abx", "z": "xyq", "q": "z"}
     tags = {"a": "KLM", "b": "KLN", "c": "LMN"}
+    links = [(title, neighbor) for title, own in neighbors.items() for neighbor in own]
     found = graphs.spread_tags(
-        frame(spark, [(title, n) for title, own in neighbors.items() for n in own], "title_id string, neighbor_id string"),
+        frame(spark, links, "title_id string, neighbor_id string"),
         frame(spark, [(title, tag) for title, own in tags.items() for tag in own], "title_id string, tag string"),
         min_votes=2,
         max_tags=2,
@@ -112,6 +113,7 @@ def test_no_similar_pair_is_missed_at_any_size(spark, threshold):
             extra = [*draw.sample(range(600), draw.randint(0, size // 2)), *["hit"] * (variant % 2)]
             sets[f"s{size}-{variant}"] = set(map(str, kept + extra))
     sets |= {f"copy{number}": sets["s12-0"] for number in range(25)}
-    members = frame(spark, [(name, token) for name, tokens in sets.items() for token in tokens], "id string, token string")
+    rows = [(name, token) for name, tokens in sets.items() for token in tokens]
+    members = frame(spark, rows, "id string, token string")
     found = similar_sets.similar_pairs(members, threshold, row_tokens=1)
     assert tuples(found) == [pair for pair in overlaps(sets) if pair[3] >= threshold]

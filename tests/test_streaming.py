@@ -48,7 +48,9 @@ def catch_up(job: StreamJob, *reports: tuple) -> None:
         ("activation", "stream_user_activation"),
     ],
 )
-def test_stops_inside_and_after_a_batch_lose_and_double_nothing(day, sample_data, tmp_path, monkeypatch, stream, statement):
+def test_stops_inside_and_after_a_batch_lose_and_double_nothing(
+    day, sample_data, tmp_path, monkeypatch, stream, statement
+):
     def new_job() -> StreamJob:
         return STREAMS[stream](day, str(tmp_path))
 

@@ -126,8 +126,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _list_reports() -> None:
-    for name, report in REPORTS.items():
-        print(f"{name:28}{inspect.getdoc(report).splitlines()[0]}")
+    print("\n".join(f"{name:28}{inspect.getdoc(report).splitlines()[0]}" for name, report in REPORTS.items()))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -79,7 +79,7 @@ class Day:
         return viewing.summarise_entries(self.history, self.window, self.recent)
 
     def keep_viewing(self) -> Day:
-        """Store the distinct viewing, so that its several readers share one scan of the history."""
+        """Store the distinct viewing, less ``watch_days``, so that its readers share one scan of the history."""
         if self._kept_entries is None:
             self._kept_entries = materialize(self.entries.drop("watch_days"))
         return self
@@ -114,7 +114,7 @@ class Day:
         is_earlier = F.col("first_day") < self.recent.first
         return self.user_titles.select("user_id", "title_id", "is_recent", is_earlier.alias("is_earlier"))
 
-    @property
+    @cached_property
     def following_pairs(self) -> DataFrame:
         """Distinct pairs of the week after the window. No model of this day reads them."""
         return viewing.distinct_pairs(self.history_of(self.window.following(FOLLOWING_DAYS)))

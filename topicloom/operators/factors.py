@@ -14,7 +14,7 @@ from topicloom.config import AlsSettings
 from topicloom.functions import kernels, vectors
 from topicloom.functions.columns import lane, lanes_for, stable_uniform
 from topicloom.operators import nearest
-from topicloom.operators.layout import spread_by
+from topicloom.operators.layout import spread_by, with_key_in
 from topicloom.operators.ranking import number_rows
 from topicloom.operators.viewing import active_users, with_title
 from topicloom.sources.schemas import no_rows
@@ -57,6 +57,11 @@ class Interactions:
         )
 
 
+def of_active_users(pairs: DataFrame, settings: AlsSettings) -> DataFrame:
+    """The distinct user and title pairs of those users who have enough of them, stored."""
+    return materialize(with_key_in(pairs, active_users(pairs, settings.min_titles), "user_id"))
+
+
 def _indexed(ids: DataFrame, side: str) -> DataFrame:
     number = F.col(f"{side}_index")
     checked = F.when(number < _INDEX_LIMIT, number).otherwise(F.raise_error(f"too many {side}s for 32-bit indexes"))
@@ -187,6 +192,13 @@ def fold_in(pairs: DataFrame, titles: DataFrame, settings: AlsSettings) -> DataF
     return Side.of(pairs, "user_id", "title_id").solve(titles, settings)
 
 
+def newcomers(model: FactorModel, pairs: DataFrame, settings: AlsSettings) -> FactorModel:
+    """The model for the users of ``pairs`` whom it lacks, but who watched enough of its titles."""
+    untrained = pairs.join(model.users, F.col("user_id") == F.col("id"), "left_anti")
+    known = materialize(untrained.join(model.titles, F.col("title_id") == F.col("id"), "left_semi"))
+    return FactorModel(fold_in(of_active_users(known, settings), model.titles, settings), model.titles)
+
+
 def refine_titles(pairs: DataFrame, earlier: DataFrame, settings: AlsSettings, iterations: int) -> DataFrame:
     """Title vectors after further iterations from ``earlier`` ones. Titles without one start at random."""
     user_side, title_side = Side.of(pairs, "user_id", "title_id"), Side.of(pairs, "title_id", "user_id")

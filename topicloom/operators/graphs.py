@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
     )
     while not _is_star_forest(edges):
-        raised = edges.join(_lowest_neighbors(edges, "low"), "low", "left").select(
+        raised = edges.join(materialize(_lowest_neighbors(edges, "low")), "low", "left").select(
             "high", F.coalesce("lowest", "low").alias("low")
         )
         moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))

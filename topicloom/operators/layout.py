@@ -55,6 +55,15 @@ class Lookup:
         return F.broadcast(self.rows) if self.is_small else self.rows
 
 
+def with_key_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``other``, also where one key is hot.
+
+    The distinct keys are stored first. If they are few, the rows are not shuffled at all. If not,
+    adaptive execution can split the join, which it cannot do right above an aggregation.
+    """
+    return rows.join(Lookup.of(other.select(key).distinct()).side, key, "left_semi")
+
+
 def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """Enough partitions to give each task about ``rows_per_task`` rows, in whole waves of the cores."""
     cores = spark.sparkContext.defaultParallelism

@@ -67,9 +67,10 @@ def _score_tiles(queries: DataFrame, items: DataFrame, k: int, barred: DataFrame
 
 def _in_cells(items: DataFrame, cell_items: int) -> DataFrame:
     """Give items of about the same ``length`` and with the same strongest factors the same ``cell``."""
-    measured = items.withColumn("length", vectors.norm("features"))
-    order = [F.round(F.log2("length")).desc(), vectors.strongest_factors("features", 2), "item"]
-    return number_rows(measured, order, "place").withColumn("cell", F.floor(F.col("place") / cell_items).cast("int"))
+    traits = {"length": vectors.norm("features"), "strongest": vectors.strongest_factors("features", 2)}
+    described = items.withColumns(traits).withColumn("length_class", F.rint(F.log2("length")))
+    placed = number_rows(described, [F.desc("length_class"), "strongest", "item"], "place")
+    return placed.select("item", "features", "length", F.floor(F.col("place") / cell_items).cast("int").alias("cell"))
 
 
 def _router(cells: DataFrame, tolerance: float) -> Callable[[DataFrame, bool], DataFrame]:
@@ -85,12 +86,19 @@ def _router(cells: DataFrame, tolerance: float) -> Callable[[DataFrame, bool], D
     return route
 
 
-def _merged(found: DataFrame, k: int) -> DataFrame:
-    """Each query's best ``k`` matches, from one list for each cell that had any."""
-    parts = found.where(F.size("matches") > 0).groupBy("query").agg(F.collect_list("matches").alias("parts"))
-    keyed = F.transform(F.flatten("parts"), lambda match: F.struct(-match["score"], match.alias("match")))
-    best = F.when(F.size("parts") == 1, F.col("parts")[0]).otherwise(F.slice(F.sort_array(keyed), 1, k)["match"])
-    return parts.select("query", best.alias("matches"))
+def _merged(at_home: DataFrame, elsewhere: DataFrame, k: int) -> DataFrame:
+    """Each query's best ``k`` matches. Only the queries that found something elsewhere are regrouped."""
+    elsewhere = materialize(elsewhere.where(F.size("matches") > 0))
+    improved = elsewhere.select("query").distinct()
+    found = F.flatten(F.collect_list("matches"))
+    keyed = F.transform(found, lambda match: F.struct(-match.score, match.alias("match")))
+    merged = (
+        at_home.join(improved, "query", "left_semi")
+        .unionByName(elsewhere)
+        .groupBy("query")
+        .agg(F.slice(F.sort_array(keyed), 1, k)["match"].alias("matches"))
+    )
+    return at_home.join(improved, "query", "left_anti").unionByName(merged)
 
 
 def best_matches(
@@ -122,4 +130,7 @@ def best_matches(
     at_home = materialize(_score_tiles(route(unbounded, home=True), cells, k, barred, tolerance))
     floors = at_home.select("query", F.get("matches.score", k - 1).alias("floor"))
     bounded = queries.join(floors, "query").select("query", "features", "floor").fillna({"floor": _NO_FLOOR})
-    return _merged(at_home.unionByName(_score_tiles(route(bounded, home=False), cells, k, barred, tolerance)), k)
+    travelling = route(bounded, home=False)
+    if barred is not None:
+        barred = barred.join(travelling.select("query").distinct(), "query", "left_semi")
+    return _merged(at_home, _score_tiles(travelling, cells, k, barred, tolerance), k)

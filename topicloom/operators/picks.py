@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.config import PERSON, SCORE_DECIMALS, TAG, TIE_DECIMALS, VERSION, Rules
-from topicloom.functions.columns import is_person, is_tag, per_kind
+from topicloom.functions.columns import is_person, per_kind
 from topicloom.operators import profiles
 from topicloom.operators.index import TopicIndex
 from topicloom.operators.ranking import rank_within, top_k

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicloom.config import TAG
 from topicloom.operators.index import TopicIndex
-from topicloom.operators.layout import explode_range
+from topicloom.operators.layout import Lookup, explode_range
 from topicloom.operators.picks import for_everyone, published_score
 from topicloom.operators.ranking import number_rows, top_k
 from topicloom.sources.scratch import materialize
@@ -21,8 +21,8 @@ def popular_unwatched(requests: DataFrame, lists: DataFrame, key: str, watched:
     in the list's first ``seen + k`` titles, so the work follows the viewing, not the catalog.
     """
     placed = number_rows(lists, [key, F.desc("viewers"), "title_id"], "place")
-    extents = placed.groupBy(key).agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    needed = requests.join(extents, key).select(
+    extents = Lookup.of(placed.groupBy(key).agg(F.min("place").alias("first"), F.max("place").alias("last")))
+    needed = requests.join(extents.side, key).select(
         "user_id", "first", F.least("last", F.col("first") + F.col("seen") + k - 1).alias("last")
     )
     candidates = explode_range(needed, "first", "last", "place").select("user_id", "place").join(placed, "place")

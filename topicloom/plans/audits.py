@@ -13,6 +13,7 @@ from topicloom.day import REPORT_DAY, Data, Day
 from topicloom.functions.columns import folded_name, or_zero, sorted_set
 from topicloom.operators import catalog, profiles, topics, viewing, weights
 from topicloom.operators.layout import Lookup
+from topicloom.sources.scratch import materialize
 
 
 def quality_counts(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
@@ -66,7 +67,7 @@ def idf_alignment_audit(spark: SparkSession, data: Data, as_of: date = REPORT_DA
 def hashed_id_collisions(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
     """The viewers and titles that 32-bit hashes, used in place of dense indexes, would merge."""
     day = Day(spark, data, as_of).keep_viewing()
-    users = viewing.active_users(day.entries, day.als.min_titles)
+    users = materialize(viewing.active_users(day.entries, day.als.min_titles))
     titles = viewing.title_audiences(day.pairs.join(users, "user_id", "left_semi"))
     ids = users.select(F.lit("user"), "*").union(titles.select(F.lit("title"), "*")).toDF("kind", "id", "interactions")
     return (

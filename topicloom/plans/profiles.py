@@ -27,7 +27,7 @@ def user_content(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> D
     The models never build these rows; they are for tracing a score back to the catalog.
     """
     day = Day(spark, data, as_of)
-    matches = day.user_titles.join(day.pairings, "title_id")
+    matches = day.user_titles.join(Lookup.of(day.pairings).side, "title_id")
     return matches.select("user_id", "title_id", "title", "tag", "person", "first_day", "last_day", "is_recent")
 
 

@@ -11,8 +11,9 @@ from topicloom.config import ALS, RECENCY, TFIDF, Rules
 from topicloom.day import REPORT_DAY, Data, Day
 from topicloom.functions.columns import or_zero, stable_uniform
 from topicloom.functions.days import DayRange
-from topicloom.operators import catalog, picks, shelves, viewing
+from topicloom.operators import picks, shelves, viewing
 from topicloom.operators.evaluation import stack_models
+from topicloom.operators.layout import Lookup
 from topicloom.operators.picks import PICK_KEY
 from topicloom.operators.ranking import rank_within
 
@@ -86,11 +87,9 @@ def topic_explanations(spark: SparkSession, data: Data, as_of: date = REPORT_DAY
     """For each TF-IDF pick, the three watched titles that contribute most, and their shares of its tf."""
     day = Day(spark, data, as_of).keep_viewing()
     contributors = shelves.main_contributors(day.picks(TFIDF), day.user_titles, day.index, EXPLAINING_TITLES)
-    return (
-        day.index.named(contributors)
-        .join(catalog.title_names(day.pairings), "title_id")
-        .select(*PICK_KEY, "title_rank", "title_id", F.get("names", 0).alias("title"), "contribution", "share")
-    )
+    names = day.pairings.select("title_id", "title").distinct().groupBy("title_id").agg(F.min("title").alias("title"))
+    explained = day.index.named(contributors).join(Lookup.of(names).side, "title_id")
+    return explained.select(*PICK_KEY, "title_rank", "title_id", "title", "contribution", "share")
 
 
 def trending_titles_reranked(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:

@@ -37,7 +37,7 @@ def cowatch_title_groups(spark: SparkSession, data: Data, as_of: date = REPORT_D
     pairs = materialize(Day(spark, data, as_of).pairs)
     links = cowatch.shared_audiences(pairs, MIN_SHARED_VIEWERS, GROUP_OVERLAP)
     followers = graphs.connected_components(links, "title_id_a", "title_id_b").toDF("title_id", "group_id")
-    sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    sizes = materialize(followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size")))
     return (
         pairs.select("title_id")
         .distinct()

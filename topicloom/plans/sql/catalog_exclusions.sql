@@ -3,7 +3,8 @@
 WITH listed AS (
     SELECT * FROM catalog_rows WHERE snapshot_day = DATE '2025-06-30' AND title_id IS NOT NULL
 ), relevant AS (
-    SELECT title_id, actors IS NOT NULL AND directors IS NOT NULL AS has_credits, unnest(relevant_tags) AS tag FROM listed
+    SELECT title_id, actors IS NOT NULL AND directors IS NOT NULL AS has_credits, unnest(relevant_tags) AS tag
+    FROM listed
 ), with_topic AS (
     SELECT * FROM relevant WHERE tag IN (SELECT tag_name FROM publishable_tags)
 ), ids AS (

@@ -4,7 +4,8 @@ WITH earlier AS (
     SELECT title_id, list_sort(list(DISTINCT tag)) AS tags, list_sort(list(DISTINCT person)) AS people
     FROM dated_publishable WHERE has_credits AND snapshot_day = DATE '2025-06-29' GROUP BY title_id
 ), compared AS (
-    SELECT title_id, CASE WHEN e.tags IS NULL THEN 'added' WHEN l.tags IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    SELECT title_id, CASE WHEN e.tags IS NULL THEN 'added' WHEN l.tags IS NULL
+           THEN 'removed' ELSE 'changed' END AS change,
            coalesce(e.tags, []) AS old_tags, coalesce(l.tags, []) AS new_tags,
            coalesce(e.people, []) AS old_people, coalesce(l.people, []) AS new_people
     FROM earlier e FULL JOIN title_sets l USING (title_id)

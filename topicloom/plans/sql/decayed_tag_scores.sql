@@ -5,6 +5,7 @@ WITH scored AS (
     FROM user_content SEMI JOIN min_title_users USING (user_id) LEFT JOIN tag_weights USING (tag)
     GROUP BY user_id, tag
 )
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, tag)::INTEGER AS tag_rank, tag, score
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, tag)::INTEGER AS tag_rank, tag,
+       score
 FROM scored
 QUALIFY tag_rank <= 8

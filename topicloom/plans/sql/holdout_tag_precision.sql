@@ -12,7 +12,8 @@ WITH truth AS (
     SELECT unnest(['TF-IDF', 'Recency TF-IDF', 'Popular']) AS model
 ), outcomes AS (
     SELECT model, user_id, names, len(true_tags) AS wanted, len(list_intersect(coalesce(names, []), true_tags)) AS found
-    FROM (SELECT *, unnest((SELECT list(model) FROM models)) AS model FROM truth) LEFT JOIN picked USING (model, user_id)
+    FROM (SELECT *, unnest((SELECT list(model) FROM models)) AS model FROM truth)
+    LEFT JOIN picked USING (model, user_id)
 )
 SELECT model, count(user_id) AS users, count(names) AS users_served, coalesce(sum(found), 0)::BIGINT AS hits,
        sum(found) / (8 * count(user_id)) AS precision_at_8, avg(found / wanted) AS mean_recall,

@@ -15,7 +15,8 @@ WITH runs(day, is_early) AS (
     QUALIFY min(watched.title_id) OVER viewer < max(watched.title_id) OVER viewer
 ), tags AS (
     SELECT day, is_early, user_id, is_idle, matched.tag AS name, bool_or(is_recent) AS is_recent,
-           count(*) * coalesce(min(idf), 0) AS score, count(*) FILTER (is_recent) * coalesce(min(idf), 0) AS recent_score
+           count(*) * coalesce(min(idf), 0) AS score,
+           count(*) FILTER (is_recent) * coalesce(min(idf), 0) AS recent_score
     FROM matched LEFT JOIN dated_weights w ON w.tag = matched.tag AND idf_day = day
     GROUP BY day, is_early, user_id, is_idle, matched.tag
 ), people AS (
@@ -39,6 +40,7 @@ WITH runs(day, is_early) AS (
     SELECT day, is_early, user_id, is_idle, unnest(['TF-IDF', 'Recency TF-IDF']), 'person', 2, name, score FROM people
 )
 SELECT day, is_early, model, user_id, kind, name, model = 'Recency TF-IDF' AND is_idle AS is_fallback,
-       row_number() OVER (PARTITION BY day, is_early, model, user_id, kind ORDER BY section, score DESC, name)::INTEGER AS rank,
+       row_number() OVER (PARTITION BY day, is_early, model, user_id, kind ORDER BY section, score DESC,
+           name)::INTEGER AS rank,
        CASE WHEN model = 'TF-IDF' AND kind = 'person' THEN 1.0 ELSE round(score, 4) END AS tag_score
 FROM sections

@@ -16,6 +16,7 @@ WITH matched AS (
     GROUP BY user_id, person
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(DISTINCT title_id) DESC, person) <= 2
 )
-SELECT tag_id, user_id, tag_name, round(score, 4) AS tag_score, type, category, parent_id, 'TF-IDF' AS model, 'v1' AS version
+SELECT tag_id, user_id, tag_name, round(score, 4) AS tag_score, type, category, parent_id, 'TF-IDF' AS model,
+       'v1' AS version
 FROM picked JOIN topic_metadata ON name = tag_name
 WHERE list_contains(types, type)

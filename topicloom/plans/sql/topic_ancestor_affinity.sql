@@ -5,6 +5,7 @@ WITH RECURSIVE reached(tag, ancestor_id) AS (
     UNION
     SELECT tag, parent_id FROM reached JOIN topics ON topic_id = ancestor_id
 )
-SELECT user_id, ancestor_id, topic_name AS ancestor_name, topic_type AS ancestor_type, count(*) AS tags, sum(tf)::BIGINT AS tf
+SELECT user_id, ancestor_id, topic_name AS ancestor_name, topic_type AS ancestor_type, count(*) AS tags,
+       sum(tf)::BIGINT AS tf
 FROM user_tag_scores JOIN reached USING (tag) JOIN topics ON topic_id = ancestor_id
 GROUP BY user_id, ancestor_id, topic_name, topic_type

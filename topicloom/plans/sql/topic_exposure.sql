@@ -7,7 +7,8 @@ WITH stock AS (
            row_number() OVER (PARTITION BY model, kind ORDER BY count(user_id)) AS i
     FROM stock LEFT JOIN day_picks USING (model, kind, name) GROUP BY model, kind, name
 )
-SELECT model, kind, n AS names_available, count(*) FILTER (exposure > 0) AS names_picked, sum(exposure)::BIGINT AS picks,
+SELECT model, kind, n AS names_available, count(*) FILTER (exposure > 0) AS names_picked,
+       sum(exposure)::BIGINT AS picks,
        sum(exposure) FILTER (i > n - 10) / sum(exposure) AS top10_share,
        sum((2 * i - n - 1) * exposure) / (n * sum(exposure)) AS gini
 FROM exposures

@@ -3,7 +3,8 @@ WITH fates AS (
     SELECT watch_day,
            CASE WHEN user_id IS NULL THEN 'no_user'
                 WHEN coalesce(list_count(title_ids), 0) = 0 THEN 'no_titles'
-                WHEN row_number() OVER (PARTITION BY user_id, watch_day, title_ids ORDER BY landed_at) > 1 THEN 'duplicate'
+                WHEN row_number() OVER (PARTITION BY user_id, watch_day, title_ids ORDER BY landed_at) > 1
+                THEN 'duplicate'
                 ELSE 'stored' END AS fate
     FROM watch_history
 )

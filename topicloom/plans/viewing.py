@@ -12,6 +12,7 @@ from topicloom.functions.columns import or_empty, or_zero, sorted_set
 from topicloom.functions.days import CUTOFF_TIME, landing_cutoff
 from topicloom.jobs.history import UserTitles, load_reports
 from topicloom.operators import catalog, sketches, viewing
+from topicloom.operators.layout import Lookup
 from topicloom.sources.scratch import scratch_path
 
 #: Share of all plays from which an id is reported: midway between 0.1% and 0.2%.
@@ -53,7 +54,7 @@ def user_watch_summary(spark: SparkSession, data: Data, as_of: date = REPORT_DAY
     day = Day(spark, data, as_of)
     is_usable = F.col("names").isNotNull()
     summaries = (
-        day.entries.join(catalog.title_names(day.pairings), "title_id", "left")
+        day.entries.join(Lookup.of(catalog.title_names(day.pairings)).side, "title_id", "left")
         .groupBy("user_id")
         .agg(
             F.count("title_id").alias("titles"),
