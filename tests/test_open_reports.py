@@ -144,6 +144,22 @@ def test_listed_titles_are_described_if_they_are_usable(spark, sample_data):
     assert all([row.title, row.tags, row.people] == sets.get(row.title_id, [None] * 3) for row in rows)
 
 
+def test_lookalikes_are_the_best_scored_viewers_outside_the_audience(spark, small_data):
+    vectors = {row[:2]: np.array(row.features) for row in factors.als_factors(spark, small_data).collect()}
+    users = {name for kind, name in vectors if kind == "user"}
+    met = grouped(stated(small_data, "user_tag_scores"), "tag", "user_id")
+    found = defaultdict(list)
+    for tag, rank, user, score in tuples(factors.tag_lookalike_audiences(spark, small_data)):
+        found[tag].append((user, score))
+        assert rank == len(found[tag])
+
+    for tag, titles in grouped(stated(small_data, "publishable_catalog"), "tag", "title_id").items():
+        trained = [vectors["title", title] for title in titles if ("title", title) in vectors]
+        scores = {user: np.mean(trained @ vectors["user", user]) for user in users - met[tag] if trained}
+        assert [score for _, score in found[tag]] == pytest.approx(sorted(scores.values())[::-1][:100], abs=1e-4)
+        assert all(score == pytest.approx(scores[user], abs=1e-4) for user, score in found[tag])
+
+
 def test_segments_are_stable_and_described_by_their_final_members(spark, medium_data, tmp_path):
     rows = sorted(profiles.user_taste_segments(spark, medium_data, output=str(tmp_path)).collect())
     served = grouped(stated(medium_data, "min_title_users"), "user_id", "user_id")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.config import TIE_DECIMALS
 from topicloom.functions.columns import jaccard, long_array
 from topicloom.operators.layout import Lookup, tiled_join
 from topicloom.operators.ranking import top_k
@@ -135,3 +136,19 @@ def neighbors(
     return top_k(directed, ["title_id"], order, k, "neighbor_rank").select(
         "title_id", "neighbor_rank", "neighbor_id", "shared_viewers", "overlap"
     )
+
+
+def recommend(pairs: DataFrame, title_neighbors: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` best unwatched titles, by their summed overlap as neighbours of watched ones.
+
+    Sums are shuffled by user and title, so neither a giant account nor a hit title skews them.
+    """
+    links = Lookup.of(title_neighbors.select("title_id", "neighbor_id", "overlap"))
+    unwatched = (
+        pairs.join(links.side, "title_id")
+        .groupBy("user_id", F.col("neighbor_id").alias("title_id"))
+        .agg(F.sum("overlap").alias("score"))
+        .join(pairs, ["user_id", "title_id"], "left_anti")
+    )
+    best = top_k(unwatched, ["user_id"], [F.round("score", TIE_DECIMALS).desc(), "title_id"], k, "title_rank")
+    return best.select("user_id", "title_rank", "title_id", "score")

@@ -228,10 +228,16 @@ def recommend(model: FactorModel, watched: DataFrame, settings: AlsSettings) ->
     return matches.select(F.col("query").alias("user_id"), titles.alias("titles"))
 
 
+def _one_row_each(lists: DataFrame) -> DataFrame:
+    """Rows of an id and its list as one row per entry: the id, the rank from 1, and the entry's fields."""
+    owner, entries = lists.columns
+    numbered = lists.select(owner, F.posexplode(entries).alias("index", "entry"))
+    return numbered.select(owner, F.col("index") + 1, "entry.*")
+
+
 def as_rows(lists: DataFrame) -> DataFrame:
-    """Title lists as ``user_id, title_rank, title_id, score``."""
-    entries = lists.select("user_id", F.posexplode("titles").alias("index", "entry"))
-    return entries.select("user_id", (F.col("index") + 1).alias("title_rank"), "entry.title_id", "entry.score")
+    """Title lists as one row per user and title."""
+    return _one_row_each(lists).toDF("user_id", "title_rank", "title_id", "score")
 
 
 def similar_titles(model: FactorModel, k: int) -> DataFrame:
@@ -239,9 +245,18 @@ def similar_titles(model: FactorModel, k: int) -> DataFrame:
     measured = model.titles.withColumn("length", vectors.norm("features"))
     directions = materialize(measured.select("id", vectors.unit("features", F.col("length")).alias("features")))
     matches = _search(directions, directions, k, barred=directions.select("id", F.col("id").alias("itself")))
-    return matches.select("query", F.posexplode("matches").alias("index", "match")).select(
-        F.col("query").alias("title_id"),
-        (F.col("index") + 1).alias("neighbor_rank"),
-        F.col("match.item").alias("neighbor_id"),
-        F.least("match.score", F.lit(1.0)).alias("similarity"),
+    neighbors = _one_row_each(matches).toDF("title_id", "neighbor_rank", "neighbor_id", "similarity")
+    return neighbors.withColumn("similarity", F.least("similarity", F.lit(1.0)))
+
+
+def lookalikes(model: FactorModel, title_tags: DataFrame, audiences: DataFrame, k: int) -> DataFrame:
+    """For each ``tag``, the ``k`` users outside its audience with the greatest mean score for its titles."""
+    total, titles = vectors.vector_sum("features").alias("total"), F.count("*").alias("titles")
+    means = materialize(
+        title_tags.join(model.titles, F.col("title_id") == F.col("id"))
+        .groupBy("tag")
+        .agg(total, titles)
+        .select(F.col("tag").alias("id"), F.transform("total", lambda x: x / F.col("titles")).alias("features"))
     )
+    matches = _search(means, model.users, k, barred=audiences.select("tag", "user_id"))
+    return _one_row_each(matches).toDF("tag", "user_rank", "user_id", "score")

@@ -39,13 +39,14 @@ def by_position(vector: DataFrame, topics: DataFrame, rules: Rules) -> DataFrame
     return positions.join(slots, "list_position", "left")
 
 
+def smoothed_idf(tags: DataFrame, documents: str, total: DataFrame) -> DataFrame:
+    """Add ``all_<documents>``, the one value in ``total``, and ``idf`` to each tag's count of ``documents``."""
+    ratio = (F.col(f"all_{documents}") + 1) / (F.col(documents) + 1)
+    return tags.withColumn(f"all_{documents}", total.scalar()).withColumn("idf", F.round(F.ln(ratio), SCORE_DECIMALS))
+
+
 def from_catalog(catalog: DataFrame, rules: Rules) -> DataFrame:
-    """Smoothed idf of every relevant tag, with titles as the documents."""
+    """The idf of every relevant tag, with titles as the documents."""
     tagged = relevant_tags(with_title(catalog), rules).select("title_id", "tag").dropna().distinct()
-    all_titles = tagged.select(F.count_distinct("title_id")).scalar()
-    return (
-        tagged.groupBy("tag")
-        .agg(F.count("*").alias("titles"))
-        .withColumn("all_titles", all_titles)
-        .withColumn("idf", F.round(F.ln((F.col("all_titles") + 1) / (F.col("titles") + 1)), SCORE_DECIMALS))
-    )
+    counts = tagged.groupBy("tag").agg(F.count("*").alias("titles"))
+    return smoothed_idf(counts, "titles", tagged.select(F.count_distinct("title_id")))

@@ -1,4 +1,4 @@
-"""Reports on the catalogs and the topic dimension."""
+"""Reports on the catalogs, the topic dimension and the tag weights."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.config import PERSON, TAG
 from topicloom.day import REPORT_DAY, Data, Day
 from topicloom.jobs.title_registry import TitleRegistry
-from topicloom.operators import catalog, topics, viewing, weights
+from topicloom.operators import catalog, profiles, topics, viewing, weights
+from topicloom.operators.index import TopicIndex
 from topicloom.sources import tables
 from topicloom.sources.locations import Locations
 from topicloom.sources.scratch import scratch_path
@@ -34,32 +36,58 @@ def title_sets(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> Dat
     return catalog.title_sets(Day(spark, data, as_of).pairings)
 
 
-def topic_metadata(spark: SparkSession, data: Data) -> DataFrame:
-    """Every topic in the form in which it is attached to picks."""
-    return topics.metadata(Day(spark, data, REPORT_DAY).topics)
+def _with_title_counts(some_topics: DataFrame, index: TopicIndex) -> DataFrame:
+    carriers = index.named(index.title_topics).groupBy("name").agg(F.count_distinct("title_id").alias("titles"))
+    counted = topics.metadata(some_topics).join(carriers, F.col("tag_name") == F.col("name"), "left")
+    return counted.drop("name").fillna({"titles": 0})
 
 
-def publishable_tags(spark: SparkSession, data: Data) -> DataFrame:
-    """The tag topics that have enough published titles to be given to viewers."""
-    day = Day(spark, data, REPORT_DAY)
-    return topics.metadata(day.topics.where(topics.is_publishable_tag(day.rules)))
+def topic_metadata(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+    """Every topic in the form in which it is attached to picks, with the usable titles that carry its name."""
+    day = Day(spark, data, as_of)
+    return _with_title_counts(day.topics, day.index)
+
+
+def publishable_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+    """The tag topics that may be given to viewers, with the usable titles that really have them.
+
+    A tag qualifies by a count that is kept elsewhere, so it can be publishable without a title.
+    """
+    day = Day(spark, data, as_of)
+    return _with_title_counts(day.topics.where(topics.is_publishable_tag(day.rules)), day.index.only(TAG))
+
+
+def publishable_people(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+    """The actor and director topics, with the usable titles in which they are among the leading people."""
+    day = Day(spark, data, as_of)
+    return _with_title_counts(day.topics.where(topics.is_known_person(day.rules)), day.index.only(PERSON))
 
 
-def publishable_people(spark: SparkSession, data: Data) -> DataFrame:
-    """The actor and director topics, whatever their number of published titles."""
-    day = Day(spark, data, REPORT_DAY)
-    return topics.metadata(day.topics.where(topics.is_known_person(day.rules)))
+def _stored_weights(fresh: DataFrame, as_of: date, output: str | None) -> DataFrame:
+    """Store weights as the day's folder, with a ``slot``, so that it can stand in for the ready-made ones."""
+    output = output or scratch_path(fresh.sparkSession, "weights")
+    slotted = fresh.withColumn("slot", F.monotonically_increasing_id())
+    return tables.store_day(slotted, output, as_of, "idf_day").drop("slot")
 
 
 def idf_from_catalog(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
-    """Fresh tag weights from the day's catalogs, stored as that day's folder.
+    """Fresh tag weights from the day's catalogs: the fewer titles have a tag, the more it weighs.
 
-    The stored rows also have a ``slot``, so the folder can stand in for the ready-made weights.
+    ``output`` can then be given to the daily job as its ``idf_weights``.
     """
     day = Day(spark, data, as_of)
-    fresh = weights.from_catalog(day.catalog, day.rules)
-    slotted = fresh.withColumn("slot", F.monotonically_increasing_id())
-    return tables.store_day(slotted, output or scratch_path(spark, "weights"), as_of, "idf_day").drop("slot")
+    return _stored_weights(weights.from_catalog(day.catalog, day.rules), as_of, output)
+
+
+def idf_from_viewing(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
+    """Fresh tag weights from the window's viewing: the fewer viewers met a tag, the more it weighs.
+
+    A rare tag of a hit title tells little about a viewer; unlike catalog weights, these know that.
+    """
+    day = Day(spark, data, as_of)
+    reach = profiles.reach(day.pairs, day.index.only(TAG), day.size).select(F.col("name").alias("tag"), "viewers")
+    everyone = day.index.usable(day.pairs).select(F.count_distinct("user_id"))
+    return _stored_weights(weights.smoothed_idf(reach, "viewers", everyone), as_of, output)
 
 
 def catalog_snapshot_diff(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:

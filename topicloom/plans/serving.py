@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.config import ALS, RECENCY, TFIDF, Rules
+from topicloom.config import ALS, RECENCY, TAG, TFIDF, Rules
 from topicloom.day import REPORT_DAY, Data, Day
 from topicloom.functions.columns import or_zero, stable_uniform
 from topicloom.functions.days import DayRange
@@ -15,8 +15,9 @@ from topicloom.operators import picks, shelves, viewing
 from topicloom.operators.evaluation import stack_models
 from topicloom.operators.layout import Lookup
 from topicloom.operators.picks import PICK_KEY
-from topicloom.operators.ranking import rank_within
+from topicloom.operators.ranking import rank_within, top_k
 
+TAGS_PER_FAMILY = 2
 SHELF_TITLES = 5
 EXPLAINING_TITLES = 3
 TRENDING_TITLES = 50
@@ -58,6 +59,18 @@ def blended_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) ->
     )
 
 
+def diverse_tag_picks(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+    """Each served viewer's eight best tags by TF-IDF, with at most two under one broader topic.
+
+    Sibling tags tend to fill their shelves with the same titles. A tag without a parent stands alone.
+    """
+    day = Day(spark, data, as_of)
+    families = day.topics.select(F.col("topic_id").alias("topic"), F.coalesce("parent_id", "topic_id").alias("family"))
+    tags = day.profile(TAG, served_only=True).join(families, "topic")
+    varied = top_k(tags, ["user_id", "family"], [F.desc("score"), "name"], TAGS_PER_FAMILY, "family_rank")
+    return picks.best_tags(varied, day.rules.tags)
+
+
 def topic_score_jitter(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, seed: int = 42) -> DataFrame:
     """TF-IDF picks with a small random amount added, so that near-equal ones vary from seed to seed.
 

@@ -1,4 +1,4 @@
-"""Titles and accounts that resemble each other, by their viewing or by their topics."""
+"""Titles and accounts that resemble each other, by their viewing or their topics, and what follows from that."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.day import REPORT_DAY, Data, Day
-from topicloom.operators import cowatch, graphs, similar_sets
+from topicloom.operators import cowatch, graphs, picks, similar_sets
 from topicloom.sources.scratch import materialize
 
 NEIGHBORS = 10
 MIN_SHARED_VIEWERS = 3
+RECOMMENDED_TITLES = 20
 GROUP_OVERLAP = 0.2
 MIN_VOTES = 3
 INFERRED_TAGS = 3
@@ -28,6 +29,24 @@ def cowatched_titles(spark: SparkSession, data: Data, as_of: date = REPORT_DAY)
     return cowatch.neighbors(materialize(Day(spark, data, as_of).pairs), NEIGHBORS, MIN_SHARED_VIEWERS)
 
 
+def cowatch_recommend(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+    """Each viewer's 20 best unwatched titles among the neighbours of the watched ones.
+
+    A title scores the sum of its overlaps with them. This needs no training, gives the same rows
+    on every run, and serves viewers with a single title.
+    """
+    pairs = materialize(Day(spark, data, as_of).pairs)
+    return cowatch.recommend(pairs, cowatch.neighbors(pairs, NEIGHBORS, MIN_SHARED_VIEWERS), RECOMMENDED_TITLES)
+
+
+def cowatch_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+    """Eight tags and two people from the titles of ``cowatch_recommend``, rolled up like the factor model's."""
+    day = Day(spark, data, as_of)
+    scores = materialize(cowatch_recommend(spark, data, as_of).drop("title_rank"))
+    picked = picks.roll_up(scores, day.index, day.rules, scores.count())
+    return picked.select("user_id", "kind", F.col("rank").alias("topic_rank"), "name", "score")
+
+
 def cowatch_title_groups(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
     """Titles chained together by strongly shared audiences, such as franchises and dubs.
 

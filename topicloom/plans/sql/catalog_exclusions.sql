@@ -6,7 +6,7 @@ WITH listed AS (
     SELECT title_id, actors IS NOT NULL AND directors IS NOT NULL AS has_credits, unnest(relevant_tags) AS tag
     FROM listed
 ), with_topic AS (
-    SELECT * FROM relevant WHERE tag IN (SELECT tag_name FROM publishable_tags)
+    SELECT * FROM relevant WHERE tag IN (SELECT tag_name FROM usable_tag_topics)
 ), ids AS (
     SELECT title_id FROM listed UNION SELECT title_id FROM title_viewers
 )

@@ -1,7 +1,7 @@
 -- Catalog names that are no usable topic.
--- uses: catalog_flatten, publishable_tags, publishable_people, user_titles
+-- uses: catalog_flatten, usable_tag_topics, usable_person_topics, user_titles
 WITH usable AS (
-    SELECT 'tag' AS kind, tag_name AS name FROM publishable_tags UNION SELECT 'person', tag_name FROM publishable_people
+    SELECT 'tag' AS kind, tag_name AS name FROM usable_tag_topics UNION SELECT 'person', tag_name FROM usable_person_topics
 ), carried AS (
     SELECT title_id, 'tag' AS kind, tag AS name
     FROM catalog_flatten UNION SELECT title_id, 'person', person FROM catalog_flatten

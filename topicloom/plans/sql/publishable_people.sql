@@ -1,3 +1,4 @@
--- Actor and director topics.
--- uses: topic_metadata
-SELECT * FROM topic_metadata WHERE type IN ('Actor', 'Director')
+-- The actor and director topics, with the usable titles that credit them.
+-- uses: usable_person_topics, title_topics
+SELECT *, (SELECT count(*) FROM title_topics WHERE kind = 'person' AND name = tag_name) AS titles
+FROM usable_person_topics

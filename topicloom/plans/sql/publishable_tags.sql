@@ -1,4 +1,4 @@
--- Tag topics with more than ten published titles.
--- uses: topic_metadata
-SELECT * FROM topic_metadata
-WHERE tag_id IN (SELECT topic_id::VARCHAR FROM topics WHERE topic_type = 'L2-tag' AND published_count > 10)
+-- The publishable tag topics, with the usable titles that have them as a tag.
+-- uses: usable_tag_topics, title_topics
+SELECT *, (SELECT count(*) FROM title_topics WHERE kind = 'tag' AND name = tag_name) AS titles
+FROM usable_tag_topics

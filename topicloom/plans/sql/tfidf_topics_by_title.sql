@@ -1,5 +1,5 @@
 -- TF-IDF topics by distinct titles, with null credits as empty and topics matched by type.
--- uses: user_titles, dated_publishable, tag_weights, topic_metadata
+-- uses: user_titles, dated_publishable, tag_weights, topic_columns
 WITH matched AS (
     SELECT user_id, title_id, tag, person
     FROM user_titles JOIN dated_publishable USING (title_id)
@@ -18,5 +18,5 @@ WITH matched AS (
 )
 SELECT tag_id, user_id, tag_name, round(score, 4) AS tag_score, type, category, parent_id, 'TF-IDF' AS model,
        'v1' AS version
-FROM picked JOIN topic_metadata ON name = tag_name
+FROM picked JOIN topic_columns ON name = tag_name
 WHERE list_contains(types, type)

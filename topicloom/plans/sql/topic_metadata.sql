@@ -1,4 +1,5 @@
--- Every topic in its published form.
-SELECT topic_id::VARCHAR AS tag_id, topic_name AS tag_name, topic_type AS type, category,
-       parent_id::VARCHAR AS parent_id
-FROM topics
+-- Every topic as it is published, with the usable titles that carry its name.
+-- uses: topic_columns, title_topics
+WITH carriers AS (SELECT name, count(DISTINCT title_id) AS titles FROM title_topics GROUP BY name)
+SELECT topic_columns.*, coalesce(carriers.titles, 0) AS titles
+FROM topic_columns LEFT JOIN carriers ON name = tag_name
