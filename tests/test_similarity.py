@@ -44,7 +44,8 @@ def pairs_of(spark, audiences: dict[str, set]):
 
 
 @pytest.mark.parametrize("every", [1, 4], ids=["all titles", "some titles"])
-def test_neighbors_are_exact_although_giants_are_not_paired(spark, audiences, every):
+def test_neighbors_are_exact_although_giants_are_not_paired(spark, monkeypatch, audiences, every):
+    monkeypatch.setattr(cowatch, "HIT_VIEWERS", 12)
     wanted, partners = sorted(audiences)[::every], defaultdict(list)
     for a, b, shared, overlap in overlaps(audiences):
         if shared >= 3:

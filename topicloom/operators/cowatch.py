@@ -1,70 +1,88 @@
-"""Titles that share their audiences, counted exactly without pairing up giant accounts' titles.
+"""Titles that share their audiences, counted exactly without shuffling a row per account and pair.
 
-A shared account has watched most of the catalog, so pairing its titles would pair the catalog
-with itself. Instead, each title carries one bit for each of the largest accounts. A pair's
-shared viewers are the other accounts counted for it, plus the bits that both titles have.
+Titles are ordered most watched first, and a pair is counted at its later title. An account sends
+each of its titles the list of its earlier ones. A title's lists meet in one task, which counts
+them and keeps only the partners with enough shared viewers. A hit title has few earlier titles,
+so its lists are counted where they lie and only the sums are shuffled.
+
+A shared account has watched most of the catalog, so its lists would pair the catalog with itself.
+Instead, each title carries one bit for each of the largest accounts. A pair's shared viewers are
+the other accounts counted for it, plus the bits that both titles have.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.config import TIE_DECIMALS
-from topicloom.functions.columns import jaccard, long_array
-from topicloom.operators.layout import Lookup, tiled_join
-from topicloom.operators.ranking import top_k
+from topicloom.functions.columns import jaccard, long_array, or_zero
+from topicloom.operators.layout import Lookup, spread_by, tiled_join
+from topicloom.operators.ranking import number_rows, top_k
 from topicloom.sources.scratch import materialize
 
-#: Accounts above this many titles are held as bits, up to ``GIANT_ACCOUNTS`` of them. Any
-#: further ones are paired like all others, in tiles of this size.
-GIANT_TITLES = 256
+#: Accounts above this many titles are held as bits, up to ``GIANT_ACCOUNTS`` of them. Any further
+#: ones are never gathered either: their titles meet in tiles of this size.
+GIANT_TITLES = 1024
 GIANT_ACCOUNTS = 8
+#: A title with more viewers than this is a hit.
+HIT_VIEWERS = 100_000
+PARTNERS_PER_TASK = 1_000_000
 
-
-def _giants(pairs: DataFrame, giant_titles: int) -> list[str]:
-    sizes = pairs.groupBy("user_id").count().where(F.col("count") > giant_titles)
-    return [row.user_id for row in sizes.orderBy(F.desc("count"), "user_id").limit(GIANT_ACCOUNTS).collect()]
+# A title travels as one number, its code: its place in the order, two flags, and the giants' bits.
+_GIANT_BITS = (1 << GIANT_ACCOUNTS) - 1
+_WANTED, _HIT, _PLACE = (1 << bit for bit in range(GIANT_ACCOUNTS, GIANT_ACCOUNTS + 3))
 
 
-def _bit_of(giants: list[str]) -> Column:
-    return sum((F.when(F.col("user_id") == giant, 1 << i).otherwise(0) for i, giant in enumerate(giants)), F.lit(0))
+def _is(flag: int) -> Column:
+    return F.col("code").bitwiseAND(flag) != 0
 
 
-def _side(side: str, *columns: str) -> list[Column]:
-    return [F.col(column).alias(f"{column}_{side}") for column in columns]
+def _coded_titles(pairs: DataFrame, giants: list[str], min_shared: int, around: DataFrame | None) -> DataFrame:
+    """Each ``title_id`` that can have a partner, with its ``viewers``, giants' ``bits`` and ``code``.
 
-
-def _title_table(pairs: DataFrame, giants: list[str], min_shared: int, around: DataFrame | None) -> DataFrame:
-    """Each title that can have a partner, with a numeric ``key``, ``viewers``, giant ``bits`` and ``wanted``."""
+    Wanted titles come last in the order, so every pair with one of them is counted at one of them.
+    """
+    bit = sum((F.when(F.col("user_id") == giant, 1 << n).otherwise(0) for n, giant in enumerate(giants)), F.lit(0))
     titles = (
         pairs.groupBy("title_id")
-        .agg(F.count("*").alias("viewers"), F.bit_or(_bit_of(giants)).alias("bits"))
+        .agg(F.count("*").alias("viewers"), F.bit_or(bit).alias("bits"))
         .where(F.col("viewers") >= min_shared)
     )
     if around is None:
-        titles = titles.withColumn("wanted", F.lit(True))
+        titles = titles.withColumn("wanted", F.lit(_WANTED))
     else:
-        marked = around.select("title_id", F.lit(True).alias("wanted"))
-        titles = titles.join(marked, "title_id", "left").fillna({"wanted": False})
-    return materialize(titles.withColumn("key", F.monotonically_increasing_id()))
+        marked = around.select("title_id", F.lit(_WANTED).alias("wanted"))
+        titles = titles.join(marked, "title_id", "left").fillna({"wanted": 0})
+    hit = F.when(F.col("viewers") > HIT_VIEWERS, _HIT).otherwise(0)
+    code = F.col("place") * _PLACE + hit + F.col("wanted") + F.col("bits")
+    placed = number_rows(titles, ["wanted", F.desc("viewers"), "title_id"], "place")
+    return placed.select("title_id", "viewers", "bits", code.alias("code"))
 
 
-def _ordinary_votes(pairs: DataFrame, titles: DataFrame, min_overlap: float, tile: int) -> DataFrame:
-    """One row for each account and two of its titles, one of them wanted, that can overlap enough."""
-    watched = materialize(pairs.join(titles, "title_id").select("user_id", "key", "viewers", "bits", "wanted"))
-    left = watched.where("wanted").select("user_id", *_side("a", "key", "viewers", "bits"))
-    right = watched.select("user_id", "wanted", *_side("b", "key", "viewers", "bits"))
+def _ordinary_lists(watched: DataFrame) -> DataFrame:
+    """For each account and wanted title (``code``), the account's earlier titles as ``partners``."""
+    accounts = watched.groupBy("user_id").agg(F.sort_array(F.collect_list("code")).alias("codes"))
     return (
-        tiled_join(left, right, ["user_id"], "key_a", "key_b", tile)
-        .where((F.col("key_a") < F.col("key_b")) | ~F.col("wanted"))
-        .where(F.least("viewers_a", "viewers_b") / F.greatest("viewers_a", "viewers_b") >= min_overlap)
-        .select("key_a", "bits_a", "key_b", "bits_b")
+        materialize(accounts.select("codes"))
+        .select("codes", F.posexplode("codes").alias("earlier", "code"))
+        .where(_is(_WANTED) & (F.col("earlier") > 0))
+        .select("code", F.slice("codes", 1, F.col("earlier")).alias("partners"), F.lit(1).alias("vote"))
     )
 
 
-def _giant_only_candidates(titles: DataFrame, giants: int, min_shared: int, keep: int) -> DataFrame:
-    """Pairs that may matter although no ordinary account watched both titles.
+def _tiled_lists(watched: DataFrame, tile: int) -> DataFrame:
+    """The same for accounts that are too large to gather, with one partner in each list."""
+    watched = materialize(watched)
+    wanted, partners = watched.where(_is(_WANTED)), watched.withColumnRenamed("code", "partner")
+    met = tiled_join(wanted, partners, ["user_id"], "code", "partner", tile).where(F.col("partner") < F.col("code"))
+    return met.select("code", F.array("partner").alias("partners"), F.lit(1).alias("vote"))
+
+
+def _giant_only_lists(titles: DataFrame, giants: int, min_shared: int, keep: int) -> DataFrame:
+    """Lists without a vote, for pairs that may matter although no other account watched both titles.
 
     Among the titles that one set of giants has all watched, a smaller audience always gives the
     greater overlap. So only the ``keep`` + 1 smallest of each set can be anyone's best partners,
@@ -78,11 +96,17 @@ def _giant_only_candidates(titles: DataFrame, giants: int, min_shared: int, keep
         .where(F.col("giant_set").bitwiseAND(F.col("bits")) == F.col("giant_set"))
     )
     smallest = top_k(titles.join(within, "bits"), ["giant_set"], ["viewers", "title_id"], keep + 1, "place")
-    partners = Lookup.of(
-        within.join(smallest.select("giant_set", *_side("b", "key", "bits")), "giant_set").drop("giant_set").distinct()
-    )
-    candidates = titles.where("wanted").join(partners.side, "bits").where(F.col("key") != F.col("key_b"))
-    return candidates.select(*_side("a", "key", "bits"), "key_b", "bits_b")
+    offered = within.join(smallest.select("giant_set", F.col("code").alias("partner")), "giant_set")
+    partners = Lookup.of(offered.select("bits", "partner").distinct())
+    met = titles.where(_is(_WANTED)).join(partners.side, "bits").where(F.col("code") != F.col("partner"))
+    later, earlier = F.greatest("code", "partner"), F.least("code", "partner")
+    return met.select(later.alias("code"), F.array(earlier).alias("partners"), F.lit(0).alias("vote"))
+
+
+def _tally(lists: DataFrame) -> DataFrame:
+    shared_giants = F.bit_count(F.col("code").bitwiseAND(F.col("partner")).bitwiseAND(_GIANT_BITS))
+    met = lists.withColumn("partner", F.explode_outer("partners"))
+    return met.groupBy("code", "partner").agg((F.sum("vote") + shared_giants).alias("shared_viewers"))
 
 
 def shared_audiences(
@@ -99,21 +123,28 @@ def shared_audiences(
     every qualifying pair that an ordinary account watched, and enough of the others to hold the
     ``keep`` best partners of each title in ``around``, or of each title.
     """
-    giants = _giants(pairs, giant_titles)
-    titles = _title_table(pairs, giants, min_shared, around)
-    ordinary = pairs.where(~F.col("user_id").isin(giants))
-    votes = _ordinary_votes(ordinary, titles, min_overlap, giant_titles).withColumn("vote", F.lit(1))
+    large = materialize(pairs.groupBy("user_id").count().where(F.col("count") > giant_titles))
+    largest = [row.user_id for row in large.orderBy(F.desc("count"), "user_id").take(GIANT_ACCOUNTS + 1)]
+    giants = largest[:GIANT_ACCOUNTS]
+    titles = _coded_titles(pairs, giants, min_shared, around)
+    watched = pairs.where(~F.col("user_id").isin(giants)).join(titles, "title_id").select("user_id", "code")
+
+    parts = [_ordinary_lists(watched.join(large, "user_id", "left_anti"))]
+    if len(largest) > len(giants):
+        parts.append(_tiled_lists(watched.join(large, "user_id", "left_semi"), giant_titles))
     if len(giants) >= min_shared:
-        candidates = _giant_only_candidates(titles, len(giants), min_shared, keep)
-        votes = votes.unionByName(candidates.withColumn("vote", F.lit(0)))
+        parts.append(_giant_only_lists(titles, len(giants), min_shared, keep))
+    lists = reduce(DataFrame.unionByName, parts)
 
-    shared = F.sum("vote") + F.max(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))))
+    work = lists.select(or_zero(F.sum(F.size("partners")))).first()[0]
+    gathered = spread_by(lists.where(~_is(_HIT)), ["code"], work, PARTNERS_PER_TASK)
+    ends = titles.select("code", "title_id", "viewers")
     return (
-        votes.groupBy(F.least("key_a", "key_b").alias("key_a"), F.greatest("key_a", "key_b").alias("key_b"))
-        .agg(shared.alias("shared_viewers"))
+        _tally(gathered)
+        .unionByName(_tally(lists.where(_is(_HIT))))
         .where(F.col("shared_viewers") >= min_shared)
-        .join(titles.select(*_side("a", "key", "title_id", "viewers")), "key_a")
-        .join(titles.select(*_side("b", "key", "title_id", "viewers")), "key_b")
+        .join(ends.toDF("code", "title_id_a", "viewers_a"), "code")
+        .join(ends.toDF("partner", "title_id_b", "viewers_b"), "partner")
         .withColumn("overlap", jaccard(F.col("shared_viewers"), F.col("viewers_a"), F.col("viewers_b")))
         .where(F.col("overlap") >= min_overlap)
         .select("title_id_a", "title_id_b", "shared_viewers", "overlap")
