@@ -14,7 +14,7 @@ from tests import samples
 from tests.compare import assert_same_rows, stated
 from tests.samples import AS_OF, ago, frame, tuples
 from topicloom import Locations, TopicTable, backfill, cli, publish_day
-from topicloom.config import RECENCY, TFIDF
+from topicloom.config import ALS, RECENCY, TFIDF
 from topicloom.day import Day
 from topicloom.functions.days import DayRange, landing_cutoff
 from topicloom.jobs.compaction import compact_day
@@ -98,6 +98,12 @@ class TestDailyJob:
             publish_day(spark, replace(locations, tv_catalog=locations.topics), str(tmp_path), AS_OF, [TFIDF])
         assert tuples(table.read(), "tag_id") == [("1",)]
 
+    def test_a_broken_catalog_fails_before_any_training(self, spark, sample_data, tmp_path, monkeypatch):
+        stop_at_call(monkeypatch, Day, "keep_viewing", 1)
+        locations = Locations.of(sample_data)
+        with pytest.raises(schemas.SchemaError):
+            publish_day(spark, replace(locations, tv_catalog=locations.topics), str(tmp_path), AS_OF, [ALS])
+
     def test_a_backfill_goes_on_with_the_unfinished_days(self, spark, sample_data, tmp_path):
         backfill(spark, sample_data, str(tmp_path), AS_OF, AS_OF)
         done = files_in(tmp_path)

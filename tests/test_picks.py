@@ -110,6 +110,17 @@ def test_a_large_catalog_with_split_titles_and_accounts_gives_the_same_topics(
     assert_same_rows(Day(spark, small_data, AS_OF).published(model), stated(small_data, statement))
 
 
+def test_a_hit_title_is_split_in_the_join_with_a_large_index(spark, configure, medium_data):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 1)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 4096)
+    day = Day(spark, medium_data, AS_OF)
+    assert "SortMergeJoin(skew=true) [title_id" in final_plan(day.pairs.join(day.index.side, "title_id"))
+
+
 def test_nothing_is_broadcast_beyond_the_limits(spark, configure, sample_data):
     configure(BROADCAST_LIMIT_SETTING, 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,7 +21,7 @@ from topicloom.streaming.base import StreamJob, watch_stream
 from topicloom.streaming.factor_refresh import AlsRefresh
 from topicloom.streaming.ingest import WatchIngest
 from topicloom.streaming.tag_views import SlidingTagViews
-from topicloom.streaming.viewers import RecentTags
+from topicloom.streaming.viewers import RecentTags, TfidfTopics
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +94,16 @@ def test_viewing_is_forgotten_when_any_row_moves_the_window_past_it(day, tmp_pat
     assert tuples(job.viewing.read()) == [("back", "twice", ago(12)), ("other", "wide", ago(10))]
 
 
+def test_the_topics_of_one_day_cannot_be_continued_as_those_of_another(day, tmp_path):
+    catch_up(TfidfTopics(replace(day, as_of=ago(1)), str(tmp_path)), report("a", ["duo"], 0))
+    with pytest.raises(StreamingQueryException, match="folder of its own"):
+        catch_up(TfidfTopics(day, str(tmp_path)), report("a", ["solo"], 0))
+
+
+def test_a_live_factor_refresh_follows_the_stream_past_its_catalog_day(day, tmp_path):
+    assert AlsRefresh(day, str(tmp_path)).window_end(day.history_of(None), AS_OF) == ago(-3)
+
+
 def test_a_bound_on_lateness_ignores_only_later_rows(day, tmp_path):
     job = SlidingTagViews(day, str(tmp_path), max_late_days=5)
     catch_up(job, report("a", ["duo"], 0))
@@ -101,7 +112,7 @@ def test_a_bound_on_lateness_ignores_only_later_rows(day, tmp_path):
 
 
 def test_factor_refresh_updates_changed_viewers_and_retrains_at_its_interval(day, tmp_path):
-    job = AlsRefresh(day, str(tmp_path), retrain_every=2, warm_iterations=1)
+    job = AlsRefresh(day, str(tmp_path), retrain_every=2, warm_iterations=1, until=AS_OF)
     catch_up(job, report("a", ["duo", "solo", "wide"], 80), report("gone", ["duo", "solo", "twice"], 100))
     titles, first = tuples(job.titles.read()), tuples(job.read())
 

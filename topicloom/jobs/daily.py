@@ -62,6 +62,8 @@ def _publish(day: Day, table: TopicTable, models: tuple[str, ...]) -> RunReport:
     report = RunReport(day.as_of, models, **_topic_counts(day, weighted=models != (ALS,)))
     log.info("%s", report)
     with scratch_scope(day.spark):
+        # Indexing the catalogs first lets a broken one fail the run before the viewing is scanned.
+        log.info("the topic index is %s", "broadcast" if day.index.is_small else "too large to broadcast")
         if ALS in models:
             day.keep_viewing()
         if TFIDF in models and RECENCY in models:

@@ -28,11 +28,12 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def names(self) -> list[str]:
-        """Names directly inside the folder, ascending; none if it is absent or a file."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """Names directly inside the folder that match a glob, ascending; none if it is absent or a file."""
         if not self._fs.isDirectory(self._path):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        matching = self._fs.listStatus(self._path, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        return sorted(status.getPath().getName() for status in matching)
 
     def day_folders(self, column: str) -> dict[date, str]:
         """Paths of the ``<column>=YYYY-MM-DD`` folders inside this one, by day."""
@@ -81,5 +82,6 @@ def dated_paths(spark: SparkSession, template: str) -> dict[date, str]:
     before, _, after = template.partition(DAY_PLACEHOLDER)
     parent, _, prefix = before.rpartition("/")
     name = re.compile(re.escape(prefix) + r"(\d{4}-\d\d-\d\d)" + re.escape(after.partition("/")[0]))
-    days = [match[1] for match in map(name.fullmatch, Folder(spark, parent or ".").names()) if match]
+    candidates = Folder(spark, parent or ".").names("*????-??-??*")
+    days = [match[1] for match in map(name.fullmatch, candidates) if match]
     return {date.fromisoformat(day): template.replace(DAY_PLACEHOLDER, day) for day in days}
