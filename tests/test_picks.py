@@ -117,6 +117,8 @@ def test_a_hit_title_is_split_in_the_join_with_a_large_index(spark, configure, m
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 1)
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 4096)
+    # A partition is split by the tasks that wrote it, so these few rows must not be merged into one task.
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
     day = Day(spark, medium_data, AS_OF)
     assert "SortMergeJoin(skew=true) [title_id" in final_plan(day.pairs.join(day.index.side, "title_id"))
 
