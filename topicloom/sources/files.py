@@ -28,6 +28,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """Bytes of the file, or of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """Names directly inside the folder that match a glob, ascending; none if it is absent or a file."""
         if not self._fs.isDirectory(self._path):

@@ -6,7 +6,7 @@ A written table cuts lineage, outlives any executor, and gives the planner true
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -58,3 +58,12 @@ def materialize(frame: DataFrame, reader: DataFrameReader | None = None) -> Data
     path = scratch_path(frame.sparkSession, "table")
     frame.write.parquet(path)
     return (reader or frame.sparkSession.read.schema(frame.schema)).parquet(path)
+
+
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the frame that ``build`` returns, and remove the tables that it materialized on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        frame = build()
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
