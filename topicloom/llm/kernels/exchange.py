@@ -61,6 +61,8 @@ def _gains(transitions: np.ndarray, following: np.ndarray, preceding: np.ndarray
     in_rows, in_columns = _n_log_n(transitions + following) - now, _n_log_n(transitions + preceding[:, None]) - now
     gains = in_rows.sum(axis=1) - in_rows.diagonal() + in_columns.sum(axis=0) - in_columns.diagonal()
     gains += _n_log_n(diagonal + following + preceding + doubled) - now.diagonal()
-    for margin, neighbours in ((transitions.sum(axis=1), following), (transitions.sum(axis=0), preceding)):
+    # The other classes keep their pairs with the word, wherever it goes.
+    margins = transitions.sum(axis=1) + preceding, transitions.sum(axis=0) + following
+    for margin, neighbours in zip(margins, (following, preceding)):
         gains -= _n_log_n(margin + neighbours.sum() + doubled) - _n_log_n(margin)
     return gains
