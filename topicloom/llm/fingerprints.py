@@ -59,7 +59,7 @@ def _compare(fingerprints: np.ndarray, states: np.ndarray, places: Sequence[np.n
     return is_kept
 
 
-def _pack(columns: Sequence[np.ndarray], span: int) -> pa.RecordBatch:
+def _pack(columns: Sequence[np.ndarray], span: int) -> pa.Table:
     """One packet for every ``span`` buckets, addressed to one of them. The columns begin with bucket and fingerprint.
 
     Bytes of equal significance are laid side by side, so that the unused high ones compress to nothing.
@@ -72,7 +72,7 @@ def _pack(columns: Sequence[np.ndarray], span: int) -> pa.RecordBatch:
     codec = pa.Codec("zstd", 1)
     packets = [codec.compress(planes[:, start:end].tobytes(), asbytes=True) for start, end in pairwise(offsets)]
     lanes = (np.add.reduceat(columns[1], offsets[:-1]) % span).astype(np.int64)
-    return pa.record_batch(
+    return pa.table(
         {
             "bucket": columns[0][offsets[:-1]] // span * span + lanes,
             "rows": np.diff(offsets),
@@ -117,7 +117,8 @@ def repeated_fingerprints(
             for column in places:
                 routes[settled] = mix(routes[settled] + column[settled].astype(np.uint64))
             columns = [(routes % buckets).astype(np.uint32), fingerprints, states, *places]
-            yield _pack([column[is_kept].astype(kind, copy=False) for column, kind in zip(columns, types)], spans[0])
+            columns = [column[is_kept].astype(kind, copy=False) for column, kind in zip(columns, types)]
+            yield from _pack(columns, spans[0]).to_batches()
 
     def count(packets: pa.Table) -> pa.Table:
         _, fingerprints, states, *places = _unpack(packets, types)

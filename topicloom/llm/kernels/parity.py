@@ -22,6 +22,7 @@ from topicloom.llm.kernels.texts import Texts
 SKETCH_WORDS = 64
 
 _BITS_PER_DIFFERENCE = 16
+_FEWEST_BITS = 256
 
 
 class Sets(NamedTuple):
@@ -106,8 +107,8 @@ def hamming_margins(
     """By how much each pair of sketches is closer than similar sets must be. Below zero, the sets are not similar."""
     both = left_sizes[:, None] + right_sizes
     allowed = both * (threshold.denominator - threshold.numerator) // (threshold.denominator + threshold.numerator)
-    # Small distances show in narrower sketches just as well.
-    while (half := left.shape[1] // 2) and 64 * half >= _BITS_PER_DIFFERENCE * (allowed.max() + 1):
+    # Small distances show in narrower sketches just as well, down to a width at which single ones begin to collide.
+    while 64 * (half := left.shape[1] // 2) >= max(_BITS_PER_DIFFERENCE * allowed.max(), _FEWEST_BITS):
         left, right = left[:, :half] ^ left[:, half:], right[:, :half] ^ right[:, half:]
     distances = np.zeros(allowed.shape, np.int32)
     for ours, theirs in zip(left.T, right.T.copy()):
