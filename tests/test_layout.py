@@ -27,8 +27,8 @@ def test_a_lookup_measures_what_its_lists_hold(spark, configure):
 def test_partitions_follow_the_rows_in_whole_waves_up_to_a_limit(spark, configure):
     cores = spark.sparkContext.defaultParallelism
     assert [partitions_for(spark, rows, 10) for rows in (0, 10 * cores, 10 * cores + 1)] == [cores, cores, 2 * cores]
-    configure("spark.sql.shuffle.partitions", 50_000)
-    assert partitions_for(spark, 10**12, 10) == 50_000
+    configure("spark.sql.shuffle.partitions", 500_000)
+    assert partitions_for(spark, 10**12, 10) == 500_000
 
 
 def test_a_tiled_join_equals_a_plain_one_and_spreads_the_hot_key(spark):

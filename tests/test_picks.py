@@ -133,3 +133,15 @@ def test_repeating_and_reordering_watch_rows_changes_nothing(spark, small_data):
     day, shuffled = Day(spark, small_data, AS_OF), Day(spark, small_data, AS_OF)
     shuffled.history = day.history.union(day.history.withColumn("title_ids", F.reverse("title_ids"))).repartition(5)
     assert_same_rows(shuffled.published(RECENCY), day.published(RECENCY))
+
+
+def test_a_giant_account_is_summed_in_several_tasks_under_a_broadcast_index(spark, monkeypatch, small_data):
+    day = Day(spark, small_data, AS_OF)
+    pairs = day.index.titles.rows.select(F.lit("giant").alias("user_id"), "title_id").repartition(4, "title_id")
+    whole = tuples(profiles.sum_topics(pairs, day.index, {"tf": F.sum("pairings")}, 1))
+
+    monkeypatch.setattr(profiles, "PAIRS_PER_TASK", 8)
+    totals = profiles._totals
+    monkeypatch.setattr(profiles, "_totals", lambda rows, sums: totals(rows.withColumn("task", F.spark_partition_id()), sums))
+    split = tuples(profiles.sum_topics(pairs, day.index, {"tf": F.sum("pairings"), "tasks": F.collect_set("task")}, 1))
+    assert day.index.is_small and [row[:3] for row in split] == whole and max(len(row[3]) for row in split) > 1

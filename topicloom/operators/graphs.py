@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.ranking import top_k
-from topicloom.sources.scratch import materialize
+from topicloom.sources.scratch import Relay, materialize
 
 
 def _lowest_neighbors(edges: DataFrame, node: str) -> DataFrame:
@@ -29,19 +29,22 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     logarithmically many steps even on a chain. Neighbours are reduced by ``min`` and never
     gathered, so a hub costs no more than its edges.
     """
-    edges = materialize(
-        links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    )
-    while not _is_star_forest(edges):
-        raised = edges.join(materialize(_lowest_neighbors(edges, "low")), "low", "left").select(
-            "high", F.coalesce("lowest", "low").alias("low")
-        )
-        moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    relay = Relay(links.sparkSession)
+    with relay.step():
         edges = materialize(
-            raised.join(_lowest_neighbors(raised, "high"), "high")
-            .select(moved.alias("high"), F.col("lowest").alias("low"))
-            .distinct()
+            links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
         )
+    while not _is_star_forest(edges):
+        with relay.step():
+            raised = edges.join(materialize(_lowest_neighbors(edges, "low")), "low", "left").select(
+                "high", F.coalesce("lowest", "low").alias("low")
+            )
+            moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+            edges = materialize(
+                raised.join(_lowest_neighbors(raised, "high"), "high")
+                .select(moved.alias("high"), F.col("lowest").alias("low"))
+                .distinct()
+            )
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -64,10 +67,13 @@ def spread_tags(neighbors: DataFrame, title_tags: DataFrame, min_votes: int, max
         return best.drop("place").withColumn("round_no", F.lit(step))
 
     given_votes = materialize(votes_from(title_tags, waiting))
-    taken, before = materialize(winners(given_votes, 1)), 0
+    relay = Relay(neighbors.sparkSession)
+    with relay.step():
+        taken, before = materialize(winners(given_votes, 1)), 0
     for step in count(2):
         size = taken.count()
         if size == before:
             return taken
         votes = given_votes.unionByName(votes_from(taken, waiting)).join(taken, "title_id", "left_anti")
-        taken, before = materialize(taken.unionByName(winners(votes, step))), size
+        with relay.step():
+            taken, before = materialize(taken.unionByName(winners(votes, step))), size

@@ -17,7 +17,7 @@ BROADCAST_LIMIT_SETTING = "spark.topicloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 256 << 20
 
 #: Sizes alone never ask for more partitions than this; ``spark.sql.shuffle.partitions`` may.
-MAX_SIZED_PARTITIONS = 16_384
+MAX_SIZED_PARTITIONS = 1 << 18
 JOINED_ROWS_PER_TASK = 4_000_000
 
 
@@ -34,20 +34,18 @@ def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table whose size in memory has been measured against the broadcast limit.
-
-    This is the only place where the library asks for a broadcast.
-    """
+    """A stored table whose size in memory has been measured against the broadcast limit."""
 
     rows: DataFrame
     is_small: bool
+    count: int
 
     @classmethod
     def of(cls, frame: DataFrame) -> Lookup:
         rows = materialize(frame)
-        size = rows.select(F.sum(_bytes_in_memory(F.struct(*rows.columns), rows.schema))).first()[0] or 0
+        size, count = rows.select(F.sum(_bytes_in_memory(F.struct(*rows.columns), rows.schema)), F.count("*")).first()
         limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        return cls(rows, size <= limit)
+        return cls(rows, (size or 0) <= limit, count)
 
     @property
     def side(self) -> DataFrame:
@@ -80,14 +78,13 @@ def spread_by(frame: DataFrame, keys: Sequence[str], rows: int, rows_per_task: i
     return frame.repartition(partitions_for(frame.sparkSession, rows, rows_per_task), *keys)
 
 
-def tiled_join(
+def in_tiles(
     left: DataFrame, right: DataFrame, key: Sequence[str], left_id: str, right_id: str, tile: int = 512
-) -> DataFrame:
-    """Inner join for keys that may be hot on both sides at once.
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides partitioned into tiles, and the columns that name a tile. Rows of one key meet in exactly one.
 
     A key with more than ``tile`` rows on a side is cut into lanes by the hash of that side's id,
-    and each pair of lanes is joined on its own. The rows are those of a plain join. Both inputs
-    are read twice, so they should be stored or cheap.
+    and each pair of lanes is a tile. Both inputs are read twice, so they should be stored or cheap.
     """
     sides = left.select(*key, F.lit(True).alias("_left")).unionByName(right.select(*key, F.lit(False).alias("_left")))
     counts = sides.groupBy(*key).agg(F.count_if("_left").alias("_lefts"), F.count_if(~F.col("_left")).alias("_rights"))
@@ -103,7 +100,7 @@ def tiled_join(
     work = hot.select(or_zero(F.sum("_work"))).first()[0]
     tile_key = [*key, "_left_lane", "_right_lane"]
 
-    def in_tiles(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+    def dealt(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         placed = rows.join(hot, list(key), "left").select(
             *rows.columns,
             lane(row_id, F.coalesce(f"_{own}_lanes", F.lit(1))).alias(f"_{own}_lane"),
@@ -111,8 +108,15 @@ def tiled_join(
         )
         return spread_by(placed, tile_key, work, JOINED_ROWS_PER_TASK)
 
-    tiles = in_tiles(left, left_id, "left", "right"), in_tiles(right, right_id, "right", "left").hint("merge")
-    return tiles[0].join(tiles[1], tile_key).drop("_left_lane", "_right_lane")
+    return dealt(left, left_id, "left", "right"), dealt(right, right_id, "right", "left"), tile_key
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], left_id: str, right_id: str, tile: int = 512
+) -> DataFrame:
+    """Inner join for keys that may be hot on both sides at once. The rows are those of a plain join."""
+    left, right, tile_key = in_tiles(left, right, key, left_id, right_id, tile)
+    return left.join(right.hint("merge"), tile_key).drop("_left_lane", "_right_lane")
 
 
 def explode_range(frame: DataFrame, first: str, last: str, name: str, step: int = 4096) -> DataFrame:

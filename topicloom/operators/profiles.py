@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from topicloom.config import TAG
 from topicloom.functions.columns import or_zero, per_kind
 from topicloom.operators.index import TopicIndex
-from topicloom.operators.layout import spread_by
+from topicloom.operators.layout import Lookup, spread_by
 from topicloom.sources.scratch import materialize
 
 #: A task sums the topics of about this many watched titles, which it can do without spilling.
@@ -47,19 +47,23 @@ def sum_topics(
     ``pairs`` are distinct ``user_id`` and ``title_id`` rows, about ``size`` of them. The
     ``measures`` are aggregates over their columns and the title's ``pairings`` with the topic.
 
-    An index that passed the broadcast check also bounds any one viewer's usable titles. A larger
-    one is joined by a shuffle, in which adaptive execution splits hit titles. An account with
-    more titles than a task should take is then summed in parts, wherever its rows lie.
+    A large index is joined by a shuffle, in which adaptive execution splits hit titles. An account
+    with more titles than a task should take is summed in parts, wherever its rows lie. None is
+    looked for if the whole index has no more titles than that.
     """
-    if index.is_small:
+    if index.is_small and index.titles.count <= PAIRS_PER_TASK:
         gathered = _with_enough_titles(_by_viewer(index.usable(pairs), size), min_titles)
         return _totals(gathered.join(index.side, "title_id"), measures)
 
-    matched = materialize(pairs.join(index.side, "title_id"))
-    giants = materialize(matched.groupBy("user_id").count().where(F.col("count") > max(PAIRS_PER_TASK, min_titles)))
+    def with_topics(rows: DataFrame) -> DataFrame:
+        return rows.join(index.side, "title_id") if index.is_small else rows
+
+    matched = materialize(index.usable(pairs) if index.is_small else pairs.join(index.side, "title_id"))
+    counts = matched.groupBy("user_id").count()
+    giants = Lookup.of(counts.where(F.col("count") > max(PAIRS_PER_TASK, min_titles))).side
     gathered = _with_enough_titles(_by_viewer(matched.join(giants, "user_id", "left_anti"), size), min_titles)
-    of_giants = _totals(matched.join(giants, "user_id", "left_semi"), measures)
-    return _totals(gathered, measures).unionByName(_by_viewer(of_giants, size))
+    of_giants = _totals(with_topics(matched.join(giants, "user_id", "left_semi")), measures)
+    return _totals(with_topics(gathered), measures).unionByName(_by_viewer(of_giants, size))
 
 
 def sum_listed_topics(lists: DataFrame, index: TopicIndex, measures: Mapping[str, Column], size: int) -> DataFrame:

@@ -40,9 +40,10 @@ def _copies(members: DataFrame, min_size: int) -> DataFrame:
     Sets are compared by two order-free 64-bit fingerprints, so no set has to be gathered.
     """
     prints = [F.bit_xor(F.xxhash64(F.lit(salt), "token")).alias(f"print_{salt}") for salt in (1, 2)]
-    sets = members.groupBy("id").agg(F.count("*").alias("size"), *prints).where(F.col("size") >= min_size)
+    sets = materialize(members.groupBy("id").agg(F.count("*").alias("size"), *prints).where(F.col("size") >= min_size))
     same_set = ["size", "print_1", "print_2"]
-    classes = sets.groupBy(*same_set).agg(F.min("id").alias("set_id"), F.count("*").alias("copies"))
+    # Adaptive execution can split the join on a large class only between stored tables.
+    classes = materialize(sets.groupBy(*same_set).agg(F.min("id").alias("set_id"), F.count("*").alias("copies")))
     return materialize(sets.join(classes, same_set).select("id", "size", "set_id", "copies"))
 
 

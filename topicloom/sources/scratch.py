@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -42,15 +42,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope.get() or shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def _materializing_in(folder: Folder) -> Iterator[None]:
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that a block materializes when it ends, so long runs don't fill the disk."""
-    with Folder(spark, shared_folder(spark)).working_child("scope") as folder:
-        token = _scope.set(folder.path)
-        try:
-            yield
-        finally:
-            _scope.reset(token)
+    with Folder(spark, shared_folder(spark)).working_child("scope") as folder, _materializing_in(folder):
+        yield
 
 
 def materialize(frame: DataFrame, reader: DataFrameReader | None = None) -> DataFrame:
@@ -67,3 +72,20 @@ def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
         frame = build()
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+class Relay:
+    """The steps of a loop, each of which reads only the one before it. Superseded steps do not stay on disk."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._parent = Folder(spark, _scope.get() or shared_folder(spark))
+        self._previous = ExitStack()
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """When the block ends, remove the tables that the step before it materialized."""
+        current = ExitStack()
+        with _materializing_in(current.enter_context(self._parent.working_child("step"))):
+            yield
+        self._previous.close()
+        self._previous = current
