@@ -6,39 +6,63 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from topicloom.config import Rules
-from topicloom.functions.columns import or_zero
 from topicloom.functions.days import DayRange, wall_clock
 from topicloom.operators import viewing
+from topicloom.operators.layout import Lookup
 from topicloom.sources import schemas, tables
+from topicloom.sources.day_folders import DayFolders
+from topicloom.sources.scratch import materialize
 from topicloom.sources.state_table import StateTable
 
+_REPORT = ["user_id", "title_ids", "watch_day"]
+_QUARANTINED = StructType([*schemas.WATCH_HISTORY, StructField("reason", StringType())])
+
 
 def load_reports(reports: DataFrame, output: str, quarantine: str) -> DataFrame:
-    """Store raw reports as one folder per watch day, and count each day's rows by their fate.
+    """Merge a delivery of raw reports into one folder per watch day, and count its rows by their fate.
 
     Reports without a user or a title go to ``quarantine`` with the reason. Of reports that differ
-    only in ``landed_at``, the earliest is stored. The days in ``reports`` are replaced whole, so
-    it must hold all rows of its days; loading them again changes nothing.
+    only in ``landed_at``, the earliest is stored; ``duplicates`` counts the rows that add no report,
+    and ``stored`` all rows of the day's folder. Deliveries in any order store what one load of them
+    all does, and loading one again, also after a stop, changes nothing.
+
+    New reports are added as files of their own. A day is rewritten only to lower a ``landed_at``.
     """
     schemas.validate(reports, schemas.WATCH_HISTORY, "watch_history")
-    valid = reports.where(viewing.rejection().isNull())
-    earliest = valid.groupBy("user_id", "title_ids", "watch_day").agg(F.min("landed_at").alias("landed_at"))
-    tables.replace_partitions(earliest, output, "watch_day")
-    tables.replace_partitions(viewing.rejected_reports(reports), quarantine, "watch_day")
+    spark, reports = reports.sparkSession, reports.select(*schemas.WATCH_HISTORY.names)
+    history, rejected = DayFolders(spark, output, schemas.WATCH_HISTORY), DayFolders(spark, quarantine, _QUARANTINED)
+    history.repair()
 
-    fates = reports.groupBy("watch_day").agg(
-        F.count("*").alias("rows_in"),
-        *[F.count_if(viewing.rejection() == reason).alias(reason) for reason in ("no_user", "no_titles")],
-    )
-    read_back = tables.read_written_days(reports.sparkSession, output, schemas.WATCH_HISTORY, "watch_day")
-    stored = or_zero("count")
-    return fates.join(read_back.groupBy("watch_day").count(), "watch_day", "left").select(
-        *fates.columns,
-        (F.col("rows_in") - F.col("no_user") - F.col("no_titles") - stored).alias("duplicates"),
-        stored.alias("stored"),
+    fates = materialize(
+        reports.groupBy("watch_day").agg(
+            F.count("*").alias("rows_in"),
+            *[F.count_if(viewing.rejection() == reason).alias(reason) for reason in ("no_user", "no_titles")],
+        )
     )
+    days = _days_of(fates)
+    valid = reports.where(viewing.rejection().isNull())
+    earliest = valid.groupBy(*_REPORT).agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("copies"))
+    senders = Lookup.of(valid.select("user_id", "watch_day").distinct()).side
+    theirs = history.read(days).join(senders, ["user_id", "watch_day"], "left_semi")
+    matched = materialize(earliest.join(theirs.withColumnRenamed("landed_at", "stored_at"), _REPORT, "left"))
+
+    is_new, earlier = F.col("stored_at").isNull(), matched.where(F.col("landed_at") < F.col("stored_at"))
+    history.add(matched.where(is_new))
+    if corrected := _days_of(earlier):
+        both = history.read(corrected).unionByName(earlier.select(*reports.columns))
+        history.rewrite(both.groupBy(*_REPORT).agg(F.min("landed_at").alias("landed_at")), corrected)
+    rejected.add(viewing.rejected_reports(reports).exceptAll(rejected.read(days)))
+
+    duplicates = matched.groupBy("watch_day").agg(F.sum(F.col("copies") - is_new.cast("int")).alias("duplicates"))
+    stored = history.read(days).groupBy("watch_day").agg(F.count("*").alias("stored"))
+    return fates.join(duplicates, "watch_day", "left").join(stored, "watch_day", "left").fillna(0)
+
+
+def _days_of(rows: DataFrame) -> set[date]:
+    return {day for (day,) in rows.select("watch_day").distinct().collect()}
 
 
 class UserTitles:
@@ -54,6 +78,7 @@ class UserTitles:
         After the first state, only new days and newly landed rows of ``history`` are read. Asking
         for the state that the table already has changes nothing.
         """
+        schemas.validate(history, schemas.WATCH_HISTORY, "watch_history")
         window = DayRange.ending(as_of, self.rules.window_days)
         arrived = history.where(window.holds("watch_day") & (F.col("landed_at") < wall_clock(landed_before)))
         if note := self.table.note():

@@ -61,6 +61,13 @@ class Folder:
         finally:
             stream.close()
 
+    def move_files(self, target: Folder, pattern: str) -> None:
+        """Move the files that match a glob into another folder of the same file system, one by one."""
+        self._fs.mkdirs(target._path)
+        for name in self.names(pattern):
+            if not self._fs.rename(self._path.suffix(f"/{name}"), target._path.suffix(f"/{name}")):
+                raise OSError(f"could not move {self.path}/{name} to {target.path}")
+
     def new_child(self, label: str) -> Folder:
         """Make a folder inside this one, under a name that no other run uses."""
         child = self / f"{label}-{uuid4().hex}"

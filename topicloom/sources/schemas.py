@@ -23,6 +23,9 @@ WATCH_HISTORY = _struct(
     landed_at=T.TimestampNTZType(),
 )
 
+#: Enough for every job that asks for no cutoff and no lateness.
+WATCHED = T.StructType([field for field in WATCH_HISTORY if field.name != "landed_at"])
+
 CATALOG = _struct(
     title_id=_TEXT,
     snapshot_day=T.DateType(),

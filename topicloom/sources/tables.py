@@ -78,6 +78,14 @@ def _as_declared(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     return rows.select(*schema.names)
 
 
+def _in_days(
+    spark: SparkSession, parts: list[DataFrame], table: str, schema: StructType, day_column: str, days: DayRange | None
+) -> DataFrame:
+    parts = [_as_declared(part, schema, table) for part in parts]
+    rows = reduce(DataFrame.unionByName, parts) if parts else schemas.no_rows(spark, schema)
+    return rows if days is None else rows.where(days.holds(day_column))
+
+
 def read_days(
     spark: SparkSession, locations: Locations, table: str, schema: StructType, day_column: str, days: DayRange | None
 ) -> DataFrame:
@@ -86,14 +94,16 @@ def read_days(
     In a single table the range is pushed down to the Parquet row groups.
     """
     source = Source.of(getattr(locations, table))
-    stored = _stored_parts(spark, source, day_column, days)
-    parts = [_as_declared(_mapped(part, source), schema, table) for part in stored]
-    rows = reduce(DataFrame.unionByName, parts) if parts else schemas.no_rows(spark, schema)
-    return rows if days is None else rows.where(days.holds(day_column))
+    parts = [_mapped(part, source) for part in _stored_parts(spark, source, day_column, days)]
+    return _in_days(spark, parts, table, schema, day_column, days)
 
 
 def read_history(spark: SparkSession, locations: Locations, days: DayRange | None = None) -> DataFrame:
-    return read_days(spark, locations, "watch_history", schemas.WATCH_HISTORY, "watch_day", days)
+    """The watch reports, like ``read_days``. They have ``landed_at`` only if all the days do."""
+    source = Source.of(locations.watch_history)
+    parts = [_mapped(part, source) for part in _stored_parts(spark, source, "watch_day", days)]
+    schema = schemas.WATCH_HISTORY if all("landed_at" in part.columns for part in parts) else schemas.WATCHED
+    return _in_days(spark, parts, "watch_history", schema, "watch_day", days)
 
 
 def read_catalog(spark: SparkSession, locations: Locations, day: date | None = None) -> DataFrame:

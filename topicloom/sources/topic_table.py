@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,18 @@ from topicloom.sources.files import Folder
 _STORED = StructType([*schemas.PUBLISHED_TOPICS, StructField("day", DateType())])
 
 _WRITING = "writing"
+_STALE = "stale"
 _COMPLETE = "complete"
-_COPY_PREFIX = "copy at "
+_IN_COPY = " in copy"
 
 
 class TopicTable:
-    """Any Parquet reader can use the table. This class also knows which folders are whole.
+    """Any Parquet reader can use the table. This class gives all old rows of a day and model, or all new ones.
 
-    Each day and model has a small status file under ``_status``: it is being written, it is
-    complete, or it is being rewritten and a whole copy of its rows lies elsewhere. A folder that
-    another program appended to has no status; it is read like a complete one. One writer at a
+    Each day and model has a small status file under ``_status``: its first rows are being written,
+    it is complete, or it is stale, with whole rows that a rerun has yet to replace. New rows go to a
+    copy under ``_copies`` first, and the status sends readers there while the folder is rewritten.
+    A folder that another program appended to has no status and is read as it is. One writer at a
     time may work on a day and model.
     """
 
@@ -37,73 +40,88 @@ class TopicTable:
         return self._status(day, model) == _COMPLETE
 
     def publish(self, rows: DataFrame, day: date, model: str) -> None:
-        """Replace one day and model, also with no rows. All other folders stay as they are.
-
-        The new files are written aside and swapped in at the end, so the earlier rows stay in
-        their folder while a rerun computes, and also if it fails.
-        """
-        self._set_status(day, model, _WRITING)
-        folder = Folder(self.spark, self._folder(day, model))
-        earlier_files = folder.names()
-        labelled = rows.select(*schemas.PUBLISHED_TOPICS.names).withColumns({"day": F.lit(day), "model": F.lit(model)})
-        writer = labelled.write.partitionBy("day", "model").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.root.path)
-        if folder.names() == earlier_files:
-            # Without rows, a dynamic overwrite replaces nothing.
-            self._overwrite(rows.limit(0), day, model)
-        self._set_status(day, model, _COMPLETE)
+        """Replace one day and model, also with no rows. All other folders stay as they are."""
+        if model in self.models(day):
+            self._finish_swap(day, model)
+            self._set_status(day, model, _STALE)
+            self._swap_in(rows, day, model, _COMPLETE)
+        else:
+            self._set_status(day, model, _WRITING)
+            self._overwrite(rows, self._folder(day, model))
+            self._set_status(day, model, _COMPLETE)
 
     def read(self, days: DayRange | None = None) -> DataFrame:
-        """The rows of ``days``, or of all days, leaving out models that are half-written."""
-        rows, whole = schemas.no_rows(self.spark, _STORED), []
-        for day in self.root.day_folders("day"):
-            for model in self.models(day) if days is None or day in days else []:
-                if copy := self._copy(day, model):
-                    rows = rows.unionByName(self._read_files(copy, model).withColumn("day", F.lit(day)))
-                else:
-                    whole.append(self._folder(day, model))
-        if whole:
-            reader = self.spark.read.schema(_STORED).option("basePath", self.root.path)
-            rows = rows.unionByName(reader.parquet(*whole))
+        """The rows of ``days``, or of all days, leaving out models whose first write is unfinished."""
+        wanted = [day for day in self.root.day_folders("day") if days is None or day in days]
+        return self.read_folders([(day, model) for day in wanted for model in self.models(day)])
+
+    def read_folders(self, folders: list[tuple[date, str]]) -> DataFrame:
+        """The rows of the given days and models, whole or not."""
+        rows = schemas.no_rows(self.spark, _STORED)
+        copied = {folder for folder in folders if self._status(*folder).endswith(_IN_COPY)}
+        in_place = [self._folder(*folder) for folder in folders if folder not in copied]
+        for base, paths in ((self.root, in_place), (self.root / "_copies", [self._copy(*folder) for folder in copied])):
+            if paths:
+                rows = rows.unionByName(self.spark.read.schema(_STORED).option("basePath", base.path).parquet(*paths))
         return rows
 
     def models(self, day: date) -> list[str]:
         """The models that have whole rows for the day."""
-        names = (self.root / f"day={day}").names() + (self._statuses / f"day={day}").names()
-        models = {name.removeprefix("model=") for name in names if name.startswith("model=")}
-        return sorted(m for m in models if self._status(day, m) in (None, _COMPLETE) or self._copy(day, m))
+        return [model for model in self._stored_models(day) if not self._status(day, model).startswith(_WRITING)]
+
+    def repair(self) -> list[tuple[date, str]]:
+        """Finish every swap that a stop cut short, and empty the copies. Returns all days and models that have a folder."""
+        folders = [(day, model) for day in self.root.day_folders("day") for model in self._stored_models(day)]
+        for day, model in folders:
+            self._finish_swap(day, model)
+        return folders
+
+    def rewrite(
+        self, day: date, model: str, change: Callable[[DataFrame], DataFrame], max_files: int | None = None
+    ) -> None:
+        """Replace the rows of one day and model with a function of them. The status stays as it is."""
+        self._finish_swap(day, model)
+        self._swap_in(change(self.read_folders([(day, model)])), day, model, self._status(day, model), max_files)
 
     def compact(self, day: date, max_files: int = 200) -> None:
-        """Rewrite a day with each distinct row once, in at most ``max_files`` files per model.
-
-        The distinct rows are copied aside before the folder is touched. After a stop, readers
-        get the copy, and the next call finishes the rewrite from it.
-        """
+        """Rewrite a day with each distinct row once, in at most ``max_files`` files per model."""
         for model in self.models(day):
-            source = self._copy(day, model) or self._folder(day, model)
-            with (self.root / "_copies").working_child("copy") as copy:
-                distinct = self._read_files(source, model).drop("model").distinct()
-                distinct.write.parquet(f"{copy.path}/rows")
-                self._set_status(day, model, f"{_COPY_PREFIX}{copy.path}/rows")
-                self._overwrite(self._read_files(f"{copy.path}/rows", model).coalesce(max_files), day, model)
-                self._set_status(day, model, _COMPLETE)
-
-    def _overwrite(self, rows: DataFrame, day: date, model: str) -> None:
-        files = rows.select(*schemas.PUBLISHED_TOPICS.names).drop("model")
-        files.write.mode("overwrite").parquet(self._folder(day, model))
-
-    def _read_files(self, path: str, model: str) -> DataFrame:
-        return self.spark.read.schema(schemas.PUBLISHED_TOPICS).parquet(path).withColumn("model", F.lit(model))
+            self.rewrite(day, model, lambda rows: rows.distinct(), max_files)
+
+    def _swap_in(self, rows: DataFrame, day: date, model: str, status: str, max_files: int | None = None) -> None:
+        self._overwrite(rows, self._copy(day, model))
+        self._set_status(day, model, status + _IN_COPY)
+        self._finish_swap(day, model, max_files)
+
+    def _finish_swap(self, day: date, model: str, max_files: int | None = None) -> None:
+        if (status := self._status(day, model)).endswith(_IN_COPY):
+            rows = self.read_folders([(day, model)])
+            self._overwrite(rows.coalesce(max_files) if max_files else rows, self._folder(day, model))
+            self._set_status(day, model, status.removesuffix(_IN_COPY))
+        if Folder(self.spark, self._copy(day, model)).names("part-*"):
+            # A partitioned write of no rows leaves a folder without data files.
+            empty = schemas.no_rows(self.spark, _STORED).write.partitionBy("day")
+            empty.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._copy(day, model))
+
+    def _overwrite(self, rows: DataFrame, path: str) -> None:
+        rows.select(*schemas.PUBLISHED_TOPICS.names).drop("model").write.mode("overwrite").parquet(path)
+
+    def _stored_models(self, day: date) -> list[str]:
+        in_place, copied = (
+            {name.removeprefix("model=") for name in (root / f"day={day}").names("model=*")}
+            for root in (self.root, self.root / "_copies")
+        )
+        return sorted(in_place | {model for model in copied if self._status(day, model).endswith(_IN_COPY)})
 
     def _folder(self, day: date, model: str) -> str:
         return f"{self.root.path}/day={day}/model={model}"
 
-    def _copy(self, day: date, model: str) -> str | None:
-        status = self._status(day, model) or ""
-        return status.removeprefix(_COPY_PREFIX) if status.startswith(_COPY_PREFIX) else None
+    def _copy(self, day: date, model: str) -> str:
+        return f"{self.root.path}/_copies/day={day}/model={model}"
 
-    def _status(self, day: date, model: str) -> str | None:
-        return self._statuses.read_text(f"day={day}/model={model}")
+    def _status(self, day: date, model: str) -> str:
+        """Empty also for a file that was cut short: a status only changes while the folder is whole or absent."""
+        return self._statuses.read_text(f"day={day}/model={model}") or ""
 
     def _set_status(self, day: date, model: str, status: str) -> None:
         self._statuses.write_text(f"day={day}/model={model}", status)
