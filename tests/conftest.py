@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
+from topicloom.functions.days import AS_OF_VARIABLE
 from topicloom.session import build_session
 
+os.environ[AS_OF_VARIABLE] = samples.AS_OF.isoformat()
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:

@@ -16,7 +16,7 @@ from topicloom import AlsSettings
 from topicloom.day import Day
 from topicloom.functions import kernels
 from topicloom.jobs.model_store import load_model, save_model
-from topicloom.operators import factors, nearest
+from topicloom.operators import factors, least_squares, nearest
 from topicloom.operators.layout import BROADCAST_LIMIT_SETTING
 from topicloom.sources.scratch import materialize
 
@@ -79,7 +79,7 @@ def test_best_matches_equal_brute_force_with_ties_zeros_and_barred_items(spark,
 
 
 def test_solved_vectors_are_optimal_also_for_an_id_that_is_split(spark, monkeypatch):
-    monkeypatch.setattr(factors, "CHUNK_VECTORS", 8)
+    monkeypatch.setattr(least_squares, "CHUNK_LINKS", 8)
     draw, settings = np.random.default_rng(5), AlsSettings(factors=6)
     titles = {f"t{number}": vector for number, vector in enumerate(draw.integers(0, 5, (60, 6)) / 8)}
     watched = {"a": ["t1", "t2", "t3"], "same as a": ["t3", "t1", "t2", "unknown"], "": ["t9"]}
@@ -109,8 +109,8 @@ class TestPlantedTastes:
 
     @pytest.fixture(scope="class")
     @classmethod
-    def interactions(cls, spark, pairs) -> factors.Interactions:
-        return factors.Interactions.of(materialize(frame(spark, pairs, PAIRS)), cls.SETTINGS)
+    def interactions(cls, spark, pairs):
+        return materialize(frame(spark, pairs, PAIRS))
 
     @pytest.fixture(scope="class")
     @classmethod
@@ -119,7 +119,7 @@ class TestPlantedTastes:
 
     def test_viewers_get_unwatched_titles_of_their_own_group(self, model, interactions, pairs):
         settings = replace(self.SETTINGS, titles_per_user=5, exclude_watched=True)
-        lists = tuples(factors.as_rows(factors.recommend(model, interactions.pairs, settings)), "user_id", "title_id")
+        lists = tuples(factors.as_rows(factors.recommend(model, interactions, settings)), "user_id", "title_id")
         assert len(lists) == 90 * 5 and not set(lists) & set(pairs)
         assert all(user[0] == title[0] for user, title in lists)
 
@@ -129,9 +129,21 @@ class TestPlantedTastes:
         assert all(np.allclose(first[title], again[title], atol=1e-5) for title in first)
         assert not all(np.allclose(first[title], other[title], atol=1e-5) for title in first)
 
-    def test_training_that_splits_hot_ids_reaches_the_same_loss(self, model, interactions, pairs):
-        split = factors.train(interactions, replace(self.SETTINGS, block_interactions=5))
-        assert loss(split, pairs, self.SETTINGS) < 1.05 * loss(model, pairs, self.SETTINGS)
+    @pytest.mark.parametrize(("partitions", "block_links", "chunk_links"), [(1, 30, 1000), (13, 1000, 5)])
+    def test_partitions_blocks_and_chunks_do_not_change_the_vectors(
+        self, spark, configure, monkeypatch, model, pairs, partitions, block_links, chunk_links
+    ):
+        configure("spark.sql.shuffle.partitions", partitions)
+        monkeypatch.setattr(least_squares, "BLOCK_LINKS", block_links)
+        monkeypatch.setattr(least_squares, "CHUNK_LINKS", chunk_links)
+        other = factors.train(materialize(frame(spark, pairs[::-1], PAIRS).repartition(partitions)), self.SETTINGS)
+        expected, found = (vectors_of(each.users) | vectors_of(each.titles) for each in (model, other))
+        assert found.keys() == expected.keys()
+        assert all(np.allclose(found[name], expected[name], atol=1e-5) for name in expected)
+
+    def test_further_iterations_from_earlier_titles_lower_the_loss(self, model, interactions, pairs):
+        further = factors.train(interactions, replace(self.SETTINGS, iterations=1), model.titles)
+        assert loss(further, pairs, self.SETTINGS) < loss(model, pairs, self.SETTINGS)
 
     def test_the_latest_whole_model_comes_back_unchanged(self, spark, model, tmp_path):
         with pytest.raises(FileNotFoundError):

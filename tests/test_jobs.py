@@ -16,13 +16,16 @@ from tests.samples import AS_OF, ago, frame, tuples
 from topicloom import Locations, TopicTable, backfill, cli, publish_day
 from topicloom.config import ALS, RECENCY, TFIDF
 from topicloom.day import Day
-from topicloom.functions.days import DayRange, landing_cutoff
+from topicloom.functions.days import AS_OF_VARIABLE, DayRange, landing_cutoff
 from topicloom.jobs.compaction import compact_day
 from topicloom.jobs.daily import NoHistoryError, RunReport
+from topicloom.jobs.erasure import erase_accounts
 from topicloom.jobs.history import UserTitles, load_reports
+from topicloom.jobs.nightly import run_night
 from topicloom.jobs.title_registry import TitleRegistry
 from topicloom.plans import catalog, publishing
 from topicloom.sources import schemas, tables
+from topicloom.sources.files import Folder
 
 BOTH = [TFIDF, RECENCY]
 
@@ -74,6 +77,18 @@ class TestDailyJob:
         with pytest.raises(Exception, match="stop"):
             table.publish(failing, AS_OF, TFIDF)
         assert files_in(tmp_path) == earlier and not table.is_complete(AS_OF, TFIDF)
+        assert tuples(table.read(), "tag_id") == [("1",)]
+
+    @pytest.mark.parametrize("method", ["_set_status", "_overwrite"])
+    def test_a_rerun_that_stops_at_any_step_leaves_all_old_rows_or_all_new(self, spark, tmp_path, monkeypatch, method):
+        table, old, new = TopicTable(spark, str(tmp_path)), [("1",), ("2",)], [("3",), ("4",)]
+        for call, expected in enumerate([old, old, new] if method == "_set_status" else [old, new], 1):
+            table.publish(published(spark, "1", "2"), AS_OF, TFIDF)
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                stop_at_call(patch, TopicTable, method, call)
+                table.publish(published(spark, "3", "4"), AS_OF, TFIDF)
+            has_begun = (method, call) != ("_set_status", 1)
+            assert tuples(table.read(), "tag_id") == expected and table.is_complete(AS_OF, TFIDF) != has_begun
 
     def test_a_restart_runs_only_the_half_written_model(self, spark, sample_data, tmp_path, monkeypatch):
         stop_at_call(monkeypatch, TopicTable, "_set_status", 4)
@@ -86,7 +101,8 @@ class TestDailyJob:
         assert files_in(tmp_path) > first
         assert_same_rows(table.read().where(f"model = '{RECENCY}'").drop("day"), stated(sample_data, "recency_topics"))
 
-    def test_runs_as_of_yesterday_by_default_and_fails_without_history(self, spark, sample_data, tmp_path):
+    def test_runs_as_of_yesterday_by_default_and_fails_without_history(self, spark, sample_data, tmp_path, monkeypatch):
+        monkeypatch.delenv(AS_OF_VARIABLE)
         with pytest.raises(NoHistoryError, match=str(date.today() - timedelta(days=1))):
             publish_day(spark, sample_data, str(tmp_path))
 
@@ -128,9 +144,10 @@ class TestCompaction:
         assert tuples(compact_day(spark, str(appended), AS_OF)) == [(TFIDF, 3, 3, 1, 2)]
 
     def test_a_stop_after_the_folder_was_emptied_loses_no_row(self, spark, appended, monkeypatch):
-        def emptied_then_stopped(self, rows, day, model):
-            rows.limit(0).drop("model").write.mode("overwrite").parquet(self._folder(day, model))
-            raise InterruptedError
+        def emptied_then_stopped(self, rows, path, overwrite=TopicTable._overwrite):
+            overwrite(self, rows if "_copies" in path else rows.limit(0), path)
+            if "_copies" not in path:
+                raise InterruptedError
 
         table, everything = TopicTable(spark, str(appended)), [(None,), ("1",), ("2",)]
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -161,6 +178,54 @@ def test_loading_twice_stores_the_earliest_report_once_and_feeds_the_daily_job(s
     assert_same_rows(Day(spark, loaded, AS_OF).published(TFIDF), stated(sample_data, "tfidf_topics"))
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["in order", "latest first"])
+def test_deliveries_with_late_rows_store_what_one_load_of_all_does(spark, tmp_path, step):
+    def load(reports: list[tuple], name: str):
+        return load_reports(frame(spark, reports, schemas.WATCH_HISTORY), *(f"{tmp_path}/{name}-{n}" for n in range(2)))
+
+    late = [("ann", ["duo", "solo"], 0), ("late", ["duo", None], 0), ("late", ["duo", None], 0), (None, ["duo"], 1)]
+    deliveries = [samples.HISTORY, [samples.report(*row, delay_hours=999) for row in late + late[-1:]]]
+    load(deliveries[0] + deliveries[1], "once")
+    counts = [tuples(load(delivery, "apart")) for delivery in deliveries[::step]]
+    for n in range(2):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/apart-{n}"), spark.read.parquet(f"{tmp_path}/once-{n}"))
+    if step == 1:
+        assert counts[1] == [(ago(1), 2, 2, 0, 0, 1), (AS_OF, 3, 0, 0, 2, 2)]
+
+
+def test_a_night_that_stopped_while_loading_is_repeated_without_loss(spark, sample_data, tmp_path, monkeypatch):
+    stores = {name: f"{tmp_path}/{name}" for name in ("history", "quarantine", "output")}
+    delivery = frame(spark, samples.HISTORY, schemas.WATCH_HISTORY)
+    stop_at_call(monkeypatch, Folder, "move_files", 3)
+    with pytest.raises(InterruptedError):
+        run_night(delivery, sample_data, AS_OF, models=[TFIDF], **stores)
+    run_night(delivery, sample_data, AS_OF, models=[TFIDF], **stores)
+    assert spark.read.parquet(stores["history"]).count() == 12
+    assert_same_rows(TopicTable(spark, stores["output"]).read().drop("day"), stated(sample_data, "tfidf_topics"))
+
+
+@pytest.mark.parametrize(("owner", "method", "call"), [(tables, "store_day", 1), (TopicTable, "_overwrite", 2)])
+def test_an_erasure_is_finished_after_a_stop_and_touches_nothing_else(spark, tmp_path, monkeypatch, owner, method, call):
+    history, topics = f"{tmp_path}/history", TopicTable(spark, f"{tmp_path}/topics")
+    reports = frame(spark, samples.HISTORY, schemas.WATCH_HISTORY).withColumn("device", F.lit("tv"))
+    tables.replace_partitions(reports, history, "watch_day")
+    topics.publish(published(spark, "1"), AS_OF, RECENCY)
+    topics.publish(published(spark, "cat", "u").withColumn("user_id", F.col("tag_id")), AS_OF, TFIDF)
+    untouched = {file for file in files_in(tmp_path) if file.parent.name in (f"watch_day={AS_OF}", f"model={RECENCY}")}
+
+    closed = frame(spark, [("cat",), ("cat",), ("",), ("ANN",), (None,)], "user_id string")
+    stop_at_call(monkeypatch, owner, method, call)
+    with pytest.raises(InterruptedError):
+        erase_accounts(closed, history, topics.root.path)
+    erase_accounts(closed, history, topics.root.path)
+
+    remaining = reports.where("user_id IS NULL OR user_id NOT IN ('cat', '')")
+    assert_same_rows(spark.read.parquet(history).select(*reports.columns), remaining)
+    assert tuples(topics.read(), "model", "user_id") == [(RECENCY, "u"), (TFIDF, "u")] and files_in(tmp_path) > untouched
+    in_files = {user for file in files_in(tmp_path) for user in pq.ParquetFile(file).read()["user_id"].to_pylist()}
+    assert not in_files & {"cat", ""}
+
+
 def test_stored_viewing_advances_from_new_rows_alone(spark, sample_data, tmp_path):
     history, table = Day(spark, sample_data, AS_OF).history_of(None), UserTitles(spark, str(tmp_path))
     table.advance(history, ago(1), landing_cutoff(ago(1)))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,9 +14,10 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import assert_same_rows, connect, stated
 from tests.samples import AS_OF, ago, report, tuples
-from topicloom import statements
+from topicloom import AlsSettings, statements
 from topicloom.config import ALS, RECENCY, TFIDF
 from topicloom.day import Day
+from topicloom.functions.days import landing_cutoff
 from topicloom.jobs.model_store import load_model
 from topicloom.plans import REPORTS, audiences, audits, evaluation, factors, profiles, publishing, serving, viewing
 from topicloom.streaming import replays
@@ -27,10 +30,12 @@ def grouped(rows, key: str, value: str) -> dict[str, set]:
     return found
 
 
-def assert_fits_the_viewers(topics, data: str) -> None:
-    """Laws of the factor model's topics, and that they follow each viewer's own taste."""
+def assert_fits_the_viewers(topics, data: str, reports: str = f"watch_day BETWEEN '{ago(89)}' AND '{AS_OF}'") -> None:
+    """Laws of the factor model's topics for the reports that meet a condition, and that they follow each viewer's own taste."""
     picked = grouped(topics.toArrow(), "user_id", "tag_name")
-    assert picked.keys() == grouped(stated(data, "active_users"), "user_id", "user_id").keys()
+    entries = f"SELECT DISTINCT user_id, unnest(title_ids) FROM watch_history WHERE user_id NOT NULL AND {reports}"
+    active = connect(data).sql(f"SELECT user_id FROM ({entries}) GROUP BY user_id HAVING count(*) >= 3").fetchall()
+    assert picked.keys() == {user for (user,) in active}
     assert max(map(len, picked.values())) <= 10
     assert topics.where("NOT tag_score BETWEEN 0 AND 1e6 OR model <> 'ALS' OR tag_id IS NULL").isEmpty()
     own, users = grouped(stated(data, "user_tag_scores"), "user_id", "tag"), sorted(picked)
@@ -47,7 +52,84 @@ def test_the_daily_dump_holds_all_three_models(spark, medium_data):
 
 
 def test_streamed_factor_topics_fit_the_viewers(spark, medium_data):
-    assert_fits_the_viewers(replays.stream_als_refresh(spark, medium_data), medium_data)
+    latest = "watch_day > (SELECT max(watch_day) FROM watch_history) - 90"
+    assert_fits_the_viewers(replays.stream_als_refresh(spark, medium_data), medium_data, latest)
+
+
+def test_each_night_publishes_from_the_reports_that_had_landed(spark, sample_data, monkeypatch):
+    monkeypatch.setattr(publishing, "run_night", partial(publishing.run_night, als=AlsSettings(iterations=1)))
+    table = publishing.nightly_load_and_publish(spark, sample_data)
+    for night in (ago(1), AS_OF, ago(-1)):
+        day = Day(spark, sample_data, night, als=AlsSettings(iterations=1), landed_before=landing_cutoff(night))
+        for model in (TFIDF, RECENCY, ALS) if night == AS_OF else (TFIDF,):
+            assert_same_rows(table.where(f"day = '{night}' AND model = '{model}'").drop("day"), day.published(model))
+
+
+class TestFactorReports:
+    """The reports by name. Training depends only on the rows and the seed, so they share one model here."""
+
+    @pytest.fixture(scope="class", autouse=True)
+    @classmethod
+    def vectors(cls, spark, medium_data) -> Iterator[dict[str, dict[str, np.ndarray]]]:
+        model = Day(spark, medium_data, AS_OF).factor_model
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Day, "factor_model", model)
+            rows = factors.als_factors(spark, medium_data).collect()
+            yield {kind: {r.id: np.array(r.features) for r in rows if r.kind == kind} for kind in ("user", "title")}
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def watched(cls, medium_data) -> dict[str, set]:
+        return grouped(stated(medium_data, "als_interactions"), "user_id", "title_id")
+
+    def lists(self, rows, length: int) -> dict[str, dict[str, float]]:
+        """Each owner's entries with their scores. Fails on a wrong length, rank or order, and on a repeat."""
+        found = defaultdict(dict)
+        for owner, rank, entry, score in tuples(rows):
+            assert entry not in found[owner] and 0 <= score <= min(found[owner].values(), default=1e9)
+            found[owner][entry] = score
+            assert rank == len(found[owner])
+        assert {len(own) for own in found.values()} == {length}
+        return found
+
+    def test_watched_pairs_score_higher_than_the_others(self, vectors, watched):
+        assert vectors["user"].keys() == watched.keys() and vectors["title"].keys() == set().union(*watched.values())
+        scores = np.array(list(vectors["user"].values())) @ np.array(list(vectors["title"].values())).T
+        is_watched = np.array([[title in watched[user] for title in vectors["title"]] for user in vectors["user"]])
+        assert scores[is_watched].mean() > 2 * scores[~is_watched].mean()
+
+    @pytest.mark.parametrize(
+        ("name", "recall"), [("als_recommend", 1), ("als_recommend_unseen", 1), ("approx_als_recommend", 0.9)]
+    )
+    def test_lists_hold_the_best_titles_with_their_true_scores(self, spark, medium_data, vectors, watched, name, recall):
+        lists, found = self.lists(REPORTS[name](spark, medium_data).where(self.is_ordinary(watched)), 100), 0
+        assert lists.keys() == {user for user, own in watched.items() if len(own) < 200}
+        for user, own in lists.items():
+            allowed = vectors["title"].keys() - (watched[user] if name == "als_recommend_unseen" else set())
+            scores = {title: vectors["title"][title] @ vectors["user"][user] for title in allowed}
+            assert np.allclose(list(own.values()), [scores[title] for title in own], atol=1e-9)
+            last = sorted(scores.values())[-100]
+            found += sum(score >= last - 1e-9 for score in own.values())
+        assert found >= recall * 100 * len(lists)
+        if name != "als_recommend_unseen":
+            popular = dict(Counter(title for own in watched.values() for title in own).most_common(100))
+            assert sum(len(watched[u] & lists[u].keys()) - len(watched[u] & popular.keys()) for u in lists) > 0
+
+    def is_ordinary(self, watched):
+        """Leaves out the shared accounts, which have too few unwatched titles for a full list."""
+        return ~F.col("user_id").isin([user for user, own in watched.items() if len(own) >= 200])
+
+    def test_similar_titles_are_mutual_and_share_viewers(self, spark, medium_data, vectors, watched):
+        lists = self.lists(factors.als_similar_titles(spark, medium_data), 10)
+        assert lists.keys() == vectors["title"].keys()
+        audiences = grouped(stated(medium_data, "als_interactions"), "title_id", "user_id")
+        pairs = [(title, other, score) for title, own in lists.items() for other, score in own.items()]
+        assert all(a != b and score <= 1 and math.isclose(lists[b].get(a, score), score) for a, b, score in pairs)
+        of_all_pairs = sum(len(own) * (len(own) - 1) for own in watched.values()) / (len(lists) * (len(lists) - 1))
+        assert np.mean([len(audiences[a] & audiences[b]) for a, b, _ in pairs]) >= of_all_pairs
+
+    def test_published_topics_fit_the_viewers(self, spark, medium_data):
+        assert_fits_the_viewers(publishing.als_topics(spark, medium_data), medium_data)
 
 
 def test_blending_and_agreement_follow_from_the_three_models_ranks(spark, small_data):

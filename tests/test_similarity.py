@@ -25,7 +25,7 @@ def components(links: list[tuple]) -> list[tuple]:
     return sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
-@pytest.fixture(scope="module", params=[1, 5, 11], ids="{} giants".format)
+@pytest.fixture(scope="module", params=[1, 5, 11, 100], ids="{} giants".format)
 def audiences(request) -> dict[str, set]:
     """Some accounts that watched much of the catalog, one hit title, and a tail that few others watched."""
     draw, titles = random.Random(request.param), ["", *[f"t{number}" for number in range(150)]]
@@ -60,10 +60,11 @@ def test_neighbors_are_exact_although_giants_are_not_paired(spark, monkeypatch,
     assert tuples(cowatch.neighbors(pairs_of(spark, audiences), 4, 3, around, giant_titles=20)) == expected
 
 
-def test_groups_are_exact_although_giants_are_not_paired(spark, audiences):
-    links = cowatch.shared_audiences(pairs_of(spark, audiences), 3, min_overlap=0.7, giant_titles=20)
-    expected = components([(a, b) for a, b, shared, overlap in overlaps(audiences) if shared >= 3 and overlap >= 0.7])
-    assert tuples(graphs.connected_components(links, "title_id_a", "title_id_b")) == expected
+@pytest.mark.parametrize("least", [0.56, 0.7])
+def test_groups_are_exact_although_giants_are_not_paired(spark, audiences, least):
+    links = cowatch.links(pairs_of(spark, audiences), 3, least, giant_titles=20)
+    expected = components([(a, b) for a, b, shared, overlap in overlaps(audiences) if shared >= 3 and overlap >= least])
+    assert components(tuples(links)) == expected
 
 
 def test_components_of_a_long_chain_a_hub_and_odd_links(spark):

@@ -6,12 +6,15 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader
 
+from tests import samples
 from tests.compare import assert_same_rows, stated
 from tests.samples import AS_OF, ago, frame, tuples
-from topicloom import Locations, Rules, TopicTable, cli
+from topicloom import Locations, Rules, Source, TopicTable, cli
+from topicloom.config import TFIDF
 from topicloom.day import Day
-from topicloom.functions.days import DayRange
+from topicloom.functions.days import DayRange, landing_cutoff
 from topicloom.sources import schemas, scratch, tables
 from topicloom.sources.state_table import StateTable
 
@@ -107,7 +110,7 @@ def test_inputs_under_other_names_paths_and_formats_are_read_where_they_lie(spar
         idf_weights = {{ path = "{tmp_path}/weights-{{day}}.npy", format = "npy" }}
         [watch_history]
         path = "{tmp_path}/plays"
-        columns = {{ user_id = "account", title_ids = "played", landed_at = "CAST(day AS TIMESTAMP_NTZ)" }}
+        columns = {{ user_id = "account", title_ids = "played" }}
         [topics]
         format = "json"
         options.path = "{tmp_path}/documents"
@@ -121,6 +124,37 @@ def test_inputs_under_other_names_paths_and_formats_are_read_where_they_lie(spar
     assert_same_rows(stored, expected.withColumn("tag_id", F.lpad("tag_id", 6, "0")))
 
 
+def test_landing_times_are_needed_only_for_a_cutoff(spark, sample_data, tmp_path):
+    locations = replace(Locations.of(sample_data), watch_history=f"{tmp_path}/history")
+    Day(spark, sample_data, AS_OF).history.drop("landed_at").write.parquet(locations.watch_history)
+    assert Day(spark, locations, AS_OF).history.columns == ["user_id", "title_ids", "watch_day"]
+    with pytest.raises(schemas.SchemaError, match="watch_history.landed_at is missing"):
+        Day(spark, locations, AS_OF, landed_before=landing_cutoff(AS_OF)).history_of(None)
+
+
+def test_topics_come_from_a_connector_without_a_path(spark, sample_data):
+    collections, schema = {"topics": samples.TOPICS}, schemas.TOPICS.toDDL().replace("topic_name", "name")
+
+    class CollectionReader(DataSourceReader):
+        def __init__(self, name):
+            self.name = name
+
+        def read(self, partition):
+            yield from collections[self.name]
+
+    class DocumentStore(DataSource):
+        def schema(self):
+            return schema
+
+        def reader(self, schema):
+            return CollectionReader(self.options["collection"])
+
+    spark.dataSource.register(DocumentStore)
+    source = Source(format="DocumentStore", options={"collection": "topics"}, columns={"topic_name": "name"})
+    day = Day(spark, replace(Locations.of(sample_data), topics=source), AS_OF)
+    assert_same_rows(day.published(TFIDF), stated(sample_data, "tfidf_topics"))
+
+
 def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark, configure, monkeypatch, tmp_path):
     scratch.shared_folder(spark)
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
@@ -144,6 +178,12 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
         assert passing.exists()
     assert lasting.exists() and not passing.exists()
 
+    relay, steps = scratch.Relay(spark), []
+    for _ in range(3):
+        with relay.step():
+            steps.append(folder_of(scratch.materialize(spark.range(3))))
+    assert [step.exists() for step in steps] == [False, False, True] and lasting.exists()
+
 
 class TestStateTable:
     SCHEMA = "id string, value int"
@@ -161,6 +201,13 @@ class TestStateTable:
             expected |= change
             assert tuples(table.read()) == sorted((key, v) for key, values in expected.items() for v in values)
 
+    def test_removed_keys_stay_away_when_their_slots_are_used_again(self, spark, tmp_path):
+        table = StateTable(spark, str(tmp_path), self.SCHEMA, ["id"], max_changes=1)
+        table.replace(self.rows(spark, ("a", 1), ("b", 2)), 0)
+        for version in range(1, 5):
+            table.merge(self.rows(spark), version, removing=self.rows(spark, ("a", 0)))
+            assert tuples(table.read()) == [("b", 2)]
+
     def test_a_version_already_reached_is_ignored(self, spark, tmp_path):
         table = StateTable(spark, str(tmp_path), self.SCHEMA, ["id"])
         table.replace(self.rows(spark, ("a", 1)), 5, by="first")

@@ -100,26 +100,58 @@ def test_the_topics_of_one_day_cannot_be_continued_as_those_of_another(day, tmp_
         catch_up(TfidfTopics(day, str(tmp_path)), report("a", ["solo"], 0))
 
 
-def test_a_live_factor_refresh_follows_the_stream_past_its_catalog_day(day, tmp_path):
-    assert AlsRefresh(day, str(tmp_path)).window_end(day.history_of(None), AS_OF) == ago(-3)
+def test_a_batch_of_one_viewer_opens_and_writes_only_that_viewers_bucket(day, tmp_path):
+    job = TfidfTopics(day, str(tmp_path))
+    catch_up(job, *[report(f"u{number}", ["duo", "solo"], 1) for number in range(40)])
+    before, files = tuples(job.read()), {file: file.read_bytes() for file in tmp_path.glob("*/bucket=*/*/*.parquet")}
+    (own,) = {file.parts[-3] for file in files if "u0" in pq.read_table(file, partitioning=None)["user_id"].to_pylist()}
+    others = [file for file in files if own not in file.parts]
+    for file in others:
+        file.write_text("made up for the test: not Parquet")
+
+    catch_up(job, report("u0", ["wide"], 0))
+    assert others and {file.parts[-3] for file in tmp_path.glob("*/bucket=*/*/*.parquet") if file not in files} == {own}
+    for file in others:
+        file.write_bytes(files[file])
+    assert {row[1] for row in set(tuples(job.read())) ^ set(before)} == {"u0"}
+
+
+def test_tag_views_take_a_very_late_row_once_and_keep_no_state_store(day, tmp_path):
+    job = SlidingTagViews(day, str(tmp_path))
+    catch_up(job, report("a", ["duo"], 0))
+    catch_up(job, report("a", ["duo"], 0), *[report("b", ["duo"], 400, delay_hours=24 * 401)] * 2)
+    assert tuples(job.read()) == sorted(("Heist", ago(age - shift), 1) for age in (0, 400) for shift in range(15))
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
 
-def test_a_bound_on_lateness_ignores_only_later_rows(day, tmp_path):
-    job = SlidingTagViews(day, str(tmp_path), max_late_days=5)
-    catch_up(job, report("a", ["duo"], 0))
-    catch_up(job, report("a", ["duo"], 0), report("b", ["duo"], 5), report("c", ["duo"], 6))
-    assert tuples(job.daily.read()) == [("Heist", ago(5), 1), ("Heist", AS_OF, 1)]
+def viewers_of(job: AlsRefresh) -> list[str]:
+    assert tuples(job.read().select("user_id").distinct()) == tuples(job.users.read(), "id")
+    return [user for (user,) in tuples(job.users.read(), "id")]
 
 
 def test_factor_refresh_updates_changed_viewers_and_retrains_at_its_interval(day, tmp_path):
-    job = AlsRefresh(day, str(tmp_path), retrain_every=2, warm_iterations=1, until=AS_OF)
-    catch_up(job, report("a", ["duo", "solo", "wide"], 80), report("gone", ["duo", "solo", "twice"], 100))
-    titles, first = tuples(job.titles.read()), tuples(job.read())
+    job, three = AlsRefresh(day, str(tmp_path), retrain_every=2, warm_iterations=1), ["duo", "solo", "wide"]
+    catch_up(
+        job,
+        *[report(user, three, 80) for user in ("a", "fading")],
+        *[report(user, ["duo", "solo", "twice"], 115) for user in ("fading", "gone")],
+    )
+    titles, first = tuples(job.titles.read()), tuples(job.read().where("user_id = 'a'"))
+
+    catch_up(job, report("new", ["duo", "solo", "fresh"], 20))
+    assert tuples(job.titles.read()) == titles and tuples(job.read().where("user_id = 'a'")) == first
+    assert tuples(job.users.read(), "id", "interactions") == [("a", 3), ("fading", 3), ("new", 2)]
+    assert viewers_of(job) == ["a", "fading", "new"]
+
+    catch_up(job, report("july", three, -5))
+    assert tuples(job.titles.read(), "id") == [("duo",), ("fresh",), ("solo",), ("wide",)]
+    assert viewers_of(job) == ["a", "fading", "july", "new"]
 
-    catch_up(job, report("new", ["duo", "solo", "fresh"], 20), report("future", ["duo", "solo", "wide"], -1))
-    assert tuples(job.titles.read()) == titles and set(tuples(job.read())) > set(first)
-    assert tuples(job.users.read(), "id", "interactions") == [("a", 3), ("gone", 3), ("new", 2)]
 
-    catch_up(job, report("a", ["duo"], 0))
-    assert tuples(job.titles.read(), "id") == [("duo",), ("fresh",), ("solo",), ("wide",)]
-    assert tuples(job.read().select("user_id").distinct()) == [("a",), ("new",)]
+def test_reports_dated_ahead_erase_nothing_and_count_when_their_day_comes(day, tmp_path):
+    job, three = AlsRefresh(day, str(tmp_path)), ["duo", "solo", "wide"]
+    ahead = [report(user, three, -days, -24 * days) for user, days in ((None, 365), ("wrong", 365), ("early", 2))]
+    catch_up(job, report("a", three, 1), *ahead)
+    assert viewers_of(job) == ["a"]
+    catch_up(job, report(None, None, -365, delay_hours=-24 * 363))
+    assert viewers_of(job) == ["a", "early"] and tuples(job.early.read(), "user_id") == [("wrong",)]

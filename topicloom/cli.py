@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.config import ALS, RECENCY, TFIDF, AlsSettings, Rules
 from topicloom.day import Day
-from topicloom.functions.days import yesterday
+from topicloom.functions.days import default_day
 from topicloom.jobs.compaction import compact_day
 from topicloom.jobs.daily import backfill, publish_day
+from topicloom.jobs.erasure import erase_accounts
 from topicloom.jobs.history import load_reports
+from topicloom.jobs.nightly import run_night
 from topicloom.plans import REPORTS
 from topicloom.session import build_session
 from topicloom.sources.locations import Locations, Source
@@ -65,7 +67,7 @@ def _setting_options() -> argparse.ArgumentParser:
             elif isinstance(field.default, tuple):
                 parsing = {"nargs": "+", "metavar": "TEXT"}
             else:
-                parsing = {"type": int if field.default is None else type(field.default), "metavar": "VALUE"}
+                parsing = {"type": type(field.default), "metavar": "VALUE"}
             flag = _flag(prefix + field.name)
             group.add_argument(flag, default=field.default, help="default: %(default)s", **parsing)
     return parser
@@ -114,6 +116,16 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(load_reports(spark.read.parquet(args.reports), args.output, args.quarantine).orderBy("watch_day"))
 
 
+def _night(spark: SparkSession, args: argparse.Namespace) -> None:
+    args.watch_history = args.history
+    stores = {"history": args.history, "quarantine": args.quarantine, "output": args.output}
+    print(run_night(spark.read.parquet(args.reports), _locations(args), args.as_of, **stores, **_settings(args)))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    _show(erase_accounts(spark.read.parquet(args.accounts), args.history, args.topics).orderBy("store", "day"))
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     report = REPORTS[args.name]
     offered = {"as_of": args.as_of, "output": args.store}
@@ -139,7 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     inputs, settings = _input_options(), _setting_options()
     dated = argparse.ArgumentParser(add_help=False)
-    dated.add_argument("--as-of", type=date.fromisoformat, default=yesterday(), help="default: yesterday")
+    dated.add_argument("--as-of", type=date.fromisoformat, default=default_day(), help="default: yesterday")
 
     def command(name: str, run: Callable, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary, parents=parents)
@@ -164,11 +176,22 @@ def build_parser() -> argparse.ArgumentParser:
     compact.add_argument("day", type=date.fromisoformat)
     compact.add_argument("--max-files", type=int, default=200)
 
-    load = command("load", _load, "store raw watch reports as day folders")
+    load = command("load", _load, "merge raw watch reports into day folders")
     load.add_argument("reports")
     load.add_argument("--output", required=True)
     load.add_argument("--quarantine", required=True)
 
+    night = command("night", _night, "load a delivery of reports and publish the day", dated, inputs, settings)
+    night.add_argument("reports")
+    night.add_argument("--history", required=True, help="the day folders that the delivery is merged into")
+    night.add_argument("--quarantine", required=True)
+    night.add_argument("--output", required=True, help="the topic table")
+
+    erase = command("erase", _erase, "delete closed accounts from the stored history and the topic table")
+    erase.add_argument("accounts", help="Parquet table with the user_id of each closed account")
+    erase.add_argument("--history", required=True)
+    erase.add_argument("--topics", required=True)
+
     commands.add_parser("reports", help="list the reports").set_defaults(command="reports")
     report = command("report", _report, "compute a named report", dated, inputs)
     report.add_argument("name", choices=REPORTS, metavar="name", help="one of those that 'reports' lists")

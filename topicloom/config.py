@@ -87,13 +87,8 @@ class AlsSettings:
     #: Score fewer titles, and accept missing one that beats a list's last by less than this share.
     search_tolerance: float = 0.0
 
-    # Block counts follow the data and the cluster. Give them to get the same vectors on any cluster.
-    user_blocks: int | None = None
-    title_blocks: int | None = None
-    checkpoint_interval: int = 2
-    #: The most interactions that one task of the training should hold.
-    block_interactions: int = 10_000_000
-
     def __post_init__(self) -> None:
         if self.regularisation <= 0:
             raise ValueError("regularisation must be positive, so that every vector has one solution")
+        if self.iterations < 1:
+            raise ValueError("training needs at least one iteration")

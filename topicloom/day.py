@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.config import ALS, KINDS, RECENCY, TFIDF, AlsSettings, Rules
-from topicloom.functions.days import DayRange, wall_clock
+from topicloom.functions.days import DayRange, default_day, wall_clock
 from topicloom.operators import catalog, factors, picks, profiles, viewing, weights
 from topicloom.operators.index import TopicIndex
-from topicloom.sources import tables
+from topicloom.sources import schemas, tables
 from topicloom.sources.locations import NUMPY_FORMAT, Locations, Source
 from topicloom.sources.scratch import materialize
 
-#: The day that the named reports describe unless they are given another.
-REPORT_DAY = date(2025, 6, 30)
 #: Models are judged on this many days after the as-of day.
 FOLLOWING_DAYS = 7
 
@@ -39,12 +37,13 @@ class Day:
 
     spark: SparkSession
     data: Data
-    as_of: date
+    as_of: date | None = None
     rules: Rules = Rules()
     als: AlsSettings = AlsSettings()
     landed_before: datetime | None = None
 
     def __post_init__(self) -> None:
+        self.as_of = self.as_of or default_day()
         self.locations = Locations.of(self.data)
         self.window = DayRange.ending(self.as_of, self.rules.window_days)
         self.recent = DayRange.ending(self.as_of, self.rules.recent_days)
@@ -56,7 +55,10 @@ class Day:
     def history_of(self, days: DayRange | None) -> DataFrame:
         """The watch reports of ``days``, or of all days."""
         rows = tables.read_history(self.spark, self.locations, days)
-        return rows.where(F.col("landed_at") < wall_clock(self.landed_before)) if self.landed_before else rows
+        if self.landed_before is None:
+            return rows
+        schemas.validate(rows, schemas.WATCH_HISTORY, "watch_history")
+        return rows.where(F.col("landed_at") < wall_clock(self.landed_before))
 
     @cached_property
     def history(self) -> DataFrame:
@@ -189,13 +191,18 @@ class Day:
     def interactions(self) -> factors.Interactions:
         return factors.Interactions.of(self.keep_viewing().entries, self.als)
 
+    @cached_property
+    def active_pairs(self) -> DataFrame:
+        """The stored pairs that the model is trained on."""
+        return factors.of_active_users(self.keep_viewing().entries, self.als)
+
     @cached_property
     def factor_model(self) -> factors.FactorModel:
-        return factors.train(self.interactions, self.als)
+        return factors.train(self.active_pairs, self.als)
 
     @property
     def title_lists(self) -> DataFrame:
-        return factors.recommend(self.factor_model, self.interactions.pairs, self.als)
+        return factors.recommend(self.factor_model, self.active_pairs, self.als)
 
     def factor_picks(self, model: factors.FactorModel, watched: DataFrame) -> DataFrame:
         """The picks of any factor model's users under this day's catalog."""
@@ -211,7 +218,7 @@ class Day:
         if model == RECENCY:
             return picks.recency_picks(self.leaders, self.rules)
         if model == ALS:
-            return self.factor_picks(self.factor_model, self.interactions.pairs)
+            return self.factor_picks(self.factor_model, self.active_pairs)
         raise ValueError(f"unknown model {model!r}")
 
     def published(self, model: str) -> DataFrame:

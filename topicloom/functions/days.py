@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
@@ -9,6 +10,9 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Lets a scheduler name the day once for all the jobs of a run.
+AS_OF_VARIABLE = "TOPICLOOM_AS_OF"
+
 #: A day's reports are due by this time of the next day; later ones count as late.
 CUTOFF_TIME = timedelta(hours=3)
 
@@ -17,8 +21,10 @@ def landing_cutoff(day: date) -> datetime:
     return datetime.combine(day + timedelta(days=1), time()) + CUTOFF_TIME
 
 
-def yesterday() -> date:
-    return date.today() - timedelta(days=1)
+def default_day() -> date:
+    """The as-of day of a job that is given none: the one that the environment names, or else yesterday."""
+    named = os.environ.get(AS_OF_VARIABLE)
+    return date.fromisoformat(named) if named else date.today() - timedelta(days=1)
 
 
 def wall_clock(moment: datetime) -> Column:

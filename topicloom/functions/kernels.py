@@ -20,11 +20,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SCORE_DIGITS = 12
 #: The most matrix elements that a step over a batch holds at once.
 BATCH_VALUES = 1 << 20
+#: The most matrix elements of systems that are solved together; few enough to stay in the processor's cache.
+SOLVED_VALUES = 1 << 19
 #: Inside a tile, items are skipped in blocks of this many, for this many alike queries at a time.
 BLOCK_ITEMS = 32
 BLOCK_QUERIES = 32
 
 _MATCHES = pa.schema({"query": pa.string(), "matches": pa.list_(pa.struct({"item": pa.string(), "score": "double"}))})
+_SOLVED = pa.schema(
+    {
+        "id": pa.string(),
+        "interactions": pa.int64(),
+        "features": pa.list_(pa.float32()),
+        "targets": pa.list_(pa.int32()),
+        "moments": pa.list_(pa.float64()),
+    }
+)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -165,36 +176,70 @@ def gram_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"gram": _rows((vectors.T @ vectors).reshape(1, -1))})
 
 
-def moments(batches: Iterable[pa.RecordBatch], factors: int) -> Iterator[pa.RecordBatch]:
-    """Turn each row's ``vectors`` into ``moments``: their Gram matrix, their sum and their number.
+def _solved(ids: pa.Table, curvature: np.ndarray, sums: np.ndarray, counts: np.ndarray, loss: tuple) -> pa.Table:
+    """The ``id`` and ``targets`` with the non-negative vector of least implicit-feedback loss.
 
-    Moments add up, so the vectors of one id may be spread over many rows.
+    ``curvature`` comes in as the Gram matrix of the vectors that each id is linked to, and is overwritten.
     """
-    for batch in _slices(batches, factors**2):
-        vectors = _matrix(pc.list_flatten(batch["vectors"]))
-        ends = np.cumsum(pc.list_value_length(batch["vectors"]).to_numpy())
-        sums = [
-            np.concatenate([(own.T @ own).ravel(), own.sum(axis=0), [len(own)]]) for own in np.split(vectors, ends[:-1])
-        ]
-        yield pa.record_batch({"id": batch["id"], "moments": _rows(np.stack(sums))})
-
-
-def solve_moments(
-    batches: Iterable[pa.RecordBatch], gram: np.ndarray, alpha: float, regularisation: float
-) -> Iterator[pa.RecordBatch]:
-    """The non-negative vector of least implicit-feedback loss for each row of ``moments``.
-
-    ``gram`` is the Gram matrix of all vectors of the fixed side, watched or not.
+    gram, alpha, regularisation = loss
+    curvature *= alpha
+    curvature += gram
+    np.einsum("nii->ni", curvature)[:] += regularisation * counts[:, None]
+    features = nonnegative_minimum(curvature, (1 + alpha) * sums).astype(np.float32)
+    solved = {"interactions": counts.astype(np.int64), "features": _rows(features)}
+    return pa.table({"id": ids["id"], "targets": ids["targets"], **solved})
+
+
+def _with_gram(parts: list[pa.Table]) -> pa.Table:
+    """The parts as one table, in which the first solved row holds the ``gram`` matrix of all its features."""
+    rows = pa.concat_tables([_SOLVED.empty_table(), *parts], promote_options="permissive")
+    grams = [None] * len(rows)
+    if (first := pc.index(rows["features"].is_valid(), True).as_py()) >= 0:
+        features = _matrix(rows["features"].drop_null())
+        grams[first] = (features.T @ features).ravel()
+    return rows.append_column("gram", pa.array(grams, pa.list_(pa.float64())))
+
+
+def solve_block(links: pa.Table, fixed: pa.Table, *loss: np.ndarray | float) -> pa.Table:
+    """Solve each ``id`` from the ``features`` of its ``others``. A chunk of an id gets its ``moments`` instead.
+
+    Moments are the vectors' Gram matrix, their sum and their number, all of which add up. ``loss``
+    is the Gram matrix of all vectors of the fixed side, linked or not, then alpha and the regularisation.
     """
-    factors = len(gram)
+    if not fixed.num_rows:
+        return _with_gram([])
+    vectors, others = _matrix(fixed["features"]), links["others"].combine_chunks()
+    places = pc.index_in(others.flatten(), fixed["other"].combine_chunks()).fill_null(-1).to_numpy()
+    counts = np.bincount(others.value_parent_indices().to_numpy()[places >= 0], minlength=len(links))
+    linked, is_chunk = np.split(places[places >= 0], np.cumsum(counts)[:-1]), links["is_chunk"].to_numpy()
+    factors = vectors.shape[1]
+    at_once = max(SOLVED_VALUES // factors**2, 1)
+
+    def moments(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        grams, sums = np.empty((len(rows), factors, factors)), np.empty((len(rows), factors))
+        for row, gram, total in zip(rows.tolist(), grams, sums):
+            own = vectors.take(linked[row], axis=0)
+            np.dot(own.T, own, out=gram)
+            np.add.reduce(own, out=total)
+        return grams, sums, counts[rows]
+
+    whole, chunks = np.flatnonzero(~is_chunk & (counts > 0)), np.flatnonzero(is_chunk & (counts > 0))
+    batches = [whole[start : start + at_once] for start in range(0, len(whole), at_once)]
+    ids = links.select(["id", "targets"]).combine_chunks()
+    parts = [_solved(ids.take(rows), *moments(rows), loss) for rows in batches]
+    if len(chunks):
+        flat = np.hstack([values.reshape(len(chunks), -1) for values in moments(chunks)])
+        parts.append(ids.take(chunks).append_column("moments", _rows(flat)))
+    return _with_gram(parts)
+
+
+def solve_moments(batches: Iterable[pa.RecordBatch], *loss: np.ndarray | float) -> Iterator[pa.RecordBatch]:
+    """Solve each ``id`` from the summed ``moments`` of its chunks."""
+    factors = len(loss[0])
     for batch in _slices(batches, factors**2):
-        own_gram, total, count = np.split(_matrix(batch["moments"]), [factors**2, -1], axis=1)
-        ridge = regularisation * count[:, :, None] * np.eye(factors)
-        curvature = gram + alpha * own_gram.reshape(-1, factors, factors) + ridge
-        features = nonnegative_minimum(curvature, (1 + alpha) * total).astype(np.float32)
-        yield pa.record_batch(
-            {"id": batch["id"], "interactions": count[:, 0].astype(np.int64), "features": _rows(features)}
-        )
+        grams, sums, counts = np.split(_matrix(batch["moments"]), [factors**2, -1], axis=1)
+        solved = _solved(batch, grams.reshape(-1, factors, factors), sums, counts[:, 0], loss)
+        yield from _with_gram([solved]).to_batches()
 
 
 def _solve_free(curvature: np.ndarray, pull: np.ndarray, free: np.ndarray) -> np.ndarray:

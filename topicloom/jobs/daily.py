@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from topicloom.config import ALS, DAILY_MODELS, RECENCY, TFIDF, AlsSettings, Rules
 from topicloom.day import Data, Day
-from topicloom.functions.days import DayRange, yesterday
+from topicloom.functions.days import DayRange
 from topicloom.operators.topics import is_known_person, is_publishable_tag
 from topicloom.sources.scratch import scratch_scope
 from topicloom.sources.topic_table import TopicTable
@@ -92,7 +92,7 @@ def publish_day(
     complete are left alone, so a stopped run goes on where it was. Every input that a model
     reads is validated before its folder is touched.
     """
-    day = Day(spark, data, as_of or yesterday(), rules, als, landed_before)
+    day = Day(spark, data, as_of, rules, als, landed_before)
     table = TopicTable(spark, output)
     return _publish(day, table, _unfinished(table, day.as_of, models, resume))
 

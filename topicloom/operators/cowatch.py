@@ -5,168 +5,170 @@ each of its titles the list of its earlier ones. A title's lists meet in one tas
 them and keeps only the partners with enough shared viewers. A hit title has few earlier titles,
 so its lists are counted where they lie and only the sums are shuffled.
 
-A shared account has watched most of the catalog, so its lists would pair the catalog with itself.
-Instead, each title carries one bit for each of the largest accounts. A pair's shared viewers are
-the other accounts counted for it, plus the bits that both titles have.
+A large account's lists would pair much of the catalog with itself, so it sends none. Instead each
+title has the set of its large accounts, and a pair's shared viewers are the ordinary accounts
+counted for it plus those in both sets. Pairs that only large accounts watched are sought in tiles,
+from which no more than a few for each title come out.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.config import TIE_DECIMALS
-from topicloom.functions.columns import jaccard, long_array, or_zero
-from topicloom.operators.layout import Lookup, spread_by, tiled_join
+from topicloom.functions import audience_tiles
+from topicloom.functions.columns import jaccard, or_zero, sorted_set
+from topicloom.operators.layout import Lookup, in_tiles, spread_by
 from topicloom.operators.ranking import number_rows, top_k
+from topicloom.sources.schemas import no_rows
 from topicloom.sources.scratch import materialize
 
-#: Accounts above this many titles are held as bits, up to ``GIANT_ACCOUNTS`` of them. Any further
-#: ones are never gathered either: their titles meet in tiles of this size.
+#: An account with more titles than this is large.
 GIANT_TITLES = 1024
-GIANT_ACCOUNTS = 8
 #: A title with more viewers than this is a hit.
 HIT_VIEWERS = 100_000
 PARTNERS_PER_TASK = 1_000_000
 
-# A title travels as one number, its code: its place in the order, two flags, and the giants' bits.
-_GIANT_BITS = (1 << GIANT_ACCOUNTS) - 1
-_WANTED, _HIT, _PLACE = (1 << bit for bit in range(GIANT_ACCOUNTS, GIANT_ACCOUNTS + 3))
+# A title travels as one number, its code. From the top: its place in the order, two flags, the size
+# class of its audience, and its number of large accounts up to a limit.
+_MOST_LARGE = 255
+_SIZE_CLASS, _WANTED, _HIT, _PLACE = (1 << bit for bit in (8, 18, 19, 20))
+_CLASSES_PER_DOUBLING = 16
+
+_LINKS = "title_id string, neighbor_id string"
+_PARTNERS = f"{_LINKS}, shared_viewers bigint, overlap double"
 
 
 def _is(flag: int) -> Column:
     return F.col("code").bitwiseAND(flag) != 0
 
 
-def _coded_titles(pairs: DataFrame, giants: list[str], min_shared: int, around: DataFrame | None) -> DataFrame:
-    """Each ``title_id`` that can have a partner, with its ``viewers``, giants' ``bits`` and ``code``.
-
-    Wanted titles come last in the order, so every pair with one of them is counted at one of them.
-    """
-    bit = sum((F.when(F.col("user_id") == giant, 1 << n).otherwise(0) for n, giant in enumerate(giants)), F.lit(0))
-    titles = (
-        pairs.groupBy("title_id")
-        .agg(F.count("*").alias("viewers"), F.bit_or(bit).alias("bits"))
-        .where(F.col("viewers") >= min_shared)
-    )
-    if around is None:
-        titles = titles.withColumn("wanted", F.lit(_WANTED))
-    else:
-        marked = around.select("title_id", F.lit(_WANTED).alias("wanted"))
-        titles = titles.join(marked, "title_id", "left").fillna({"wanted": 0})
-    hit = F.when(F.col("viewers") > HIT_VIEWERS, _HIT).otherwise(0)
-    code = F.col("place") * _PLACE + hit + F.col("wanted") + F.col("bits")
-    placed = number_rows(titles, ["wanted", F.desc("viewers"), "title_id"], "place")
-    return placed.select("title_id", "viewers", "bits", code.alias("code"))
-
-
-def _ordinary_lists(watched: DataFrame) -> DataFrame:
-    """For each account and wanted title (``code``), the account's earlier titles as ``partners``."""
-    accounts = watched.groupBy("user_id").agg(F.sort_array(F.collect_list("code")).alias("codes"))
-    return (
-        materialize(accounts.select("codes"))
-        .select("codes", F.posexplode("codes").alias("earlier", "code"))
-        .where(_is(_WANTED) & (F.col("earlier") > 0))
-        .select("code", F.slice("codes", 1, F.col("earlier")).alias("partners"), F.lit(1).alias("vote"))
-    )
-
-
-def _tiled_lists(watched: DataFrame, tile: int) -> DataFrame:
-    """The same for accounts that are too large to gather, with one partner in each list."""
-    watched = materialize(watched)
-    wanted, partners = watched.where(_is(_WANTED)), watched.withColumnRenamed("code", "partner")
-    met = tiled_join(wanted, partners, ["user_id"], "code", "partner", tile).where(F.col("partner") < F.col("code"))
-    return met.select("code", F.array("partner").alias("partners"), F.lit(1).alias("vote"))
-
+def _size_class(code: Column) -> Column:
+    return F.floor(code % _WANTED / _SIZE_CLASS)
+
+
+@dataclass(frozen=True)
+class _Audiences:
+    #: Each ``title_id`` that can have a partner, with its ``viewers``, its ``large`` accounts and its ``code``.
+    titles: DataFrame
+    #: The ascending ``codes`` of each ordinary account.
+    accounts: DataFrame
+    large_accounts: int
+    min_shared: int
+    tile: int
+
+    @classmethod
+    def of(cls, pairs: DataFrame, min_shared: int, around: DataFrame | None, giant_titles: int) -> _Audiences:
+        """Wanted titles, those in ``around`` or all, come last, so every pair with one is counted at one."""
+        sizes = pairs.groupBy("user_id").count().where(F.col("count") > giant_titles)
+        large = Lookup.of(number_rows(sizes, ["count", "user_id"], "account").drop("count"))
+        marked = pairs.join(large.side, "user_id", "left")
+        titles = marked.groupBy("title_id").agg(F.count("*").alias("viewers"), sorted_set("account").alias("large"))
+        titles = titles.where(F.col("viewers") >= min_shared)
+        if around is None:
+            titles = titles.withColumn("wanted", F.lit(_WANTED))
+        else:
+            wanted = around.select("title_id", F.lit(_WANTED).alias("wanted"))
+            titles = titles.join(wanted, "title_id", "left").fillna({"wanted": 0})
+        code = (
+            F.col("place") * _PLACE
+            + F.when(F.col("viewers") > HIT_VIEWERS, _HIT).otherwise(0)
+            + F.col("wanted")
+            + F.floor(F.log2("viewers") * _CLASSES_PER_DOUBLING) * _SIZE_CLASS
+            + F.least(F.size("large"), F.lit(_MOST_LARGE))
+        )
+        placed = number_rows(titles, ["wanted", F.desc("viewers"), "title_id"], "place")
+        titles = placed.select("title_id", "viewers", "large", code.alias("code"))
+        ordinary = marked.where(F.col("account").isNull()).join(titles, "title_id").groupBy("user_id")
+        accounts = materialize(ordinary.agg(F.sort_array(F.collect_list("code")).alias("codes")).select("codes"))
+        return cls(titles, accounts, large.count, min_shared, giant_titles)
+
+    def counted_pairs(self, min_overlap: float = 0.0) -> DataFrame:
+        """Each qualifying pair that an ordinary account watched, in one direction, with its exact counts."""
+        partners = F.slice("codes", 1, F.col("earlier"))
+        if min_overlap:
+            # An overlap cannot exceed the smaller audience's share of the larger.
+            reach = _size_class(F.col("code")) + math.ceil(-math.log2(min_overlap) * _CLASSES_PER_DOUBLING) + 1
+            partners = F.filter(partners, lambda partner: _size_class(partner) <= reach)
+        lists = (
+            self.accounts.select("codes", F.posexplode("codes").alias("earlier", "code"))
+            .where(_is(_WANTED) & (F.col("earlier") > 0))
+            .select("code", partners.alias("partners"))
+        )
+        work = self.accounts.select(or_zero(F.sum(F.pow(F.size("codes"), 2) / 2))).first()[0]
+        gathered = spread_by(lists.where(~_is(_HIT)), ["code"], work, PARTNERS_PER_TASK)
+
+        most_large = F.least(*(F.col(end).bitwiseAND(_MOST_LARGE) for end in ("code", "partner")))
+        shared = F.col("count") + F.size(F.array_intersect("large", "other_large"))
+        return (
+            _tally(gathered)
+            .unionByName(_tally(lists.where(_is(_HIT))))
+            .where(F.col("count") + most_large >= min(self.min_shared, _MOST_LARGE))
+            .join(self.titles, "code")
+            .join(self.titles.toDF("neighbor_id", "other_viewers", "other_large", "partner"), "partner")
+            .withColumn("shared_viewers", shared)
+            .withColumn("overlap", jaccard(F.col("shared_viewers"), F.col("viewers"), F.col("other_viewers")))
+            .where((F.col("shared_viewers") >= self.min_shared) & (F.col("overlap") >= min_overlap))
+            .select("title_id", "neighbor_id", "shared_viewers", "overlap")
+        )
+
+    def among_large(self, keep: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Apply ``work`` to tiles in which each wanted title meets its ``keep`` best partners by large accounts alone.
+
+        Titles that share enough such accounts share one besides their very largest, and meet under
+        that. Of titles with the same set, those with the smallest audiences are always the better partners.
+        """
+        if self.large_accounts < self.min_shared:
+            return no_rows(self.titles.sparkSession, schema)
+        titles = self.titles.where(F.size("large") >= self.min_shared)
+        smallest = materialize(top_k(titles, ["large"], ["viewers", "title_id"], keep + 1, "place").drop("place"))
+        account = F.explode(F.slice("large", 1, F.size("large") - self.min_shared + 1))
+        sides = (side.withColumn("account", account) for side in (titles.where(_is(_WANTED)), smallest))
+        left, right, tile = in_tiles(*sides, ["account"], "code", "code", self.tile)
+        return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(work, schema)
 
-def _giant_only_lists(titles: DataFrame, giants: int, min_shared: int, keep: int) -> DataFrame:
-    """Lists without a vote, for pairs that may matter although no other account watched both titles.
 
-    Among the titles that one set of giants has all watched, a smaller audience always gives the
-    greater overlap. So only the ``keep`` + 1 smallest of each set can be anyone's best partners,
-    and linking to them connects the same groups as linking every pair would.
-    """
-    giant_sets = long_array(bits for bits in range(1 << giants) if bits.bit_count() >= min_shared)
-    within = materialize(
-        titles.select("bits")
-        .distinct()
-        .withColumn("giant_set", F.explode(giant_sets))
-        .where(F.col("giant_set").bitwiseAND(F.col("bits")) == F.col("giant_set"))
-    )
-    smallest = top_k(titles.join(within, "bits"), ["giant_set"], ["viewers", "title_id"], keep + 1, "place")
-    offered = within.join(smallest.select("giant_set", F.col("code").alias("partner")), "giant_set")
-    partners = Lookup.of(offered.select("bits", "partner").distinct())
-    met = titles.where(_is(_WANTED)).join(partners.side, "bits").where(F.col("code") != F.col("partner"))
-    later, earlier = F.greatest("code", "partner"), F.least("code", "partner")
-    return met.select(later.alias("code"), F.array(earlier).alias("partners"), F.lit(0).alias("vote"))
+def _tally(lists: DataFrame) -> DataFrame:
+    return lists.withColumn("partner", F.explode_outer("partners")).groupBy("code", "partner").count()
 
 
-def _tally(lists: DataFrame) -> DataFrame:
-    shared_giants = F.bit_count(F.col("code").bitwiseAND(F.col("partner")).bitwiseAND(_GIANT_BITS))
-    met = lists.withColumn("partner", F.explode_outer("partners"))
-    return met.groupBy("code", "partner").agg((F.sum("vote") + shared_giants).alias("shared_viewers"))
-
-
-def shared_audiences(
-    pairs: DataFrame,
-    min_shared: int,
-    min_overlap: float = 0.0,
-    keep: int = 1,
-    around: DataFrame | None = None,
-    giant_titles: int = GIANT_TITLES,
-) -> DataFrame:
-    """Title pairs as ``title_id_a, title_id_b, shared_viewers, overlap``, each in one direction.
+def links(pairs: DataFrame, min_shared: int, min_overlap: float, giant_titles: int = GIANT_TITLES) -> DataFrame:
+    """Rows of ``title_id`` and ``neighbor_id`` that connect the same groups as all pairs within both limits do.
 
-    ``pairs`` are stored, distinct user and title pairs. All counts are exact. The result has
-    every qualifying pair that an ordinary account watched, and enough of the others to hold the
-    ``keep`` best partners of each title in ``around``, or of each title.
+    ``pairs`` are stored, distinct user and title pairs.
     """
-    large = materialize(pairs.groupBy("user_id").count().where(F.col("count") > giant_titles))
-    largest = [row.user_id for row in large.orderBy(F.desc("count"), "user_id").take(GIANT_ACCOUNTS + 1)]
-    giants = largest[:GIANT_ACCOUNTS]
-    titles = _coded_titles(pairs, giants, min_shared, around)
-    watched = pairs.where(~F.col("user_id").isin(giants)).join(titles, "title_id").select("user_id", "code")
-
-    parts = [_ordinary_lists(watched.join(large, "user_id", "left_anti"))]
-    if len(largest) > len(giants):
-        parts.append(_tiled_lists(watched.join(large, "user_id", "left_semi"), giant_titles))
-    if len(giants) >= min_shared:
-        parts.append(_giant_only_lists(titles, len(giants), min_shared, keep))
-    lists = reduce(DataFrame.unionByName, parts)
-
-    work = lists.select(or_zero(F.sum(F.size("partners")))).first()[0]
-    gathered = spread_by(lists.where(~_is(_HIT)), ["code"], work, PARTNERS_PER_TASK)
-    ends = titles.select("code", "title_id", "viewers")
-    return (
-        _tally(gathered)
-        .unionByName(_tally(lists.where(_is(_HIT))))
-        .where(F.col("shared_viewers") >= min_shared)
-        .join(ends.toDF("code", "title_id_a", "viewers_a"), "code")
-        .join(ends.toDF("partner", "title_id_b", "viewers_b"), "partner")
-        .withColumn("overlap", jaccard(F.col("shared_viewers"), F.col("viewers_a"), F.col("viewers_b")))
-        .where(F.col("overlap") >= min_overlap)
-        .select("title_id_a", "title_id_b", "shared_viewers", "overlap")
-    )
+    audiences = _Audiences.of(pairs, min_shared, None, giant_titles)
+    of_large = audiences.among_large(0, lambda a, b: audience_tiles.spanning_links(a, b, min_shared, min_overlap), _LINKS)
+    return audiences.counted_pairs(min_overlap).select(*of_large.columns).unionByName(of_large.distinct())
 
 
 def neighbors(
     pairs: DataFrame, k: int, min_shared: int, around: DataFrame | None = None, giant_titles: int = GIANT_TITLES
 ) -> DataFrame:
-    """The ``k`` titles of greatest audience overlap for each title in ``around``, or each title."""
-    links = shared_audiences(pairs, min_shared, keep=k, around=around, giant_titles=giant_titles)
-    ends = [
-        F.struct(F.col(f"title_id_{own}").alias("title_id"), F.col(f"title_id_{other}").alias("neighbor_id"))
-        for own, other in ("ab", "ba")
-    ]
-    directed = links.select(F.inline(F.array(*ends)), "shared_viewers", "overlap")
-    if around is not None:
-        directed = directed.join(around, "title_id", "left_semi")
-    order = [F.desc("overlap"), F.desc("shared_viewers"), "neighbor_id"]
-    return top_k(directed, ["title_id"], order, k, "neighbor_rank").select(
-        "title_id", "neighbor_rank", "neighbor_id", "shared_viewers", "overlap"
-    )
+    """The ``k`` titles of greatest audience overlap for each title in ``around``, or each title. All counts are exact."""
+    audiences = _Audiences.of(pairs, min_shared, around, giant_titles)
+    ends, counts = ["title_id", "neighbor_id"], ["shared_viewers", "overlap"]
+
+    def best(partners: DataFrame) -> DataFrame:
+        order = [F.desc("overlap"), F.desc("shared_viewers"), "neighbor_id"]
+        ranked = top_k(partners, ["title_id"], order, k, "neighbor_rank")
+        return ranked.select("title_id", "neighbor_rank", "neighbor_id", *counts)
+
+    both_ways = F.array(F.struct(*ends), F.struct(*ends[::-1]).cast(f"struct<{_LINKS}>"))
+    directed = audiences.counted_pairs().select(F.inline(both_ways), *counts)
+    counted = best(directed if around is None else directed.join(around, "title_id", "left_semi"))
+    if audiences.large_accounts < min_shared:
+        return counted
+    # Tiles understate a pair that ordinary accounts watched too. If it can still be among the best, it was counted.
+    of_large = audiences.among_large(k, lambda a, b: audience_tiles.best_partners(a, b, min_shared, k), _PARTNERS)
+    merged = counted.drop("neighbor_rank").unionByName(of_large).groupBy(*ends)
+    return best(merged.agg(*(F.max(count).alias(count) for count in counts)))
 
 
 def recommend(pairs: DataFrame, title_neighbors: DataFrame, k: int) -> DataFrame:

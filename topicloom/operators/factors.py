@@ -5,32 +5,21 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.config import AlsSettings
-from topicloom.functions import kernels, vectors
-from topicloom.functions.columns import lane, lanes_for, stable_uniform
+from topicloom.functions import vectors
+from topicloom.functions.columns import stable_uniform
 from topicloom.operators import nearest
-from topicloom.operators.layout import spread_by, with_key_in
+from topicloom.operators.layout import with_key_in
+from topicloom.operators.least_squares import VECTORS, Side, alternate
 from topicloom.operators.ranking import number_rows
 from topicloom.operators.viewing import active_users, with_title
 from topicloom.sources.schemas import no_rows
 from topicloom.sources.scratch import materialize
 
-#: The most vectors that are gathered in one row when a vector is solved for.
-CHUNK_VECTORS = 512
-#: A task of that step takes about this many interactions.
-SOLVE_TASK_INTERACTIONS = 500_000
-#: Training spreads over more cores only while each block keeps this many interactions.
-MIN_BLOCK_INTERACTIONS = 25_000
-
-VECTORS = "id string, interactions bigint, features array<float>"
-
 _INDEX_LIMIT = 2**31
-_GRAM_LANES = 64
 
 
 @dataclass(frozen=True)
@@ -57,9 +46,10 @@ class Interactions:
         )
 
 
-def of_active_users(pairs: DataFrame, settings: AlsSettings) -> DataFrame:
-    """The distinct user and title pairs of those users who have enough of them, stored."""
-    return materialize(with_key_in(pairs, active_users(pairs, settings.min_titles), "user_id"))
+def of_active_users(distinct_entries: DataFrame, settings: AlsSettings) -> DataFrame:
+    """The user and title pairs of those users who have enough distinct entries, stored."""
+    active = active_users(distinct_entries, settings.min_titles)
+    return materialize(with_key_in(with_title(distinct_entries), active, "user_id").select("user_id", "title_id"))
 
 
 def _indexed(ids: DataFrame, side: str) -> DataFrame:
@@ -81,48 +71,18 @@ class FactorModel:
         return FactorModel(materialize(self.users.join(wanted, "id", "left_semi")), self.titles)
 
 
-def train(interactions: Interactions, settings: AlsSettings) -> FactorModel:
-    """Fit non-negative vectors by alternating least squares.
+def train(pairs: DataFrame, settings: AlsSettings, earlier_titles: DataFrame | None = None) -> FactorModel:
+    """Fit non-negative vectors to stored, distinct user and title pairs by alternating least squares.
 
-    MLlib keeps all interactions of an id in one block. When one id has more than a block should
-    hold, the same loss is minimised by ``Side.solve``, which spreads such an id over many tasks.
+    Titles start from their earlier vectors or else from a hash of their id and the seed, and every
+    step has one solution. So the model depends only on the pairs and the settings, not on the
+    cluster. The users are solved last, which makes their vectors those that ``fold_in`` gives.
     """
-    spark = interactions.pairs.sparkSession
-    sides = interactions.users.select("interactions").unionByName(interactions.titles.select("interactions"))
-    twice_total, heaviest = sides.select(F.sum("interactions"), F.max("interactions")).first()
-    if heaviest is None:
-        return FactorModel(no_rows(spark, VECTORS), no_rows(spark, VECTORS))
-    if heaviest > settings.block_interactions:
-        titles = refine_titles(interactions.pairs, no_rows(spark, VECTORS), settings, settings.iterations)
-        return FactorModel(fold_in(interactions.pairs, titles, settings), titles)
-
-    total = twice_total // 2
-    busy_cores = min(math.ceil(total / MIN_BLOCK_INTERACTIONS), spark.sparkContext.defaultParallelism)
-    blocks = max(math.ceil(total / settings.block_interactions), busy_cores)
-    fitted = ALS(
-        rank=settings.factors,
-        maxIter=settings.iterations,
-        regParam=settings.regularisation,
-        alpha=settings.alpha,
-        seed=settings.seed,
-        implicitPrefs=True,
-        nonnegative=True,
-        numUserBlocks=settings.user_blocks or blocks,
-        numItemBlocks=settings.title_blocks or blocks,
-        checkpointInterval=settings.checkpoint_interval,
-        userCol="user_index",
-        itemCol="title_index",
-        ratingCol="interaction",
-    ).fit(interactions.indexed)
-    return FactorModel(
-        _under_original_ids(fitted.userFactors, interactions.users, "user"),
-        _under_original_ids(fitted.itemFactors, interactions.titles, "title"),
-    )
-
-
-def _under_original_ids(learned: DataFrame, ids: DataFrame, side: str) -> DataFrame:
-    joined = ids.join(learned.withColumnRenamed("id", f"{side}_index"), f"{side}_index")
-    return materialize(joined.select(F.col(f"{side}_id").alias("id"), "interactions", "features"))
+    earlier = no_rows(pairs.sparkSession, VECTORS) if earlier_titles is None else earlier_titles
+    ids = pairs.select(F.col("title_id").alias("id")).distinct()
+    known = earlier.select("id", "features").join(ids, "id", "left_semi")
+    start = known.unionByName(_random_vectors(ids.join(earlier, "id", "left_anti"), settings))
+    return FactorModel(*alternate(pairs, materialize(start), settings))
 
 
 def _random_vectors(ids: DataFrame, settings: AlsSettings) -> DataFrame:
@@ -134,62 +94,10 @@ def _random_vectors(ids: DataFrame, settings: AlsSettings) -> DataFrame:
     return ids.select("id", draws.cast("array<float>").alias("features"))
 
 
-def _gram(fixed: DataFrame, factors: int) -> np.ndarray:
-    """The Gram matrix of all vectors, added up from a fixed number of partial sums."""
-    parts = fixed.select("features").mapInArrow(kernels.gram_parts, "gram array<double>")
-    sums = parts.groupBy(F.spark_partition_id() % _GRAM_LANES).agg(vectors.vector_sum("gram").alias("gram"))
-    return sum((np.array(row.gram) for row in sums.collect()), np.zeros(factors**2)).reshape(factors, factors)
-
-
-@dataclass(frozen=True)
-class Side:
-    """The users, or the titles, of a set of pairs, ready to be solved for given the other side."""
-
-    #: Each ``id`` with the ``other`` ids that it interacts with.
-    links: DataFrame
-    size: int
-    #: The ids whose links fill several ``chunks``.
-    hot: DataFrame
-
-    @classmethod
-    def of(cls, pairs: DataFrame, own: str, other: str) -> Side:
-        links = pairs.select(F.col(own).alias("id"), F.col(other).alias("other"))
-        chunks = links.groupBy("id").agg(lanes_for(F.count("*"), CHUNK_VECTORS).alias("chunks"))
-        return cls(links, links.count(), materialize(chunks.where(F.col("chunks") > 1)))
-
-    def solve(self, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-        """The best vector for each id, given the other side's ``fixed`` vectors.
-
-        Links without a fixed vector are left out. An id with few links is solved where its
-        vectors meet. A hot id is cut into chunks, whose moments are added up before it is solved.
-        """
-        factors, loss = settings.factors, (_gram(fixed, settings.factors), settings.alpha, settings.regularisation)
-        partners = fixed.select(F.col("id").alias("other"), "features")
-        gathered = F.sort_array(F.collect_list("features")).alias("vectors")
-
-        ordinary = self.links.join(self.hot, "id", "left_anti").join(partners, "other")
-        solved = (
-            spread_by(ordinary, ["id"], self.size, SOLVE_TASK_INTERACTIONS)
-            .groupBy("id")
-            .agg(gathered)
-            .mapInArrow(lambda rows: kernels.solve_moments(kernels.moments(rows, factors), *loss), VECTORS)
-        )
-        solved_hot = (
-            self.links.join(self.hot, "id")
-            .join(partners, "other")
-            .groupBy("id", lane("other", F.col("chunks")))
-            .agg(gathered)
-            .mapInArrow(lambda rows: kernels.moments(rows, factors), "id string, moments array<double>")
-            .groupBy("id")
-            .agg(vectors.vector_sum("moments").alias("moments"))
-            .mapInArrow(lambda rows: kernels.solve_moments(rows, *loss), VECTORS)
-        )
-        return materialize(solved.unionByName(solved_hot))
-
-
 def fold_in(pairs: DataFrame, titles: DataFrame, settings: AlsSettings) -> DataFrame:
     """Vectors for the users of the stored ``pairs``, under title vectors that stay as they are."""
-    return Side.of(pairs, "user_id", "title_id").solve(titles, settings)
+    users = Side.of(pairs, "user_id", "title_id")
+    return users.solve(users.addressed(titles), settings).vectors
 
 
 def newcomers(model: FactorModel, pairs: DataFrame, settings: AlsSettings) -> FactorModel:
@@ -199,17 +107,6 @@ def newcomers(model: FactorModel, pairs: DataFrame, settings: AlsSettings) -> Fa
     return FactorModel(fold_in(of_active_users(known, settings), model.titles, settings), model.titles)
 
 
-def refine_titles(pairs: DataFrame, earlier: DataFrame, settings: AlsSettings, iterations: int) -> DataFrame:
-    """Title vectors after further iterations from ``earlier`` ones. Titles without one start at random."""
-    user_side, title_side = Side.of(pairs, "user_id", "title_id"), Side.of(pairs, "title_id", "user_id")
-    ids = title_side.links.select("id").distinct()
-    known = earlier.select("id", "features").join(ids, "id", "left_semi")
-    titles = materialize(known.unionByName(_random_vectors(ids.join(earlier, "id", "left_anti"), settings)))
-    for _ in range(iterations):
-        titles = title_side.solve(user_side.solve(titles, settings), settings)
-    return titles
-
-
 def _search(
     queries: DataFrame, items: DataFrame, k: int, barred: DataFrame | None, tolerance: float = 0.0
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.config import TAG, TFIDF, Rules
-from topicloom.day import REPORT_DAY, Data, Day
+from topicloom.day import Data, Day
 from topicloom.operators import audiences, profiles, sketches, viewing
 from topicloom.operators.ranking import number_rows
 from topicloom.sources import tables
@@ -19,14 +19,14 @@ RELATED_TAGS = 10
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def topic_audiences(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def topic_audiences(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """For each tag and person, the number of served viewers who met it and the 100 who did most."""
     day = Day(spark, data, as_of)
     keenest = audiences.keenest_viewers(day.frequencies(served_only=True), KEENEST_VIEWERS)
     return day.index.named(keenest).select("kind", "name", "user_rank", "user_id", "tf", "audience")
 
 
-def trending_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def trending_tags(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Tags ranked by how much their audience grew from the 15 days before to the last 15 days.
 
     ``growth`` is the ratio of distinct viewers, with one added to each side so that a tag without
@@ -49,7 +49,7 @@ def trending_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) ->
     return ranked.withColumn("trend_rank", F.col("trend_rank").cast("int"))
 
 
-def related_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def related_tags(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """For each tag, the ten tags that TF-IDF most often picks for the same viewers.
 
     ``overlap`` is the share of the viewers with either tag who have both.
@@ -58,7 +58,7 @@ def related_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> D
 
 
 def approx_topic_reach(
-    spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None
+    spark: SparkSession, data: Data, as_of: date | None = None, output: str | None = None
 ) -> DataFrame:
     """Estimated distinct viewers of every topic over 15 and 90 days, from stored daily sketches.
 
@@ -73,7 +73,7 @@ def approx_topic_reach(
     return sketches.viewers_in_windows(stored, [day.recent, day.window])
 
 
-def approx_tag_score_quantiles(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def approx_tag_score_quantiles(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The median, 90th and 99th percentile and maximum of the viewers' scores for each tag.
 
     Scores of different tags aren't comparable; their percentiles make thresholds that are.

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicloom.config import TAG, TFIDF
-from topicloom.day import REPORT_DAY, Data, Day
+from topicloom.day import Data, Day
 from topicloom.functions.columns import folded_name, or_zero, sorted_set
 from topicloom.operators import catalog, profiles, topics, viewing, weights
 from topicloom.operators.layout import Lookup
 from topicloom.sources.scratch import materialize
 
 
-def quality_counts(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def quality_counts(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """One row with the size of each stage of the day's run, and the viewers that recency loses."""
     day = Day(spark, data, as_of).keep_viewing()
     stages = {
@@ -38,7 +38,7 @@ def quality_counts(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) ->
     return side_by_side.select(*[F.max(name).alias(name) for name in side_by_side.columns])
 
 
-def idf_alignment_audit(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def idf_alignment_audit(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Each publishable tag's weight by vector position beside its weight by name, with its viewers.
 
     Positions follow the publishable tag topics by id. Once a topic is added or retired after the
@@ -64,7 +64,7 @@ def idf_alignment_audit(spark: SparkSession, data: Data, as_of: date = REPORT_DA
     )
 
 
-def hashed_id_collisions(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def hashed_id_collisions(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The viewers and titles that 32-bit hashes, used in place of dense indexes, would merge."""
     day = Day(spark, data, as_of).keep_viewing()
     users = materialize(viewing.active_users(day.entries, day.als.min_titles))
@@ -78,7 +78,7 @@ def hashed_id_collisions(spark: SparkSession, data: Data, as_of: date = REPORT_D
     )
 
 
-def catalog_exclusions(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def catalog_exclusions(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The watched or listed titles that give no topics, with the first reason and the viewers lost.
 
     The reasons, in order: ``not_in_catalog``, ``no_relevant_tag``, ``no_publishable_tag``,
@@ -94,7 +94,7 @@ def catalog_exclusions(spark: SparkSession, data: Data, as_of: date = REPORT_DAY
     )
 
 
-def missing_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def missing_topics(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Catalog tags and people that are no usable topic, with their audience and a likely spelling.
 
     ``suggestion`` is a usable name that differs only in spaces and in the case of A to Z.
@@ -114,7 +114,7 @@ def missing_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) ->
     )
 
 
-def topic_name_fanout(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def topic_name_fanout(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The names that several topics share, and the extra TF-IDF rows that they cause."""
     day = Day(spark, data, as_of)
     shared = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.config import PERSON, TAG
-from topicloom.day import REPORT_DAY, Data, Day
+from topicloom.day import Data, Day
 from topicloom.jobs.title_registry import TitleRegistry
 from topicloom.operators import catalog, profiles, topics, viewing, weights
 from topicloom.operators.index import TopicIndex
@@ -17,7 +17,7 @@ from topicloom.sources.locations import Locations
 from topicloom.sources.scratch import scratch_path
 
 
-def catalog_flatten(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def catalog_flatten(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The day's films and series as one row per relevant tag and leading person.
 
     The leading people are the first five actors and the first five directors; a row with either
@@ -26,12 +26,12 @@ def catalog_flatten(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -
     return Day(spark, data, as_of).all_pairings
 
 
-def publishable_catalog(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def publishable_catalog(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The flattened rows whose tag and person are both topics: what all three models build on."""
     return Day(spark, data, as_of).pairings
 
 
-def title_sets(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def title_sets(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Each usable title with its name, its publishable tags and its known people."""
     return catalog.title_sets(Day(spark, data, as_of).pairings)
 
@@ -42,13 +42,13 @@ def _with_title_counts(some_topics: DataFrame, index: TopicIndex) -> DataFrame:
     return counted.drop("name").fillna({"titles": 0})
 
 
-def topic_metadata(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def topic_metadata(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Every topic in the form in which it is attached to picks, with the usable titles that carry its name."""
     day = Day(spark, data, as_of)
     return _with_title_counts(day.topics, day.index)
 
 
-def publishable_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def publishable_tags(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The tag topics that may be given to viewers, with the usable titles that really have them.
 
     A tag qualifies by a count that is kept elsewhere, so it can be publishable without a title.
@@ -57,7 +57,7 @@ def publishable_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY)
     return _with_title_counts(day.topics.where(topics.is_publishable_tag(day.rules)), day.index.only(TAG))
 
 
-def publishable_people(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def publishable_people(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The actor and director topics, with the usable titles in which they are among the leading people."""
     day = Day(spark, data, as_of)
     return _with_title_counts(day.topics.where(topics.is_known_person(day.rules)), day.index.only(PERSON))
@@ -70,16 +70,20 @@ def _stored_weights(fresh: DataFrame, as_of: date, output: str | None) -> DataFr
     return tables.store_day(slotted, output, as_of, "idf_day").drop("slot")
 
 
-def idf_from_catalog(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
+def idf_from_catalog(
+    spark: SparkSession, data: Data, as_of: date | None = None, output: str | None = None
+) -> DataFrame:
     """Fresh tag weights from the day's catalogs: the fewer titles have a tag, the more it weighs.
 
     ``output`` can then be given to the daily job as its ``idf_weights``.
     """
     day = Day(spark, data, as_of)
-    return _stored_weights(weights.from_catalog(day.catalog, day.rules), as_of, output)
+    return _stored_weights(weights.from_catalog(day.catalog, day.rules), day.as_of, output)
 
 
-def idf_from_viewing(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
+def idf_from_viewing(
+    spark: SparkSession, data: Data, as_of: date | None = None, output: str | None = None
+) -> DataFrame:
     """Fresh tag weights from the window's viewing: the fewer viewers met a tag, the more it weighs.
 
     A rare tag of a hit title tells little about a viewer; unlike catalog weights, these know that.
@@ -87,10 +91,10 @@ def idf_from_viewing(spark: SparkSession, data: Data, as_of: date = REPORT_DAY,
     day = Day(spark, data, as_of)
     reach = profiles.reach(day.pairs, day.index.only(TAG), day.size).select(F.col("name").alias("tag"), "viewers")
     everyone = day.index.usable(day.pairs).select(F.count_distinct("user_id"))
-    return _stored_weights(weights.smoothed_idf(reach, "viewers", everyone), as_of, output)
+    return _stored_weights(weights.smoothed_idf(reach, "viewers", everyone), day.as_of, output)
 
 
-def catalog_snapshot_diff(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def catalog_snapshot_diff(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The titles whose usable topics changed since the day before, with the viewers that this touches."""
     before, day = Day(spark, data, as_of - timedelta(days=1)), Day(spark, data, as_of)
     changes = catalog.title_changes(before.pairings, day.pairings)

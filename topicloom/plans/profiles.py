@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.config import PERSON, TAG, TIE_DECIMALS, Rules
-from topicloom.day import REPORT_DAY, Data, Day
+from topicloom.day import Data, Day
 from topicloom.functions.columns import is_tag
 from topicloom.operators import picks, profiles, segments, topics
 from topicloom.operators.layout import Lookup
@@ -21,7 +21,7 @@ HALF_LIFE_DAYS = 15
 SEGMENTS = 20
 
 
-def user_content(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def user_content(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Every viewer's titles with each of their tag and person pairings: the rows that tf counts.
 
     The models never build these rows; they are for tracing a score back to the catalog.
@@ -31,7 +31,7 @@ def user_content(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> D
     return matches.select("user_id", "title_id", "title", "tag", "person", "first_day", "last_day", "is_recent")
 
 
-def user_tag_scores(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def user_tag_scores(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Every viewer's tags with term frequency and TF-IDF, over 90 days and over the last 15.
 
     Nothing is rounded or cut off. A tag without a finite weight scores 0.
@@ -41,7 +41,7 @@ def user_tag_scores(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -
     return tags.select("user_id", "tag", "tf", "recent_tf", "idf", "score", "recent_score", rank.alias("tag_rank"))
 
 
-def user_people_scores(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def user_people_scores(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Every viewer's actors and directors, by how often they occur in the watched titles."""
     day = Day(spark, data, as_of)
     people = day.index.named(day.frequencies(PERSON)).withColumnRenamed("name", "person")
@@ -49,29 +49,29 @@ def user_people_scores(spark: SparkSession, data: Data, as_of: date = REPORT_DAY
     return people.select("user_id", "person", "tf", "titles", rank.alias("person_rank"))
 
 
-def user_top_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def user_top_tags(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Every viewer's 15 best tags of 90 days: the picks, and the reserves for a system that filters them."""
     return picks.best_tags(Day(spark, data, as_of).profile(TAG), TAG_POOL)
 
 
-def user_recent_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def user_recent_tags(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Every viewer's three best tags of the last 15 days; no earlier day is read."""
     rules = Rules(window_days=Rules.recent_days)
     return picks.best_tags(Day(spark, data, as_of, rules).profile(TAG), rules.recent_tags)
 
 
-def user_top_people(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def user_top_people(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Every viewer's two most frequent people, also for viewers with a single usable title."""
     return user_people_scores(spark, data, as_of).where(F.col("person_rank") <= Rules.people)
 
 
-def decayed_tag_scores(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def decayed_tag_scores(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Each viewer's eight best tags when a title's weight halves every 15 days since it was watched.
 
     This favours recent viewing without the jump that a title makes on leaving the recent window.
     """
     day = Day(spark, data, as_of)
-    age = F.datediff(F.lit(as_of), "last_day")
+    age = F.datediff(F.lit(day.as_of), "last_day")
     faded = day.user_titles.select("user_id", "title_id", F.pow(0.5, age / HALF_LIFE_DAYS).alias("weight"))
     measures = {"tf": F.sum(F.col("weight") * F.col("pairings"))}
     sums = profiles.sum_topics(faded, day.index.only(TAG), measures, day.size, day.rules.min_titles)
@@ -80,7 +80,7 @@ def decayed_tag_scores(spark: SparkSession, data: Data, as_of: date = REPORT_DAY
     return best.select("user_id", "tag_rank", F.col("name").alias("tag"), "score")
 
 
-def user_taste_drift(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def user_taste_drift(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """How alike each viewer's tag scores of the last 15 days are to those of the 75 days before.
 
     ``similarity`` is the cosine of the two score vectors, null if either is all zeros. The lower
@@ -109,7 +109,7 @@ def user_taste_drift(spark: SparkSession, data: Data, as_of: date = REPORT_DAY)
     )
 
 
-def topic_ancestor_affinity(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def topic_ancestor_affinity(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Each viewer's tag counts rolled up to every broader topic, at any depth.
 
     A tag counts once for an ancestor, however many paths or cycles lead there.
@@ -130,7 +130,7 @@ def topic_ancestor_affinity(spark: SparkSession, data: Data, as_of: date = REPOR
 
 
 def user_taste_segments(
-    spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None, seed: int = 42
+    spark: SparkSession, data: Data, as_of: date | None = None, output: str | None = None, seed: int = 42
 ) -> DataFrame:
     """Each served viewer's taste segment out of twenty, named by its leading tag.
 
@@ -139,5 +139,5 @@ def user_taste_segments(
     day = Day(spark, data, as_of)
     scores = day.profile(TAG, served_only=True).select("user_id", F.col("name").alias("tag"), "score")
     found = segments.segment(scores, topics.tag_names(day.topics, day.rules).distinct(), SEGMENTS, seed)
-    store_day(found.means, output or scratch_path(spark, "segments"), as_of)
+    store_day(found.means, output or scratch_path(spark, "segments"), day.as_of)
     return found.members

@@ -13,22 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.config import ALS, DAILY_MODELS, POPULAR, RECENCY, TFIDF, Rules
-from topicloom.day import REPORT_DAY, Data, Day
-from topicloom.functions.days import DayRange, landing_cutoff
+from topicloom.day import Data, Day
+from topicloom.functions.days import DayRange, default_day, landing_cutoff, wall_clock
 from topicloom.jobs.daily import backfill, publish_day
 from topicloom.jobs.export import export_sorted
+from topicloom.jobs.nightly import run_night
 from topicloom.operators import picks, viewing
 from topicloom.sources.scratch import scratch_path
 from topicloom.sources.topic_table import TopicTable
 
 
-def _one_model(spark: SparkSession, data: Data, as_of: date, output: str | None, model: str) -> DataFrame:
-    output = output or scratch_path(spark, "topics")
+def _one_model(spark: SparkSession, data: Data, as_of: date | None, output: str | None, model: str) -> DataFrame:
+    as_of, output = as_of or default_day(), output or scratch_path(spark, "topics")
     publish_day(spark, data, output, as_of, [model])
     return TopicTable(spark, output).read(DayRange.only(as_of)).where(F.col("model") == model).drop("day")
 
 
-def tfidf_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
+def tfidf_topics(spark: SparkSession, data: Data, as_of: date | None = None, output: str | None = None) -> DataFrame:
     """Each viewer's eight best tags by TF-IDF and two most frequent people, from 90 days.
 
     Term frequency counts the tag and person pairings in a viewer's distinct titles. Viewers need
@@ -37,7 +38,7 @@ def tfidf_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, outp
     return _one_model(spark, data, as_of, output, TFIDF)
 
 
-def recency_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
+def recency_topics(spark: SparkSession, data: Data, as_of: date | None = None, output: str | None = None) -> DataFrame:
     """Each recently active viewer's three best tags of 15 days, five more of 90 days and two people.
 
     The leading tags follow a change of taste quickly and carry their 15-day scores. People are
@@ -46,7 +47,7 @@ def recency_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, ou
     return _one_model(spark, data, as_of, output, RECENCY)
 
 
-def als_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
+def als_topics(spark: SparkSession, data: Data, as_of: date | None = None, output: str | None = None) -> DataFrame:
     """Eight tags and two people from each viewer's 100 best titles under the factor model.
 
     A topic's score sums the scores of the listed titles that carry it. Unlike TF-IDF, this can
@@ -55,7 +56,7 @@ def als_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output
     return _one_model(spark, data, as_of, output, ALS)
 
 
-def tfidf_topics_by_title(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def tfidf_topics_by_title(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """TF-IDF topics without the catalog's biases.
 
     A topic counts once per title, so a large cast adds no weight. A missing credit list drops no
@@ -65,7 +66,7 @@ def tfidf_topics_by_title(spark: SparkSession, data: Data, as_of: date = REPORT_
     return Day(spark, data, as_of, rules).published(TFIDF)
 
 
-def tfidf_topics_by_position(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def tfidf_topics_by_position(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """TF-IDF topics with each tag's weight taken from its position in the vector, not from its name.
 
     This is what a bare weight vector gives; ``idf_alignment_audit`` shows where the two differ.
@@ -73,12 +74,12 @@ def tfidf_topics_by_position(spark: SparkSession, data: Data, as_of: date = REPO
     return Day(spark, data, as_of, Rules(weights_by_position=True)).published(TFIDF)
 
 
-def recency_topics_fallback(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def recency_topics_fallback(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Recency topics that also serve idle viewers, with five tags and two people from 90 days."""
     return Day(spark, data, as_of, Rules(keep_idle_viewers=True)).published(RECENCY)
 
 
-def cold_start_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def cold_start_topics(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The topics with the most recent viewers, for viewers with too few usable titles for their own.
 
     Every account seen in the window that TF-IDF does not serve gets the same eight tags and two
@@ -90,41 +91,61 @@ def cold_start_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY)
     return picks.publish(picks.for_everyone(cold, popular), day.topics, POPULAR, day.rules)
 
 
-def daily_topic_dump(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None) -> DataFrame:
+def daily_topic_dump(
+    spark: SparkSession, data: Data, as_of: date | None = None, output: str | None = None
+) -> DataFrame:
     """All three models in one table, by a run that ends after the first and a second that resumes."""
-    output = output or scratch_path(spark, "topics")
+    as_of, output = as_of or default_day(), output or scratch_path(spark, "topics")
     publish_day(spark, data, output, as_of, DAILY_MODELS[:1])
     publish_day(spark, data, output, as_of, DAILY_MODELS, resume=True)
     return TopicTable(spark, output).read()
 
 
 def topic_dump_backfill(
-    spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None
+    spark: SparkSession, data: Data, as_of: date | None = None, output: str | None = None
 ) -> DataFrame:
     """Both TF-IDF models for the day before ``as_of``, the day itself and the day after.
 
     Each day uses its own windows, catalog snapshot and weights, and borrows none from another.
     """
-    output = output or scratch_path(spark, "topics")
+    as_of, output = as_of or default_day(), output or scratch_path(spark, "topics")
     backfill(spark, data, output, as_of - timedelta(days=1), as_of + timedelta(days=1))
     return TopicTable(spark, output).read()
 
 
 def topic_dump_late_rerun(
-    spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None
+    spark: SparkSession, data: Data, as_of: date | None = None, output: str | None = None
 ) -> DataFrame:
     """Both TF-IDF models as of the nightly cutoff, then the plain one again with the late rows.
 
     The second run replaces its own model's rows and leaves the recency model's as they were.
     """
-    output = output or scratch_path(spark, "topics")
+    as_of, output = as_of or default_day(), output or scratch_path(spark, "topics")
     publish_day(spark, data, output, as_of, [TFIDF, RECENCY], landed_before=landing_cutoff(as_of))
     publish_day(spark, data, output, as_of, [TFIDF])
     return TopicTable(spark, output).read()
 
 
 def topic_dump_sorted_export(
-    spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None
+    spark: SparkSession, data: Data, as_of: date | None = None, output: str | None = None
 ) -> DataFrame:
     """The day's TF-IDF topics as numbered lines, by viewer and score, in files that are in order."""
-    return export_sorted(Day(spark, data, as_of).published(TFIDF), output or scratch_path(spark, "export"), as_of)
+    day = Day(spark, data, as_of)
+    return export_sorted(day.published(TFIDF), output or scratch_path(spark, "export"), day.as_of)
+
+
+def nightly_load_and_publish(
+    spark: SparkSession, data: Data, as_of: date | None = None, output: str | None = None
+) -> DataFrame:
+    """All three models for the nights before, of and after ``as_of``, each from the reports loaded by then.
+
+    A night's delivery holds the reports that landed between the cutoff of the night before and its own.
+    """
+    day, output = Day(spark, data, as_of), output or scratch_path(spark, "nights")
+    stores = {"history": f"{output}/history", "quarantine": f"{output}/quarantine", "output": f"{output}/topics"}
+    undelivered = day.history_of(None)
+    for night in DayRange.ending(day.as_of + timedelta(days=1), 3):
+        is_due = F.col("landed_at") < wall_clock(landing_cutoff(night))
+        run_night(undelivered.where(is_due), data, night, **stores)
+        undelivered = undelivered.where(~is_due)
+    return TopicTable(spark, stores["output"]).read()

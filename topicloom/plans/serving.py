@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.config import ALS, RECENCY, TAG, TFIDF, Rules
-from topicloom.day import REPORT_DAY, Data, Day
+from topicloom.day import Data, Day
 from topicloom.functions.columns import or_zero, stable_uniform
 from topicloom.functions.days import DayRange
 from topicloom.operators import picks, shelves, viewing
@@ -25,14 +25,14 @@ TRENDING_SHOWN = 10
 JITTER_RANGE = (0.01, 0.10)
 
 
-def user_topic_lists(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def user_topic_lists(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """One ordered list of picks per viewer and TF-IDF model, ready for lookup by key."""
     day = Day(spark, data, as_of).keep_leaders()
     lists = stack_models({model: picks.as_lists(day.picks(model)) for model in (TFIDF, RECENCY)})
     return lists.select("user_id", "model", "picks")
 
 
-def topic_change_feed(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def topic_change_feed(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The inserts, deletes and moves that turn the previous day's TF-IDF picks into this day's.
 
     A serving store applies these instead of reloading everything. A new score alone is no change.
@@ -44,7 +44,7 @@ def topic_change_feed(spark: SparkSession, data: Data, as_of: date = REPORT_DAY)
     return ranks.where(~old.eqNullSafe(new)).select(*PICK_KEY, change.alias("change"), old, new)
 
 
-def blended_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def blended_topics(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The three models' picks in one ranking, by points for rank, as their scores aren't comparable.
 
     A model's first pick of a kind earns eight points, its second seven, and so on.
@@ -59,7 +59,7 @@ def blended_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) ->
     )
 
 
-def diverse_tag_picks(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def diverse_tag_picks(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Each served viewer's eight best tags by TF-IDF, with at most two under one broader topic.
 
     Sibling tags tend to fill their shelves with the same titles. A tag without a parent stands alone.
@@ -71,7 +71,7 @@ def diverse_tag_picks(spark: SparkSession, data: Data, as_of: date = REPORT_DAY)
     return picks.best_tags(varied, day.rules.tags)
 
 
-def topic_score_jitter(spark: SparkSession, data: Data, as_of: date = REPORT_DAY, seed: int = 42) -> DataFrame:
+def topic_score_jitter(spark: SparkSession, data: Data, as_of: date | None = None, seed: int = 42) -> DataFrame:
     """TF-IDF picks with a small random amount added, so that near-equal ones vary from seed to seed.
 
     The amount is a hash of the seed and the pick, so a retried task draws the same.
@@ -82,7 +82,7 @@ def topic_score_jitter(spark: SparkSession, data: Data, as_of: date = REPORT_DAY
     return picked.select("user_id", "kind", F.col("name").alias("tag_name"), "tag_score", jittered)
 
 
-def topic_title_shelves(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def topic_title_shelves(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """For each TF-IDF pick, the five most watched titles with that topic that the viewer hasn't seen.
 
     A shelf is short only when the topic has no more titles, however much the viewer has watched.
@@ -96,7 +96,7 @@ def topic_title_shelves(spark: SparkSession, data: Data, as_of: date = REPORT_DA
     return day.index.named(filled).select(*PICK_KEY, "title_rank", "title_id", "viewers")
 
 
-def topic_explanations(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def topic_explanations(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """For each TF-IDF pick, the three watched titles that contribute most, and their shares of its tf."""
     day = Day(spark, data, as_of).keep_viewing()
     contributors = shelves.main_contributors(day.picks(TFIDF), day.user_titles, day.index, EXPLAINING_TITLES)
@@ -105,7 +105,7 @@ def topic_explanations(spark: SparkSession, data: Data, as_of: date = REPORT_DAY
     return explained.select(*PICK_KEY, "title_rank", "title_id", "title", "contribution", "share")
 
 
-def trending_titles_reranked(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def trending_titles_reranked(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The 50 titles with the most recent viewers, reordered by each viewer's recency tags; the first ten.
 
     ``affinity`` sums the scores of the viewer's tag picks that a title carries.

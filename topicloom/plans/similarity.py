@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.day import REPORT_DAY, Data, Day
+from topicloom.day import Data, Day
 from topicloom.operators import cowatch, graphs, picks, similar_sets
 from topicloom.sources.scratch import materialize
 
@@ -21,7 +21,7 @@ NEAR_COPY_SIMILARITY = 0.5
 NEAR_COPY_MIN_TITLES = 5
 
 
-def cowatched_titles(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def cowatched_titles(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """For each title, the ten titles whose audience overlaps most with its own.
 
     ``overlap`` is the share of either title's viewers who watched both; three must have.
@@ -29,7 +29,7 @@ def cowatched_titles(spark: SparkSession, data: Data, as_of: date = REPORT_DAY)
     return cowatch.neighbors(materialize(Day(spark, data, as_of).pairs), NEIGHBORS, MIN_SHARED_VIEWERS)
 
 
-def cowatch_recommend(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def cowatch_recommend(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Each viewer's 20 best unwatched titles among the neighbours of the watched ones.
 
     A title scores the sum of its overlaps with them. This needs no training, gives the same rows
@@ -39,7 +39,7 @@ def cowatch_recommend(spark: SparkSession, data: Data, as_of: date = REPORT_DAY)
     return cowatch.recommend(pairs, cowatch.neighbors(pairs, NEIGHBORS, MIN_SHARED_VIEWERS), RECOMMENDED_TITLES)
 
 
-def cowatch_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def cowatch_topics(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Eight tags and two people from the titles of ``cowatch_recommend``, rolled up like the factor model's."""
     day = Day(spark, data, as_of)
     scores = materialize(cowatch_recommend(spark, data, as_of).drop("title_rank"))
@@ -47,15 +47,15 @@ def cowatch_topics(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) ->
     return picked.select("user_id", "kind", F.col("rank").alias("topic_rank"), "name", "score")
 
 
-def cowatch_title_groups(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def cowatch_title_groups(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Titles chained together by strongly shared audiences, such as franchises and dubs.
 
     Two titles are linked when at least three viewers, and a fifth of those of either, watched
     both. A group is named by its smallest title id; an unlinked title is a group of one.
     """
     pairs = materialize(Day(spark, data, as_of).pairs)
-    links = cowatch.shared_audiences(pairs, MIN_SHARED_VIEWERS, GROUP_OVERLAP)
-    followers = graphs.connected_components(links, "title_id_a", "title_id_b").toDF("title_id", "group_id")
+    links = cowatch.links(pairs, MIN_SHARED_VIEWERS, GROUP_OVERLAP)
+    followers = graphs.connected_components(links, "title_id", "neighbor_id").toDF("title_id", "group_id")
     sizes = materialize(followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size")))
     return (
         pairs.select("title_id")
@@ -67,7 +67,7 @@ def cowatch_title_groups(spark: SparkSession, data: Data, as_of: date = REPORT_D
     )
 
 
-def inferred_title_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def inferred_title_tags(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Tags for watched titles without usable metadata, voted by the titles with similar audiences.
 
     A title takes up to three tags that at least three of its ten neighbours have. It then votes
@@ -80,7 +80,7 @@ def inferred_title_tags(spark: SparkSession, data: Data, as_of: date = REPORT_DA
     return graphs.spread_tags(neighbors, day.index.title_tags, MIN_VOTES, INFERRED_TAGS)
 
 
-def approx_similar_titles(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def approx_similar_titles(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Pairs of titles that share at least half of their tags and people. None is missed.
 
     Such dubs and sequels count one interest several times in a viewer's profile.
@@ -90,7 +90,7 @@ def approx_similar_titles(spark: SparkSession, data: Data, as_of: date = REPORT_
     return pairs.withColumnsRenamed({"id_a": "title_a", "id_b": "title_b"})
 
 
-def approx_similar_users(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def approx_similar_users(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Pairs of accounts with five or more titles that share at least half of them. None is missed."""
     members = materialize(Day(spark, data, as_of).pairs.toDF("id", "token"))
     pairs = similar_sets.similar_pairs(members, NEAR_COPY_SIMILARITY, NEAR_COPY_MIN_TITLES)

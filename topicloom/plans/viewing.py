@@ -7,46 +7,47 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.day import REPORT_DAY, Data, Day
+from topicloom.day import Data, Day
 from topicloom.functions.columns import or_empty, or_zero, sorted_set
-from topicloom.functions.days import CUTOFF_TIME, landing_cutoff
+from topicloom.functions.days import CUTOFF_TIME, default_day, landing_cutoff
 from topicloom.jobs.history import UserTitles, load_reports
 from topicloom.operators import catalog, sketches, viewing
 from topicloom.operators.layout import Lookup
+from topicloom.sources import schemas
 from topicloom.sources.scratch import scratch_path
 
 #: Share of all plays from which an id is reported: midway between 0.1% and 0.2%.
 HEAVY_SHARE = 0.0015
 
 
-def watch_window_scan(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def watch_window_scan(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The validated watch reports of the 90 days up to ``as_of``, as the daily job reads them."""
     return Day(spark, data, as_of).history
 
 
-def watch_recent_scan(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def watch_recent_scan(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The validated watch reports of the last 15 days; no other day is read."""
     day = Day(spark, data, as_of)
     return day.history_of(day.recent)
 
 
-def user_titles(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def user_titles(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Each viewer's distinct titles of the window, with their first, last and number of days."""
     return Day(spark, data, as_of).user_titles
 
 
-def active_users(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def active_users(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The viewers who have watched enough for the factor model, with their number of titles."""
     day = Day(spark, data, as_of)
     return viewing.active_users(day.entries, day.als.min_titles)
 
 
-def min_title_users(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def min_title_users(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The viewers with enough usable titles for the TF-IDF models, and whether one is recent."""
     return Day(spark, data, as_of).served_users
 
 
-def user_watch_summary(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def user_watch_summary(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Every viewer's usable titles and names in full, and which models can serve the viewer.
 
     The lists are the result itself; they hold distinct usable titles, so the catalog bounds them.
@@ -80,13 +81,14 @@ def user_watch_summary(spark: SparkSession, data: Data, as_of: date = REPORT_DAY
     )
 
 
-def watch_day_coverage(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def watch_day_coverage(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """Every day of the window, present or not, with its rows, viewers, dirty rows and late rows.
 
     The daily job skips an absent day without a word, so this is the place to see one. A row is
     late if it landed after the nightly cutoff of its day.
     """
     day = Day(spark, data, as_of)
+    schemas.validate(day.history, schemas.WATCH_HISTORY, "watch_history")
     cutoff = F.date_add("watch_day", 1).cast("timestamp_ntz") + F.lit(CUTOFF_TIME)
     counts = {
         "watch_rows": F.count("*"),
@@ -99,11 +101,12 @@ def watch_day_coverage(spark: SparkSession, data: Data, as_of: date = REPORT_DAY
         *[count.alias(name) for name, count in counts.items()],
         F.max(F.datediff(F.col("landed_at").cast("date"), "watch_day")).alias("max_delay_days"),
     )
-    calendar = spark.range(1).select(F.explode(F.sequence(F.lit(day.window.first), F.lit(as_of))).alias("watch_day"))
+    every_day = F.explode(F.sequence(F.lit(day.window.first), F.lit(day.as_of)))
+    calendar = spark.range(1).select(every_day.alias("watch_day"))
     return calendar.join(present, "watch_day", "left").fillna(0, list(counts))
 
 
-def approx_heavy_hitters(spark: SparkSession, data: Data, as_of: date = REPORT_DAY) -> DataFrame:
+def approx_heavy_hitters(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The accounts and titles that hold a visible share of all plays, and so skew joins on them.
 
     Every id with 0.2% of the plays is reported, none with under 0.1%, from one scan of the history.
@@ -115,14 +118,15 @@ def approx_heavy_hitters(spark: SparkSession, data: Data, as_of: date = REPORT_D
 def watch_history_load(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Load all raw reports into day folders and a quarantine; count each day's rows by their fate."""
     output = output or scratch_path(spark, "history")
-    return load_reports(Day(spark, data, REPORT_DAY).history_of(None), f"{output}/stored", f"{output}/quarantine")
+    return load_reports(Day(spark, data).history_of(None), f"{output}/stored", f"{output}/quarantine")
 
 
 def user_titles_incremental(
-    spark: SparkSession, data: Data, as_of: date = REPORT_DAY, output: str | None = None
+    spark: SparkSession, data: Data, as_of: date | None = None, output: str | None = None
 ) -> DataFrame:
     """The stored viewing table, brought to the previous night's cutoff and then moved on by a day."""
     table = UserTitles(spark, output or scratch_path(spark, "user-titles"))
+    as_of = as_of or default_day()
     for day in (as_of - timedelta(days=1), as_of):
         table.advance(Day(spark, data, day).history, day, landing_cutoff(day))
     return table.read()

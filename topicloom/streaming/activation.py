@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from topicloom.day import Day
 from topicloom.operators import viewing
-from topicloom.operators.layout import with_key_in
 from topicloom.operators.ranking import top_k
 from topicloom.sources.state_table import StateTable
 from topicloom.streaming.base import StreamJob
@@ -38,7 +37,7 @@ class UserActivation(StreamJob):
         if self.first_titles.has(batch_id):
             return
         arrived = self._keep(self._earliest(self.index.usable(viewing.plays(batch))).drop("place"))
-        known = with_key_in(self.first_titles.read(), arrived, "user_id")
+        known = self.first_titles.read(of=arrived)
         earliest = self._keep(self._earliest(known.unionByName(arrived)))
         activated = earliest.groupBy("user_id").agg(
             F.min("landed_at").alias("first_seen_at"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from topicloom.operators import viewing
+from topicloom.operators.layout import Lookup
 from topicloom.sources.tables import read_written_days, replace_partitions
 from topicloom.streaming.base import StreamJob
 
@@ -14,21 +15,32 @@ _VIEWS = StructType().add("watch_day", DateType()).add("user_id", StringType()).
 _VIEWS_BY_BATCH = StructType([*_VIEWS, StructField("batch", LongType())])
 
 
-class WatchIngest(StreamJob):
-    """Writes ``views/watch_day=...`` and, for unusable reports with their reason, ``quarantine``.
+class ViewStream(StreamJob):
+    """Keeps each distinct view once, under ``views/watch_day=...``.
 
-    The day folders are their own memory of what was seen: a batch is compared with just the days
-    that it touches, so no row is too late and no state grows. Inside a day, each batch has its
-    own ``batch=...`` part, which a repeated batch replaces with the same rows.
+    The day folders are their own memory of what was seen: a batch is compared with its own viewers'
+    rows of the days that it touches, so no row is too late and no state store grows. Inside a day,
+    each batch has its own ``batch=...`` part, which a repeated batch replaces with the same rows.
     """
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        viewing.rejected_reports(batch).write.mode("overwrite").parquet(f"{self.path}/quarantine/batch={batch_id}")
+    def store_new_views(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the views of this batch that no earlier one had."""
         views = self._keep(viewing.plays(batch).select(*_VIEWS.names).distinct())
-        days = {row.watch_day for row in views.select("watch_day").distinct().collect()}
+        senders = Lookup.of(views.select("watch_day", "user_id").distinct())
+        days = {row.watch_day for row in senders.rows.select("watch_day").distinct().collect()}
         stored = read_written_days(self.spark, f"{self.path}/views", _VIEWS_BY_BATCH, "watch_day", days)
-        unseen = views.join(stored.where(F.col("batch") != batch_id), _VIEWS.names, "left_anti")
+        theirs = stored.where(F.col("batch") != batch_id).join(senders.side, ["watch_day", "user_id"], "left_semi")
+        unseen = self._keep(views.join(theirs, _VIEWS.names, "left_anti"))
         replace_partitions(unseen.withColumn("batch", F.lit(batch_id)), f"{self.path}/views", "watch_day", "batch")
+        return unseen
+
+
+class WatchIngest(ViewStream):
+    """Writes the distinct views and, for unusable reports with their reason, ``quarantine``."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        viewing.rejected_reports(batch).write.mode("overwrite").parquet(f"{self.path}/quarantine/batch={batch_id}")
+        self.store_new_views(batch, batch_id)
 
     def read(self) -> DataFrame:
         return read_written_days(self.spark, f"{self.path}/views", _VIEWS, "watch_day")

@@ -6,46 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.day import Day
-from topicloom.operators import catalog, viewing
+from topicloom.functions.columns import or_zero
+from topicloom.operators import catalog
 from topicloom.operators.layout import Lookup
 from topicloom.sources.state_table import StateTable
-from topicloom.streaming.base import StreamJob
+from topicloom.streaming.ingest import ViewStream
 
-_DAILY = "tag string, watch_day date, views bigint"
 _WINDOWS = "tag string, window_end date, views bigint"
 
 
-class SlidingTagViews(StreamJob):
-    """Counts distinct views per tag and day in Spark's state store, and sums days into windows.
+class SlidingTagViews(ViewStream):
+    """Adds each batch's new views to the windows that hold them, however late they are.
 
-    Counting per day first means that a view is counted once, not once for each of its windows.
-    By default no row is too late, so the state remembers every view. ``max_late_days`` sets a
-    watermark that bounds the state, at the price of ignoring rows that come later than that.
+    Views are counted per tag and day before they fan out into their windows, and only the
+    windows that gain a view are read and written.
     """
 
-    output_mode = "update"
-
-    def __init__(self, day: Day, path: str, max_late_days: int | None = None) -> None:
+    def __init__(self, day: Day, path: str) -> None:
         super().__init__(day.spark, path)
         self.title_tags = Lookup.of(catalog.title_sets(day.pairings).select("title_id", "tags"))
         self.window_days = day.rules.recent_days
-        self.max_late_days = max_late_days
-        self.daily = StateTable(day.spark, f"{path}/daily", _DAILY, ["tag", "watch_day"])
-        self.windows = StateTable(day.spark, f"{path}/windows", _WINDOWS)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        midnight = F.timestamp_seconds(F.unix_date("watch_day").cast("bigint") * 86_400)
-        views = viewing.plays(stream).select("user_id", "title_id", "watch_day", midnight.alias("event_time"))
-        if self.max_late_days is not None:
-            views = views.withWatermark("event_time", f"{self.max_late_days + 1} days")
-        tagged = views.dropDuplicates().join(self.title_tags.side, "title_id").withColumn("tag", F.explode("tags"))
-        return tagged.groupBy("tag", "watch_day", "event_time").agg(F.count("*").alias("views")).drop("event_time")
+        self.windows = StateTable(day.spark, f"{path}/windows", _WINDOWS, ["window_end", "tag"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.daily.merge(self._keep(batch), batch_id)
+        if self.windows.has(batch_id):
+            return
+        tagged = self.store_new_views(batch, batch_id).join(self.title_tags.side, "title_id")
+        daily = tagged.select("watch_day", F.explode("tags").alias("tag")).groupBy("tag", "watch_day").count()
         window_end = F.explode(F.sequence("watch_day", F.date_add("watch_day", self.window_days - 1)))
-        windows = self.daily.read().withColumn("window_end", window_end).groupBy("tag", "window_end")
-        self.windows.replace(windows.agg(F.sum("views").alias("views")), batch_id)
+        gains = self._keep(
+            daily.withColumn("window_end", window_end).groupBy(*self.windows.key).agg(F.sum("count").alias("gain"))
+        )
+        changed = gains.join(self.windows.read(of=gains), self.windows.key, "left")
+        self.windows.merge(changed.withColumn("views", or_zero("views") + F.col("gain")), batch_id)
 
     def read(self) -> DataFrame:
         return self.windows.read()
