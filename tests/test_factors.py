@@ -15,9 +15,11 @@ from tests.samples import AS_OF, ago, frame, tuples
 from topicloom import AlsSettings
 from topicloom.day import Day
 from topicloom.functions import kernels
+from topicloom.functions.item_tree import ItemTree
 from topicloom.jobs.model_store import load_model, save_model
 from topicloom.operators import factors, least_squares, nearest
 from topicloom.operators.layout import BROADCAST_LIMIT_SETTING
+from topicloom.plans.factors import SEARCH_TOLERANCE
 from topicloom.sources.scratch import materialize
 
 PAIRS = "user_id string, title_id string"
@@ -78,6 +80,34 @@ def test_best_matches_equal_brute_force_with_ties_zeros_and_barred_items(spark,
     assert [(query, rank, *match) for query, own in tuples(found) for rank, match in enumerate(own, 1)] == expected
 
 
+def tastes(count: int, seed: int) -> np.ndarray:
+    """Vectors like trained ones: a main factor, a few weak ones, and lengths with a long tail."""
+    draw = np.random.default_rng(seed)
+    mixes = 0.3 * draw.random((count, 8)) * (draw.random((count, 8)) < 0.3) + np.eye(8)[draw.integers(0, 8, count)]
+    return mixes * draw.lognormal(0, 0.5, (count, 1))
+
+
+def test_queries_visit_few_of_many_cells(spark, monkeypatch):
+    score_tiles, visits = nearest._score_tiles, []
+
+    def counting(queries, *rest):
+        visits.append(queries.count())
+        return score_tiles(queries, *rest)
+
+    monkeypatch.setattr(nearest, "_score_tiles", counting)
+    queries, items = ({str(n): vector for n, vector in enumerate(tastes(size, size))} for size in (200, 3200))
+    nearest.best_matches(vector_frame(spark, queries, "query"), vector_frame(spark, items, "item"), 10, cell_items=100)
+    assert visits[0] == 200 and sum(visits) < 0.15 * 200 * 32
+
+
+@pytest.mark.parametrize("tolerance", [0, SEARCH_TOLERANCE])
+def test_the_work_per_query_hardly_grows_with_sixteen_times_the_items(tolerance):
+    small, large = ItemTree(tastes(4000, 0)), ItemTree(tastes(64_000, 0))
+    for tree in (small, large):
+        list(tree.best(tastes(100, 1), np.full(100, -np.inf), np.empty(0), 100, tolerance))
+    assert large.products < 2 * small.products < 0.4 * 100 * 4000
+
+
 def test_solved_vectors_are_optimal_also_for_an_id_that_is_split(spark, monkeypatch):
     monkeypatch.setattr(least_squares, "CHUNK_LINKS", 8)
     draw, settings = np.random.default_rng(5), AlsSettings(factors=6)

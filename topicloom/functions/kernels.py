@@ -14,17 +14,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from topicloom.functions.item_tree import ItemTree, ceilings
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Scores are rounded here, so that equal vectors tie wherever BLAS happened to place them.
-SCORE_DIGITS = 12
 #: The most matrix elements that a step over a batch holds at once.
 BATCH_VALUES = 1 << 20
 #: The most matrix elements of systems that are solved together; few enough to stay in the processor's cache.
 SOLVED_VALUES = 1 << 19
-#: Inside a tile, items are skipped in blocks of this many, for this many alike queries at a time.
-BLOCK_ITEMS = 32
-BLOCK_QUERIES = 32
+#: So many queries go through a tile's items together.
+SEARCHED_QUERIES = 2048
 
 _MATCHES = pa.schema({"query": pa.string(), "matches": pa.list_(pa.struct({"item": pa.string(), "score": "double"}))})
 _SOLVED = pa.schema(
@@ -58,74 +57,6 @@ def _slices(batches: Iterable[pa.RecordBatch], values_per_row: int) -> Iterator[
             yield batch.slice(start, rows)
 
 
-def _ceilings(queries: np.ndarray, corners: np.ndarray, radii: np.ndarray) -> np.ndarray:
-    """For each query and set of items, a score that no item of the set exceeds.
-
-    With non-negative values, neither the product with the set's element-wise maximum (its corner)
-    nor the product of the query's length and the greatest item length (its radius) can be exceeded.
-    """
-    bounds = np.minimum(queries @ corners.T, np.outer(np.linalg.norm(queries, axis=1), radii))
-    return (bounds * (1 + 1e-9)).round(SCORE_DIGITS)
-
-
-def _alike_together(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """An order of the vectors by strongest factor, then by length, then by second strongest factor."""
-    strongest = np.argsort(-vectors, axis=1)[:, :2]
-    return np.lexsort((strongest[:, -1], -lengths.astype(np.float16), strongest[:, 0]))
-
-
-def _best_columns(scores: np.ndarray, k: int) -> np.ndarray:
-    """Per row, the columns of the ``k`` greatest scores, best first, ties to the left."""
-    columns = np.argpartition(scores, -k, axis=1)[:, -k:]
-    cut = np.take_along_axis(scores, columns[:, :1], axis=1)
-    tied = np.flatnonzero((scores >= cut).sum(axis=1) > k)
-    columns[tied] = np.argsort(-scores[tied], axis=1, kind="stable")[:, :k]
-    columns.sort(axis=1)
-    order = np.argsort(-np.take_along_axis(scores, columns, axis=1), axis=1, kind="stable")
-    return np.take_along_axis(columns, order, axis=1)
-
-
-class _ItemBlocks:
-    """A tile's item vectors in small blocks of alike ones, so that most blocks need no scoring."""
-
-    def __init__(self, vectors: np.ndarray) -> None:
-        lengths = np.linalg.norm(vectors, axis=1)
-        order, starts = _alike_together(vectors, lengths), np.arange(0, len(vectors), BLOCK_ITEMS)
-        self.vectors = vectors
-        self.members = np.pad(order, (0, -len(order) % BLOCK_ITEMS), constant_values=-1).reshape(-1, BLOCK_ITEMS)
-        self.corners = np.maximum.reduceat(vectors[order], starts)
-        self.radii = np.maximum.reduceat(lengths[order], starts)
-
-    def best(
-        self, queries: np.ndarray, floors: np.ndarray, barred: pa.ListArray, k: int, tolerance: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's ``k`` best item numbers, and their scores.
-
-        The most promising blocks give each query a floor. Only blocks that can reach it are added.
-        """
-        ceilings = _ceilings(queries, self.corners, self.radii)
-        probes = min(2 * k // BLOCK_ITEMS + 4, len(self.radii))
-        wanted = np.zeros(len(self.radii), dtype=bool)
-        wanted[np.argpartition(ceilings, -probes, axis=1)[:, -probes:]] = True
-        _, scores = self._scores(queries, wanted, barred)
-        floors = np.maximum(floors, np.partition(scores, -k, axis=1)[:, -k])
-
-        wanted |= (ceilings >= floors[:, None] * (1 + tolerance)).any(axis=0)
-        items, scores = self._scores(queries, wanted, barred)
-        columns = _best_columns(scores, k)
-        return items[columns], np.take_along_axis(scores, columns, axis=1)
-
-    def _scores(self, queries: np.ndarray, wanted: np.ndarray, barred: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        items = np.sort(self.members[wanted], axis=None)
-        items = items[items >= 0]
-        scores = (queries @ self.vectors[items].T).round(SCORE_DIGITS)
-        barred_items = barred.flatten().to_numpy()
-        columns = np.searchsorted(items, barred_items).clip(max=len(items) - 1)
-        is_scored = items[columns] == barred_items
-        scores[barred.value_parent_indices().to_numpy()[is_scored], columns[is_scored]] = -np.inf
-        return items, scores
-
-
 def best_items(queries: pa.Table, items: pa.Table, k: int, tolerance: float) -> pa.Table:
     """Each ``query`` with its ``matches`` in one tile: the ``k`` items of greatest dot product.
 
@@ -136,34 +67,29 @@ def best_items(queries: pa.Table, items: pa.Table, k: int, tolerance: float) ->
         return _MATCHES.empty_table()
     items = items.sort_by("item")
     item_ids, k = items["item"].combine_chunks(), min(k, items.num_rows)
-    blocks = _ItemBlocks(_matrix(items["item_features"]))
-
-    queries = queries.sort_by("query")
-    vectors, floors, barred = _matrix(queries["features"]), queries["floor"].to_numpy(), queries["barred"]
-    barred_numbers = pc.index_in(pc.list_flatten(barred), item_ids).fill_null(-1).to_numpy()
-    barred = _lists(barred_numbers, pc.list_value_length(barred).to_numpy())
-
-    numbers, scores = np.empty((len(vectors), k), dtype=np.int64), np.empty((len(vectors), k))
-    order = _alike_together(vectors, np.ones(len(vectors)))
-    for some in np.split(order, range(BLOCK_QUERIES, len(order), BLOCK_QUERIES)):
-        numbers[some], scores[some] = blocks.best(vectors[some], floors[some], barred.take(some), k, tolerance)
-
-    kept = (scores > -np.inf) & (scores >= floors[:, None])
-    matches = pa.StructArray.from_arrays([item_ids.take(numbers[kept]), pa.array(scores[kept])], ["item", "score"])
-    return pa.table({"query": queries["query"], "matches": _lists(matches, kept.sum(axis=1))})
+    tree, found = ItemTree(_matrix(items["item_features"])), []
+    for batch in queries.sort_by("query").combine_chunks().to_batches(SEARCHED_QUERIES):
+        numbers = pc.index_in(batch["barred"].flatten(), item_ids).fill_null(-1).to_numpy()
+        barred = (batch["barred"].value_parent_indices().to_numpy() * tree.size + numbers)[numbers >= 0]
+        best = tree.best(_matrix(batch["features"]), batch["floor"].to_numpy(), barred, k, tolerance)
+        query, item, score = map(np.concatenate, zip(*best))
+        matches = pa.StructArray.from_arrays([item_ids.take(item), pa.array(score)], ["item", "score"])
+        lists = _lists(matches, np.bincount(query, minlength=len(batch)))
+        found.append(pa.table({"query": batch["query"], "matches": lists}))
+    return pa.concat_tables(found)
 
 
 def route_queries(
-    batches: Iterable[pa.RecordBatch], corners: np.ndarray, radii: np.ndarray, home: bool, tolerance: float
+    batches: Iterable[pa.RecordBatch], corners: np.ndarray, centres: np.ndarray, home: bool, tolerance: float
 ) -> Iterator[pa.RecordBatch]:
-    """Add a ``cell`` to each query: its most promising one if ``home``, else one row for every
-    other cell that could hold a score as high as the query's ``floor``.
+    """Add a ``cell`` to each query: if ``home``, the one whose items score most on average; else one
+    row for every other cell that could hold a score as high as the query's ``floor``.
     """
-    for batch in _slices(batches, len(radii)):
-        ceilings = _ceilings(_matrix(batch["features"]), corners, radii)
-        row, cell = np.arange(batch.num_rows), ceilings.argmax(axis=1)
+    for batch in _slices(batches, len(corners)):
+        queries = _matrix(batch["features"])
+        row, cell = np.arange(batch.num_rows), (queries @ centres.T).argmax(axis=1)
         if not home:
-            worth_a_visit = ceilings >= batch["floor"].to_numpy()[:, None] * (1 + tolerance)
+            worth_a_visit = ceilings(queries @ corners.T) >= batch["floor"].to_numpy()[:, None] * (1 + tolerance)
             worth_a_visit[row, cell] = False
             row, cell = np.nonzero(worth_a_visit)
         yield batch.take(row).append_column("cell", pa.array(cell, pa.int32()))

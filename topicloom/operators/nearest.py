@@ -5,7 +5,7 @@ non-negative, which gives cheap upper bounds on the scores in any set of items.
 
 Work is cut into tiles: one cell of items with one lane of the queries sent to it. Both are
 bounded, nothing is broadcast, and a tile returns only its best ``k`` items per query. Bounds
-keep a query away from most cells, and from most items inside the cells that it visits.
+keep a query away from most cells, and a tree keeps it from most items inside the cells that it visits.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from topicloom.functions import kernels, vectors
 from topicloom.functions.columns import lane, long_array, or_empty
 from topicloom.operators.layout import partitions_for
-from topicloom.operators.ranking import number_rows
+from topicloom.operators.ranking import number_rows, top_k
 from topicloom.sources.schemas import no_rows
 from topicloom.sources.scratch import materialize
 
@@ -66,21 +66,22 @@ def _score_tiles(queries: DataFrame, items: DataFrame, k: int, barred: DataFrame
 
 
 def _in_cells(items: DataFrame, cell_items: int) -> DataFrame:
-    """Give items of about the same ``length`` and with the same strongest factors the same ``cell``."""
-    traits = {"length": vectors.norm("features"), "strongest": vectors.strongest_factors("features", 2)}
-    described = items.withColumns(traits).withColumn("length_class", F.rint(F.log2("length")))
-    placed = number_rows(described, [F.desc("length_class"), "strongest", "item"], "place")
-    return placed.select("item", "features", "length", F.floor(F.col("place") / cell_items).cast("int").alias("cell"))
+    """Give items the same ``cell`` if they have the same strongest factor, and about as much of it."""
+    strongest = vectors.strongest_factors("features", 1)[0]
+    described = items.select("item", "features", strongest.alias("factor"), F.array_max("features").alias("amount"))
+    placed = number_rows(described, ["factor", F.desc("amount"), "item"], "place")
+    return placed.select("item", "features", F.floor(F.col("place") / cell_items).cast("int").alias("cell"))
 
 
 def _router(cells: DataFrame, tolerance: float) -> Callable[[DataFrame, bool], DataFrame]:
-    """A function that sends queries to cells. It holds one vector and one length per cell."""
-    bounds = cells.groupBy("cell").agg(vectors.vector_max("features"), F.max("length")).collect()
-    _, corners, radii = map(np.array, zip(*sorted(bounds)))
+    """A function that sends queries to cells. It holds two vectors per cell."""
+    summaries = cells.groupBy("cell").agg(vectors.vector_max("features"), vectors.vector_sum("features"), F.count("*"))
+    _, corners, sums, sizes = map(np.array, zip(*sorted(summaries.collect())))
+    centres = sums / sizes[:, None]
 
     def route(queries: DataFrame, home: bool) -> DataFrame:
         schema = StructType([*queries.schema, StructField("cell", IntegerType())])
-        routed = queries.mapInArrow(lambda rows: kernels.route_queries(rows, corners, radii, home, tolerance), schema)
+        routed = queries.mapInArrow(lambda rows: kernels.route_queries(rows, corners, centres, home, tolerance), schema)
         return materialize(routed)
 
     return route
@@ -90,14 +91,10 @@ def _merged(at_home: DataFrame, elsewhere: DataFrame, k: int) -> DataFrame:
     """Each query's best ``k`` matches. Only the queries that found something elsewhere are regrouped."""
     elsewhere = materialize(elsewhere.where(F.size("matches") > 0))
     improved = elsewhere.select("query").distinct()
-    found = F.flatten(F.collect_list("matches"))
-    keyed = F.transform(found, lambda match: F.struct(-match.score, match.alias("match")))
-    merged = (
-        at_home.join(improved, "query", "left_semi")
-        .unionByName(elsewhere)
-        .groupBy("query")
-        .agg(F.slice(F.sort_array(keyed), 1, k)["match"].alias("matches"))
-    )
+    found = at_home.join(improved, "query", "left_semi").unionByName(elsewhere).select("query", F.inline("matches"))
+    best = top_k(found, ["query"], [F.desc("score"), "item"], k, "place")
+    placed = F.struct("place", F.struct("item", "score").alias("match"))
+    merged = best.groupBy("query").agg(F.sort_array(F.collect_list(placed))["match"].alias("matches"))
     return at_home.join(improved, "query", "left_anti").unionByName(merged)
 
 
