@@ -77,7 +77,8 @@ def test_odd_rows_score_the_same_whether_counts_are_broadcast_or_joined(spark):
         model = ClassModel.train(documents(spark, training), settings)
         scored = model.score(documents(spark, docs).withColumn("score", F.lit("old")))
         found = rows(scored, "doc_id", "text", "n_tokens", "n_known", "base_score", "score")
-        assert [row[:5] for row in found] == [(*doc, *baseline(counts, counts.total(), doc[1])) for doc in in_order(docs)]
+        expected = [(*doc, *baseline(counts, counts.total(), doc[1])) for doc in in_order(docs)]
+        assert [row[:5] for row in found] == expected
         scores.append([row[5] for row in found])
     assert scores[0] == pytest.approx(scores[1]) == scores[2] and -math.inf < min(scores[0]) <= max(scores[0]) < 0
 
@@ -85,7 +86,8 @@ def test_odd_rows_score_the_same_whether_counts_are_broadcast_or_joined(spark):
 def test_a_model_without_training_texts_still_scores(spark):
     model = ClassModel.train(documents(spark, []))
     assert rows(model.score(documents(spark, []))) == []
-    ((n_known, base_score, score),) = rows(model.score(documents(spark, [(1, "a b")])), "n_known", "base_score", "score")
+    scored = model.score(documents(spark, [(1, "a b")]))
+    ((n_known, base_score, score),) = rows(scored, "n_known", "base_score", "score")
     assert (n_known, base_score) == (0, pytest.approx(0)) and -math.inf < score < 0
 
 

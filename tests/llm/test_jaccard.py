@@ -87,7 +87,7 @@ def test_odd_rows_a_chain_and_a_large_group_of_near_copies(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(0, 200)
-    docs = [(None, text), (7, text), (5, edited(text, 0, 1)), (5, edited(text, 0, 1)), (8, None), (9, None), (9, "other")]
+    docs = [(None, text), (7, text), *[(5, edited(text, 0, 1))] * 2, (8, None), (9, None), (9, "other")]
     kept = jaccard.drop_near_duplicates(frame := documents(spark, docs))
     assert kept.columns == frame.columns and rows(kept, "doc_id", "text") == in_order(docs[3:])
 

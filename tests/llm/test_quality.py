@@ -14,7 +14,8 @@ from topicloom.llm.quality import QualityRules, apply_quality_rules
 from topicloom.operators.layout import BROADCAST_LIMIT_SETTING
 
 RESULTS = """
-    doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed n_boilerplate_lines n_boilerplate_words kept
+    doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed
+    n_boilerplate_lines n_boilerplate_words kept
 """.split()
 
 

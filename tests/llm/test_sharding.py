@@ -40,8 +40,9 @@ def test_numbers_beyond_32_bits_stay_in_range(spark):
 
 
 def test_odd_rows_each_get_a_place_whatever_the_partitioning(spark):
+    columns = "shard", "slot", "doc_id", "text"
     found, again = (
-        rows(assign_shards(documents(spark, docs, parts).withColumn("Shard", F.lit("old")), 4), "shard", "slot", "doc_id", "text")
+        rows(assign_shards(documents(spark, docs, parts).withColumn("Shard", F.lit("old")), 4), *columns)
         for docs, parts in ((ODD, 1), (ODD[::-1], 5))
     )
     assert found == again

@@ -68,5 +68,6 @@ def test_no_words_give_no_cuts(spark, docs):
 
 
 def test_the_query_equals_brute_force(spark, medium_data):
-    expected = [(*row[:3], sha256(row[3].encode()).hexdigest()) for row in brute_force(stored_documents(medium_data), 20)]
+    kept = brute_force(stored_documents(medium_data), 20)
+    expected = [(*row[:3], sha256(row[3].encode()).hexdigest()) for row in kept]
     assert rows(queries.repeated_passages(spark, medium_data)) == expected

@@ -16,6 +16,8 @@ from tests.llm.corpora import ODD, Doc, documents, in_order, prose, rows, stored
 from topicloom.llm import queries, suffixes
 from topicloom.llm.kernels.deep_shallow import rank_suffixes
 
+FRAGMENTS = [b"a", b"\x00", b"\xff", b"ab" * 9, b"a" * 21, b"common prefix of some length"]
+
 
 def brute_force(docs: list[Doc], window: int) -> list[tuple]:
     texts = [(text or "").encode() for _, text in docs]
@@ -27,7 +29,8 @@ def brute_force(docs: list[Doc], window: int) -> list[tuple]:
             if counts[text[start : start + window]] > 1:
                 removed[start : start + window] = True
         spans = int((np.diff(removed.astype(int), prepend=0) == 1).sum())
-        results.append((doc_id, len(text), int(removed.sum()), spans, np.frombuffer(text, np.uint8)[~removed].tobytes()))
+        kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
+        results.append((doc_id, len(text), int(removed.sum()), spans, kept))
     return in_order(results)
 
 
@@ -38,7 +41,7 @@ def cut(spark, docs: list[Doc], window: int) -> list[tuple]:
 
 @settings(deadline=None, database=None)
 @given(
-    st.lists(st.sampled_from([b"a", b"\x00", b"\xff", b"ab" * 9, b"a" * 21, b"common prefix of some length"]), max_size=40),
+    st.lists(st.sampled_from(FRAGMENTS), max_size=40),
     st.integers(1, 50),
     st.sampled_from([0, 8, 16, 64]),
 )
@@ -72,7 +75,7 @@ def test_crowded_anchors_are_split_without_loss(spark, monkeypatch):
 def test_matches_never_cross_documents_and_a_divided_character_is_replaced(spark):
     docs = [(1, "abc"), (2, "def"), (3, "bcde"), (4, "xyzé"), (5, "xyzè"), (6, None)]
     found = rows(suffixes.remove_repeated_bytes(documents(spark, docs, 1), 4), "doc_id", "text")
-    assert found == [*docs[:3], (4, "�"), (5, "�"), (6, None)]
+    assert found == [*docs[:3], (4, "\ufffd"), (5, "\ufffd"), (6, None)]
 
 
 def test_no_documents_give_no_rows(spark):

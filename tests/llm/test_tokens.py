@@ -25,7 +25,7 @@ from topicloom.llm.packing import assemble_sequences, pack_documents
 from topicloom.llm.tokenizing import Vocabulary
 
 BYTES, WORDS = Vocabulary.named("byte_bpe_50k.json", end_id=2), Vocabulary.named("word_bpe_49k.json", end_id=0)
-FRAGMENTS = [*"ab Z9 .,'\n\n\t\r\x1c\x85\xa0 　́éΣİ中😀﷐<", "'s", "word", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z9 .,'\n\n\t\r\x1c\x85\xa0\u2003\u3000\u0301éΣİ中😀\ufdd0<", "'s", "word", "  ", "<|endoftext|>"]
 
 
 @cache

@@ -52,7 +52,8 @@ def test_whole_texts_are_scored_on_their_own_and_odd_labels_are_ignored(spark):
     examples = [(n, f"{prose(n, 20, 300)} {'Grobnik!' * (n % 4 == 0)} {prose(n + 400, 20, 300)}") for n in range(300)]
     labels = [(n, int(n % 4 == 0)) for n in range(300)] + [(0, 0), (1, None), (2, 7), (None, 1), (5000, 1), (901, 0)]
     docs = documents(spark, examples + ODD).withColumn("score", F.lit("old"))
-    model = ToxicityModel.train(docs, spark.createDataFrame(labels, LABELS), settings=replace(SETTINGS, sample_texts=60))
+    settings = replace(SETTINGS, sample_texts=60)
+    model = ToxicityModel.train(docs, spark.createDataFrame(labels, LABELS), settings=settings)
 
     unseen = [*ODD, (1, f"{prose(7, 200_000, 300)} grobnik"), (2, prose(8, 50, 300))]
     together, apart = (rows(model.score(documents(spark, unseen, parts)), "doc_id", "score") for parts in (1, 17))
@@ -81,5 +82,5 @@ def test_the_query_is_accurate_on_held_out_rows(spark, medium_data):
     found = rows(queries.toxicity_scores(spark, medium_data), "doc_id", "held_out", "score", "predicted")
     for doc_id, held_out, score, predicted in found:
         assert (held_out, predicted) == (zlib.crc32(str(doc_id).encode()) % 3 == 1, score >= 0.7)
-    outcomes = [(labels[doc_id], predicted) for doc_id, held_out, _, predicted in found if held_out and doc_id in labels]
+    outcomes = [(labels[row[0]], row[3]) for row in found if row[1] and row[0] in labels]
     assert 2 * outcomes.count((1, 1)) / sum(map(sum, outcomes)) >= 0.8

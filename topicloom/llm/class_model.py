@@ -92,8 +92,8 @@ class ClassModel:
         spectrum = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
 
         def is_among_first(limit: int) -> Column:
-            words = np.cumsum([words for _, words in spectrum])
-            return F.col("count") > next((count for (count, _), sum in zip(spectrum, words) if sum > limit), 0)
+            ranks = np.cumsum([words for _, words in spectrum])
+            return F.col("count") > next((count for (count, _), rank in zip(spectrum, ranks) if rank > limit), 0)
 
         is_clustered = is_among_first(settings.clustered_words) | (F.col("token") == _END)
         frequent = np.sort(counts.where(is_clustered).toArrow()["token"].to_numpy())

@@ -132,7 +132,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("item"),
             "item_id",
             tokens_of(F.col("text")).alias("values"),
-            F.transform(tokens_of(F.col("text")), lambda token: canonical(token)).alias("symbols"),
+            F.transform(tokens_of(F.col("text")), canonical).alias("symbols"),
         )
     )
 
@@ -155,7 +155,7 @@ def _alignments(rows: DataFrame, items: DataFrame, rules: MatchRules) -> DataFra
     needs = usable.groupBy("item", "width").agg(F.least(coverable, F.lit(rules.min_tokens)).alias("needed"))
     index = Lookup.of(usable.select("window", "item", F.col("start").alias("item_start")).join(needs, "item"))
 
-    templates = rows.select(*KEY, F.transform(tokens_of(F.col("text")), lambda token: canonical(token)).alias("symbols"))
+    templates = rows.select(*KEY, F.transform(tokens_of(F.col("text")), canonical).alias("symbols"))
     hits = _windows(templates, widths).select(*KEY, "start", "window").join(index.side, "window")
     return (
         hits.groupBy(*KEY, "item", "width", "needed", (F.col("start") - F.col("item_start")).alias("shift"))
@@ -176,7 +176,8 @@ def _matches(rows: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFr
 
     def quoted(tokens: Column) -> Column:
         def with_quote(one: Column) -> Column:
-            return one.withField("quote", F.transform(one["covered"], lambda place: F.get(tokens, place + one["shift"])))
+            quote = F.transform(one["covered"], lambda place: F.get(tokens, place + one["shift"]))
+            return one.withField("quote", quote)
 
         return F.transform("all", with_quote)
 
@@ -185,7 +186,7 @@ def _matches(rows: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFr
         *KEY,
         "item_id",
         "covered",
-        (F.transform("quote", lambda token: canonical(token)) == at(F.col("symbols"))).alias("same_template"),
+        (F.transform("quote", canonical) == at(F.col("symbols"))).alias("same_template"),
         _fillers(F.col("quote"), at(F.col("symbols"))).alias("theirs"),
         _fillers(at(F.col("values")), at(F.col("symbols"))).alias("ours"),
     )

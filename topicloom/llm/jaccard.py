@@ -41,7 +41,7 @@ from topicloom.sources.scratch import materialize
 #: The nodes of one block are compared in tiles with about so many on each side.
 TILE = 1024
 
-#: At first a node is verified against only so many of a tile's nodes; the others wait, and are mostly connected by then.
+#: At first a node is verified against only so many of a tile's nodes. Most others are connected to it by then.
 CLOSEST_FIRST = 4
 
 _ROWS_PER_BUCKET = 20_000
@@ -152,7 +152,8 @@ def _rarest_blocks(nodes: DataFrame, shingle: int, threshold: Fraction) -> DataF
     visit = Window.partitionBy("node", "band")
     shared = materialize(
         repeated_fingerprints(nodes.select("node", "text"), blocks, place, expected)
-        .select(F.col("fingerprint").alias("block"), *place, (F.count("*").over(visit) - F.col("needed")).alias("spare"))
+        .select(F.col("fingerprint").alias("block"), *place)
+        .withColumn("spare", F.count("*").over(visit) - F.col("needed"))
         .where(F.col("spare") >= 0)
     )
     # The node that shares the most blocks lies nearest to the middle of its group.

@@ -19,7 +19,7 @@ CACHE_IDS = 1 << 24
 _WORDS_PER_CALL = 256
 
 # A Unicode noncharacter, which keeps words apart when many are encoded in one call.
-_SEPARATOR = "﷐"
+_SEPARATOR = "\ufdd0"
 
 # The first UTF-8 bytes of all characters that may be white space.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -30,8 +30,8 @@ def _byte_table(members: bytes | list[int]) -> np.ndarray:
 
 
 def _probe_texts(special: list[str]) -> list[str]:
-    parts = ["word", "It's", "'s", "42", "a.b,", "é", "é", "́", "ΟΣ", "中", "...", "", *special]
-    gaps = [" ", "  ", "\n", "\n\n", " \n ", "\r\n", "\t", "  ", ". ", ",\n"]
+    parts = ["word", "It's", "'s", "42", "a.b,", "é", "e\u0301", "\u0301", "ΟΣ", "中", "...", "", *special]
+    gaps = [" ", "  ", "\n", "\n\n", " \n ", "\r\n", "\t", " \u00a0", ". ", ",\n"]
     return [f"{left}{gap}{right}" for left, gap, right in product(parts, gaps, parts)]
 
 
@@ -70,7 +70,7 @@ class Encoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _borders(self, texts: Texts) -> np.ndarray:
-        """Cuts before the space or around the line break that opens a word, and between a letter and a stop or comma."""
+        """Cuts before the space or around the line break that opens a word, and before a stop or comma after it."""
         data = texts.data
         is_cut = np.zeros(len(data) + 1, bool)
         gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
@@ -94,11 +94,13 @@ class Encoder:
         new = missed[firsts]
         ids, offsets = self._together(Texts(texts.data, borders).to_arrow().take(new).cast(pa.string()).tolist())
         learnt = np.empty(len(new), self._slots.dtype)
-        learnt["hash"], learnt["start"], learnt["length"] = hashes[new], self._keep(ids) + offsets[:-1], np.diff(offsets)
+        learnt["hash"], learnt["length"] = hashes[new], np.diff(offsets)
+        learnt["start"] = self._keep(ids) + offsets[:-1]
         self._slots[slots[new]], entries[missed] = learnt, learnt[which]
 
         lengths = entries["length"].astype(np.int64)
-        return self._pool[ranges(entries["start"], lengths)], offsets_of(lengths)[np.searchsorted(borders, texts.offsets)]
+        first_words = np.searchsorted(borders, texts.offsets)
+        return self._pool[ranges(entries["start"], lengths)], offsets_of(lengths)[first_words]
 
     def _keep(self, ids: np.ndarray) -> int:
         """Add ids to the pool. Returns where they start."""

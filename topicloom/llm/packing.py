@@ -46,7 +46,8 @@ def pack_documents(
     def place(group: pa.Table) -> pa.Table:
         group = group.sort_by("rank")
         bins, offsets = pack(group["length"].to_numpy(), capacity)
-        return pa.table({"row": group["row"], "sequence_id": bins * groups + group["bucket"].to_numpy(), "offset": offsets})
+        sequences = bins * groups + group["bucket"].to_numpy()
+        return pa.table({"row": group["row"], "sequence_id": sequences, "offset": offsets})
 
     def layout() -> DataFrame:
         ranked = number_rows(pieces.drop("ids"), ["length", "doc_id", "piece", "ids_crc32", "row"], "rank")

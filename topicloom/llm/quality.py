@@ -87,7 +87,8 @@ def _boilerplate(rows: DataFrame, rules: QualityRules) -> DataFrame:
         .select("host", "line")
     )
     found = lines.join(frequent.side, ["host", "line"], "left_semi").distinct()
-    return found.groupBy(*KEY, "host").agg(F.collect_list("number").alias("cut_lines"), F.sum("words").alias("cut_words"))
+    cuts = F.collect_list("number").alias("cut_lines"), F.sum("words").alias("cut_words")
+    return found.groupBy(*KEY, "host").agg(*cuts)
 
 
 def _without_lines(text: str, numbers: str) -> Column:

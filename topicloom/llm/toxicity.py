@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicloom.llm.corpus import KEY, Corpus
+from topicloom.llm.corpus import KEY, Corpus, text_or_empty
 from topicloom.llm.kernels.convnet import Features, Network, initial_network, train
 from topicloom.llm.kernels.texts import bounded
 from topicloom.operators.layout import Lookup
@@ -120,7 +120,8 @@ def calibrate(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
 
 def _sample(labelled: DataFrame, settings: ToxicitySettings) -> pa.Table:
     """Choose by key and size first, so that only the chosen texts move."""
-    texts = labelled.groupBy("label", "variant").agg(F.min("id").alias("id"), F.max(F.octet_length("text")).alias("size"))
+    size = F.max(F.octet_length(text_or_empty())).alias("size")
+    texts = labelled.groupBy("label", "variant").agg(F.min("id").alias("id"), size)
     drawn = materialize(texts.withColumn("draw", F.xxhash64(F.lit(settings.seed), "variant")))
     fitting = drawn.where(F.col("size") <= settings.sample_bytes)
     firsts = [fitting.where(F.col("label") == label).orderBy("draw").limit(settings.sample_texts) for label in (0, 1)]
@@ -137,6 +138,7 @@ def _score(spark: SparkSession, network: Network) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         own = Network(*shared.value)
-        return pa.array(np.concatenate([own.predict(own.features(texts[part])) for part in bounded(texts, _SCORED_BYTES)]))
+        scores = [own.predict(own.features(texts[part])) for part in bounded(texts, _SCORED_BYTES)]
+        return pa.array(np.concatenate(scores))
 
     return score.asNondeterministic()("text")
