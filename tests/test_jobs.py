@@ -205,7 +205,7 @@ def test_a_night_that_stopped_while_loading_is_repeated_without_loss(spark, samp
 
 
 @pytest.mark.parametrize(("owner", "method", "call"), [(tables, "store_day", 1), (TopicTable, "_overwrite", 2)])
-def test_an_erasure_is_finished_after_a_stop_and_touches_nothing_else(spark, tmp_path, monkeypatch, owner, method, call):
+def test_a_stopped_erasure_is_finished_and_touches_nothing_else(spark, tmp_path, monkeypatch, owner, method, call):
     history, topics = f"{tmp_path}/history", TopicTable(spark, f"{tmp_path}/topics")
     reports = frame(spark, samples.HISTORY, schemas.WATCH_HISTORY).withColumn("device", F.lit("tv"))
     tables.replace_partitions(reports, history, "watch_day")
@@ -221,7 +221,8 @@ def test_an_erasure_is_finished_after_a_stop_and_touches_nothing_else(spark, tmp
 
     remaining = reports.where("user_id IS NULL OR user_id NOT IN ('cat', '')")
     assert_same_rows(spark.read.parquet(history).select(*reports.columns), remaining)
-    assert tuples(topics.read(), "model", "user_id") == [(RECENCY, "u"), (TFIDF, "u")] and files_in(tmp_path) > untouched
+    assert tuples(topics.read(), "model", "user_id") == [(RECENCY, "u"), (TFIDF, "u")]
+    assert files_in(tmp_path) > untouched
     in_files = {user for file in files_in(tmp_path) for user in pq.ParquetFile(file).read()["user_id"].to_pylist()}
     assert not in_files & {"cat", ""}
 

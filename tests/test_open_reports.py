@@ -31,7 +31,7 @@ def grouped(rows, key: str, value: str) -> dict[str, set]:
 
 
 def assert_fits_the_viewers(topics, data: str, reports: str = f"watch_day BETWEEN '{ago(89)}' AND '{AS_OF}'") -> None:
-    """Laws of the factor model's topics for the reports that meet a condition, and that they follow each viewer's own taste."""
+    """Laws of the factor model's topics for the reports that meet a condition, and that they follow taste."""
     picked = grouped(topics.toArrow(), "user_id", "tag_name")
     entries = f"SELECT DISTINCT user_id, unnest(title_ids) FROM watch_history WHERE user_id NOT NULL AND {reports}"
     active = connect(data).sql(f"SELECT user_id FROM ({entries}) GROUP BY user_id HAVING count(*) >= 3").fetchall()
@@ -101,7 +101,7 @@ class TestFactorReports:
     @pytest.mark.parametrize(
         ("name", "recall"), [("als_recommend", 1), ("als_recommend_unseen", 1), ("approx_als_recommend", 0.9)]
     )
-    def test_lists_hold_the_best_titles_with_their_true_scores(self, spark, medium_data, vectors, watched, name, recall):
+    def test_lists_hold_the_best_titles_with_their_scores(self, spark, medium_data, vectors, watched, name, recall):
         lists, found = self.lists(REPORTS[name](spark, medium_data).where(self.is_ordinary(watched)), 100), 0
         assert lists.keys() == {user for user, own in watched.items() if len(own) < 200}
         for user, own in lists.items():

@@ -142,6 +142,7 @@ def test_a_giant_account_is_summed_in_several_tasks_under_a_broadcast_index(spar
 
     monkeypatch.setattr(profiles, "PAIRS_PER_TASK", 8)
     totals = profiles._totals
-    monkeypatch.setattr(profiles, "_totals", lambda rows, sums: totals(rows.withColumn("task", F.spark_partition_id()), sums))
+    task = {"task": F.spark_partition_id()}
+    monkeypatch.setattr(profiles, "_totals", lambda rows, sums: totals(rows.withColumns(task), sums))
     split = tuples(profiles.sum_topics(pairs, day.index, {"tf": F.sum("pairings"), "tasks": F.collect_set("task")}, 1))
     assert day.index.is_small and [row[:3] for row in split] == whole and max(len(row[3]) for row in split) > 1

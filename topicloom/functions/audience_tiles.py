@@ -51,7 +51,8 @@ def best_partners(left: pa.Table, right: pa.Table, min_shared: int, k: int) -> p
 def spanning_links(left: pa.Table, right: pa.Table, min_shared: int, min_overlap: float) -> pa.Table:
     """At most one link for each title, which together connect the same titles as all qualifying pairs do."""
     row, column = np.nonzero(_overlaps(left, right, min_shared)[1] >= min_overlap)
-    ends, titles = (row, column + len(left)), pa.concat_arrays([side["title_id"].combine_chunks() for side in (left, right)])
+    ends = row, column + len(left)
+    titles = pa.concat_arrays([side["title_id"].combine_chunks() for side in (left, right)])
     group = np.arange(len(titles))
     while (group[ends[0]] != group[ends[1]]).any():
         for own, other in (ends, ends[::-1]):

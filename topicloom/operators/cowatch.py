@@ -144,14 +144,15 @@ def links(pairs: DataFrame, min_shared: int, min_overlap: float, giant_titles: i
     ``pairs`` are stored, distinct user and title pairs.
     """
     audiences = _Audiences.of(pairs, min_shared, None, giant_titles)
-    of_large = audiences.among_large(0, lambda a, b: audience_tiles.spanning_links(a, b, min_shared, min_overlap), _LINKS)
+    limits = min_shared, min_overlap
+    of_large = audiences.among_large(0, lambda a, b: audience_tiles.spanning_links(a, b, *limits), _LINKS)
     return audiences.counted_pairs(min_overlap).select(*of_large.columns).unionByName(of_large.distinct())
 
 
 def neighbors(
     pairs: DataFrame, k: int, min_shared: int, around: DataFrame | None = None, giant_titles: int = GIANT_TITLES
 ) -> DataFrame:
-    """The ``k`` titles of greatest audience overlap for each title in ``around``, or each title. All counts are exact."""
+    """The ``k`` titles of greatest audience overlap for each title in ``around``, or each title, counted exactly."""
     audiences = _Audiences.of(pairs, min_shared, around, giant_titles)
     ends, counts = ["title_id", "neighbor_id"], ["shared_viewers", "overlap"]
 

@@ -95,7 +95,8 @@ class Side:
         loss = fixed.gram_matrix(settings.factors), settings.alpha, settings.regularisation
         sent = fixed.rows.select(F.col("id").alias("other"), "features", F.explode("targets").alias("target"))
         own, others = (
-            rows.repartitionById(self.blocks, key).groupBy(key) for rows, key in ((self.links, "block"), (sent, "target"))
+            rows.repartitionById(self.blocks, key).groupBy(key)
+            for rows, key in ((self.links, "block"), (sent, "target"))
         )
         solved = materialize(own.cogroup(others).applyInArrow(lambda a, b: kernels.solve_block(a, b, *loss), _SOLVED))
         if self.has_chunks:

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from topicloom.functions.days import DayRange
@@ -70,7 +69,7 @@ class TopicTable:
         return [model for model in self._stored_models(day) if not self._status(day, model).startswith(_WRITING)]
 
     def repair(self) -> list[tuple[date, str]]:
-        """Finish every swap that a stop cut short, and empty the copies. Returns all days and models that have a folder."""
+        """Finish every swap that a stop cut short, and empty the copies. Returns all stored days and models."""
         folders = [(day, model) for day in self.root.day_folders("day") for model in self._stored_models(day)]
         for day, model in folders:
             self._finish_swap(day, model)
