@@ -69,9 +69,8 @@ def test_best_matches_equal_brute_force_with_ties_zeros_and_barred_items(spark,
     found = nearest.best_matches(
         vector_frame(spark, queries, "query"),
         vector_frame(spark, items, "item"),
-        7,
+        nearest.Search(7, cell_items=cell_items),
         frame(spark, list(barred), "query string, item string"),
-        cell_items=cell_items,
     )
     expected = []
     for query, vector in sorted(queries.items()):
@@ -96,7 +95,8 @@ def test_queries_visit_few_of_many_cells(spark, monkeypatch):
 
     monkeypatch.setattr(nearest, "_score_tiles", counting)
     queries, items = ({str(n): vector for n, vector in enumerate(tastes(size, size))} for size in (200, 3200))
-    nearest.best_matches(vector_frame(spark, queries, "query"), vector_frame(spark, items, "item"), 10, cell_items=100)
+    search = nearest.Search(10, cell_items=100)
+    nearest.best_matches(vector_frame(spark, queries, "query"), vector_frame(spark, items, "item"), search)
     assert visits[0] == 200 and sum(visits) < 0.15 * 200 * 32
 
 

@@ -16,17 +16,15 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Scores are rounded here, so that equal vectors tie wherever BLAS happened to place them.
-SCORE_DIGITS = 12
 #: The items of a leaf, and the children of any other node.
 FAN_OUT = 16
 
 _LEAVES_AT_ONCE = 1 << 16
 
 
-def ceilings(products: np.ndarray) -> np.ndarray:
+def ceilings(products: np.ndarray, digits: int) -> np.ndarray:
     """Products with corners as bounds that no rounding puts below a score."""
-    return products * (1 + 1e-9) + 10.0**-SCORE_DIGITS
+    return products * (1 + 1e-9) + 10.0**-digits
 
 
 def _alike_together(vectors: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -47,8 +45,10 @@ def _alike_together(vectors: np.ndarray, items: np.ndarray) -> np.ndarray:
 
 
 class ItemTree:
-    def __init__(self, vectors: np.ndarray) -> None:
-        self.size = len(vectors)
+    """Scores are rounded half up to ``digits`` decimals before they are compared."""
+
+    def __init__(self, vectors: np.ndarray, digits: int = 12) -> None:
+        self.size, self.digits = len(vectors), digits
         self.order = _alike_together(vectors, np.arange(self.size))
         #: The items' vectors in tree order, and then the corners of each higher level.
         self.levels = [vectors[self.order]]
@@ -105,13 +105,14 @@ class ItemTree:
     def _leaves_reaching(self, queries: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         query, node = np.arange(len(queries)), np.zeros(len(queries), np.int64)
         for level in self.levels[:0:-1]:
-            bounds = ceilings(self._open(level, queries, query, node))
+            bounds = ceilings(self._open(level, queries, query, node), self.digits)
             pair, child = np.nonzero(bounds >= np.maximum(floors[query], 0)[:, None])
             query, node = query[pair], node[pair] * FAN_OUT + child
         return query, node
 
     def _scores(self, queries: np.ndarray, query: np.ndarray, leaf: np.ndarray, barred: np.ndarray) -> list[np.ndarray]:
-        scores = self._open(self.levels[0], queries, query, leaf).round(SCORE_DIGITS).ravel()
+        scale = 10.0**self.digits
+        scores = np.floor(self._open(self.levels[0], queries, query, leaf).ravel() * scale + 0.5) / scale
         items = self.order.take((leaf[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel(), mode="clip")
         owners = np.repeat(query, FAN_OUT)
         if len(barred):

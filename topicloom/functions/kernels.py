@@ -57,7 +57,7 @@ def _slices(batches: Iterable[pa.RecordBatch], values_per_row: int) -> Iterator[
             yield batch.slice(start, rows)
 
 
-def best_items(queries: pa.Table, items: pa.Table, k: int, tolerance: float) -> pa.Table:
+def best_items(queries: pa.Table, items: pa.Table, k: int, tolerance: float, digits: int) -> pa.Table:
     """Each ``query`` with its ``matches`` in one tile: the ``k`` items of greatest dot product.
 
     Ties go to the smaller item id. Items in a query's ``barred`` list, and scores below its
@@ -67,7 +67,7 @@ def best_items(queries: pa.Table, items: pa.Table, k: int, tolerance: float) ->
         return _MATCHES.empty_table()
     items = items.sort_by("item")
     item_ids, k = items["item"].combine_chunks(), min(k, items.num_rows)
-    tree, found = ItemTree(_matrix(items["item_features"])), []
+    tree, found = ItemTree(_matrix(items["item_features"]), digits), []
     for batch in queries.sort_by("query").combine_chunks().to_batches(SEARCHED_QUERIES):
         numbers = pc.index_in(batch["barred"].flatten(), item_ids).fill_null(-1).to_numpy()
         barred = (batch["barred"].value_parent_indices().to_numpy() * tree.size + numbers)[numbers >= 0]
@@ -80,16 +80,18 @@ def best_items(queries: pa.Table, items: pa.Table, k: int, tolerance: float) ->
 
 
 def route_queries(
-    batches: Iterable[pa.RecordBatch], corners: np.ndarray, centres: np.ndarray, home: bool, tolerance: float
+    batches: Iterable[pa.RecordBatch], cells: tuple[np.ndarray, np.ndarray], home: bool, tolerance: float, digits: int
 ) -> Iterator[pa.RecordBatch]:
     """Add a ``cell`` to each query: if ``home``, the one whose items score most on average; else one
     row for every other cell that could hold a score as high as the query's ``floor``.
     """
+    corners, centres = cells
     for batch in _slices(batches, len(corners)):
         queries = _matrix(batch["features"])
         row, cell = np.arange(batch.num_rows), (queries @ centres.T).argmax(axis=1)
         if not home:
-            worth_a_visit = ceilings(queries @ corners.T) >= batch["floor"].to_numpy()[:, None] * (1 + tolerance)
+            floors = batch["floor"].to_numpy()[:, None] * (1 + tolerance)
+            worth_a_visit = ceilings(queries @ corners.T, digits) >= floors
             worth_a_visit[row, cell] = False
             row, cell = np.nonzero(worth_a_visit)
         yield batch.take(row).append_column("cell", pa.array(cell, pa.int32()))

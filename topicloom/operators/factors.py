@@ -111,7 +111,8 @@ def _search(
     queries: DataFrame, items: DataFrame, k: int, barred: DataFrame | None, tolerance: float = 0.0
 ) -> DataFrame:
     sides = (rows.select(F.col("id").alias(role), "features") for role, rows in (("query", queries), ("item", items)))
-    return nearest.best_matches(*sides, k, None if barred is None else barred.toDF("query", "item"), tolerance)
+    barred = None if barred is None else barred.toDF("query", "item")
+    return nearest.best_matches(*sides, nearest.Search(k, tolerance), barred)
 
 
 def recommend(model: FactorModel, watched: DataFrame, settings: AlsSettings) -> DataFrame:
@@ -125,16 +126,9 @@ def recommend(model: FactorModel, watched: DataFrame, settings: AlsSettings) ->
     return matches.select(F.col("query").alias("user_id"), titles.alias("titles"))
 
 
-def _one_row_each(lists: DataFrame) -> DataFrame:
-    """Rows of an id and its list as one row per entry: the id, the rank from 1, and the entry's fields."""
-    owner, entries = lists.columns
-    numbered = lists.select(owner, F.posexplode(entries).alias("index", "entry"))
-    return numbered.select(owner, F.col("index") + 1, "entry.*")
-
-
 def as_rows(lists: DataFrame) -> DataFrame:
     """Title lists as one row per user and title."""
-    return _one_row_each(lists).toDF("user_id", "title_rank", "title_id", "score")
+    return nearest.one_row_each(lists).toDF("user_id", "title_rank", "title_id", "score")
 
 
 def similar_titles(model: FactorModel, k: int) -> DataFrame:
@@ -142,7 +136,7 @@ def similar_titles(model: FactorModel, k: int) -> DataFrame:
     measured = model.titles.withColumn("length", vectors.norm("features"))
     directions = materialize(measured.select("id", vectors.unit("features", F.col("length")).alias("features")))
     matches = _search(directions, directions, k, barred=directions.select("id", F.col("id").alias("itself")))
-    neighbors = _one_row_each(matches).toDF("title_id", "neighbor_rank", "neighbor_id", "similarity")
+    neighbors = nearest.one_row_each(matches).toDF("title_id", "neighbor_rank", "neighbor_id", "similarity")
     return neighbors.withColumn("similarity", F.least("similarity", F.lit(1.0)))
 
 
@@ -156,4 +150,4 @@ def lookalikes(model: FactorModel, title_tags: DataFrame, audiences: DataFrame,
         .select(F.col("tag").alias("id"), F.transform("total", lambda x: x / F.col("titles")).alias("features"))
     )
     matches = _search(means, model.users, k, barred=audiences.select("tag", "user_id"))
-    return _one_row_each(matches).toDF("tag", "user_rank", "user_id", "score")
+    return nearest.one_row_each(matches).toDF("tag", "user_rank", "user_id", "score")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
@@ -26,12 +27,33 @@ from topicloom.operators.ranking import number_rows, top_k
 from topicloom.sources.schemas import no_rows
 from topicloom.sources.scratch import materialize
 
-CELL_ITEMS = 131_072
-LANE_QUERIES = 32_768
+#: The values of the item vectors in a cell, and of the query vectors in a lane.
+CELL_VALUES = 5 << 20
+LANE_VALUES = 5 << 18
 MIN_LANE_QUERIES = 256
 
 _MATCHES = "query string, matches array<struct<item: string, score: double>>"
-_NO_FLOOR = float("-inf")
+
+
+@dataclass(frozen=True)
+class Search:
+    """The ``k`` best items that score at least ``floor``, by scores rounded to ``digits``.
+
+    The result is exact without a ``tolerance``. With one, a missed item scores below ``1 + tolerance``
+    times the last match.
+    """
+
+    k: int
+    tolerance: float = 0.0
+    #: Rounding lets equal vectors tie wherever BLAS happened to place them.
+    digits: int = 12
+    floor: float = float("-inf")
+    cell_items: int = 1 << 17
+    lane_queries: int = 1 << 15
+
+    def sized_for(self, dimensions: int) -> Search:
+        """With tiles that take the same memory for vectors of any length."""
+        return replace(self, cell_items=-(-CELL_VALUES // dimensions), lane_queries=-(-LANE_VALUES // dimensions))
 
 
 def _with_barred_lists(queries: DataFrame, items: DataFrame, barred: DataFrame | None) -> DataFrame:
@@ -43,13 +65,14 @@ def _with_barred_lists(queries: DataFrame, items: DataFrame, barred: DataFrame |
     return queries.join(lists, ["query", "cell"], "left").withColumn("barred", or_empty("barred"))
 
 
-def _score_tiles(queries: DataFrame, items: DataFrame, k: int, barred: DataFrame | None, tolerance: float) -> DataFrame:
+def _score_tiles(queries: DataFrame, items: DataFrame, search: Search, barred: DataFrame | None) -> DataFrame:
     """Each query's best ``k`` items within every ``cell`` that it was sent to. Each tile is one task."""
     visits = dict(queries.groupBy("cell").count().collect())
     if not visits:
         return no_rows(queries.sparkSession, _MATCHES)
     total = sum(visits.values())
-    per_lane = max(math.ceil(total / partitions_for(queries.sparkSession, total, LANE_QUERIES)), MIN_LANE_QUERIES)
+    tasks = partitions_for(queries.sparkSession, total, search.lane_queries)
+    per_lane = max(math.ceil(total / tasks), MIN_LANE_QUERIES)
     lanes = [math.ceil(visits.get(cell, 0) / per_lane) for cell in range(max(visits) + 1)]
     first_tile, cell_lanes = (F.get(long_array(values), "cell") for values in (accumulate(lanes, initial=0), lanes))
 
@@ -62,7 +85,8 @@ def _score_tiles(queries: DataFrame, items: DataFrame, k: int, barred: DataFrame
         F.explode(F.sequence(first_tile, first_tile + cell_lanes - 1).cast("array<int>")).alias("tile"),
     )
     left, right = (side.repartitionById(sum(lanes), "tile").groupBy("tile") for side in (query_tiles, item_tiles))
-    return left.cogroup(right).applyInArrow(lambda some, cell: kernels.best_items(some, cell, k, tolerance), _MATCHES)
+    wanted = search.k, search.tolerance, search.digits
+    return left.cogroup(right).applyInArrow(lambda some, cell: kernels.best_items(some, cell, *wanted), _MATCHES)
 
 
 def _in_cells(items: DataFrame, cell_items: int) -> DataFrame:
@@ -73,15 +97,15 @@ def _in_cells(items: DataFrame, cell_items: int) -> DataFrame:
     return placed.select("item", "features", F.floor(F.col("place") / cell_items).cast("int").alias("cell"))
 
 
-def _router(cells: DataFrame, tolerance: float) -> Callable[[DataFrame, bool], DataFrame]:
+def _router(cells: DataFrame, search: Search) -> Callable[[DataFrame, bool], DataFrame]:
     """A function that sends queries to cells. It holds two vectors per cell."""
     summaries = cells.groupBy("cell").agg(vectors.vector_max("features"), vectors.vector_sum("features"), F.count("*"))
     _, corners, sums, sizes = map(np.array, zip(*sorted(summaries.collect())))
-    centres = sums / sizes[:, None]
+    summary, precision = (corners, sums / sizes[:, None]), (search.tolerance, search.digits)
 
     def route(queries: DataFrame, home: bool) -> DataFrame:
         schema = StructType([*queries.schema, StructField("cell", IntegerType())])
-        routed = queries.mapInArrow(lambda rows: kernels.route_queries(rows, corners, centres, home, tolerance), schema)
+        routed = queries.mapInArrow(lambda rows: kernels.route_queries(rows, summary, home, *precision), schema)
         return materialize(routed)
 
     return route
@@ -98,36 +122,33 @@ def _merged(at_home: DataFrame, elsewhere: DataFrame, k: int) -> DataFrame:
     return at_home.join(improved, "query", "left_anti").unionByName(merged)
 
 
-def best_matches(
-    queries: DataFrame,
-    items: DataFrame,
-    k: int,
-    barred: DataFrame | None = None,
-    tolerance: float = 0.0,
-    cell_items: int = CELL_ITEMS,
-) -> DataFrame:
-    """Each ``query`` with its ``k`` best ``matches`` (``item``, ``score``), ties to the smaller item.
-
-    ``barred`` query and item pairs are left out before the cut. The result is exact unless a
-    ``tolerance`` is given; a missed item then scores below ``1 + tolerance`` times the last match.
+def best_matches(queries: DataFrame, items: DataFrame, search: Search, barred: DataFrame | None = None) -> DataFrame:
+    """Each ``query`` with its best ``matches`` (``item``, ``score``), ties to the smaller item.
 
-    Where items fill several cells, a query visits its most promising cell first. Its ``k``-th
-    score there is a floor, and it then visits only the cells whose upper bound reaches that
-    floor. Both inputs should be stored tables.
+    ``barred`` query and item pairs are left out before the cut. Where items fill several cells, a
+    query visits its most promising cell first. Its last score there is a floor, and it then visits
+    only the cells whose upper bound reaches that floor. Both inputs should be stored tables.
     """
     item_count = items.count()
     if not item_count:
         return no_rows(queries.sparkSession, _MATCHES)
-    unbounded = queries.select("query", "features", F.lit(_NO_FLOOR).alias("floor"))
-    if item_count <= cell_items:
-        return _score_tiles(*[side.withColumn("cell", F.lit(0)) for side in (unbounded, items)], k, barred, tolerance)
-
-    cells = _in_cells(items, cell_items)
-    route = _router(cells, tolerance)
-    at_home = materialize(_score_tiles(route(unbounded, home=True), cells, k, barred, tolerance))
-    floors = at_home.select("query", F.get("matches.score", k - 1).alias("floor"))
-    bounded = queries.join(floors, "query").select("query", "features", "floor").fillna({"floor": _NO_FLOOR})
+    starting = queries.select("query", "features", F.lit(search.floor).alias("floor"))
+    if item_count <= search.cell_items:
+        return _score_tiles(*[side.withColumn("cell", F.lit(0)) for side in (starting, items)], search, barred)
+
+    cells = _in_cells(items, search.cell_items)
+    route = _router(cells, search)
+    at_home = materialize(_score_tiles(route(starting, home=True), cells, search, barred))
+    floors = at_home.select("query", F.get("matches.score", search.k - 1).alias("floor"))
+    bounded = queries.join(floors, "query").select("query", "features", "floor").fillna({"floor": search.floor})
     travelling = route(bounded, home=False)
     if barred is not None:
         barred = barred.join(travelling.select("query").distinct(), "query", "left_semi")
-    return _merged(at_home, _score_tiles(travelling, cells, k, barred, tolerance), k)
+    return _merged(at_home, _score_tiles(travelling, cells, search, barred), search.k)
+
+
+def one_row_each(lists: DataFrame) -> DataFrame:
+    """Rows of an id and its list as one row per entry: the id, the rank from 1, and the entry's fields."""
+    owner, entries = lists.columns
+    numbered = lists.select(owner, F.posexplode(entries).alias("index", "entry"))
+    return numbered.select(owner, F.col("index") + 1, "entry.*")

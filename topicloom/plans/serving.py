@@ -11,7 +11,7 @@ from topicloom.config import ALS, RECENCY, TAG, TFIDF, Rules
 from topicloom.day import Data, Day
 from topicloom.functions.columns import or_zero, stable_uniform
 from topicloom.functions.days import DayRange
-from topicloom.operators import picks, shelves, viewing
+from topicloom.operators import content, picks, profiles, shelves, viewing
 from topicloom.operators.evaluation import stack_models
 from topicloom.operators.layout import Lookup
 from topicloom.operators.picks import PICK_KEY
@@ -22,6 +22,7 @@ SHELF_TITLES = 5
 EXPLAINING_TITLES = 3
 TRENDING_TITLES = 50
 TRENDING_SHOWN = 10
+CONTENT_TITLES = 100
 JITTER_RANGE = (0.01, 0.10)
 
 
@@ -114,3 +115,14 @@ def trending_titles_reranked(spark: SparkSession, data: Data, as_of: date | None
     shelf = shelves.common_shelf(viewing.title_audiences(day.index.usable(day.recent_pairs)), TRENDING_TITLES)
     most_picks = day.rules.recent_tags + day.rules.further_tags
     return shelves.rerank(shelf, day.picks(RECENCY), day.index, most_picks, TRENDING_SHOWN)
+
+
+def content_title_recommend(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
+    """Each served viewer's 100 unwatched titles whose tags are most like the profile, new titles included.
+
+    ``similarity`` is the cosine between the viewer's TF-IDF scores and the weights of the title's tags.
+    """
+    day = Day(spark, data, as_of).keep_viewing()
+    user_tags = day.profile(TAG, served_only=True).withColumnRenamed("score", "weight")
+    title_tags = profiles.with_idf(day.index.only(TAG).title_topics, day.index, day.tag_weights)
+    return content.best_titles(user_tags, title_tags.withColumnRenamed("idf", "weight"), day.pairs, CONTENT_TITLES)
