@@ -24,12 +24,12 @@ def log_likelihood(transitions: np.ndarray) -> float:
 def cluster(bigrams: np.ndarray, size: int, passes: int) -> np.ndarray:
     """Each word's class, from the counts of word pairs. Word 0, the border of texts, keeps class 0 to itself.
 
-    The most frequent words start in classes of their own and all others in the last. Each pass then
-    takes every word out of its class and puts it where the likelihood gains most, until none moves.
+    All words start in one class. Each pass takes every word out of its class, the most frequent first,
+    and puts it where the likelihood gains most, until none moves. In the first pass a new class must
+    pay for its parameters, or alike words would use up the classes on their chance differences.
     """
     order = 1 + np.argsort(-bigrams[1:].sum(axis=1), kind="stable")
-    classes = np.zeros(len(bigrams), np.int64)
-    classes[order] = np.minimum(np.arange(1, len(bigrams)), size - 1)
+    classes = np.minimum(np.arange(len(bigrams)), 1)
     transitions = class_bigrams(bigrams, classes, size)
     seen = order[bigrams.any(axis=1)[order]]
 
@@ -38,7 +38,7 @@ def cluster(bigrams: np.ndarray, size: int, passes: int) -> np.ndarray:
         transitions[:, target] += sign * preceding
         transitions[target, target] += sign * doubled
 
-    for _ in range(passes):
+    for opening_cost in [size * np.log1p(bigrams.sum()), *[0] * (passes - 1)]:
         before = classes.copy()
         for word in seen:
             own, doubled = classes[word], bigrams[word, word]
@@ -46,11 +46,11 @@ def cluster(bigrams: np.ndarray, size: int, passes: int) -> np.ndarray:
             following[own] -= doubled
             preceding[own] -= doubled
             shift(own, -1)
-            gains = _gains(transitions, following, preceding, doubled)
+            gains = _gains(transitions, following, preceding, doubled) - opening_cost * ~transitions.any(axis=1)
             best = 1 + int(np.argmax(gains[1:]))
             classes[word] = best if gains[best] > gains[own] + 1e-6 else own
             shift(classes[word], 1)
-        if np.array_equal(classes, before):
+        if not opening_cost and np.array_equal(classes, before):
             break
     return classes
 
