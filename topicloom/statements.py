@@ -1,7 +1,8 @@
 """Loads the DuckDB statements that lie beside the reports and state their results independently.
 
 A file holds one SELECT over the input tables. Its ``-- uses:`` line names the other files that
-it reads from, which ``complete`` puts in front of it.
+it reads from, which ``complete`` puts in front of it. The files serve the tests of a checkout, and
+are not installed with the package.
 """
 
 from __future__ import annotations
