@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.llm.corpus import KEY, Corpus, text_or_empty
@@ -124,10 +124,12 @@ def _sample(labelled: DataFrame, settings: ToxicitySettings) -> pa.Table:
     texts = labelled.groupBy("label", "variant").agg(F.min("id").alias("id"), size)
     drawn = materialize(texts.withColumn("draw", F.xxhash64(F.lit(settings.seed), "variant")))
     fitting = drawn.where(F.col("size") <= settings.sample_bytes)
-    firsts = [fitting.where(F.col("label") == label).orderBy("draw").limit(settings.sample_texts) for label in (0, 1)]
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy("draw"))
-    chosen = firsts[0].union(firsts[1]).withColumn("so_far", so_far).where(F.col("so_far") <= settings.sample_bytes)
-    rows = labelled.join(F.broadcast(chosen.select(*KEY, "draw")), KEY).dropDuplicates(KEY)
+    chosen = []
+    for label in (0, 1):
+        firsts = fitting.where(F.col("label") == label).orderBy("draw").limit(settings.sample_texts).toArrow()
+        chosen.append(firsts.filter(np.cumsum(firsts["size"].to_numpy()) <= settings.sample_bytes))
+    keys = labelled.sparkSession.createDataFrame(pa.concat_tables(chosen).select([*KEY, "draw"]))
+    rows = labelled.join(F.broadcast(keys), KEY).dropDuplicates(KEY)
     return rows.select("label", "draw", "text").toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
 
 
