@@ -28,6 +28,8 @@ VECTORS = "id string, interactions bigint, features array<float>"
 
 _SOLVED = f"{VECTORS}, targets array<int>, moments array<double>, gram array<double>"
 _GRAM_LANES = 64
+# To keep idle cores busy, a block's worth of links is cut into at most so many.
+_FINEST_SPLIT = 32
 
 
 def _summed_gram(parts: DataFrame, count: int, factors: int) -> np.ndarray:
@@ -68,7 +70,8 @@ class Side:
     @classmethod
     def of(cls, pairs: DataFrame, own: str, other: str) -> Side:
         links = pairs.select(F.col(own).alias("id"), F.col(other).alias("other"))
-        blocks = partitions_for(pairs.sparkSession, links.count(), BLOCK_LINKS)
+        size = links.count()
+        blocks = min(partitions_for(pairs.sparkSession, size, BLOCK_LINKS), 1 + size * _FINEST_SPLIT // BLOCK_LINKS)
         chunks = links.groupBy("id").agg(lanes_for(F.count("*"), CHUNK_LINKS).alias("chunks"))
         hot = Lookup.of(chunks.where(F.col("chunks") > 1))
         rows = links.join(hot.side, "id", "left").groupBy("id", lane("other", F.col("chunks")).alias("chunk"))
