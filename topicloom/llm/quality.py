@@ -50,7 +50,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
     corpus = Corpus(docs)
     rows = corpus.rows.withColumn("host", F.xxhash64(corpus[host]))
     boilerplate = stored(corpus.spark, lambda: _boilerplate(rows, rules))
-    measured = rows.withColumn("measures", _measures(text_or_empty(), rules.repeat_window))
+    # Out of a generator, the measures are not computed again inside a filter that a caller puts on the verdict.
+    measured = rows.withColumn("measures", F.explode_outer(F.array(_measures(text_or_empty(), rules.repeat_window))))
 
     n_words, repeated = F.col("measures.n_words"), F.col("measures.n_repeat_words")
     base_failed = (n_words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * n_words)
