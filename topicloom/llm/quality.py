@@ -49,7 +49,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
     """
     corpus = Corpus(docs)
     rows = corpus.rows.withColumn("host", F.xxhash64(corpus[host]))
-    boilerplate = stored(corpus.spark, lambda: _boilerplate(rows, rules))
+    boilerplate = Lookup.of(stored(corpus.spark, lambda: _boilerplate(rows, rules)))
     # Out of a generator, the measures are not computed again inside a filter that a caller puts on the verdict.
     measured = rows.withColumn("measures", F.explode_outer(F.array(_measures(text_or_empty(), rules.repeat_window))))
 
@@ -57,7 +57,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
     base_failed = (n_words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * n_words)
     left = n_words - or_zero("cut_words")
     return corpus.restore(
-        measured.join(boilerplate, [*KEY, "host"], "left"),
+        measured.join(boilerplate.side, [*KEY, "host"], "left"),
         text=F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(_without_lines("text", "cut_lines")),
         **{name: F.col("measures")[name] for name in measured.schema["measures"].dataType.names},
         base_failed=base_failed,
