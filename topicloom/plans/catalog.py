@@ -96,7 +96,8 @@ def idf_from_viewing(
 
 def catalog_snapshot_diff(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The titles whose usable topics changed since the day before, with the viewers that this touches."""
-    before, day = Day(spark, data, as_of - timedelta(days=1)), Day(spark, data, as_of)
+    day = Day(spark, data, as_of)
+    before = Day(spark, data, day.as_of - timedelta(days=1))
     changes = catalog.title_changes(before.pairings, day.pairings)
     return changes.join(viewing.title_audiences(day.pairs), "title_id", "left").fillna({"viewers": 0})
 

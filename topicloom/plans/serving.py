@@ -38,7 +38,8 @@ def topic_change_feed(spark: SparkSession, data: Data, as_of: date | None = None
 
     A serving store applies these instead of reloading everything. A new score alone is no change.
     """
-    before, after = Day(spark, data, as_of).each_of(DayRange.ending(as_of, 2))
+    day = Day(spark, data, as_of)
+    before, after = day.each_of(DayRange.ending(day.as_of, 2))
     ranks = picks.ranks_side_by_side({"old_rank": before.picks(TFIDF), "new_rank": after.picks(TFIDF)})
     old, new = F.col("old_rank"), F.col("new_rank")
     change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("move")
