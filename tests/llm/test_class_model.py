@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD, documents, in_order, lowered, prose, rows, stored_documents, words_of
 from topicloom.llm import queries
-from topicloom.llm.class_model import ClassModel, ClassSettings, _tokens, _units
-from topicloom.llm.kernels.exchange import class_bigrams, cluster, log_likelihood
+from topicloom.llm.class_model import ClassModel, ClassSettings, _steps, _tokens, _units
+from topicloom.llm.kernels.exchange import class_bigrams, cluster, log_likelihood, move_gains
 
 KINDS = ["the a this", "cat dog fox hen", "sees likes chases", "today often"]
 
@@ -41,6 +41,39 @@ def test_after_the_exchange_no_single_move_gains():
         assert log_likelihood(class_bigrams(bigrams, moved, 5)) <= best + 1e-5
 
 
+def test_the_gain_of_each_move_is_the_change_in_likelihood():
+    draw = np.random.default_rng(0)
+    tokens, classes, bigrams = draw.zipf(1.3, 400) % 30, draw.integers(0, 4, 30), np.zeros((30, 30))
+    np.add.at(bigrams, (np.roll(tokens, 1), tokens), 1)
+    others, members = bigrams - np.diag(bigrams.diagonal()), np.eye(5)[classes]
+    transitions = class_bigrams(bigrams, classes, 5)
+    gains = move_gains(transitions, classes, np.hstack([others @ members, others.T @ members]), bigrams.diagonal())
+    for word, target in np.ndindex(30, 5):
+        moved = class_bigrams(bigrams, np.where(np.arange(30) == word, target, classes), 5)
+        assert gains[word, target] == pytest.approx(log_likelihood(moved) - log_likelihood(transitions), abs=1e-8)
+
+
+def test_thousands_of_rare_words_with_one_ending_are_placed_by_their_own_neighbours(spark):
+    nouns, verbs = ([f"{kind}{n}ing" for n in range(1500)] for kind in ("noun", "verb"))
+    texts = [f"the {noun} sleeps" for noun in nouns + ["cat"] * 3000]
+    texts += [f"we often {verb}" for verb in verbs + ["run"] * 3000]
+    model = ClassModel.train(documents(spark, list(enumerate(texts))), ClassSettings(classes=8, broadcast_words=10))
+    assert set(model.classes_of(" ".join(nouns))).isdisjoint(model.classes_of(" ".join(verbs)))
+    docs = documents(spark, [(1, "the noun7ing sleeps"), (2, "the verb7ing sleeps")])
+    (_, fluent), (_, jumbled) = rows(model.score(docs), "doc_id", "score")
+    assert fluent > jumbled + 3
+
+
+def test_the_transitions_are_those_of_the_final_classes(spark):
+    texts = [prose(n, 60, 150) for n in range(30)] + ["so so so", "", ""]
+    model = ClassModel.train(documents(spark, list(enumerate(texts))), ClassSettings(6, passes=3, clustered_words=10))
+    classes, transitions = [own for text in texts for own in [*model.classes_of(text), 0]], np.zeros((6, 6))
+    np.add.at(transitions, (np.roll(classes, 1), classes), 1)
+    known = model.classes_of(" ".join(set(" ".join(texts).split())))
+    members = np.bincount([0, *known, *model.tables.classes[len(model.tables.clustered) :]], minlength=6)
+    assert model.tables.steps == pytest.approx(_steps(transitions, members))
+
+
 class TestPlantedClasses:
     @pytest.fixture(scope="class")
     @classmethod

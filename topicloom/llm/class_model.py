@@ -1,16 +1,16 @@
 """Scores texts with a class-based bigram model: P(word | previous) = P(class | previous class) P(word | class).
 
 Tokens are the words, with A to Z in lower case, and one end token per text. Every word of the
-training texts is counted, and the counts stay in a table. Classes are assigned to *units*: each
-frequent word is a unit, and the rarer ones, which have too few neighbours to be placed alone, are
-pooled into units by their ending. Spark counts all pairs of units, a matrix of fixed size, and
-the exchange algorithm clusters it.
+training texts is counted and placed in a class by its own neighbours; counts and classes stay in a
+table. The exchange passes start from a clustering of *units*: each frequent word is a unit, and the
+others are pooled by their ending. Only a word that the training texts lack keeps its ending's class.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +23,9 @@ from topicloom.functions.columns import or_zero
 from topicloom.llm.corpus import KEY, Corpus, stored
 from topicloom.llm.kernels.exchange import class_bigrams, cluster
 from topicloom.llm.kernels.hashing import mix
-from topicloom.llm.kernels.ragged import list_array, run_offsets, sums
+from topicloom.llm.kernels.ragged import flattened, list_array, offsets_of, run_offsets, sums
 from topicloom.llm.kernels.texts import Texts, slices
+from topicloom.llm.word_classes import exchange_words
 from topicloom.sources.scratch import materialize
 
 #: Added to every word's count, and given to an unknown word.
@@ -35,15 +36,16 @@ _ENDINGS = 256
 _END = 0
 
 _COUNTED_AT_ONCE = 4_000_000
+_PAIRED_AT_ONCE = 1_500_000
 
 
 @dataclass(frozen=True)
 class ClassSettings:
     classes: int = 64
     passes: int = 8
-    #: At most so many of the most frequent words are units of their own.
+    #: At most so many of the most frequent words start from a class of their own choice, not their ending's.
     clustered_words: int = 2048
-    #: The counts of at most so many words go to every task; all others are joined. Scores do not depend on it.
+    #: At most so many words go to every task; all others are joined. Scores do not depend on it.
     broadcast_words: int = 500_000
 
 
@@ -64,17 +66,26 @@ class _Tables(NamedTuple):
     """What tasks need for scoring. Its size is bounded by the settings."""
 
     clustered: pd.Index
+    #: The class that each unit starts from, which unknown words keep.
     classes: np.ndarray
     #: log10 of P(class | previous class), divided by the smoothed count of the class.
     steps: np.ndarray
     common: pd.Index
     #: log10 of each common word's smoothed count, and last that of an unknown word.
     weights: np.ndarray
+    common_classes: np.ndarray
+
+    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's place among the common words and its class; for all others, -1 and an unknown word's class."""
+        places = self.common.get_indexer(tokens)
+        classes = self.classes[len(self.clustered) + (tokens & (_ENDINGS - 1))]
+        classes[places >= 0] = self.common_classes[places[places >= 0]]
+        return places, classes
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. ``rare_counts`` has the ``token`` and ``count`` of the words that tasks do not hold."""
+    """A trained model. ``rare_counts`` has ``token``, ``count`` and ``word_class`` of the words that tasks lack."""
 
     train_tokens: int
     distinct_tokens: int
@@ -98,29 +109,35 @@ class ClassModel:
         is_clustered = is_among_first(settings.clustered_words) | (F.col("token") == _END)
         frequent = np.sort(counts.where(is_clustered).toArrow()["token"].to_numpy())
         clustered = pd.Index(np.append(_END, frequent[frequent != _END]))
-        bigrams = _count_pairs(texts, clustered)
-        classes = cluster(bigrams, settings.classes, settings.passes)
+        classes = cluster(_count_pairs(texts, clustered), settings.classes, settings.passes)
+        train_tokens = sum(count * words for count, words in spectrum)
+        vocabulary, transitions = _place_words(texts, train_tokens, clustered, classes, settings)
 
-        words = np.append(np.ones(len(clustered)), np.zeros(_ENDINGS))
-        for ending, pooled in counts.where(~is_clustered).groupBy(F.pmod("token", F.lit(_ENDINGS))).count().collect():
-            words[len(clustered) + ending] = pooled
         # Every ending also stands for one unknown word.
-        words[len(clustered) :] += 1
-        steps = _steps(class_bigrams(bigrams, classes, settings.classes), np.bincount(classes, words, settings.classes))
+        members = np.bincount(classes[len(clustered) :], minlength=settings.classes)
+        for word_class, known in vocabulary.groupBy("word_class").count().collect():
+            members[word_class] += known
+        steps = _steps(transitions, members)
 
         is_common = is_among_first(settings.broadcast_words)
-        common = counts.where(is_common).toArrow()
+        common = vocabulary.where(is_common).toArrow()
+        common_tokens = pd.Index(common["token"].to_numpy())
         weights = np.log10(np.append(common["count"].to_numpy(), 0) + PSEUDO_COUNT)
         return cls(
-            train_tokens=sum(count * words for count, words in spectrum),
+            train_tokens=train_tokens,
             distinct_tokens=sum(words for _, words in spectrum),
-            rare_counts=counts.where(~is_common),
-            tables=_Tables(clustered, classes, steps, pd.Index(common["token"].to_numpy()), weights),
+            rare_counts=vocabulary.where(~is_common),
+            tables=_Tables(clustered, classes, steps, common_tokens, weights, common["word_class"].to_numpy()),
         )
 
     def classes_of(self, text: str) -> list[int]:
         """The class of each word of a text."""
-        return self.tables.classes[_units(_tokens(pa.array([text]))[0][:-1], self.tables.clustered)].tolist()
+        tokens = _tokens(pa.array([text]))[0][:-1]
+        places, classes = self.tables.look_up(tokens)
+        others, rare = tokens[places < 0].tolist(), {}
+        if others and self.distinct_tokens > len(self.tables.common):
+            rare = dict(self.rare_counts.where(F.col("token").isin(others)).select("token", "word_class").collect())
+        return [rare.get(token, own) for token, own in zip(tokens.tolist(), classes.tolist())]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs`` with these columns, which replace any of the same names:
@@ -145,58 +162,96 @@ class ClassModel:
         )
 
     def _sums(self, rows: DataFrame) -> DataFrame:
-        """Tasks take all words but the common ones for unknown; a join then credits those that are only rare."""
+        """Tasks take all words but the common ones for unknown; a join then corrects those that are only rare."""
         shared = rows.sparkSession.sparkContext.broadcast(tuple(self.tables))
+        steps, dtype = self.tables.steps, np.min_scalar_type(len(self.tables.steps) - 1)
 
         def sum_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tables = _Tables(*shared.value)
             for batch in slices(batches):
                 tokens, offsets = _tokens(batch["text"])
-                classes, places = tables.classes[_units(tokens, tables.clustered)], tables.common.get_indexer(tokens)
+                places, classes = tables.look_up(tokens)
                 others = np.flatnonzero(places < 0)
+                borders = np.searchsorted(others, offsets)
+                within = (others - np.repeat(offsets[:-1], np.diff(borders))).astype(np.int32)
                 yield pa.record_batch(
                     {
                         **{name: batch[name] for name in KEY},
                         "n_tokens": np.diff(offsets),
-                        "steps": sums(tables.steps[np.roll(classes, 1), classes], offsets),
+                        "classes": [own.tobytes() for own in np.split(classes.astype(dtype), offsets[1:-1])],
                         "weight": sums(tables.weights[places], offsets),
-                        "others": list_array(np.searchsorted(others, offsets), tokens[others]),
+                        "token": list_array(borders, tokens[others]),
+                        "place": list_array(borders, within),
                     }
                 )
 
-        schema = "id bigint, variant bigint, n_tokens bigint, steps double, weight double, others array<bigint>"
-        partial = materialize(rows.mapInArrow(sum_common, schema).withColumn("row", F.monotonically_increasing_id()))
+        def sum_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "classes"):
+                classes = np.frombuffer(bytearray().join(batch["classes"].to_pylist()), dtype)
+                offsets = offsets_of(batch["n_tokens"].to_numpy())
+                owner, rare = flattened(batch["rare"])
+                classes[offsets[owner] + rare.field("place").to_numpy()] = rare.field("word_class").to_numpy()
+                totals = sums(steps[np.roll(classes, 1), classes], offsets)
+                yield batch.drop_columns(["classes", "rare"]).append_column("steps", pa.array(totals))
+
+        head = "id bigint, variant bigint, n_tokens bigint"
+        schema = f"{head}, classes binary, weight double, token array<bigint>, place array<int>"
+        begun = materialize(rows.mapInArrow(sum_common, schema).withColumn("row", F.monotonically_increasing_id()))
         credits = (
-            partial.select("row", F.explode("others").alias("token"))
+            begun.select("row", F.inline(F.arrays_zip("token", "place")))
             .join(self.rare_counts, "token")
             .groupBy("row")
-            .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("credit"))
+            .agg(
+                F.collect_list(F.struct("place", "word_class")).alias("rare"),
+                F.sum(F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("credit"),
+            )
         )
-        credited = partial.withColumn("common", F.col("n_tokens") - F.size("others")).join(credits, "row", "left")
-        return credited.select(
+        credited = begun.withColumn("common", F.col("n_tokens") - F.size("place")).join(credits, "row", "left")
+        known = credited.select(
             *KEY,
             "n_tokens",
-            "steps",
-            (F.col("common") + or_zero("found")).alias("n_known"),
+            (F.col("common") + or_zero(F.array_size("rare"))).alias("n_known"),
             (F.col("weight") + or_zero("credit")).alias("weight"),
-        ).dropDuplicates(KEY)
+            "classes",
+            "rare",
+        )
+        return known.mapInArrow(sum_steps, f"{head}, n_known bigint, weight double, steps double").dropDuplicates(KEY)
+
+
+def _token_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[np.ndarray]:
+    """The tokens of whole texts, about ``length`` at a time."""
+    held = []
+    for batch in slices(batches):
+        held.append(_tokens(batch["text"])[0])
+        if sum(map(len, held)) >= length:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
+
+
+def _place_words(
+    texts: DataFrame, tokens: int, clustered: pd.Index, classes: np.ndarray, settings: ClassSettings
+) -> tuple[DataFrame, np.ndarray]:
+    """The stored vocabulary and the class transitions, after exchange passes that start from the units' classes."""
+    runs, transitions = partial(_token_runs, length=_PAIRED_AT_ONCE), None
+
+    def build() -> DataFrame:
+        nonlocal transitions
+        words, transitions = exchange_words(
+            texts, runs, tokens, lambda own: classes[_units(own, clustered)], settings.classes, settings.passes
+        )
+        return words
 
+    vocabulary = stored(texts.sparkSession, build)
+    return vocabulary, transitions
 
-def _count_tokens(texts: DataFrame) -> DataFrame:
-    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
-        tokens = np.sort(np.concatenate(held))
-        offsets = run_offsets(tokens)
-        return pa.record_batch({"token": tokens[offsets[:-1]], "count": np.diff(offsets)})
 
+def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in slices(batches):
-            held.append(_tokens(batch["text"])[0])
-            if sum(map(len, held)) >= _COUNTED_AT_ONCE:
-                yield tally(held)
-                held = []
-        if held:
-            yield tally(held)
+        for tokens in map(np.sort, _token_runs(batches, _COUNTED_AT_ONCE)):
+            offsets = run_offsets(tokens)
+            yield pa.record_batch({"token": tokens[offsets[:-1]], "count": np.diff(offsets)})
 
     return texts.mapInArrow(count, "token bigint, count bigint").groupBy("token").agg(F.sum("count").alias("count"))
 

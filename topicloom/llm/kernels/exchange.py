@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+_WORDS_AT_ONCE = 2048
+
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
@@ -66,3 +68,79 @@ def _gains(transitions: np.ndarray, following: np.ndarray, preceding: np.ndarray
     for margin, neighbours in zip(margins, (following, preceding)):
         gains -= _n_log_n(margin + neighbours.sum() + doubled) - _n_log_n(margin)
     return gains
+
+
+def best_classes(
+    transitions: np.ndarray,
+    classes: np.ndarray,
+    doubled: np.ndarray,
+    word: np.ndarray,
+    context: np.ndarray,
+    count: np.ndarray,
+) -> np.ndarray:
+    """For each word, the class where the likelihood gains most if no other word moves. Class 0 stays as it is.
+
+    ``word`` has ``count`` other words in a ``context``: the class of those that follow it, or the number
+    of classes plus the class of those that precede it. ``doubled`` tells how often each word follows itself.
+    """
+    width, best = 2 * len(transitions), classes.copy()
+    starts = range(0, len(classes), _WORDS_AT_ONCE)
+    word = word.astype(np.int64)
+    chunk = (word // _WORDS_AT_ONCE).astype(np.min_scalar_type(len(starts)))
+    ends = np.cumsum(np.bincount(chunk, minlength=len(starts)))
+    for start, pairs in zip(starts, np.split(np.argsort(chunk, kind="stable"), ends)):
+        part = slice(start, start + _WORDS_AT_ONCE)
+        own = classes[part].astype(np.int64)
+        contexts = np.bincount((word[pairs] - start) * width + context[pairs], count[pairs], len(own) * width)
+        gains = move_gains(transitions, own, contexts.reshape(-1, width), doubled[part])
+        gains[:, 0] = -np.inf
+        target = gains.argmax(axis=1)
+        best[part] = np.where((gains[np.arange(len(own)), target] > 1e-6) & (own > 0), target, own)
+    return best
+
+
+def move_gains(transitions: np.ndarray, own: np.ndarray, contexts: np.ndarray, doubled: np.ndarray) -> np.ndarray:
+    """For each word and class, what the likelihood gains if only that word moves there from its ``own`` class."""
+    size, each = len(transitions), np.arange(len(own))
+    cells = np.vstack([transitions.T, transitions])
+    word, context = np.divmod(np.flatnonzero(contexts > 0), 2 * size)
+    count = contexts[word, context].astype(np.int64)
+
+    # Most counts are one, and few of the others differ.
+    gains = (contexts == 1).astype(float) @ _growth(cells, 1)
+    more = count > 1
+    kinds, kind = np.unique(count[more] * 2 * size + context[more], return_inverse=True)
+    growths = _growth(cells[kinds % (2 * size)], kinds[:, None] // (2 * size))
+    owners, starts = np.unique(word[more], return_index=True)
+    gains[owners] += np.add.reduceat(growths[kind], starts)
+    leaving = np.bincount(word, _growth(cells[context, own[word]], -count), len(own))
+
+    # The four cells where the rows and columns of the two classes cross change from both sides at once.
+    following, preceding, diagonal = contexts[:, :size], contexts[:, size:], transitions.diagonal()
+    own_following, own_preceding = following[each, own], preceding[each, own]
+    leaving = leaving + _overlap(diagonal[own], -own_following, -own_preceding)
+    leaving += _growth(diagonal[own] - own_following - own_preceding, -doubled)
+    at, to = word[context < size], context[context < size]
+    gains[at, to] += _overlap(diagonal[to], following[at, to], preceding[at, to])
+    gains[at, to] += _overlap(transitions[own[at], to], own_preceding[at], -following[at, to])
+    at, to = word[context >= size], context[context >= size] - size
+    gains[at, to] += _overlap(transitions[to, own[at]], own_following[at], -preceding[at, to])
+    at = np.flatnonzero(doubled)
+    gains[at] += _growth(diagonal + following[at] + preceding[at], doubled[at, None])
+
+    # A word has as many neighbours before it as after it, so both margins change alike.
+    margin, totals = transitions.sum(axis=1), following.sum(axis=1) + doubled
+    kinds, kind = np.unique(totals, return_inverse=True)
+    gains -= (2 * _growth(margin, kinds[:, None]))[kind]
+    gains += (leaving - 2 * _growth(margin[own], -totals))[:, None]
+    gains[each, own] = 0
+    return gains
+
+
+def _growth(counts: np.ndarray, change: np.ndarray | int) -> np.ndarray:
+    return _n_log_n(counts + change) - _n_log_n(counts)
+
+
+def _overlap(counts: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """What two changes of a count give together beyond what each gives alone."""
+    return _growth(counts + one, other) - _growth(counts, other)
