@@ -63,6 +63,24 @@ def test_copies_and_consistent_rewrites_are_found_and_nothing_else(spark, config
     assert rows(flagged, "doc_id", "contaminated", "item_ids", "reparameterised") == in_order(expected)
 
 
+def test_values_of_another_length_and_inserted_or_dropped_words_hide_no_item(spark):
+    words, short = prose(2, 20).split(), "{} lends {} {} plums, so {} has none"
+    items = [(1, WRITTEN), (2, " ".join(words)), (3, short.format("Ada", "Bo", 5, "Ada")), (4, "tick tock " * 10)]
+    cases = [
+        (QUESTION.format("Ada", 3, "miles", "Mary Ann", "Ada", "Mary Ann", 12), [1], True),
+        (QUESTION.format("Ada", 3, "miles", "Mary Ann", "Ada", "Lou Kim", 12), [], False),
+        (" ".join([*words[:10], "inserted", *words[10:]]), [2], False),
+        (" ".join([*words[:10], *words[11:]]), [2], False),
+        (" ".join([*words[:10], prose(3, 50), *words[10:]]), [], False),
+        (short.format("Quiz: Mary Ann", "Jo", "twenty five", "Mary Ann"), [3], True),
+        (f"Weekly Quiz: {WRITTEN}", [1], False),
+        ("tick tock " * 4, [], False),
+    ]
+    docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    found = rows(flag_contamination(docs, benchmark(spark, items)), "doc_id", "item_ids", "reparameterised")
+    assert found == in_order((n, *case[1:]) for n, case in enumerate(cases))
+
+
 @pytest.mark.parametrize(("docs", "items"), [([], ITEMS), ([(1, WRITTEN)], [])])
 def test_an_empty_side_contaminates_nothing(spark, docs, items):
     flagged = flag_contamination(documents(spark, docs), benchmark(spark, items))

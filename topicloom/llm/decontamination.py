@@ -3,6 +3,9 @@
 Both sides become templates, in which such values are typed placeholders and all else is in lower
 case. Windows of the templates are joined by hash. Each alignment that this gives is then checked on
 the tokens themselves: its slots must be filled in the same pattern as the item's.
+
+A text has a template with a slot for each token, and one with a slot for each run of tokens of one
+type, in which a value may change its length. Alignments at neighbouring shifts are added up.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.columns import or_zero, sorted_set
@@ -20,6 +23,9 @@ from topicloom.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
+# The forms of a template.
+_FORMS = _BY_TOKEN, _BY_RUN = range(2)
+
 #: A run of letters, a number with its separators, or a sign that stands for a unit.
 TOKEN = r"[\p{L}\p{M}]++|[0-9](?:[0-9.,:/]*[0-9])?|[$€£¥%°]"
 
@@ -52,6 +58,8 @@ class MatchRules:
     min_literals: int = 3
     #: An alignment must cover so many tokens of an item, or all that the item's windows cover.
     min_tokens: int = 13
+    #: Parts of an item belong together if at most so many tokens were inserted or dropped from one to the next.
+    max_drift: int = 8
     #: The share of an alignment's slots that must repeat, or be new, where the item's do.
     min_consistency: float = 0.9
 
@@ -62,7 +70,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     Adds ``contaminated``, the sorted ``item_ids``, the ``matched_tokens`` of the longest match, and
     ``reparameterised``, which is true if a match has other values than its item. They replace columns
     of the same names. Case, punctuation and white space do not hide a copy. An item that is shorter
-    than a window must match as a whole.
+    than a window must match as a whole. Of a longer one, the parts on both sides of inserted or
+    dropped words count together, each if it fills a window.
 
     Null and empty texts match nothing, on either side. An item without an id contaminates, but is
     not listed. Document ids may be null or shared, and repeated rows get the same result.
@@ -111,6 +120,42 @@ def _is_slot(symbol: Column) -> Column:
     return symbol.isin(NUMBER, NAME, UNIT)
 
 
+def _continues_run(symbols: Column, place: Column) -> Column:
+    return _is_slot(symbols[place]) & symbols[place].eqNullSafe(F.get(symbols, place - 1))
+
+
+def _joined_runs(tokens: Column, symbols: Column) -> Column:
+    """The tokens, with those of each run of slots of one type joined by spaces."""
+
+    def joined(starts: Column) -> Column:
+        def run(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(starts, number + 1), F.size(tokens))
+            return F.concat_ws(" ", F.transform(F.sequence(start, end - 1), lambda place: tokens[place]))
+
+        return F.transform(starts, run)
+
+    places = F.transform(symbols, lambda _, place: place)
+    return let(F.filter(places, lambda place: ~_continues_run(symbols, place)), joined)
+
+
+def _templates(text: Column, forms: Sequence[int] = _FORMS, with_values: bool = True) -> Column:
+    """For each ``form``, the text's ``symbols`` and the ``values`` that they stand for."""
+
+    def template(form: int, tokens: Column, symbols: Column) -> Column:
+        own, values = symbols, tokens
+        if form == _BY_RUN:
+            own = F.filter(symbols, lambda _, place: ~_continues_run(symbols, place))
+            values = _joined_runs(tokens, symbols)
+        fields = [F.lit(form).alias("form"), own.alias("symbols")]
+        return F.struct(*fields, values.alias("values")) if with_values else F.struct(*fields)
+
+    def of_tokens(tokens: Column) -> Column:
+        symbols = F.transform(tokens, canonical)
+        return let(symbols, lambda symbols: F.array(*(template(form, tokens, symbols) for form in forms)))
+
+    return let(tokens_of(text), of_tokens)
+
+
 def _windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Each row once for every window of its ``symbols``, with ``start``, ``width`` and the hash ``window``."""
     places = templates.select("*", F.posexplode_outer("symbols").alias("start", "_symbol"))
@@ -118,23 +163,17 @@ def _windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
     def window(width: int) -> Column:
         # A hash skips nulls, so a window that runs past the end differs from all whole ones of its width.
         symbols = [F.get("symbols", F.col("start") + step) for step in range(width)]
-        return F.struct(F.lit(width).alias("width"), F.xxhash64(F.lit(width), *symbols).alias("window"))
+        return F.struct(F.lit(width).alias("width"), F.xxhash64("form", F.lit(width), *symbols).alias("window"))
 
     return places.select("*", F.inline(F.array(*map(window, widths)))).drop("_symbol")
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """Each item's ``values`` and template ``symbols``: as written, and in one case, in which no name shows."""
+    """Each item's templates, numbered as ``item``: as written, and in one case, in which no name shows."""
     text = text_or_empty(F.col("text").cast("string"))
     spellings = benchmark.select("item_id", F.explode(F.array(text, F.lower(text))).alias("text")).distinct()
-    return materialize(
-        spellings.select(
-            F.monotonically_increasing_id().alias("item"),
-            "item_id",
-            tokens_of(F.col("text")).alias("values"),
-            F.transform(tokens_of(F.col("text")), canonical).alias("symbols"),
-        )
-    )
+    templates = spellings.select("item_id", F.inline_outer(_templates(F.col("text"))))
+    return materialize(templates.withColumn("item", F.monotonically_increasing_id()))
 
 
 def _covered(starts: Column, width: Column) -> Column:
@@ -143,7 +182,7 @@ def _covered(starts: Column, width: Column) -> Column:
 
 
 def _alignments(rows: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
-    """Where a document has enough of an item's windows at one ``shift``, with the item's places ``covered``."""
+    """Where a document has enough of an item's windows: each ``place`` that is ``covered``, and ``at`` which."""
     own_width = F.least(F.size("symbols"), F.lit(rules.window))
     short = items.where(F.size("symbols") >= max(rules.min_literals, 1)).select(own_width).distinct()
     widths = sorted({rules.window, *(width for (width,) in short.collect())})
@@ -153,42 +192,63 @@ def _alignments(rows: DataFrame, items: DataFrame, rules: MatchRules) -> DataFra
     usable = _windows(items, widths).where(is_whole & (F.size(literals) >= rules.min_literals))
     coverable = F.size(_covered(sorted_set("start"), F.col("width")))
     needs = usable.groupBy("item", "width").agg(F.least(coverable, F.lit(rules.min_tokens)).alias("needed"))
-    index = Lookup.of(usable.select("window", "item", F.col("start").alias("item_start")).join(needs, "item"))
+    index = Lookup.of(usable.select("window", "item", "form", F.col("start").alias("item_start")).join(needs, "item"))
 
-    templates = rows.select(*KEY, F.transform(tokens_of(F.col("text")), canonical).alias("symbols"))
+    templates = rows.select(*KEY, F.inline_outer(_templates(F.col("text"), with_values=False)))
     hits = _windows(templates, widths).select(*KEY, "start", "window").join(index.side, "window")
-    return (
-        hits.groupBy(*KEY, "item", "width", "needed", (F.col("start") - F.col("item_start")).alias("shift"))
-        .agg(sorted_set("item_start").alias("starts"))
-        .withColumn("covered", _covered(F.col("starts"), F.col("width")))
-        .where(F.size("covered") >= F.col("needed"))
+    shift = (F.col("start") - F.col("item_start")).alias("shift")
+    parts = hits.groupBy(*KEY, "item", "form", "width", "needed", shift).agg(sorted_set("item_start").alias("starts"))
+    joined = _with_neighbours_joined(parts.withColumn("places", _covered(F.col("starts"), F.col("width"))), rules)
+    # A token of the document counts once, even if it fits several places of a repetitive item.
+    return joined.where(F.size(F.array_distinct("covered.at")) >= F.col("needed"))
+
+
+def _with_neighbours_joined(parts: DataFrame, rules: MatchRules) -> DataFrame:
+    """What is ``covered`` at each shift alone, and by each chain of neighbouring shifts, where longer parts prevail."""
+    shift, by_shift = F.col("shift"), Window.partitionBy(*KEY, "item").orderBy("shift")
+    marked = parts.withColumn("is_far", shift - F.lag("shift").over(by_shift) > rules.max_drift)
+    chained = marked.withColumn("chain", F.count_if("is_far").over(by_shift))
+
+    def aligned(place: Column) -> Column:
+        return F.struct(place.alias("place"), (-F.size("places")).alias("rank"), (place + shift).alias("at"))
+
+    def firsts(ranked: Column) -> Column:
+        return F.filter(ranked, lambda one, number: ~one["place"].eqNullSafe(F.get(ranked, number - 1)["place"]))
+
+    chains = chained.groupBy(*KEY, "item", "form", "needed", "chain").agg(
+        F.collect_list(F.transform("places", aligned)).alias("parts")
     )
+    whole = let(F.sort_array(F.flatten("parts")), firsts)
+    return chains.withColumn("covered", F.explode(F.array_union("parts", F.array(whole)))).drop("parts")
 
 
 def _matches(rows: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """The alignments whose templates are really equal and whose slots are consistent."""
     items = _items(benchmark)
-    alignment = F.struct("item", "shift", "covered")
+    alignment = F.struct("item", "form", "covered")
     suspects = Lookup.of(_alignments(rows, items, rules).groupBy(*KEY).agg(F.collect_list(alignment).alias("all")))
 
-    def at(tokens: Column, shift: Column | int = 0) -> Column:
-        return F.transform("covered", lambda place: F.get(tokens, place + shift))
+    def at(tokens: str) -> Column:
+        return F.transform("covered", lambda one: F.get(tokens, one["place"]))
 
-    def quoted(tokens: Column) -> Column:
+    def quoted(templates: Column) -> Column:
         def with_quote(one: Column) -> Column:
-            quote = F.transform(one["covered"], lambda place: F.get(tokens, place + one["shift"]))
-            return one.withField("quote", quote)
+            def quote(field: str) -> Column:
+                return F.transform(one["covered"], lambda own: F.get(templates[one["form"]][field], own["at"]))
+
+            return one.withField("quote", quote("values")).withField("template", quote("symbols"))
 
         return F.transform("all", with_quote)
 
-    quotes = rows.join(suspects.side, KEY).select(*KEY, F.inline(let(tokens_of(F.col("text")), quoted)))
+    quotes = rows.join(suspects.side, KEY).select(*KEY, F.inline(let(_templates(F.col("text")), quoted)))
+    ours, theirs = _fillers(at("values"), at("symbols")), _fillers(F.col("quote"), at("symbols"))
     paired = quotes.join(Lookup.of(items).side, "item").select(
         *KEY,
         "item_id",
         "covered",
-        (F.transform("quote", canonical) == at(F.col("symbols"))).alias("same_template"),
-        _fillers(F.col("quote"), at(F.col("symbols"))).alias("theirs"),
-        _fillers(at(F.col("values")), at(F.col("symbols"))).alias("ours"),
+        (F.col("template") == at("symbols")).alias("same_template"),
+        F.array_compact(let(ours, lambda ours: let(theirs, lambda theirs: _trimmed(theirs, ours)))).alias("theirs"),
+        F.array_compact(ours).alias("ours"),
     )
     agreements = F.zip_with(let(F.col("ours"), _pattern), let(F.col("theirs"), _pattern), lambda a, b: a == b)
     is_consistent = F.size(F.array_remove(agreements, False)) >= rules.min_consistency * F.size("ours")
@@ -196,8 +256,28 @@ def _matches(rows: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFr
 
 
 def _fillers(tokens: Column, symbols: Column) -> Column:
-    """The values in the slots, in order."""
-    return F.array_compact(F.zip_with(tokens, symbols, lambda token, symbol: F.when(_is_slot(symbol), F.lower(token))))
+    """The value in each slot, and null at all other places."""
+    return F.zip_with(tokens, symbols, lambda token, symbol: F.when(_is_slot(symbol), F.lower(token)))
+
+
+def _trimmed(theirs: Column, ours: Column) -> Column:
+    """A quote's fillers, without what the text around it adds to a run at either end.
+
+    Such a run is taken for the value expected there if their innermost words agree: the value that
+    the quote has for the same one of the item's further in, or else the item's own.
+    """
+    last = F.size(theirs) - 1
+
+    def trimmed(value: Column, place: Column) -> Column:
+        inner = F.filter(theirs, lambda _, other: (other > 0) & (other < last) & (ours[other] == ours[place]))
+        expected = F.coalesce(F.get(inner, 0), ours[place])
+
+        def agrees(side: int) -> Column:
+            return F.substring_index(value, " ", side) == F.substring_index(expected, " ", side)
+
+        return F.when((place == 0) & agrees(-1) | (place == last) & agrees(1), expected).otherwise(value)
+
+    return F.transform(theirs, trimmed)
 
 
 def _pattern(values: Column) -> Column:
