@@ -42,7 +42,8 @@ CASES = [
     ("which quokka outruns 12 wombats", [3], True),
     ("which quokka outruns 12", None, False),
     (prose(1, 20), [], False),
-    ("1 2 3 4 5 6 7 8 9 10 11 12 13 14 15", None, False),
+    ("1 2 3 4 5 6 7 8 9 10 11 12 13 14 15", [6], False),
+    ("21 22 23 24 25 26 27 28 29 30 31 32 33 34 35", None, False),
 ]
 
 
@@ -81,6 +82,22 @@ def test_values_of_another_length_and_inserted_or_dropped_words_hide_no_item(spa
     assert found == in_order((n, *case[1:]) for n, case in enumerate(cases))
 
 
+def test_items_with_few_plain_words_are_found_by_their_own_values(spark):
+    numbers = [str(number) for number in range(100, 130)]
+    items = [(1, "What is 17 * 23?"), (2, "小明有几个苹果，请回答？"), (3, f"{prose(4, 10)} {' '.join(numbers)}")]
+    cases = [
+        ("so WHAT is 17*23, then", [1]),
+        ("What is 18 * 24?", []),
+        ("题目：小明有几个苹果，请回答？", [2]),
+        ("请回答？", []),
+        (" ".join(numbers[10:23]), [3]),
+        (" ".join(numbers[10:22]), []),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    found = rows(flag_contamination(docs, benchmark(spark, items)), "doc_id", "item_ids", "reparameterised")
+    assert found == in_order((n, held, False) for n, (_, held) in enumerate(cases))
+
+
 @pytest.mark.parametrize(("docs", "items"), [([], ITEMS), ([(1, WRITTEN)], [])])
 def test_an_empty_side_contaminates_nothing(spark, docs, items):
     flagged = flag_contamination(documents(spark, docs), benchmark(spark, items))

@@ -5,7 +5,8 @@ case. Windows of the templates are joined by hash. Each alignment that this give
 the tokens themselves: its slots must be filled in the same pattern as the item's.
 
 A text has a template with a slot for each token, and one with a slot for each run of tokens of one
-type, in which a value may change its length. Alignments at neighbouring shifts are added up.
+type, in which a value may change its length. Alignments at neighbouring shifts are added up. An item with
+too few other words around its values is also looked for by its tokens themselves, in lower case.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.columns import or_zero, sorted_set
 from topicloom.llm.corpus import KEY, Corpus, let, stored, text_or_empty
-from topicloom.operators.layout import Lookup
+from topicloom.operators.layout import Lookup, with_key_in
 from topicloom.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # The forms of a template.
-_FORMS = _BY_TOKEN, _BY_RUN = range(2)
+_FORMS = _BY_TOKEN, _BY_RUN, _VERBATIM = range(3)
 
 #: A run of letters, a number with its separators, or a sign that stands for a unit.
 TOKEN = r"[\p{L}\p{M}]++|[0-9](?:[0-9.,:/]*[0-9])?|[$€£¥%°]"
@@ -54,7 +55,7 @@ OPENERS = """
 @dataclass(frozen=True)
 class MatchRules:
     window: int = 8
-    #: Windows with fewer words that are no slots would match any table of names and numbers.
+    #: Windows with fewer words that are no slots would match any table of names and numbers, so their values count.
     min_literals: int = 3
     #: An alignment must cover so many tokens of an item, or all that the item's windows cover.
     min_tokens: int = 13
@@ -71,10 +72,11 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     ``reparameterised``, which is true if a match has other values than its item. They replace columns
     of the same names. Case, punctuation and white space do not hide a copy. An item that is shorter
     than a window must match as a whole. Of a longer one, the parts on both sides of inserted or
-    dropped words count together, each if it fills a window.
+    dropped words count together, each if it fills a window. An item or a stretch of one that is nearly
+    all numbers, names and units, or has only a token or two, matches with its own values only.
 
-    Null and empty texts match nothing, on either side. An item without an id contaminates, but is
-    not listed. Document ids may be null or shared, and repeated rows get the same result.
+    Texts that are null or have no token match nothing, on either side. An item without an id contaminates,
+    but is not listed. Document ids may be null or shared, and repeated rows get the same result.
     """
     corpus = Corpus(docs)
 
@@ -146,6 +148,8 @@ def _templates(text: Column, forms: Sequence[int] = _FORMS, with_values: bool =
         if form == _BY_RUN:
             own = F.filter(symbols, lambda _, place: ~_continues_run(symbols, place))
             values = _joined_runs(tokens, symbols)
+        elif form == _VERBATIM:
+            own = F.transform(tokens, lambda token: F.lower(token))
         fields = [F.lit(form).alias("form"), own.alias("symbols")]
         return F.struct(*fields, values.alias("values")) if with_values else F.struct(*fields)
 
@@ -172,7 +176,8 @@ def _items(benchmark: DataFrame) -> DataFrame:
     """Each item's templates, numbered as ``item``: as written, and in one case, in which no name shows."""
     text = text_or_empty(F.col("text").cast("string"))
     spellings = benchmark.select("item_id", F.explode(F.array(text, F.lower(text))).alias("text")).distinct()
-    templates = spellings.select("item_id", F.inline_outer(_templates(F.col("text"))))
+    spelling = F.xxhash64("text").alias("spelling")
+    templates = spellings.select("item_id", spelling, F.inline_outer(_templates(F.col("text"))))
     return materialize(templates.withColumn("item", F.monotonically_increasing_id()))
 
 
@@ -184,17 +189,22 @@ def _covered(starts: Column, width: Column) -> Column:
 def _alignments(rows: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
     """Where a document has enough of an item's windows: each ``place`` that is ``covered``, and ``at`` which."""
     own_width = F.least(F.size("symbols"), F.lit(rules.window))
-    short = items.where(F.size("symbols") >= max(rules.min_literals, 1)).select(own_width).distinct()
-    widths = sorted({rules.window, *(width for (width,) in short.collect())})
-
     literals = F.filter(F.slice("symbols", F.col("start") + 1, F.col("width")), lambda symbol: ~_is_slot(symbol))
     is_whole = (F.col("width") == own_width) & (F.col("start") + F.col("width") <= F.size("symbols"))
-    usable = _windows(items, widths).where(is_whole & (F.size(literals) >= rules.min_literals))
+    windows = _windows(items, range(1, rules.window + 1)).where(is_whole)
+    is_telling, form = F.size(literals) >= rules.min_literals, F.col("form")
+    sparse = windows.where((form == _BY_TOKEN) & ~is_telling)
+    verbatim = with_key_in(windows.where(form == _VERBATIM), sparse, "spelling")
+    usable = windows.where((form != _VERBATIM) & is_telling).unionByName(verbatim)
+    usable = materialize(usable.select("window", "item", "form", "start", "width"))
+    shapes = [(_BY_TOKEN, rules.window), *usable.select("form", "width").distinct().collect()]
+    forms, widths = (sorted(set(values)) for values in zip(*shapes))
+
     coverable = F.size(_covered(sorted_set("start"), F.col("width")))
     needs = usable.groupBy("item", "width").agg(F.least(coverable, F.lit(rules.min_tokens)).alias("needed"))
     index = Lookup.of(usable.select("window", "item", "form", F.col("start").alias("item_start")).join(needs, "item"))
 
-    templates = rows.select(*KEY, F.inline_outer(_templates(F.col("text"), with_values=False)))
+    templates = rows.select(*KEY, F.inline_outer(_templates(F.col("text"), forms, with_values=False)))
     hits = _windows(templates, widths).select(*KEY, "start", "window").join(index.side, "window")
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     parts = hits.groupBy(*KEY, "item", "form", "width", "needed", shift).agg(sorted_set("item_start").alias("starts"))
