@@ -38,15 +38,22 @@ def measures(text: str | None) -> tuple:
 
 
 def brute_force(docs: list[Doc], hosts: list, rules: QualityRules) -> list[tuple]:
-    texts = defaultdict(set)
+    texts, as_long = defaultdict(set), defaultdict(set)
     for (_, text), host in zip(docs, hosts):
         for line in lines_of(text):
             texts[host].add(text)
             texts[host, normalised(line)].add(text)
+            if len(words_of(line)) >= rules.long_line_words:
+                as_long[host, normalised(line)].add(text)
     results = []
     for (doc_id, text), host in zip(docs, hosts):
         limit, own = max(rules.max_line_documents, rules.max_line_share * len(texts[host])), measures(text)
-        cut = [len(words_of(line)) for line in lines_of(text) if len(texts[host, normalised(line)]) > limit]
+        cut = [
+            len(words_of(line))
+            for line in lines_of(text)
+            if len(texts[host, normalised(line)]) > limit
+            or len(as_long[host, normalised(line)]) > rules.max_long_line_documents
+        ]
         kept = not own[-1] and own[0] - sum(cut) >= max(10, rules.min_kept_percent * own[0] / 100)
         results.append((doc_id, *own, len(cut), sum(cut), kept))
     return in_order(results)
@@ -73,6 +80,14 @@ def test_a_line_goes_only_from_the_host_where_it_is_common_and_copies_count_once
     assert found == in_order([*stripped, (3, "too few words", False), *((*doc, True) for doc in copies)])
 
 
+def test_a_large_host_spares_short_lines_by_their_share_but_not_long_ones(spark):
+    footer = prose(9000, 8)
+    endings = [footer] * 11 + ["thank you all"] * 11 + [prose(9001, 8)] * 10 + [""] * 2968
+    docs = [(n, f"{prose(n, 12 if n else 5)}\n{ending}") for n, ending in enumerate(endings)]
+    found = apply_quality_rules(documents(spark, docs)).where("n_boilerplate_lines > 0")
+    assert rows(found, "doc_id", "n_boilerplate_words", "kept") == in_order((n, 8, n > 0) for n in range(11))
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows(apply_quality_rules(documents(spark, []))) == []
 

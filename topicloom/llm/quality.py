@@ -18,7 +18,11 @@ SYMBOLS = r"[#*$%&|<>]"
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A line is boilerplate on a host if its documents there exceed both the count and the share."""
+    """A line is boilerplate on a host if its documents there exceed both the count and the share.
+
+    The share spares short lines, which repeat by chance on a large host. A long line is spared by it
+    only up to ``max_long_line_documents``, however large the host is.
+    """
 
     max_line_documents: int = 10
     max_line_share: float = 0.005
@@ -27,6 +31,9 @@ class QualityRules:
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
+    #: A line is long in the documents where it has at least so many words.
+    long_line_words: int = 4
+    max_long_line_documents: int = 10
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -78,13 +85,18 @@ def _boilerplate(rows: DataFrame, rules: QualityRules) -> DataFrame:
         )
     )
 
-    texts = F.count_distinct("variant")
-    hosts = Lookup.of(lines.groupBy("host").agg(texts.alias("on_host")))
-    counts = lines.groupBy("host", "line").agg(texts.alias("with_line"))
+    hosts = Lookup.of(lines.groupBy("host").agg(F.count_distinct("variant").alias("on_host")))
+    counts = (
+        lines.groupBy("host", "line", "variant")
+        .agg((F.max("words") >= rules.long_line_words).alias("is_long"))
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("with_line"), F.count_if("is_long").alias("with_long_line"))
+    )
+    is_over_share = F.col("with_line") > rules.max_line_share * F.col("on_host")
     frequent = Lookup.of(
         counts.where(F.col("with_line") > rules.max_line_documents)
         .join(hosts.side, "host")
-        .where(F.col("with_line") > rules.max_line_share * F.col("on_host"))
+        .where(is_over_share | (F.col("with_long_line") > rules.max_long_line_documents))
         .select("host", "line")
     )
     found = lines.join(frequent.side, ["host", "line"], "left_semi").distinct()
