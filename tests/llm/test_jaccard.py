@@ -27,18 +27,22 @@ def is_similar(a: set, b: set, percent: int) -> bool:
 
 def brute_force(docs: list[Doc], width: int, percent: int) -> list[tuple]:
     sets, group = [shingles(text, width) for _, text in docs], list(range(len(docs)))
+    links = [0] * len(docs)
     for a, b in combinations(range(len(docs)), 2):
-        if group[a] != group[b] and is_similar(sets[a], sets[b], percent):
-            group = [group[a] if own == group[b] else own for own in group]
+        if is_similar(sets[a], sets[b], percent):
+            links[a], links[b] = links[a] + 1, links[b] + 1
+            if group[a] != group[b]:
+                group = [group[a] if own == group[b] else own for own in group]
     firsts = {}
     for doc_id, own in sorted((doc[0], own) for doc, own in zip(docs, group) if doc[0] is not None):
         firsts.setdefault(own, doc_id)
-    return in_order((doc[0], len(own_set), firsts.get(own)) for doc, own_set, own in zip(docs, sets, group))
+    return in_order((doc[0], len(sets[n]), firsts.get(group[n]), links[n]) for n, doc in enumerate(docs))
 
 
 def grouped(spark, docs: list[Doc], width: int, percent: int) -> list[tuple]:
     frame = documents(spark, docs).withColumn("component_id", F.lit("old"))
-    return rows(jaccard.group_near_duplicates(frame, width, percent / 100), "doc_id", "n_shingles", "component_id")
+    found = jaccard.group_near_duplicates(frame, width, percent / 100)
+    return rows(found, "doc_id", "n_shingles", "component_id", "n_links")
 
 
 def borderline_texts() -> list[str]:
@@ -85,6 +89,13 @@ def test_odd_rows_a_chain_and_a_large_group_of_near_copies(spark):
     assert grouped(spark, docs, 5, 80) == brute_force(docs, 5, 80)
 
 
+def test_links_within_a_group_are_counted_with_their_copies(spark):
+    first, middle, last = (" ".join(f"w{n}" for n in range(start, start + 20)) for start in (0, 2, 4))
+    docs = [(1, first), (2, first), (3, middle), (4, last), (5, "alone"), (6, None)]
+    expected = [(1, 20, 1, 2), (2, 20, 1, 2), (3, 20, 1, 3), (4, 20, 1, 1), (5, 1, 5, 0), (6, 0, 6, 0)]
+    assert grouped(spark, docs, 1, 80) == expected
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(0, 200)
     docs = [(None, text), (7, text), *[(5, edited(text, 0, 1))] * 2, (8, None), (9, None), (9, "other")]

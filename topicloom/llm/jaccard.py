@@ -5,8 +5,9 @@
    blocks, so they meet under one of their rarest; the commonest, which boilerplate fills, are not needed.
 3. Nodes that meet are tested on the Hamming distance of their sketches, and then on their sets.
 
-Only groups are wanted, so nodes that are already connected are not compared. Every node is first
+To find the groups, nodes that are already connected need not be compared. Every node is first
 tried against one leader per block, which settles a large group of near copies in linear work.
+No link leaves a group, so links are then counted by comparing all nodes of each group, in tiles.
 """
 
 from __future__ import annotations
@@ -26,13 +27,14 @@ from topicloom.llm.fingerprints import Occurrences, repeated_fingerprints
 from topicloom.llm.kernels.hashing import mix
 from topicloom.llm.kernels.parity import (
     SKETCH_WORDS,
+    Sets,
     folded_sketches,
     hamming_margins,
     shingle_sets,
     size_bands,
     sketch_blocks,
 )
-from topicloom.llm.kernels.ragged import list_array, run_offsets
+from topicloom.llm.kernels.ragged import list_array, owners, run_offsets
 from topicloom.llm.kernels.texts import slices
 from topicloom.operators.graphs import connected_components
 from topicloom.operators.layout import with_key_in
@@ -45,14 +47,17 @@ TILE = 1024
 CLOSEST_FIRST = 4
 
 _ROWS_PER_BUCKET = 20_000
+_SHINGLES_PER_LANE = 500_000
+_SHINGLES_AT_ONCE = 2048
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Every row of ``docs`` with ``n_shingles`` and ``component_id``, which replace columns of those names.
+    """Every row of ``docs`` with ``n_shingles``, ``component_id`` and ``n_links``, which replace columns so named.
 
     A document's set holds its distinct runs of ``shingle`` words, with A to Z in lower case; fewer
     words form one shingle. Two documents are linked if their Jaccard similarity is at least
-    ``threshold``, and ``component_id`` is the smallest ``doc_id`` that links lead to.
+    ``threshold``, and ``component_id`` is the smallest ``doc_id`` that links lead to. ``n_links`` is
+    the number of other rows that a row is linked with, exact copies and repeated rows included.
 
     A text that is null or has no words has an empty set and is linked with nothing. Ids may be null
     or shared; a component without any id has a null ``component_id``. Repeated rows get the same
@@ -60,9 +65,10 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float =
     """
     corpus = Corpus(docs)
     return corpus.restore(
-        _with_first_of_group(corpus.rows, _groups(corpus, shingle, threshold)),
+        _with_first_of_group(corpus.rows, _groups(corpus, shingle, threshold, count_links=True)),
         n_shingles=or_zero("size"),
         component_id=F.nullif(F.col("first.id"), F.lit(NO_ID)),
+        n_links=or_zero("links"),
     )
 
 
@@ -90,8 +96,11 @@ def _with_first_of_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("first", F.coalesce("first", F.struct(*KEY)))
 
 
-def _groups(corpus: Corpus, shingle: int, threshold: float) -> DataFrame:
-    """Each distinct text's ``digest`` and set ``size``, its ``own`` first document and its group's ``first``."""
+def _groups(corpus: Corpus, shingle: int, threshold: float, count_links: bool = False) -> DataFrame:
+    """Each distinct text's ``digest`` and set ``size``, its ``own`` first document and its group's ``first``.
+
+    With ``count_links``, also the number of ``links`` of each row that has the text.
+    """
     if shingle < 1 or not 0.01 <= threshold <= 1:
         raise ValueError("a shingle needs at least one word, and the threshold must lie between 0.01 and 1")
     exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
@@ -102,13 +111,20 @@ def _groups(corpus: Corpus, shingle: int, threshold: float) -> DataFrame:
 
     def build() -> DataFrame:
         texts = corpus.rows.where(_has_words()).groupBy(_digest().alias("digest"))
-        texts = texts.agg(F.min(F.struct(*KEY)).alias("own"), F.first("text").alias("text"))
+        texts = texts.agg(
+            F.min(F.struct(*KEY)).alias("own"), F.first("text").alias("text"), F.count("*").alias("copies")
+        )
         sized = texts.mapInArrow(with_sizes, f"{texts.schema.toDDL()}, size bigint")
         nodes = materialize(sized.withColumn("node", F.monotonically_increasing_id()))
         components = _components(nodes, shingle, exact_threshold)
         labelled = materialize(_labelled(nodes.drop("text"), components))
         firsts = materialize(labelled.groupBy("component").agg(F.min("own").alias("first")))
-        return labelled.join(firsts, "component").select("digest", "size", "own", "first")
+        groups, columns = labelled.join(firsts, "component"), ["digest", "size", "own", "first"]
+        if not count_links:
+            return groups.select(*columns)
+        near = materialize(_near_rows(nodes, labelled, shingle, exact_threshold))
+        links = or_zero("near") + F.col("copies") - 1
+        return groups.join(near, "node", "left").select(*columns, links.alias("links"))
 
     return stored(corpus.spark, build)
 
@@ -261,3 +277,51 @@ def _compare_tiles(bucket: pa.Table, threshold: Fraction, limit: int | None) ->
             row, place = np.nonzero(np.take_along_axis(margins, closest, axis=1) >= 0)
             found.append((node[left[row]], node[right[closest[row, place]]], partners[row] > closest.shape[1]))
     return pa.table(list(map(np.concatenate, zip(*found))), names=["node", "partner", "has_more"])
+
+
+def _near_rows(nodes: DataFrame, labelled: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
+    """For each ``node`` of a group, how many rows with other texts are ``near`` it. No pair becomes a row."""
+    lanes = F.greatest(lanes_for(F.count("*"), TILE), lanes_for(F.sum("size"), _SHINGLES_PER_LANE))
+    sizes = labelled.groupBy("component").agg(F.count("*").alias("nodes"), lanes.alias("lanes"))
+    groups = materialize(sizes.where(F.col("nodes") > 1))
+    members = materialize(labelled.join(groups, "component").select("node", "component", "copies", "size", "lanes"))
+    texts = with_key_in(nodes.select("node", "text"), members, "node").join(members, "node")
+    dealt = texts.select("*", lane("node", F.col("lanes")).alias("own"), each_lane(F.col("lanes")).alias("other"))
+    tiles = dealt.withColumns({"row": F.least("own", "other"), "column": F.greatest("own", "other")})
+    buckets = buckets_for(nodes.sparkSession, total(members, F.col("size") * F.col("lanes")), 2 * _SHINGLES_PER_LANE)
+    counts = each_bucket(
+        tiles.withColumn("bucket", lane(F.struct("component", "row", "column"), buckets)),
+        buckets,
+        lambda bucket: _count_in_tiles(bucket, shingle, threshold),
+        "node bigint, near bigint",
+    )
+    return counts.groupBy("node").agg(F.sum("near").alias("near"))
+
+
+def _count_in_tiles(bucket: pa.Table, shingle: int, threshold: Fraction) -> pa.Table:
+    bucket = bucket.sort_by([(name, "ascending") for name in ("component", "row", "column", "own")])
+    component, row, column, own = (bucket[name].to_numpy() for name in ("component", "row", "column", "own"))
+    texts, copies, near = bucket["text"].combine_chunks(), bucket["copies"].to_numpy(), np.zeros(len(bucket), np.int64)
+    for start, end in pairwise(run_offsets(component, row, column).tolist()):
+        tile, sets = slice(start, end), shingle_sets(texts[start:end], shingle)
+        left, right = np.flatnonzero(own[tile] == row[tile]), np.flatnonzero(own[tile] == column[tile])
+        shared = _shared_shingles(sets, left, right)
+        union = sets.sizes()[left, None] + sets.sizes()[right] - shared
+        is_linked = (shared * threshold.denominator >= union * threshold.numerator) & (left[:, None] != right)
+        near[start + left] = is_linked @ copies[start + right]
+        near[start + right] = copies[start + left] @ is_linked
+    return pa.table({"node": bucket["node"], "near": near})
+
+
+def _shared_shingles(sets: Sets, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set on the left shares with each other one on the right, as products of 0/1 matrices."""
+    order = np.argsort(sets.hashes)
+    holders = np.diff(run_offsets(sets.hashes[order]))
+    owner, number = owners(sets.sizes())[order][np.repeat(holders > 1, holders)], owners(holders[holders > 1])
+    shared = np.zeros((len(left), len(right)), np.int64)
+    for start, end in pairwise(run_offsets(number // _SHINGLES_AT_ONCE)):
+        places = number[start:end] - number[start]
+        holds = np.zeros((len(sets.sizes()), places[-1] + 1), np.float32)
+        holds[owner[start:end], places] = 1
+        shared += (holds[left] @ holds[right].T).astype(np.int64)
+    return shared

@@ -99,7 +99,7 @@ def class_model_scores(spark: SparkSession, data: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data: str) -> DataFrame:
-    """Each document's group under links of at least 0.9 Jaccard similarity between three-word shingles."""
+    """Each document's group and number of links, at 0.9 or more Jaccard similarity between three-word shingles."""
     return group_near_duplicates(_documents(spark, data), shingle=3, threshold=0.9).drop("text")
 
 
