@@ -171,6 +171,19 @@ class TestPlantedTastes:
         assert found.keys() == expected.keys()
         assert all(np.allclose(found[name], expected[name], atol=1e-5) for name in expected)
 
+    def test_a_grid_is_laid_out_once_and_gives_the_same_vectors(self, monkeypatch, model, interactions):
+        lay_out, calls = least_squares.Sides.of, []
+        monkeypatch.setattr(least_squares.Sides, "of", lambda rows: calls.append(rows) or lay_out(rows))
+        models = factors.train_each(interactions, [AlsSettings(factors=2, iterations=1), self.SETTINGS])
+        expected, found = vectors_of(model.users), vectors_of(models[self.SETTINGS].users)
+        assert len(calls) == 1 and all(np.allclose(found[name], expected[name], atol=1e-6) for name in expected)
+
+    def test_a_step_sends_one_packet_between_two_blocks(self, monkeypatch, model, interactions):
+        monkeypatch.setattr(least_squares, "partitions_for", lambda *_: 3)
+        monkeypatch.setattr(least_squares, "BLOCK_LINKS", 300)
+        held = least_squares.Sides.of(interactions).users.holding(model.users, self.SETTINGS.factors)
+        assert tuples(held.packets(3), "origin", "block") == list(product(range(3), repeat=2))
+
     def test_further_iterations_from_earlier_titles_lower_the_loss(self, model, interactions, pairs):
         further = factors.train(interactions, replace(self.SETTINGS, iterations=1), model.titles)
         assert loss(further, pairs, self.SETTINGS) < loss(model, pairs, self.SETTINGS)
