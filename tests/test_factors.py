@@ -16,6 +16,7 @@ from topicloom import AlsSettings
 from topicloom.day import Day
 from topicloom.functions import kernels
 from topicloom.functions.item_tree import ItemTree
+from topicloom.functions.shortlists import Shortlists
 from topicloom.jobs.model_store import load_model, save_model
 from topicloom.operators import factors, least_squares, nearest
 from topicloom.operators.layout import BROADCAST_LIMIT_SETTING
@@ -108,6 +109,17 @@ def test_the_work_per_query_hardly_grows_with_sixteen_times_the_items(tolerance)
     assert large.products < 2 * small.products < 0.4 * 100 * 4000
 
 
+def test_few_of_the_scored_directions_are_ranked(monkeypatch):
+    draw, offer, offered = np.random.default_rng(2), Shortlists.offer, []
+    monkeypatch.setattr(Shortlists, "offer", lambda own, *pairs: offered.append(len(pairs[0])) or offer(own, *pairs))
+    mixes = draw.random((6000, 40)) ** 6
+    units = mixes / np.linalg.norm(mixes, axis=1, keepdims=True)
+    tree = ItemTree(units)
+    ((_, item, _),) = tree.best(units[:200], np.full(200, -np.inf), np.arange(200) * 6001, 10, 0)
+    assert item.tolist() == np.argsort(-units[:200] @ units.T)[:, 1:11].ravel().tolist()
+    assert sum(offered) < tree.products / 20
+
+
 def test_solved_vectors_are_optimal_also_for_an_id_that_is_split(spark, monkeypatch):
     monkeypatch.setattr(least_squares, "CHUNK_LINKS", 8)
     draw, settings = np.random.default_rng(5), AlsSettings(factors=6)

@@ -14,13 +14,13 @@ from itertools import pairwise
 import numpy as np
 from pyspark import cloudpickle
 
+from topicloom.functions.shortlists import Shortlists
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: The items of a leaf, and the children of any other node.
 FAN_OUT = 16
 
-_LEAVES_AT_ONCE = 1 << 16
-
 
 def ceilings(products: np.ndarray, digits: int) -> np.ndarray:
     """Products with corners as bounds that no rounding puts below a score."""
@@ -54,6 +54,8 @@ class ItemTree:
         self.levels = [vectors[self.order]]
         while len(self.levels[-1]) > FAN_OUT:
             self.levels.append(np.maximum.reduceat(self.levels[-1], np.arange(0, len(self.levels[-1]), FAN_OUT)))
+        #: The items of each leaf. The last leaf is filled up.
+        self.leaves = np.pad(self.order, (0, -self.size % FAN_OUT)).reshape(-1, FAN_OUT)
         #: The dot products taken so far, with items and with corners.
         self.products = 0
 
@@ -63,33 +65,56 @@ class ItemTree:
         """Query numbers, item numbers and scores of each query's ``k`` best at or above its floor, in order.
 
         ``barred`` holds ``query * size + item``. The most promising leaves raise each query's floor, and
-        only nodes that can reach ``1 + tolerance`` times that are opened. No leaf is scored twice.
+        only nodes that can reach ``1 + tolerance`` times that are opened. No leaf is scored twice. Floors
+        go on rising with what is found, and only products that reach them are rounded and ranked.
         """
-        first_query, first_leaf = self._promising_leaves(queries, 2 * k // FAN_OUT + 4)
-        first = self._scores(queries, first_query, first_leaf, barred)
-        floors = np.maximum(floors, np.partition(first[2].reshape(len(queries), -1), -k, axis=1)[:, -k])
-        first = [column[first[2] >= floors[first[0]]] for column in first]
-
-        query, leaf = self._leaves_reaching(queries, floors * (1 + tolerance))
-        is_new = ~np.isin(query * self.size + leaf, first_query * self.size + first_leaf, assume_unique=True)
-        query, leaf = query[is_new], leaf[is_new]
-        for start, end in pairwise(sorted({0, *query[::_LEAVES_AT_ONCE], len(queries)})):
-            early, late = (slice(*np.searchsorted(owner, [start, end])) for owner in (first[0], query))
-            further = self._scores(queries, query[late], leaf[late], barred)
-            owner, item, score = (np.concatenate([a[early], b]) for a, b in zip(first, further))
-            kept = np.flatnonzero((score >= floors[owner]) & (score > -np.inf))
-            kept = kept[np.lexsort((item[kept], -score[kept], owner[kept]))]
-            kept = kept[np.arange(len(kept)) - np.searchsorted(owner[kept], owner[kept]) < k]
-            yield owner[kept], item[kept], score[kept]
+        found, width = Shortlists(floors, barred, k, self.size, self.digits), 2 * k // FAN_OUT + 4
+        query, leaf = self._promising_leaves(queries, width)
+        products = self._open(self.levels[0], queries, query, leaf)
+        products[found.is_barred(query[:, None], self.leaves[leaf])] = -np.inf
+        last = np.partition(products.reshape(len(queries), -1), -k, axis=1)[:, -k]
+        found.floors = np.maximum(floors, found.rounded(last))
+        worthwhile, scored = np.maximum(found.floors * (1 + tolerance), 0), leaf.reshape(len(queries), -1)
+        self._offer(found, query, leaf, products)
+
+        def descend(height: int, node: int, query: np.ndarray) -> None:
+            corners, own = self.levels[height][node * FAN_OUT : (node + 1) * FAN_OUT], queries.take(query, axis=0)
+            self.products += len(query) * len(corners)
+            reaches = ceilings(corners @ own.T, self.digits) >= np.maximum(worthwhile[query], found.floors[query])
+            if height > 1:
+                for child in np.flatnonzero(reaches.any(axis=1)).tolist():
+                    descend(height - 1, node * FAN_OUT + child, query[reaches[child]])
+                return
+            earlier = scored.take(query, axis=0).ravel() - node * FAN_OUT
+            here = np.flatnonzero((earlier >= 0) & (earlier < FAN_OUT))
+            reaches[earlier[here], here // scored.shape[1]] = False
+            child, row = np.divmod(np.flatnonzero(reaches), len(query))
+            leaf = node * FAN_OUT + child
+            self._offer(found, query[row], leaf, self._open_in_order(self.levels[0], own, row, leaf))
+
+        if len(self.levels) > 1:
+            descend(len(self.levels) - 1, 0, np.arange(len(queries)))
+        yield found.best()
+
+    def _offer(self, found: Shortlists, query: np.ndarray, leaf: np.ndarray, products: np.ndarray) -> None:
+        least = np.maximum(found.least(query), 0)
+        pair, child = np.divmod(np.flatnonzero(products >= least[:, None]), FAN_OUT)
+        order = np.argsort(query[pair], kind="stable")
+        pair, child = pair[order], child[order]
+        found.offer(query[pair], self.leaves[leaf[pair], child], products[pair, child])
 
     def _open(self, level: np.ndarray, queries: np.ndarray, query: np.ndarray, node: np.ndarray) -> np.ndarray:
         """For each query and node, the products with the node's children; minus infinity where it has none."""
-        products, order = np.full((len(query), FAN_OUT), -np.inf), np.argsort(node)
-        nodes, starts = np.unique(node[order], return_index=True)
-        for own, pairs in zip(nodes.tolist(), np.split(order, starts[1:])):
+        products, order = np.empty((len(query), FAN_OUT)), np.argsort(node)
+        products[order] = self._open_in_order(level, queries, query[order], node[order])
+        return products
+
+    def _open_in_order(self, level: np.ndarray, queries: np.ndarray, query: np.ndarray, node: np.ndarray) -> np.ndarray:
+        products, starts = np.full((len(query), FAN_OUT), -np.inf), np.flatnonzero(np.diff(node, prepend=-1))
+        for own, (start, end) in zip(node[starts].tolist(), pairwise([*starts.tolist(), len(node)])):
             children = level[own * FAN_OUT : (own + 1) * FAN_OUT]
-            products[pairs, : len(children)] = queries.take(query[pairs], axis=0) @ children.T
-            self.products += len(pairs) * len(children)
+            np.matmul(queries.take(query[start:end], axis=0), children.T, out=products[start:end, : len(children)])
+            self.products += (end - start) * len(children)
         return products
 
     def _promising_leaves(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,20 +126,3 @@ class ItemTree:
             parents = np.take_along_axis(node.reshape(len(queries), -1), best // FAN_OUT, axis=1)
             query, node = np.repeat(np.arange(len(queries)), kept), (parents * FAN_OUT + best % FAN_OUT).ravel()
         return query, node
-
-    def _leaves_reaching(self, queries: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        query, node = np.arange(len(queries)), np.zeros(len(queries), np.int64)
-        for level in self.levels[:0:-1]:
-            bounds = ceilings(self._open(level, queries, query, node), self.digits)
-            pair, child = np.nonzero(bounds >= np.maximum(floors[query], 0)[:, None])
-            query, node = query[pair], node[pair] * FAN_OUT + child
-        return query, node
-
-    def _scores(self, queries: np.ndarray, query: np.ndarray, leaf: np.ndarray, barred: np.ndarray) -> list[np.ndarray]:
-        scale = 10.0**self.digits
-        scores = np.floor(self._open(self.levels[0], queries, query, leaf).ravel() * scale + 0.5) / scale
-        items = self.order.take((leaf[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel(), mode="clip")
-        owners = np.repeat(query, FAN_OUT)
-        if len(barred):
-            scores[np.isin(owners * self.size + items, barred)] = -np.inf
-        return [owners, items, scores]

@@ -20,8 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: The most matrix elements that a step over a batch holds at once.
 BATCH_VALUES = 1 << 20
-#: So many queries go through a tile's items together.
-SEARCHED_QUERIES = 2048
+#: Queries go through a tile's items together until their lists have so many places.
+SEARCHED_PLACES = 1 << 20
 
 _GUESSING_SWEEPS = 3
 _MATCHES = pa.schema({"query": pa.string(), "matches": pa.list_(pa.struct({"item": pa.string(), "score": "double"}))})
@@ -58,7 +58,7 @@ def best_items(queries: pa.Table, items: pa.Table, k: int, tolerance: float, dig
     items = items.sort_by("item")
     item_ids, k = items["item"].combine_chunks(), min(k, items.num_rows)
     tree, found = ItemTree(as_matrix(items["item_features"]), digits), []
-    for batch in queries.sort_by("query").combine_chunks().to_batches(SEARCHED_QUERIES):
+    for batch in queries.sort_by("query").combine_chunks().to_batches(max(SEARCHED_PLACES // k, 1)):
         numbers = pc.index_in(batch["barred"].flatten(), item_ids).fill_null(-1).to_numpy()
         barred = (batch["barred"].value_parent_indices().to_numpy() * tree.size + numbers)[numbers >= 0]
         best = tree.best(as_matrix(batch["features"]), batch["floor"].to_numpy(), barred, k, tolerance)
