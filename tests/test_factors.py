@@ -101,6 +101,12 @@ def test_queries_visit_few_of_many_cells(spark, monkeypatch):
     assert visits[0] == 200 and sum(visits) < 0.15 * 200 * 32
 
 
+def test_the_longest_items_share_a_cell_whatever_their_factors(spark):
+    items = {f"{kind}{n}": np.eye(4)[n % 4] * size for kind, size in (("hit", 5), ("rare", 0.1)) for n in range(8)}
+    cells = nearest._in_cells(vector_frame(spark, items, "item"), 8)
+    assert {(item[:-1], cell) for item, cell in tuples(cells, "item", "cell")} == {("hit", 0), ("rare", 1)}
+
+
 @pytest.mark.parametrize("tolerance", [0, SEARCH_TOLERANCE])
 def test_the_work_per_query_hardly_grows_with_sixteen_times_the_items(tolerance):
     small, large = ItemTree(tastes(4000, 0)), ItemTree(tastes(64_000, 0))

@@ -90,10 +90,20 @@ def _score_tiles(queries: DataFrame, items: DataFrame, search: Search, barred: D
 
 
 def _in_cells(items: DataFrame, cell_items: int) -> DataFrame:
-    """Give items the same ``cell`` if they have the same strongest factor, and about as much of it."""
-    strongest = vectors.strongest_factors("features", 1)[0]
-    described = items.select("item", "features", strongest.alias("factor"), F.array_max("features").alias("amount"))
-    placed = number_rows(described, ["factor", F.desc("amount"), "item"], "place")
+    """Give the longest items the first ``cell``, and others the same if they are alike in their strongest factor.
+
+    Long vectors fill most lists. Kept apart, they no longer raise the bounds of all other cells.
+    """
+    described = items.select(
+        "item",
+        "features",
+        vectors.strongest_factors("features", 1)[0].alias("factor"),
+        F.array_max("features").alias("amount"),
+        vectors.norm("features").cast("float").alias("length"),
+    )
+    alike = ["factor", F.desc("amount"), "item"]
+    by_length = number_rows(described, [F.desc("length"), *alike], "longer")
+    placed = number_rows(by_length, [F.col("longer") >= cell_items, *alike], "place")
     return placed.select("item", "features", F.floor(F.col("place") / cell_items).cast("int").alias("cell"))
 
 
