@@ -13,6 +13,7 @@ from topicloom import Rules
 from topicloom.config import RECENCY, TFIDF
 from topicloom.day import Day
 from topicloom.operators import layout, picks, profiles
+from topicloom.operators.index import TopicIndex
 from topicloom.operators.layout import BROADCAST_LIMIT_SETTING
 
 
@@ -146,3 +147,20 @@ def test_a_giant_account_is_summed_in_several_tasks_under_a_broadcast_index(spar
     monkeypatch.setattr(profiles, "_totals", lambda rows, sums: totals(rows.withColumns(task), sums))
     split = tuples(profiles.sum_topics(pairs, day.index, {"tf": F.sum("pairings"), "tasks": F.collect_set("task")}, 1))
     assert day.index.is_small and [row[:3] for row in split] == whole and max(len(row[3]) for row in split) > 1
+
+
+@pytest.mark.parametrize(("key", "key_type"), [(int, "bigint"), (str, "string")])
+def test_only_leading_sums_of_lists_become_rows(spark, key, key_type):
+    topics = f"array<struct<topic: {key_type}, pairings: bigint>>"
+    titles = [(f"t{n}", [(key(n), 1), (key(n + 20), 1), (key(40), 1)], [(key(50 + n % 5), 1)]) for n in range(20)]
+    names = [(key(n), "tag" if n < 50 else "person", f"name {n}") for n in range(55)]
+    index = TopicIndex(
+        layout.Lookup.of(frame(spark, titles, f"title_id string, tag {topics}, person {topics}")),
+        frame(spark, names, f"topic {key_type}, kind string, name string"),
+    )
+    rows = [("a", [(f"t{n}", n / 8) for n in range(22)]), ("b", [("unknown", 1.0)]), ("c", [])]
+    lists = frame(spark, rows, "user_id string, titles array<struct<title_id: string, score: double>>")
+    sums = profiles.sum_listed_topics(lists, index, {"tag": 2, "person": 1}, 23)
+    assert tuples(sums) == [("a", key(n), eighths / 8) for n, eighths in ((19, 19), (39, 19), (40, 190), (54, 46))]
+    scores = lists.select("user_id", F.inline("titles"))
+    assert_same_rows(picks.roll_up_lists(lists, index, Rules(), 23), picks.roll_up(scores, index, Rules(), 23))

@@ -71,11 +71,6 @@ class TopicIndex:
     def only(self, *kinds: str) -> TopicIndex:
         return replace(self, kinds=kinds)
 
-    def narrowed_to(self, rows: DataFrame) -> TopicIndex:
-        """The index of just the titles in ``rows``, measured anew."""
-        wanted = rows.select("title_id").distinct()
-        return replace(self, titles=Lookup.of(self.titles.rows.join(wanted, "title_id", "left_semi")))
-
     def usable(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``title_id`` contributes topics."""
         return rows.join(self.titles.side.select("title_id"), "title_id", "left_semi")

@@ -117,7 +117,7 @@ def roll_up(title_scores: DataFrame, index: TopicIndex, rules: Rules, size: int)
 
 def roll_up_lists(lists: DataFrame, index: TopicIndex, rules: Rules, size: int) -> DataFrame:
     """Like ``roll_up``, from one row per user with a short list of scored ``titles``."""
-    sums = profiles.sum_listed_topics(lists, index, {"score": F.sum("score")}, size)
+    sums = profiles.sum_listed_topics(lists, index, {TAG: rules.tags, PERSON: rules.people}, size)
     return _best_distinct_sums(index.named(sums), rules)
 
 

@@ -15,14 +15,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.config import TAG
-from topicloom.functions.columns import or_zero, per_kind
+from topicloom.config import TAG, TIE_DECIMALS
+from topicloom.functions import topic_sums
+from topicloom.functions.columns import lane, or_zero, per_kind
 from topicloom.operators.index import TopicIndex
-from topicloom.operators.layout import Lookup, spread_by
+from topicloom.operators.layout import Lookup, partitions_for, spread_by
 from topicloom.sources.scratch import materialize
 
 #: A task sums the topics of about this many watched titles, which it can do without spilling.
 PAIRS_PER_TASK = 100_000
+#: The same for titles that come in lists, which take far less room.
+LISTED_PER_TASK = 2_000_000
 
 
 def _by_viewer(rows: DataFrame, size: int) -> DataFrame:
@@ -66,19 +69,22 @@ def sum_topics(
     return _totals(with_topics(gathered), measures).unionByName(_by_viewer(of_giants, size))
 
 
-def sum_listed_topics(lists: DataFrame, index: TopicIndex, measures: Mapping[str, Column], size: int) -> DataFrame:
-    """Like ``sum_topics``, from one row per ``user_id`` with a short list of ``titles``.
+def sum_listed_topics(lists: DataFrame, index: TopicIndex, places: Mapping[str, int], size: int) -> DataFrame:
+    """Summed ``score`` per ``user_id`` and ``topic``, from one row per viewer with a short list of scored ``titles``.
 
-    Recommended titles come mostly from the head of the catalog, so the part of a large index that
-    the lists need can often still be broadcast.
+    The lists have about ``size`` entries, which fan out into ten times as many topics. So a lane of
+    viewers meets the index rows of just its titles in a task, and of all their sums only the leading
+    ones become rows: for each kind, all topics with one of a viewer's best ``places`` distinct sums.
     """
-    entries = ["user_id", F.inline("titles")]
-    if not index.is_small:
-        lists = materialize(lists)
-        index = index.narrowed_to(lists.select(*entries))
-    if index.is_small:
-        return _totals(_by_viewer(lists, size).select(*entries).join(index.side, "title_id"), measures)
-    return _totals(_by_viewer(lists.select(*entries).join(index.side, "title_id"), size), measures)
+    lists, lanes = materialize(lists), partitions_for(lists.sparkSession, size, LISTED_PER_TASK)
+    own = lists.select("user_id", "titles", lane("user_id", lanes).alias("lane"))
+    needed = own.select(F.col("lane").alias("target"), F.explode("titles.title_id").alias("title_id")).distinct()
+    topics = [F.col(kind)["topic"].alias(kind) for kind in index.kinds]
+    titles = needed.join(index.titles.rows.select("title_id", *topics), "title_id")
+    left, right = (rows.repartitionById(lanes, key).groupBy(key) for rows, key in ((own, "lane"), (titles, "target")))
+    wanted = {kind: places[kind] for kind in index.kinds}, TIE_DECIMALS
+    schema = f"user_id string, topic {dict(index.names.dtypes)['topic']}, score double"
+    return left.cogroup(right).applyInArrow(lambda some, known: topic_sums.leading_sums(some, known, *wanted), schema)
 
 
 def tf_where(condition: Column) -> Column:
