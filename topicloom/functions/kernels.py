@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from topicloom.functions.item_tree import ItemTree, ceilings
+from topicloom.functions.postings import Postings
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -22,6 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCH_VALUES = 1 << 20
 #: Queries go through a tile's items together until their lists have so many places.
 SEARCHED_PLACES = 1 << 20
+SPARSE_PLACES = 1 << 22
 
 _GUESSING_SWEEPS = 3
 _MATCHES = pa.schema({"query": pa.string(), "matches": pa.list_(pa.struct({"item": pa.string(), "score": "double"}))})
@@ -47,7 +49,7 @@ def slices(batches: Iterable[pa.RecordBatch], values_per_row: int) -> Iterator[p
             yield batch.slice(start, rows)
 
 
-def best_items(queries: pa.Table, items: pa.Table, k: int, tolerance: float, digits: int) -> pa.Table:
+def best_items(queries: pa.Table, items: pa.Table, k: int, tolerance: float, digits: int, is_sparse: bool) -> pa.Table:
     """Each ``query`` with its ``matches`` in one tile: the ``k`` items of greatest dot product.
 
     Ties go to the smaller item id. Items in a query's ``barred`` list, and scores below its
@@ -57,11 +59,14 @@ def best_items(queries: pa.Table, items: pa.Table, k: int, tolerance: float, dig
         return _MATCHES.empty_table()
     items = items.sort_by("item")
     item_ids, k = items["item"].combine_chunks(), min(k, items.num_rows)
-    tree, found = ItemTree(as_matrix(items["item_features"]), digits), []
-    for batch in queries.sort_by("query").combine_chunks().to_batches(max(SEARCHED_PLACES // k, 1)):
+    vectors, found = items["item_features"].combine_chunks(), []
+    index = Postings(vectors, digits) if is_sparse else ItemTree(as_matrix(vectors), digits)
+    at_once = max((SPARSE_PLACES if is_sparse else SEARCHED_PLACES) // k, 1)
+    for batch in queries.sort_by("query").combine_chunks().to_batches(at_once):
         numbers = pc.index_in(batch["barred"].flatten(), item_ids).fill_null(-1).to_numpy()
-        barred = (batch["barred"].value_parent_indices().to_numpy() * tree.size + numbers)[numbers >= 0]
-        best = tree.best(as_matrix(batch["features"]), batch["floor"].to_numpy(), barred, k, tolerance)
+        barred = (batch["barred"].value_parent_indices().to_numpy() * index.size + numbers)[numbers >= 0]
+        features = batch["features"] if is_sparse else as_matrix(batch["features"])
+        best = index.best(features, batch["floor"].to_numpy(), barred, k, tolerance)
         query, item, score = map(np.concatenate, zip(*best))
         matches = pa.StructArray.from_arrays([item_ids.take(item), pa.array(score)], ["item", "score"])
         lists = _lists(matches, np.bincount(query, minlength=len(batch)))

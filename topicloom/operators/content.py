@@ -11,6 +11,8 @@ from topicloom.operators.ranking import number_rows
 from topicloom.sources.scratch import materialize
 
 SIMILARITY_DIGITS = 6
+#: A task searches so many titles. They have few tags each, so it is more than for factor vectors.
+CELL_TITLES = 1 << 19
 
 
 def best_titles(user_tags: DataFrame, title_tags: DataFrame, watched: DataFrame, k: int) -> DataFrame:
@@ -20,17 +22,17 @@ def best_titles(user_tags: DataFrame, title_tags: DataFrame, watched: DataFrame,
     ``weight``. A topic's weights have the same sign on both sides, so only their sizes matter.
     """
     axes = Lookup.of(number_rows(title_tags.where(F.col("weight") != 0).select("topic").distinct(), ["topic"], "axis"))
-    dimensions = max(axes.count, 1)
 
     def directions(tags: DataFrame, owner: str, role: str) -> DataFrame:
-        weights = F.map_from_entries(F.collect_list(F.struct("axis", F.abs("weight")))).alias("weights")
+        entry = F.struct(F.col("axis").cast("int").alias("axis"), F.abs("weight").alias("weight"))
+        weights = F.sort_array(F.collect_list(F.when(F.col("weight") != 0, entry))).alias("weights")
         length = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
-        sparse = materialize(tags.join(axes.side, "topic").groupBy(F.col(owner).alias(role)).agg(weights, length))
-        every_axis = F.sequence(F.lit(0).cast("bigint"), F.lit(dimensions - 1))
-        dense = F.transform(every_axis, lambda axis: F.coalesce(F.col("weights")[axis] / F.col("length"), F.lit(0.0)))
-        return sparse.select(role, dense.alias("features"))
+        listed = tags.join(axes.side, "topic").groupBy(F.col(owner).alias(role)).agg(weights, length)
+        unit = F.transform("weights", lambda own: own.withField("weight", own["weight"] / F.col("length")))
+        return materialize(listed.select(role, unit.alias("features")))
 
-    search = nearest.Search(k, digits=SIMILARITY_DIGITS, floor=0.5 / 10**SIMILARITY_DIGITS).sized_for(dimensions)
+    floor = 0.5 / 10**SIMILARITY_DIGITS
+    search = nearest.Search(k, digits=SIMILARITY_DIGITS, floor=floor, cell_items=CELL_TITLES, is_sparse=True)
     sides = directions(user_tags, "user_id", "query"), directions(title_tags, "title_id", "item")
     lists = nearest.best_matches(*sides, search, watched.select("user_id", "title_id").toDF("query", "item"))
     return nearest.one_row_each(lists).toDF("user_id", "title_rank", "title_id", "similarity")

@@ -6,13 +6,15 @@ non-negative, which gives cheap upper bounds on the scores in any set of items.
 Work is cut into tiles: one cell of items with one lane of the queries sent to it. Both are
 bounded, nothing is broadcast, and a tile returns only its best ``k`` items per query. Bounds
 keep a query away from most cells, and a tree keeps it from most items inside the cells that it visits.
+Sparse queries visit every cell, where lists of items by axis take the place of the tree.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -27,9 +29,6 @@ from topicloom.operators.ranking import number_rows, top_k
 from topicloom.sources.schemas import no_rows
 from topicloom.sources.scratch import materialize
 
-#: The values of the item vectors in a cell, and of the query vectors in a lane.
-CELL_VALUES = 5 << 20
-LANE_VALUES = 5 << 18
 MIN_LANE_QUERIES = 256
 
 _MATCHES = "query string, matches array<struct<item: string, score: double>>"
@@ -50,10 +49,8 @@ class Search:
     floor: float = float("-inf")
     cell_items: int = 1 << 17
     lane_queries: int = 1 << 15
-
-    def sized_for(self, dimensions: int) -> Search:
-        """With tiles that take the same memory for vectors of any length."""
-        return replace(self, cell_items=-(-CELL_VALUES // dimensions), lane_queries=-(-LANE_VALUES // dimensions))
+    #: Vectors are lists of an ascending ``axis`` and its positive ``weight``. A match shares an axis with its query.
+    is_sparse: bool = False
 
 
 def _with_barred_lists(queries: DataFrame, items: DataFrame, barred: DataFrame | None) -> DataFrame:
@@ -85,7 +82,7 @@ def _score_tiles(queries: DataFrame, items: DataFrame, search: Search, barred: D
         F.explode(F.sequence(first_tile, first_tile + cell_lanes - 1).cast("array<int>")).alias("tile"),
     )
     left, right = (side.repartitionById(sum(lanes), "tile").groupBy("tile") for side in (query_tiles, item_tiles))
-    wanted = search.k, search.tolerance, search.digits
+    wanted = search.k, search.tolerance, search.digits, search.is_sparse
     return left.cogroup(right).applyInArrow(lambda some, cell: kernels.best_items(some, cell, *wanted), _MATCHES)
 
 
@@ -121,6 +118,10 @@ def _router(cells: DataFrame, search: Search) -> Callable[[DataFrame, bool], Dat
     return route
 
 
+def _to_every_cell(cells: int, queries: DataFrame, home: bool) -> DataFrame:
+    return queries.withColumn("cell", F.lit(0) if home else F.explode(F.sequence(F.lit(1), F.lit(cells - 1))))
+
+
 def _merged(at_home: DataFrame, elsewhere: DataFrame, k: int) -> DataFrame:
     """Each query's best ``k`` matches. Only the queries that found something elsewhere are regrouped."""
     elsewhere = materialize(elsewhere.where(F.size("matches") > 0))
@@ -146,8 +147,13 @@ def best_matches(queries: DataFrame, items: DataFrame, search: Search, barred: D
     if item_count <= search.cell_items:
         return _score_tiles(*[side.withColumn("cell", F.lit(0)) for side in (starting, items)], search, barred)
 
-    cells = _in_cells(items, search.cell_items)
-    route = _router(cells, search)
+    if search.is_sparse:
+        count = math.ceil(item_count / search.cell_items)
+        cells = number_rows(items, ["item"], "cell").withColumn("cell", (F.col("cell") % count).cast("int"))
+        route = partial(_to_every_cell, count)
+    else:
+        cells = _in_cells(items, search.cell_items)
+        route = _router(cells, search)
     at_home = materialize(_score_tiles(route(starting, home=True), cells, search, barred))
     floors = at_home.select("query", F.get("matches.score", search.k - 1).alias("floor"))
     bounded = queries.join(floors, "query").select("query", "features", "floor").fillna({"floor": search.floor})
