@@ -10,6 +10,7 @@ import pytest
 
 from tests.samples import frame, tuples
 from topicloom.operators import cowatch, graphs, similar_sets, topics
+from topicloom.operators.layout import BROADCAST_LIMIT_SETTING
 
 
 def overlaps(sets: dict[str, set]) -> list[tuple]:
@@ -119,3 +120,24 @@ def test_no_similar_pair_is_missed_at_any_size(spark, threshold):
     members = frame(spark, rows, "id string, token string")
     found = similar_sets.similar_pairs(members, threshold, row_tokens=1)
     assert tuples(found) == [pair for pair in overlaps(sets) if pair[3] >= threshold]
+
+
+@pytest.mark.parametrize("broadcast_limit", [1 << 30, -1])
+def test_votes_are_summed_in_tasks_sized_by_their_number(spark, configure, monkeypatch, broadcast_limit):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    monkeypatch.setattr(cowatch, "GIANT_TITLES", 10)
+    monkeypatch.setattr(cowatch, "VOTES_PER_TASK", 50)
+    draw, titles = random.Random(1), [f"t{number}" for number in range(40)]
+    watched = {f"u{number}": draw.sample(titles, 5) for number in range(40)} | {"large": titles[:25]}
+    links = [(title, other, draw.randint(1, 4) / 8) for title in titles[3:] for other in draw.sample(titles, 4)]
+    expected = []
+    for user, own in sorted(watched.items()):
+        sums = defaultdict(float)
+        for title, other, overlap in links:
+            if title in own and other not in own:
+                sums[other] += overlap
+        best = sorted(sums.items(), key=lambda entry: (-entry[1], entry[0]))[:6]
+        expected += [(user, rank, *entry) for rank, entry in enumerate(best, 1)]
+    pairs = frame(spark, [(user, t) for user, own in watched.items() for t in own], "user_id string, title_id string")
+    found = cowatch.recommend(pairs, frame(spark, links, "title_id string, neighbor_id string, overlap double"), 6)
+    assert tuples(found) == expected and found.rdd.getNumPartitions() >= 225 * 5 / 50

@@ -34,6 +34,7 @@ GIANT_TITLES = 1024
 #: A title with more viewers than this is a hit.
 HIT_VIEWERS = 100_000
 PARTNERS_PER_TASK = 1_000_000
+VOTES_PER_TASK = 1_000_000
 
 # A title travels as one number, its code. From the top: its place in the order, two flags, the size
 # class of its audience, and its number of large accounts up to a limit.
@@ -43,6 +44,7 @@ _CLASSES_PER_DOUBLING = 16
 
 _LINKS = "title_id string, neighbor_id string"
 _PARTNERS = f"{_LINKS}, shared_viewers bigint, overlap double"
+_VOTES = "array<struct<neighbor_id: string, overlap: double, is_watched: boolean>>"
 
 
 def _is(flag: int) -> Column:
@@ -175,14 +177,33 @@ def neighbors(
 def recommend(pairs: DataFrame, title_neighbors: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` best unwatched titles, by their summed overlap as neighbours of watched ones.
 
-    Sums are shuffled by user and title, so neither a giant account nor a hit title skews them.
+    Watched titles are dealt to tasks by user, and by the number of their votes, before they fan out. A task
+    thus sums and ranks a bounded number of votes in place. Only a large account's votes are shuffled,
+    by user and title, so neither a giant account nor a hit title skews the sums.
     """
-    links = Lookup.of(title_neighbors.select("title_id", "neighbor_id", "overlap"))
-    unwatched = (
-        pairs.join(links.side, "title_id")
-        .groupBy("user_id", F.col("neighbor_id").alias("title_id"))
-        .agg(F.sum("overlap").alias("score"))
-        .join(pairs, ["user_id", "title_id"], "left_anti")
-    )
-    best = top_k(unwatched, ["user_id"], [F.round("score", TIE_DECIMALS).desc(), "title_id"], k, "title_rank")
-    return best.select("user_id", "title_rank", "title_id", "score")
+    vote = F.struct("neighbor_id", "overlap", F.lit(False).alias("is_watched"))
+    links = Lookup.of(title_neighbors.groupBy("title_id").agg(F.collect_list(vote).alias("votes")))
+    fan_out = 1 + links.rows.select(or_zero(F.max(F.size("votes")))).first()[0]
+    large = Lookup.of(pairs.groupBy("user_id").count().where(F.col("count") > GIANT_TITLES))
+    of_large = large.rows.select(or_zero(F.sum("count"))).first()[0]
+
+    def with_votes(rows: DataFrame) -> DataFrame:
+        return rows.select("user_id", "title_id").join(links.side, "title_id", "left")
+
+    def each_vote(rows: DataFrame) -> DataFrame:
+        veto = F.array(F.struct("title_id", F.lit(None), F.col("user_id").isNotNull())).cast(_VOTES)
+        return rows.select("user_id", F.inline(F.coalesce(F.concat("votes", veto), veto)))
+
+    def by_user(rows: DataFrame) -> DataFrame:
+        return spread_by(rows, ["user_id"], pairs.count() * fan_out, VOTES_PER_TASK)
+
+    def best(votes: DataFrame) -> DataFrame:
+        sums = votes.groupBy("user_id", F.col("neighbor_id").alias("title_id"))
+        unwatched = sums.agg(F.sum("overlap").alias("score"), F.max("is_watched").alias("seen")).where(~F.col("seen"))
+        ranked = top_k(unwatched, ["user_id"], [F.round("score", TIE_DECIMALS).desc(), "title_id"], k, "title_rank")
+        return ranked.select("user_id", "title_rank", "title_id", "score")
+
+    ordinary, giant = (pairs.join(large.side, "user_id", how) for how in ("left_anti", "left_semi"))
+    gathered = with_votes(by_user(ordinary)) if links.is_small else by_user(with_votes(ordinary))
+    scattered = spread_by(each_vote(with_votes(giant)), ["user_id", "neighbor_id"], of_large * fan_out, VOTES_PER_TASK)
+    return best(each_vote(gathered)).unionByName(best(scattered))
