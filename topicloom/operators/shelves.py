@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.config import TAG
+from topicloom.functions.columns import or_zero
 from topicloom.operators.index import TopicIndex
-from topicloom.operators.layout import Lookup, explode_range
+from topicloom.operators.layout import Lookup, explode_range, spread_by
 from topicloom.operators.picks import for_everyone, published_score
 from topicloom.operators.ranking import number_rows, top_k
 from topicloom.sources.scratch import materialize
 
+PAGE_TITLES = 16
+#: An account with more watched titles than this is large.
+LARGE_ACCOUNT = 1024
+CANDIDATES_PER_TASK = 1_000_000
+
 
 def popular_unwatched(requests: DataFrame, lists: DataFrame, key: str, watched: DataFrame, k: int) -> DataFrame:
     """For each request, the ``k`` titles of its list with the most ``viewers`` that the user lacks.
@@ -19,16 +25,52 @@ def popular_unwatched(requests: DataFrame, lists: DataFrame, key: str, watched:
     ``lists`` has ``key, title_id, viewers``. ``requests`` has ``user_id, key, seen``, where ``seen``
     is at least the number of the list's titles that the user has in ``watched``. The answer lies
     in the list's first ``seen + k`` titles, so the work follows the viewing, not the catalog.
+
+    Those titles travel in pages, which meet the user's watched titles and are ranked in the same
+    task. Only the candidates of a large account are shuffled one by one, by user and title.
     """
     placed = number_rows(lists, [key, F.desc("viewers"), "title_id"], "place")
-    extents = Lookup.of(placed.groupBy(key).agg(F.min("place").alias("first"), F.max("place").alias("last")))
-    needed = requests.join(extents.side, key).select(
-        "user_id", "first", F.least("last", F.col("first") + F.col("seen") + k - 1).alias("last")
+    extents = Lookup.of(placed.groupBy(key).agg(F.min("place").alias("first"), F.count("*").alias("size")))
+    numbered = placed.join(extents.side, key).withColumn("place", F.col("place") - F.col("first"))
+    entries = F.sort_array(F.collect_list(F.struct("place", "title_id", "viewers"))).alias("entries")
+    paged = numbered.groupBy(key, F.floor(F.col("place") / PAGE_TITLES).alias("page")).agg(entries)
+    pages = Lookup.of(paged.select(key, "page", "entries.title_id", "entries.viewers"))
+
+    depth = F.least("size", F.col("seen") + k)
+    needed = materialize(requests.join(extents.side, key).select("user_id", key, depth.alias("depth")))
+    work = needed.select(or_zero(F.sum("depth"))).first()[0]
+    needed = needed.withColumns({"first": F.lit(0).cast("bigint"), "last": F.floor((F.col("depth") - 1) / PAGE_TITLES)})
+    large = Lookup.of(watched.groupBy("user_id").count().where(F.col("count") > LARGE_ACCOUNT)).side
+
+    def by_user(rows: DataFrame) -> DataFrame:
+        return spread_by(rows, ["user_id"], work, CANDIDATES_PER_TASK)
+
+    def with_pages(rows: DataFrame) -> DataFrame:
+        count = F.least(F.col("depth") - F.col("page") * PAGE_TITLES, F.lit(PAGE_TITLES)).cast("int")
+        heads = [F.slice(name, 1, count).alias(name) for name in ("title_id", "viewers")]
+        return rows.join(pages.side, [key, "page"]).select("user_id", key, "page", *heads)
+
+    def each_title(rows: DataFrame, *others: str) -> DataFrame:
+        listed = rows.select("*", F.posexplode(F.arrays_zip("title_id", "viewers")).alias("index", "entry"))
+        return listed.select("user_id", key, "page", "index", "entry.*", *others)
+
+    def best(unwatched: DataFrame) -> DataFrame:
+        ranked = top_k(unwatched, ["user_id", key], ["page", "index"], k, "title_rank")
+        return ranked.select("user_id", key, "title_rank", "title_id", "viewers")
+
+    asked = needed.where(F.col("depth") > 0).join(large, "user_id", "left_anti")
+    asked = asked.select("user_id", key, "depth", F.explode(F.sequence("first", "last")).alias("page"))
+    gathered = with_pages(by_user(asked)) if pages.is_small else by_user(with_pages(asked))
+    viewing = by_user(watched.select("user_id", "title_id").join(large, "user_id", "left_anti")).groupBy("user_id")
+    own = viewing.agg(F.collect_list("title_id").alias("watched")).hint("merge")
+    candidates = each_title(gathered.join(own, "user_id", "left"), "watched")
+    ordinary = candidates.where(~F.array_contains("watched", F.col("title_id")).eqNullSafe(True)).drop("watched")
+
+    deep = explode_range(needed.join(large, "user_id", "left_semi"), "first", "last", "page")
+    of_large = each_title(with_pages(deep)).join(
+        watched.join(large, "user_id", "left_semi"), ["user_id", "title_id"], "left_anti"
     )
-    candidates = explode_range(needed, "first", "last", "place").select("user_id", "place").join(placed, "place")
-    unwatched = candidates.join(watched, ["user_id", "title_id"], "left_anti")
-    best = top_k(unwatched, ["user_id", key], ["place"], k, "title_rank")
-    return best.select("user_id", key, "title_rank", "title_id", "viewers")
+    return best(ordinary).unionByName(best(of_large))
 
 
 def main_contributors(picks: DataFrame, user_titles: DataFrame, index: TopicIndex, k: int) -> DataFrame:
