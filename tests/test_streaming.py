@@ -155,3 +155,17 @@ def test_reports_dated_ahead_erase_nothing_and_count_when_their_day_comes(day, t
     assert viewers_of(job) == ["a"]
     catch_up(job, report(None, None, -365, delay_hours=-24 * 363))
     assert viewers_of(job) == ["a", "early"] and tuples(job.early.read(), "user_id") == [("wrong",)]
+
+
+@pytest.mark.parametrize("narrowing_reports", [0, 100])
+def test_new_views_are_written_only_to_their_day_folders(spark, tmp_path, monkeypatch, narrowing_reports):
+    def batch(*titles: str):
+        return samples.frame(spark, [("u", titles, AS_OF)], "user_id string, title_ids array<string>, watch_day date")
+
+    monkeypatch.setattr("topicloom.streaming.ingest.NARROWING_REPORTS", narrowing_reports)
+    job = WatchIngest(spark, str(tmp_path))
+    job.store_new_views(batch("a", "a"), 0)
+    for _ in range(2):
+        new = job.store_new_views(batch("a", "b", "b"), 1)
+        assert tuples(new) == [(AS_OF, "u", "b")] and all("/views/" in name for name in new.inputFiles())
+    assert tuples(job.read()) == [(AS_OF, "u", "a"), (AS_OF, "u", "b")]

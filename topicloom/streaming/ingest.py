@@ -11,6 +11,9 @@ from topicloom.operators.layout import Lookup
 from topicloom.sources.tables import read_written_days, replace_partitions
 from topicloom.streaming.base import StreamJob
 
+#: Up to this many reports, a batch leaves the stored views of other viewers out before they are shuffled.
+NARROWING_REPORTS = 2_000_000
+
 _VIEWS = StructType().add("watch_day", DateType()).add("user_id", StringType()).add("title_id", StringType())
 _VIEWS_BY_BATCH = StructType([*_VIEWS, StructField("batch", LongType())])
 
@@ -18,21 +21,30 @@ _VIEWS_BY_BATCH = StructType([*_VIEWS, StructField("batch", LongType())])
 class ViewStream(StreamJob):
     """Keeps each distinct view once, under ``views/watch_day=...``.
 
-    The day folders are their own memory of what was seen: a batch is compared with its own viewers'
+    The day folders are their own memory of what was seen: a batch is compared with the stored
     rows of the days that it touches, so no row is too late and no state store grows. Inside a day,
     each batch has its own ``batch=...`` part, which a repeated batch replaces with the same rows.
     """
 
     def store_new_views(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the views of this batch that no earlier one had."""
-        views = self._keep(viewing.plays(batch).select(*_VIEWS.names).distinct())
-        senders = Lookup.of(views.select("watch_day", "user_id").distinct())
-        days = {row.watch_day for row in senders.rows.select("watch_day").distinct().collect()}
-        stored = read_written_days(self.spark, f"{self.path}/views", _VIEWS_BY_BATCH, "watch_day", days)
-        theirs = stored.where(F.col("batch") != batch_id).join(senders.side, ["watch_day", "user_id"], "left_semi")
-        unseen = self._keep(views.join(theirs, _VIEWS.names, "left_anti"))
-        replace_partitions(unseen.withColumn("batch", F.lit(batch_id)), f"{self.path}/views", "watch_day", "batch")
-        return unseen
+        """Store and return the views of this batch that no earlier one had.
+
+        One shuffle serves both to drop the batch's repeats and to meet the earlier views, and new
+        views are written only to their day folders.
+        """
+        reports = self._keep(batch.where(viewing.rejection().isNull()).select("watch_day", "user_id", "title_ids"))
+        days, path = {row.watch_day for row in reports.select("watch_day").distinct().collect()}, f"{self.path}/views"
+
+        def stored() -> DataFrame:
+            return read_written_days(self.spark, path, _VIEWS_BY_BATCH, "watch_day", days)
+
+        earlier = stored().where(F.col("batch") != batch_id)
+        if reports.count() <= NARROWING_REPORTS:
+            senders = Lookup.of(reports.select("watch_day", "user_id").distinct())
+            earlier = earlier.join(senders.side, ["watch_day", "user_id"], "left_semi")
+        unseen = viewing.plays(reports).distinct().join(earlier.hint("merge"), _VIEWS.names, "left_anti")
+        replace_partitions(unseen.withColumn("batch", F.lit(batch_id)), path, "watch_day", "batch")
+        return stored().where(F.col("batch") == batch_id).drop("batch")
 
 
 class WatchIngest(ViewStream):
