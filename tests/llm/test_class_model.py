@@ -18,6 +18,7 @@ from tests.llm.corpora import ODD, documents, in_order, lowered, prose, rows, st
 from topicloom.llm import queries
 from topicloom.llm.class_model import ClassModel, ClassSettings, _steps, _tokens, _units
 from topicloom.llm.kernels.exchange import class_bigrams, cluster, log_likelihood, move_gains
+from topicloom.llm.kernels.ragged import numbered
 
 KINDS = ["the a this", "cat dog fox hen", "sees likes chases", "today often"]
 
@@ -134,3 +135,9 @@ def test_the_query_counts_exactly_and_beats_its_baseline_on_held_out_rows(spark,
         assert (row.n_tokens, row.n_known, row.base_score) == baseline(counts, total, texts[row.doc_id])
         assert (row.held_out, row.train_tokens) == (held_out[row.doc_id], total)
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
+
+
+@pytest.mark.parametrize("values", [[], [0], [2**63 - 1, -(2**63), 0, 7, 0, -(2**63)]])
+def test_hashing_numbers_words_as_sorting_does(values):
+    tokens = np.array(values, np.int64)
+    assert all(map(np.array_equal, numbered(tokens), np.unique(tokens, return_inverse=True)))

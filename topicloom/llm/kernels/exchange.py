@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from topicloom.llm.kernels.ragged import numbered
+
 _WORDS_AT_ONCE = 2048
 
 
@@ -103,13 +105,14 @@ def move_gains(transitions: np.ndarray, own: np.ndarray, contexts: np.ndarray, d
     """For each word and class, what the likelihood gains if only that word moves there from its ``own`` class."""
     size, each = len(transitions), np.arange(len(own))
     cells = np.vstack([transitions.T, transitions])
-    word, context = np.divmod(np.flatnonzero(contexts > 0), 2 * size)
-    count = contexts[word, context].astype(np.int64)
+    filled = np.flatnonzero(contexts > 0)
+    word, count = filled // (2 * size), contexts.take(filled).astype(np.int64)
+    context = filled - word * 2 * size
 
     # Most counts are one, and few of the others differ.
     gains = (contexts == 1).astype(float) @ _growth(cells, 1)
     more = count > 1
-    kinds, kind = np.unique(count[more] * 2 * size + context[more], return_inverse=True)
+    kinds, kind = numbered(count[more] * 2 * size + context[more])
     growths = _growth(cells[kinds % (2 * size)], kinds[:, None] // (2 * size))
     owners, starts = np.unique(word[more], return_index=True)
     gains[owners] += np.add.reduceat(growths[kind], starts)
@@ -120,23 +123,30 @@ def move_gains(transitions: np.ndarray, own: np.ndarray, contexts: np.ndarray, d
     own_following, own_preceding = following[each, own], preceding[each, own]
     leaving = leaving + _overlap(diagonal[own], -own_following, -own_preceding)
     leaving += _growth(diagonal[own] - own_following - own_preceding, -doubled)
-    at, to = word[context < size], context[context < size]
+    after = _where(context < size, word, context)
+    at, to = _where(preceding[after] > 0, *after)
     gains[at, to] += _overlap(diagonal[to], following[at, to], preceding[at, to])
+    at, to = _where(own_preceding[after[0]] > 0, *after)
     gains[at, to] += _overlap(transitions[own[at], to], own_preceding[at], -following[at, to])
-    at, to = word[context >= size], context[context >= size] - size
+    at, to = _where((context >= size) & (own_following[word] > 0), word, context - size)
     gains[at, to] += _overlap(transitions[to, own[at]], own_following[at], -preceding[at, to])
     at = np.flatnonzero(doubled)
     gains[at] += _growth(diagonal + following[at] + preceding[at], doubled[at, None])
 
     # A word has as many neighbours before it as after it, so both margins change alike.
     margin, totals = transitions.sum(axis=1), following.sum(axis=1) + doubled
-    kinds, kind = np.unique(totals, return_inverse=True)
+    kinds, kind = numbered(totals)
     gains -= (2 * _growth(margin, kinds[:, None]))[kind]
     gains += (leaving - 2 * _growth(margin[own], -totals))[:, None]
     gains[each, own] = 0
     return gains
 
 
+def _where(condition: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    places = np.flatnonzero(condition)
+    return tuple(column.take(places) for column in columns)
+
+
 def _growth(counts: np.ndarray, change: np.ndarray | int) -> np.ndarray:
     return _n_log_n(counts + change) - _n_log_n(counts)
 

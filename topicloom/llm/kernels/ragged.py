@@ -62,3 +62,12 @@ def span_lists(lists: int, owner: np.ndarray, starts: np.ndarray, ends: np.ndarr
 def flattened(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     """The owners and the elements of Arrow lists. A null list is empty."""
     return owners(lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and each value's place among them. Only the distinct ones are sorted."""
+    coded = pa.array(values).dictionary_encode()
+    distinct = coded.dictionary.to_numpy()
+    order, places = np.argsort(distinct), np.empty(len(distinct), np.int64)
+    places[order] = np.arange(len(order))
+    return distinct[order], places.take(coded.indices.to_numpy())

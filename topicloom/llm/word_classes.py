@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from topicloom.llm.corpus import each_bucket
 from topicloom.llm.kernels.exchange import best_classes, log_likelihood
 from topicloom.llm.kernels.hashing import mix
-from topicloom.llm.kernels.ragged import run_offsets, sums
+from topicloom.llm.kernels.ragged import numbered, run_offsets, sums
 from topicloom.operators.layout import partitions_for
 from topicloom.sources.scratch import Relay, materialize
 
@@ -103,11 +103,11 @@ def _bucket_of(tokens: np.ndarray, buckets: int) -> np.ndarray:
 
 def _dealt_pairs(tokens: np.ndarray, buckets: int) -> Iterator[Packet]:
     """The counted pairs of a run, for the buckets of both their words. A text's first word follows an end token."""
-    words, numbers = np.unique(tokens, return_inverse=True)
+    words, numbers = numbered(tokens)
     pairs, counts = np.unique(np.roll(numbers, 1) * len(words) + numbers, return_counts=True)
     first, second = np.divmod(pairs, len(words))
     for precedes, own, other in ((False, first, second), (True, second, first)):
-        order = np.argsort(own)
+        order = np.sort(own << 32 | np.arange(len(own))) & 0xFFFFFFFF if precedes else np.arange(len(own))
         bucket = _bucket_of(words, buckets)[own[order]]
         for start, end in pairwise(run_offsets(bucket)):
             part, side = order[start:end], np.full(end - start, precedes)
@@ -119,13 +119,16 @@ def _laid_out(packets: pa.Table, buckets: int, start: Callable[[np.ndarray], np.
     """A bucket's words and its pairs, summed and ordered by the neighbour's bucket, with its first classes."""
     bucket = packets["bucket"][0].as_py()
     word, neighbour, precedes, count = map(np.concatenate, zip(*map(_unpack, packets["data"].to_pylist())))
-    first, second = np.where(precedes, neighbour, word), np.where(precedes, word, neighbour)
+    known, ends = numbered(np.concatenate([word, neighbour]))
+    own, far = np.split(ends, 2)
+    pair = np.where(precedes, far * len(known) + own, own * len(known) + far) * 2 + precedes
     other = _bucket_of(neighbour, buckets).astype(np.min_scalar_type(buckets))
-    order = np.lexsort((precedes, second, first, other))
-    offsets = run_offsets(first[order], second[order], precedes[order])
+    order = np.argsort(pair)
+    order = order[np.argsort(other[order], kind="stable")]
+    offsets = run_offsets(pair[order])
     count, kept = sums(count[order], offsets), order[offsets[:-1]]
     is_doubled, precedes, other = (word == neighbour)[kept], precedes[kept], other[kept]
-    tokens, word = np.unique(word[kept], return_inverse=True)
+    tokens, word = numbered(word[kept])
 
     def per_word(chosen: np.ndarray) -> np.ndarray:
         return np.bincount(word[chosen], count[chosen], len(tokens)).astype(np.int64)
