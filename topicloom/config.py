@@ -64,6 +64,11 @@ class Rules:
         if min(self.tags, self.recent_tags) < 1 or min(self.people, self.further_tags) < 0:
             raise ValueError("tags and recent_tags must be positive, people and further_tags at least 0")
 
+    @property
+    def ranked_tags(self) -> int:
+        """How far down a viewer's tags of the whole window either TF-IDF model may pick."""
+        return max(self.tags, self.recent_tags + self.further_tags)
+
     @property
     def picked_kinds(self) -> tuple[str, ...]:
         return KINDS if self.people else (TAG,)

@@ -1,9 +1,9 @@
-"""Title scores summed per topic for one lane of viewers. The module is shipped by value."""
+"""Viewing and title scores summed per topic for the viewers of one task. The module is shipped by value."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +25,75 @@ def _is_leading(owner: np.ndarray, levels: np.ndarray, count: int) -> np.ndarray
     return left == -np.inf
 
 
+def _is_placed(owner: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """Whether fewer than ``count`` scores of the same owner are greater than each. Owners ascend."""
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    sizes, left, placed = np.diff(starts, append=len(owner)), scores.copy(), np.zeros(len(owner), bool)
+    for _ in range(count):
+        has_room = np.add.reduceat(placed, starts) < count
+        placed |= left == np.repeat(np.where(has_room, np.maximum.reduceat(left, starts), np.nan), sizes)
+        left[placed] = -np.inf
+    return placed
+
+
+def whole_viewers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches that are in order of ``user_id``, cut anew so that no viewer lies in two."""
+    held = []
+    for batch in filter(len, batches):
+        viewer = batch["user_id"].dictionary_encode("encode").indices.to_numpy()
+        if last := int(np.searchsorted(viewer, viewer[-1])):
+            yield pa.Table.from_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+class _Profiles:
+    """The distinct viewers and topics of some pairs, which are in order of viewer and list their ``topics``."""
+
+    def __init__(self, pairs: pa.Table) -> None:
+        lists = pairs["topics"].combine_chunks()
+        #: Every topic of every pair, and the number of that pair.
+        self.entries, self.pair = lists.flatten(), lists.value_parent_indices().to_numpy()
+        users = pairs["user_id"].combine_chunks().dictionary_encode("encode")
+        topics = self.entries.field("topic").dictionary_encode()
+        owner = users.indices.to_numpy().astype(np.int64)[self.pair]
+        both = pa.array(owner << 32 | topics.indices.to_numpy()).dictionary_encode()
+        self.users, self.topics, self._row = users.dictionary, topics.dictionary, both.indices.to_numpy()
+        #: For each profile row, its place in ``users`` and in ``topics``.
+        self.owner, self.topic = np.divmod(both.dictionary.to_numpy(), 1 << 32)
+
+    def total(self, amounts: np.ndarray | None = None) -> np.ndarray:
+        """For each profile row, the sum of its entries' amounts, or else their number."""
+        return np.bincount(self._row, amounts).astype(np.float64, copy=False)
+
+    def rows(self, kept: np.ndarray, **measures: np.ndarray | pa.Array) -> pa.RecordBatch:
+        keys = {"user_id": self.users.take(self.owner[kept]), "topic": self.topics.take(self.topic[kept])}
+        return pa.record_batch(keys | {name: pa.array(values).filter(kept) for name, values in measures.items()})
+
+
+def leading_frequencies(pairs: pa.Table, weights: pa.Table, places: tuple[int, int, int]) -> pa.RecordBatch:
+    """``tf``, ``recent_tf`` and ``titles`` of the topics that reach one of a viewer's places, or tie with the last.
+
+    ``weights`` has the ``idf`` of each ``topic`` that is a tag. ``places`` are for recent tags, tags and people.
+    """
+    profiles = _Profiles(pairs)
+    pairings = profiles.entries.field("pairings").to_numpy()
+    is_recent = pairs["is_recent"].fill_null(False).to_numpy()[profiles.pair]
+    counts = {"tf": profiles.total(pairings), "recent_tf": profiles.total(pairings * is_recent)}
+    weight = weights["idf"].take(pc.index_in(profiles.topics, weights["topic"].combine_chunks()))
+    is_tag, idf = (column.to_numpy()[profiles.topic] for column in (weight.is_valid(), weight.fill_null(1.0)))
+
+    rankings = ("recent_tf", is_tag & (counts["recent_tf"] > 0)), ("tf", is_tag), ("tf", ~is_tag)
+    kept = np.zeros(len(idf), bool)
+    for (measure, enters), count in zip(rankings, places):
+        rows = np.flatnonzero(enters)
+        kept[rows[_is_placed(profiles.owner[rows], counts[measure][rows] * idf[rows], count)]] = True
+    counts["titles"] = profiles.total()
+    return profiles.rows(kept, **{name: values.astype(np.int64) for name, values in counts.items()})
+
+
 def leading_sums(lists: pa.Table, index: pa.Table, places: Mapping[str, int], decimals: int) -> pa.Table:
     """``user_id``, ``topic`` and summed ``score`` of the topics that have one of a viewer's best distinct sums.
 

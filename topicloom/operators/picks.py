@@ -58,11 +58,10 @@ def leaders(profile: DataFrame, rules: Rules) -> DataFrame:
     score = F.when(in_section(RECENT_TAGS), F.col("recent_score")).otherwise(F.col("score"))
     entrants = profile.withColumn("section", F.explode(sections)).withColumn("score", score)
 
-    tag_places = max(rules.tags, rules.recent_tags + rules.further_tags)
-    places = F.get(F.lit([rules.recent_tags, tag_places, rules.people]), "section")
+    places = F.get(F.lit([rules.recent_tags, rules.ranked_tags, rules.people]), "section")
     kind = F.when(in_section(PEOPLE), PERSON).otherwise(TAG)
     return (
-        top_k(entrants, _VIEWER_SECTION, _best_first(), max(tag_places, rules.people), "rank")
+        top_k(entrants, _VIEWER_SECTION, _best_first(), max(rules.ranked_tags, rules.people), "rank")
         .where(F.col("rank") <= places)
         .select("user_id", "section", "topic", kind.alias("kind"), "name", "rank", "score", "tf", "titles")
     )

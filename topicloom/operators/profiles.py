@@ -5,19 +5,22 @@ viewer, however much the viewer watched, so windows over a viewer are safe on it
 
 Every watched title fans out into about ten topic rows, which makes this the heaviest step of a
 run. So rows are brought together by viewer before they fan out, and profiles come back
-partitioned by viewer: summing, scoring and ranking them needs no further shuffle.
+partitioned by viewer: summing, scoring and ranking them needs no further shuffle. Where only
+a viewer's best topics are wanted, the others are dropped in the task and never become rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.config import TAG, TIE_DECIMALS
+from topicloom.config import TAG, TIE_DECIMALS, Rules
 from topicloom.functions import topic_sums
-from topicloom.functions.columns import lane, or_zero, per_kind
+from topicloom.functions.columns import is_tag, lane, or_zero, per_kind
 from topicloom.operators.index import TopicIndex
 from topicloom.operators.layout import Lookup, partitions_for, spread_by
 from topicloom.sources.scratch import materialize
@@ -43,7 +46,12 @@ def _totals(matched: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
 
 
 def sum_topics(
-    pairs: DataFrame, index: TopicIndex, measures: Mapping[str, Column], size: int, min_titles: int = 1
+    pairs: DataFrame,
+    index: TopicIndex,
+    measures: Mapping[str, Column],
+    size: int,
+    min_titles: int = 1,
+    leading: Callable[[pa.Table], pa.RecordBatch] | None = None,
 ) -> DataFrame:
     """The profile of each viewer with at least ``min_titles`` usable titles.
 
@@ -53,20 +61,30 @@ def sum_topics(
     A large index is joined by a shuffle, in which adaptive execution splits hit titles. An account
     with more titles than a task should take is summed in parts, wherever its rows lie. None is
     looked for if the whole index has no more titles than that.
+
+    A caller that needs only the head of each profile gives ``leading``. It takes the same sums over the
+    pairs of some whole viewers, each pair with its ``topics``, and leaves out the topics that cannot lead.
     """
-    if index.is_small and index.titles.count <= PAIRS_PER_TASK:
-        gathered = _with_enough_titles(_by_viewer(index.usable(pairs), size), min_titles)
-        return _totals(gathered.join(index.side, "title_id"), measures)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        gathered = with_topics(_with_enough_titles(_by_viewer(rows, size), min_titles))
+        totals = _totals(gathered, measures)
+        if leading is None:
+            return totals
+        in_order = gathered.drop("title_id").sortWithinPartitions("user_id")
+        return in_order.mapInArrow(lambda batches: map(leading, topic_sums.whole_viewers(batches)), totals.schema)
 
     def with_topics(rows: DataFrame) -> DataFrame:
         return rows.join(index.side, "title_id") if index.is_small else rows
 
+    if index.is_small and index.titles.count <= PAIRS_PER_TASK:
+        return summed(index.usable(pairs))
+
     matched = materialize(index.usable(pairs) if index.is_small else pairs.join(index.side, "title_id"))
     counts = matched.groupBy("user_id").count()
     giants = Lookup.of(counts.where(F.col("count") > max(PAIRS_PER_TASK, min_titles))).side
-    gathered = _with_enough_titles(_by_viewer(matched.join(giants, "user_id", "left_anti"), size), min_titles)
     of_giants = _totals(with_topics(matched.join(giants, "user_id", "left_semi")), measures)
-    return _totals(with_topics(gathered), measures).unionByName(_by_viewer(of_giants, size))
+    return summed(matched.join(giants, "user_id", "left_anti")).unionByName(_by_viewer(of_giants, size))
 
 
 def sum_listed_topics(lists: DataFrame, index: TopicIndex, places: Mapping[str, int], size: int) -> DataFrame:
@@ -92,10 +110,29 @@ def tf_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("pairings")).otherwise(0))
 
 
+def _frequency_measures() -> dict[str, Column]:
+    return {"tf": F.sum("pairings"), "recent_tf": tf_where(F.col("is_recent")), "titles": F.count("*")}
+
+
 def term_frequencies(user_titles: DataFrame, index: TopicIndex, size: int, min_titles: int = 1) -> DataFrame:
     """The profile of ``tf``, ``recent_tf`` and distinct ``titles``, both windows in one pass."""
-    measures = {"tf": F.sum("pairings"), "recent_tf": tf_where(F.col("is_recent")), "titles": F.count("*")}
-    return sum_topics(user_titles.select("user_id", "title_id", "is_recent"), index, measures, size, min_titles)
+    pairs = user_titles.select("user_id", "title_id", "is_recent")
+    return sum_topics(pairs, index, _frequency_measures(), size, min_titles)
+
+
+def leading_profile(
+    user_titles: DataFrame, index: TopicIndex, tag_weights: DataFrame, rules: Rules, size: int
+) -> DataFrame:
+    """Of each served viewer's scored profile, the rows that can be picked under the rules, all ties included.
+
+    Tasks get the weight vector, which has one number for each publishable tag.
+    """
+    weights = with_idf(index.names.where(is_tag()).select("topic"), index, tag_weights).select("topic", "idf").toArrow()
+    places = rules.recent_tags, rules.ranked_tags, rules.people
+    leading = partial(topic_sums.leading_frequencies, weights=weights, places=places)
+    pairs = user_titles.select("user_id", "title_id", "is_recent")
+    frequencies = sum_topics(pairs, index, _frequency_measures(), size, rules.min_titles, leading)
+    return with_scores(frequencies, index, tag_weights)
 
 
 def with_idf(profile: DataFrame, index: TopicIndex, tag_weights: DataFrame) -> DataFrame:
