@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from contextlib import redirect_stdout
 from dataclasses import replace
+from io import StringIO
 from itertools import product
 
 import numpy as np
@@ -101,6 +103,17 @@ def test_queries_visit_few_of_many_cells(spark, monkeypatch):
     assert visits[0] == 200 and sum(visits) < 0.15 * 200 * 32
 
 
+def test_lists_from_several_cells_are_merged_without_a_row_for_each_match(spark):
+    at_home = [("a", [("y", 3.0), ("z", 1.0)]), ("b", [("x", 1.0)]), ("c", []), ("d", [])]
+    elsewhere = [("a", [("é", 3.0)]), ("a", [("B", 3.0), ("w", 1.0)]), ("b", []), ("c", [("v", 0.0)])]
+    merged = nearest._merged(*(frame(spark, rows, nearest._MATCHES) for rows in (at_home, elsewhere)), 4)
+    best = [("B", 3.0), ("y", 3.0), ("é", 3.0), ("w", 1.0)]
+    assert tuples(merged) == [("a", best), ("b", [("x", 1.0)]), ("c", [("v", 0.0)]), ("d", [])]
+    with redirect_stdout(StringIO()) as plan:
+        merged.explain()
+    assert "Generate" not in plan.getvalue()
+
+
 def test_the_longest_items_share_a_cell_whatever_their_factors(spark):
     items = {f"{kind}{n}": np.eye(4)[n % 4] * size for kind, size in (("hit", 5), ("rare", 0.1)) for n in range(8)}
     cells = nearest._in_cells(vector_frame(spark, items, "item"), 8)

@@ -89,6 +89,17 @@ def best_items(queries: pa.Table, items: pa.Table, k: int, tolerance: float, dig
     return pa.concat_tables(found)
 
 
+def best_of_lists(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Cut each query's ``matches`` to the ``k`` best, in order, ties to the smaller item id."""
+    for batch in slices(batches, 16 * k):
+        matches, owner = batch["matches"].flatten(), batch["matches"].value_parent_indices().to_numpy()
+        keys = pa.record_batch({"owner": owner, "score": matches.field("score"), "item": matches.field("item")})
+        order = pc.sort_indices(keys, [("owner", "ascending"), ("score", "descending"), ("item", "ascending")])
+        sizes = np.bincount(owner, minlength=len(batch))
+        best = order.filter(np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < k)
+        yield pa.record_batch({"query": batch["query"], "matches": _lists(matches.take(best), np.minimum(sizes, k))})
+
+
 def route_queries(
     batches: Iterable[pa.RecordBatch], cells: tuple[np.ndarray, np.ndarray], home: bool, tolerance: float, digits: int
 ) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ Queries have ``query`` and ``features``; items have ``item`` and ``features``. A
 non-negative, which gives cheap upper bounds on the scores in any set of items.
 
 Work is cut into tiles: one cell of items with one lane of the queries sent to it. Both are
-bounded, nothing is broadcast, and a tile returns only its best ``k`` items per query. Bounds
+bounded, no vector is broadcast, and a tile returns only its best ``k`` items per query. Bounds
 keep a query away from most cells, and a tree keeps it from most items inside the cells that it visits.
 Sparse queries visit every cell, where lists of items by axis take the place of the tree.
 """
@@ -24,8 +24,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from topicloom.functions import kernels, vectors
 from topicloom.functions.columns import lane, long_array, or_empty
-from topicloom.operators.layout import partitions_for
-from topicloom.operators.ranking import number_rows, top_k
+from topicloom.operators.layout import Lookup, partitions_for
+from topicloom.operators.ranking import number_rows
 from topicloom.sources.schemas import no_rows
 from topicloom.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def _with_barred_lists(queries: DataFrame, items: DataFrame, barred: DataFrame |
     """Add the ``barred`` items of each query's cell. The size of a cell bounds the list."""
     if barred is None:
         return queries.withColumn("barred", F.array().cast("array<string>"))
-    in_cell = barred.join(items.select("item", "cell"), "item").groupBy("query", "cell")
+    in_cell = barred.join(Lookup.of(items.select("item", "cell")).side, "item").groupBy("query", "cell")
     lists = in_cell.agg(F.collect_list("item").alias("barred"))
     return queries.join(lists, ["query", "cell"], "left").withColumn("barred", or_empty("barred"))
 
@@ -123,13 +123,12 @@ def _to_every_cell(cells: int, queries: DataFrame, home: bool) -> DataFrame:
 
 
 def _merged(at_home: DataFrame, elsewhere: DataFrame, k: int) -> DataFrame:
-    """Each query's best ``k`` matches. Only the queries that found something elsewhere are regrouped."""
+    """Each query's best ``k`` matches. Only the queries that found something elsewhere are regrouped, list by list."""
     elsewhere = materialize(elsewhere.where(F.size("matches") > 0))
-    improved = elsewhere.select("query").distinct()
-    found = at_home.join(improved, "query", "left_semi").unionByName(elsewhere).select("query", F.inline("matches"))
-    best = top_k(found, ["query"], [F.desc("score"), "item"], k, "place")
-    placed = F.struct("place", F.struct("item", "score").alias("match"))
-    merged = best.groupBy("query").agg(F.sort_array(F.collect_list(placed))["match"].alias("matches"))
+    improved = Lookup.of(elsewhere.select("query").distinct()).side
+    lists = at_home.join(improved, "query", "left_semi").unionByName(elsewhere)
+    found = lists.groupBy("query").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    merged = found.mapInArrow(lambda rows: kernels.best_of_lists(rows, k), _MATCHES)
     return at_home.join(improved, "query", "left_anti").unionByName(merged)
 
 
