@@ -215,6 +215,17 @@ class TestPlantedTastes:
         held = least_squares.Sides.of(interactions).users.holding(model.users, self.SETTINGS.factors)
         assert tuples(held.packets(3), "origin", "block") == list(product(range(3), repeat=2))
 
+    def test_the_blocks_of_a_task_share_their_packets(self, monkeypatch, model, interactions):
+        monkeypatch.setattr(least_squares, "partitions_for", lambda _, rows, per_task: -(-rows // per_task))
+        monkeypatch.setattr(least_squares, "BLOCK_LINKS", 40)
+        sides = least_squares.Sides.of(interactions)
+        assert (sides.users.blocks, sides.users.tasks) == (16, 2)
+        held = sides.titles.holding(model.titles, self.SETTINGS.factors)
+        assert held.packets(2).count() <= 16 * 2
+        expected, found = vectors_of(model.users), vectors_of(sides.users.solve(held, self.SETTINGS).vectors)
+        assert found.keys() == expected.keys()
+        assert all(np.allclose(found[name], expected[name], atol=1e-6) for name in expected)
+
     def test_further_iterations_from_earlier_titles_lower_the_loss(self, model, interactions, pairs):
         further = factors.train(interactions, replace(self.SETTINGS, iterations=1), model.titles)
         assert loss(further, pairs, self.SETTINGS) < loss(model, pairs, self.SETTINGS)

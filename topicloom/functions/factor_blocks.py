@@ -2,6 +2,8 @@
 
 Two blocks hold the ids that they share in the same order, so one sends the other its vectors as a
 single packet without ids, and a link is only a place among the vectors that its block receives.
+Block ``n`` is solved by task ``n % tasks``. The blocks of a task share their packets, in which a vector
+stands once, with a mark for each of those blocks that needs it.
 """
 
 from __future__ import annotations
@@ -24,8 +26,11 @@ SOLVED_VALUES = 1 << 20
 #: About so many links are dealt to their blocks at once.
 DEALT_LINKS = 1 << 20
 
-#: A packet's origin is the block whose vectors it holds, or else one of these.
-LINKS, MEMBERS, EARLIER, HOT = range(-4, 0)
+#: The most blocks of one task. Their marks fill a byte.
+TASK_BLOCKS = 8
+
+#: A packet's origin is the block whose vectors it holds, or ``HOT``, or ``EARLIER`` less the block that gets its own.
+HOT, EARLIER = -1, -2
 
 _SOLVED = pa.schema(
     {
@@ -56,16 +61,24 @@ def _unpack(data: pa.BinaryScalar) -> list[np.ndarray | pa.Array]:
 
 
 def _without_zeros(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    is_set = vectors.ravel() != 0
-    return np.packbits(is_set), vectors.ravel().take(np.flatnonzero(is_set))
+    is_set = vectors != 0
+    return np.packbits(is_set, axis=1).ravel(), vectors.ravel().take(np.flatnonzero(is_set))
 
 
 def _with_zeros(bits: np.ndarray, values: np.ndarray, rows: int, factors: int) -> np.ndarray:
     vectors = np.zeros(rows * factors, np.float32)
-    vectors[np.flatnonzero(np.unpackbits(bits).view(bool))] = values
+    vectors[np.flatnonzero(np.unpackbits(bits.reshape(rows, -1), axis=1, count=factors).view(bool))] = values
     return vectors.reshape(rows, factors)
 
 
+def _pack_vectors(vectors: np.ndarray, *more: np.ndarray) -> bytes:
+    return _pack(*_without_zeros(vectors), *more)
+
+
+def _unpack_vectors(data: pa.BinaryScalar) -> list[np.ndarray]:
+    return _unpack(data)
+
+
 def _numbered(ids: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct ids in ascending order, and each row's place among them."""
     coded = ids.combine_chunks().dictionary_encode()
@@ -112,12 +125,12 @@ def hold(block: pa.Table, given: pa.Table) -> pa.Table:
     """A block's row with the ``features`` that are given for each of its ids, in place of solved ones."""
     places = pc.index_in(_unpack(block["members"][0])[0], given["id"].combine_chunks())
     vectors = as_matrix(given["features"].take(places)).astype(np.float32)
-    return block.select(["block", "members"]).append_column("vectors", pa.array([_pack(*_without_zeros(vectors))]))
+    return block.select(["block", "members"]).append_column("vectors", pa.array([_pack_vectors(vectors)]))
 
 
 def _opened(batches: Iterable[pa.RecordBatch], factors: int) -> Iterator[tuple]:
     for batch in batches:
-        for members, vectors in zip(map(_unpack, batch["members"]), map(_unpack, batch["vectors"])):
+        for members, vectors in zip(map(_unpack, batch["members"]), map(_unpack_vectors, batch["vectors"])):
             yield *members, _with_zeros(*vectors, len(members[0]), factors)
 
 
@@ -127,36 +140,54 @@ def vector_rows(batches: Iterable[pa.RecordBatch], factors: int) -> Iterator[pa.
         yield pa.record_batch({"id": ids, "interactions": counts, "features": as_rows(vectors)}).filter(~is_hot)
 
 
-def send(batches: Iterable[pa.RecordBatch], factors: int) -> Iterator[pa.RecordBatch]:
-    """A packet from each block to each block of the other side that has links to it."""
+def send(batches: Iterable[pa.RecordBatch], factors: int, tasks: int) -> Iterator[pa.RecordBatch]:
+    """A packet from each block to each task of the other side that has links to it, under its first ``block``."""
     for batch in batches:
         for origin, (ids, _, _, steps, vectors) in zip(batch["block"].to_pylist(), _opened([batch], factors)):
             target, row = np.divmod(np.cumsum(steps) - 1, len(ids))
-            for start, end in _runs(target):
-                data = _pack(*_without_zeros(vectors.take(row[start:end], axis=0)))
-                yield pa.record_batch([[int(target[start])], [origin], [data]], schema=_PACKETS)
-
-
-def send_hot(batches: Iterable[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
-    """The ``features`` of hot ids, under their ``id``, for every block of the other side."""
+            turn, task = np.divmod(target, tasks)
+            routes, turn = np.divmod(np.sort((task * len(ids) + row) * TASK_BLOCKS + turn, kind="stable"), TASK_BLOCKS)
+            firsts = np.flatnonzero(np.diff(routes, prepend=-1))
+            marks = np.bitwise_or.reduceat(1 << turn, firsts).astype(np.uint8)
+            task, row = np.divmod(routes[firsts], len(ids))
+            for start, end in _runs(task):
+                data = _pack_vectors(vectors.take(row[start:end], axis=0), marks[start:end])
+                yield pa.record_batch([[int(task[start])], [origin], [data]], schema=_PACKETS)
+
+
+def send_hot(batches: Iterable[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
+    """The ``features`` of hot ids, under their ``id``, for every task of the other side."""
     for batch in filter(len, batches):
         data = _pack(batch["id"], as_matrix(batch["features"]).astype(np.float32).ravel())
-        for block in range(blocks):
-            yield pa.record_batch([[block], [HOT], [data]], schema=_PACKETS)
-
-
-def _received(packets: pa.Table, sizes: np.ndarray, hot_ids: pa.Array, factors: int) -> np.ndarray:
-    """The other side's vectors in the order in which a block's links number them."""
-    vectors, ends = np.zeros((sizes.sum(), factors), np.float32), np.cumsum(sizes)
-    for origin, data in zip(packets["origin"].to_pylist(), packets["data"]):
-        if origin > HOT:
-            end, size = ends[origin - HOT], sizes[origin - HOT]
-            vectors[end - size : end] = _with_zeros(*_unpack(data), size, factors)
-        elif origin == HOT:
-            ids, values = _unpack(data)
+        for task in range(tasks):
+            yield pa.record_batch([[task], [HOT], [data]], schema=_PACKETS)
+
+
+class _Received:
+    """The other side's vectors in a task's packets. They get their zeros back only for one block at a time."""
+
+    def __init__(self, packets: pa.Table, factors: int) -> None:
+        self.factors, self.hot, self.ordinary = factors, [], {}
+        for origin, data in zip(packets["origin"].to_pylist(), packets["data"]):
+            if origin == HOT:
+                self.hot.append(_unpack(data))
+            elif origin > HOT:
+                bits, values, marks = _unpack_vectors(data)
+                bits = bits.reshape(len(marks), -1)
+                self.ordinary[origin] = bits, values, marks, np.bitwise_count(bits).sum(axis=1, dtype=np.int32)
+
+    def for_block(self, turn: int, sizes: np.ndarray, hot_ids: pa.Array) -> np.ndarray:
+        """What the task's block number ``turn`` needs, in the order in which its links number them."""
+        vectors, ends = np.zeros((sizes.sum(), self.factors), np.float32), np.cumsum(sizes)
+        for origin, (bits, values, marks, lengths) in self.ordinary.items():
+            if (needed := marks & (1 << turn) != 0).any():
+                end, size = ends[origin - HOT], sizes[origin - HOT]
+                own = (bits, values) if needed.all() else (bits[needed], values[np.repeat(needed, lengths)])
+                vectors[end - size : end] = _with_zeros(*own, size, self.factors)
+        for ids, values in self.hot:
             places = pc.index_in(ids, hot_ids).fill_null(-1).to_numpy()
-            vectors[places[places >= 0]] = values.reshape(-1, factors)[places >= 0]
-    return vectors
+            vectors[places[places >= 0]] = values.reshape(-1, self.factors)[places >= 0]
+        return vectors
 
 
 def _moments(vectors: np.ndarray, places: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
@@ -190,30 +221,36 @@ def _gram(vectors: np.ndarray) -> np.ndarray:
     return (exact.T @ exact).ravel()
 
 
-def solve_block(packets: pa.Table, *loss: np.ndarray | float) -> pa.Table:
-    """A row with the block's ``vectors`` and their ``gram`` matrix, and a row of ``moments`` for each hot ``id``.
+def solve_blocks(blocks: pa.Table, packets: pa.Table, tasks: int, *loss: np.ndarray | float) -> pa.Table:
+    """For each block, a row with its ``vectors`` and their ``gram`` matrix; for each hot ``id``, one of ``moments``.
 
     The moments of an id's chunks add up. ``loss`` is the Gram matrix of all vectors of the fixed
     side, linked or not, then alpha and the regularisation.
     """
-    parts, factors = dict(zip(packets["origin"].to_pylist(), packets["data"])), len(loss[0])
-    if LINKS not in parts:
-        return _SOLVED.empty_table()
-    (places, *needed), (ids, counts, is_hot, _) = _unpack(parts[LINKS]), _unpack(parts[MEMBERS])
-    fixed, starts = _received(packets, *needed, factors), np.cumsum(counts) - counts
-    vectors = np.zeros((len(ids), factors), np.float32)
-    guess = _with_zeros(*_unpack(parts[EARLIER]), *vectors.shape) if EARLIER in parts else vectors
+    received, parts = _Received(packets, len(loss[0])), dict(zip(packets["origin"].to_pylist(), packets["data"]))
+    solved = []
+    for block, members, links in zip(blocks["block"].to_pylist(), blocks["members"], blocks["links"]):
+        (places, *needed), earlier = _unpack(links), parts.get(EARLIER - block)
+        solved += _solve_block(block, members, places, received.for_block(block // tasks, *needed), earlier, loss)
+    return pa.Table.from_pylist(solved, _SOLVED)
+
+
+def _solve_block(
+    block: int, members: pa.Scalar, places: np.ndarray, fixed: np.ndarray, earlier: pa.Scalar | None, loss: tuple
+) -> list[dict]:
+    (ids, counts, is_hot, _), factors = _unpack(members), fixed.shape[1]
+    vectors, starts = np.zeros((len(ids), factors), np.float32), np.cumsum(counts) - counts
+    guess = vectors if earlier is None else _with_zeros(*_unpack_vectors(earlier), *vectors.shape)
 
     order, at_once = np.argsort(counts, kind="stable"), max(SOLVED_VALUES // factors**2, 1)
     whole = order[~is_hot[order]]
     for rows in (whole[start : start + at_once] for start in range(0, len(whole), at_once)):
         vectors[rows] = _solved(*_moments(fixed, places, starts[rows], counts[rows]), loss, guess[rows])
-    own = {"block": packets["block"][0].as_py(), "members": parts[MEMBERS].as_py()}
-    solved = [own | {"vectors": _pack(*_without_zeros(vectors)), "gram": _gram(vectors)}]
+    solved = [{"block": block, "members": members.as_py(), "vectors": _pack_vectors(vectors), "gram": _gram(vectors)}]
     for row in np.flatnonzero(is_hot):
         moments = _moments(fixed, places, starts[[row]], counts[[row]])
         solved.append({"id": ids[row].as_py(), "moments": np.concatenate(moments, axis=None)})
-    return pa.Table.from_pylist(solved, _SOLVED)
+    return solved
 
 
 def solve_moments(batches: Iterable[pa.RecordBatch], *loss: np.ndarray | float) -> Iterator[pa.RecordBatch]:

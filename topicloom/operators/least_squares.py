@@ -1,7 +1,7 @@
 """The steps of alternating least squares, on links that are laid out in blocks once.
 
-In a step, each block of the fixed side sends one packet of vectors to every block that needs some, and
-each block is solved in a task. An id with more links than a block should get from one id is hot: it is cut
+In a step, each block of the fixed side sends one packet of vectors to every task that needs some, and a
+task solves its few blocks in turn. An id with more links than a block should get from one id is hot: it is cut
 into chunks, which lie in different blocks; their moments are added up before the id is solved. Blocks and
 chunks only decide where sums are taken, so their sizes change the vectors by no more than rounding.
 """
@@ -9,7 +9,7 @@ chunks only decide where sums are taken, so their sizes change the vectors by no
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -43,10 +43,6 @@ def _summed_gram(parts: DataFrame, count: int, factors: int) -> np.ndarray:
     return sum((np.array(row.gram) for row in parts.collect()), np.zeros(factors**2)).reshape(factors, factors)
 
 
-def _kept_packets(rows: DataFrame, origin: int, column: str) -> DataFrame:
-    return rows.select("block", F.lit(origin).alias("origin"), F.col(column).alias("data"))
-
-
 @dataclass(frozen=True)
 class Fixed:
     """One side's vectors: a row for each block, a row for each hot id, and the Gram matrix of them all."""
@@ -62,14 +58,14 @@ class Fixed:
         rows = self.blocks.mapInArrow(lambda blocks: factor_blocks.vector_rows(blocks, factors), VECTORS)
         return materialize(rows if self.hot is None else rows.unionByName(self.hot.select(*rows.columns)))
 
-    def packets(self, blocks: int) -> DataFrame:
-        """What each of the other side's ``blocks`` needs of these vectors."""
+    def packets(self, tasks: int) -> DataFrame:
+        """What each of the other side's ``tasks`` needs of these vectors."""
         factors = len(self.gram)
-        sent = self.blocks.mapInArrow(lambda rows: factor_blocks.send(rows, factors), _PACKETS)
+        sent = self.blocks.mapInArrow(lambda rows: factor_blocks.send(rows, factors, tasks), _PACKETS)
         if self.hot is None:
             return sent
         hot = self.hot.select("id", "features")
-        return sent.unionByName(hot.mapInArrow(lambda rows: factor_blocks.send_hot(rows, blocks), _PACKETS))
+        return sent.unionByName(hot.mapInArrow(lambda rows: factor_blocks.send_hot(rows, tasks), _PACKETS))
 
 
 @dataclass(frozen=True)
@@ -81,6 +77,17 @@ class Side:
     blocks: int
     hot: Lookup
 
+    @cached_property
+    def tasks(self) -> int:
+        """As few as keep the cores busy and hold all blocks, since each is sent its own copy of a vector."""
+        return min(self.blocks, partitions_for(self.rows.sparkSession, self.blocks, factor_blocks.TASK_BLOCKS))
+
+    @cached_property
+    def by_task(self) -> DataFrame:
+        """The blocks, each in the partition of the ``task`` that solves it."""
+        rows = self.rows.select((F.col("block") % self.tasks).alias("task"), "block", "members", "links")
+        return rows.repartitionById(self.tasks, "task")
+
     def holding(self, given: DataFrame, factors: int) -> Fixed:
         """This side with the stored vectors ``given`` for all its ids. Further ones only count in the Gram matrix."""
         given = given.select("id", "features")
@@ -96,16 +103,15 @@ class Side:
 
     def solve(self, fixed: Fixed, settings: AlsSettings, earlier: Fixed | None = None) -> Fixed:
         """The best vector for each id, stored. This side's ``earlier`` vectors only shorten the way there."""
-        loss = fixed.gram, settings.alpha, settings.regularisation
-        packets = [
-            fixed.packets(self.blocks),
-            _kept_packets(self.rows, factor_blocks.LINKS, "links"),
-            _kept_packets(self.rows, factor_blocks.MEMBERS, "members"),
-        ]
+        loss, tasks = (fixed.gram, settings.alpha, settings.regularisation), self.tasks
+        packets = fixed.packets(tasks).toDF("target", "origin", "data")
         if earlier is not None:
-            packets.append(_kept_packets(earlier.blocks, factor_blocks.EARLIER, "vectors"))
-        gathered = reduce(DataFrame.unionByName, packets).repartitionById(self.blocks, "block").groupBy("block")
-        solved = materialize(gathered.applyInArrow(lambda rows: factor_blocks.solve_block(rows, *loss), _SOLVED))
+            block = F.col("block")
+            packets = packets.union(earlier.blocks.select(block % tasks, factor_blocks.EARLIER - block, "vectors"))
+        gathered = self.by_task.groupBy("task").cogroup(packets.repartitionById(tasks, "target").groupBy("target"))
+        solved = materialize(
+            gathered.applyInArrow(lambda own, sent: factor_blocks.solve_blocks(own, sent, tasks, *loss), _SOLVED)
+        )
         hot, grams = None, solved.select("gram")
         if self.hot.count:
             chunks = solved.where(F.col("id").isNotNull()).groupBy("id")
