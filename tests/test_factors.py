@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from contextlib import redirect_stdout
 from dataclasses import replace
@@ -226,6 +227,15 @@ class TestPlantedTastes:
         assert found.keys() == expected.keys()
         assert all(np.allclose(found[name], expected[name], atol=1e-6) for name in expected)
 
+    def test_links_stay_with_their_tasks_until_training_ends(self, monkeypatch, interactions):
+        sides, store = least_squares.Sides.of(interactions), least_squares.materialize
+        monkeypatch.setattr(least_squares, "materialize", lambda rows: rows.explain() or store(rows))
+        with redirect_stdout(StringIO()) as plans:
+            factors._fitted(sides, replace(self.SETTINGS, iterations=1))
+        sources = re.findall(r"FlatMapCoGroupsInArrow \[task.*\n.*Sort.*\n\W*(\w+)", plans.getvalue())
+        assert sources == ["InMemoryTableScan"] * 3
+        assert not any(side.by_task.storageLevel.useMemory for side in (sides.users, sides.titles))
+
     def test_further_iterations_from_earlier_titles_lower_the_loss(self, model, interactions, pairs):
         further = factors.train(interactions, replace(self.SETTINGS, iterations=1), model.titles)
         assert loss(further, pairs, self.SETTINGS) < loss(model, pairs, self.SETTINGS)
