@@ -60,3 +60,15 @@ def test_the_leading_profile_is_short_and_has_all_leaders(
     leading = materialize(profiles.leading_profile(pairs, index, weights, rules, 1))
     assert_same_rows(picks.leaders(leading, rules), picks.leaders(whole, rules))
     assert leading.count() < whole.count() / 4
+
+
+def test_lists_are_rolled_up_from_pages_that_name_each_title_once(configure, monkeypatch, index, pairs):
+    configure(BATCH_SETTING, 3)
+    monkeypatch.setattr(profiles, "LISTED_PER_TASK", 50)
+    stored = []
+    monkeypatch.setattr(profiles, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    scores = pairs.select("user_id", "title_id", (F.pmod(F.hash("user_id", "title_id"), 9) / 4).alias("score"))
+    lists = scores.groupBy("user_id").agg(F.collect_list(F.struct("title_id", "score")).alias("titles"))
+    assert_same_rows(picks.roll_up_lists(lists, index, Rules(), 1), picks.roll_up(scores, index, Rules(), 1))
+    named = [page.title_ids for page in stored[0].collect()]
+    assert 8 < len(named) < lists.count() / 2 and all(len(ids) == len(set(ids)) for ids in named)

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from topicloom.functions.kernels import BATCH_VALUES, as_matrix, as_rows, nonnegative_minimum, portions, slices
+from topicloom.functions.packets import pack, unpack
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -45,21 +46,6 @@ _SOLVED = pa.schema(
 _PACKETS = pa.schema({"block": pa.int32(), "origin": pa.int32(), "data": pa.binary()})
 
 
-def _pack(*arrays: np.ndarray | pa.Array, compression: str | None = None) -> bytes:
-    columns = {str(n): pa.LargeListArray.from_arrays([0, len(values)], values) for n, values in enumerate(arrays)}
-    batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpack(data: pa.BinaryScalar) -> list[np.ndarray | pa.Array]:
-    batch = pa.ipc.open_stream(data.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
-    arrays = (column.values for column in batch.columns)
-    return [own.to_numpy(zero_copy_only=False) if pa.types.is_primitive(own.type) else own for own in arrays]
-
-
 def _without_zeros(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_set = vectors != 0
     return np.packbits(is_set, axis=1).ravel(), vectors.ravel().take(np.flatnonzero(is_set))
@@ -72,11 +58,11 @@ def _with_zeros(bits: np.ndarray, values: np.ndarray, rows: int, factors: int) -
 
 
 def _pack_vectors(vectors: np.ndarray, *more: np.ndarray) -> bytes:
-    return _pack(*_without_zeros(vectors), *more)
+    return pack(*_without_zeros(vectors), *more)
 
 
 def _unpack_vectors(data: pa.BinaryScalar) -> list[np.ndarray]:
-    return _unpack(data)
+    return unpack(data)
 
 
 def _numbered(ids: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
@@ -112,25 +98,25 @@ def lay_out(packets: pa.Table) -> pa.Table:
     needed, places = np.unique(origin * len(others) + other, return_inverse=True)
     places = places[np.argsort(own * len(others) + other)].astype(np.int32)
     received = np.bincount(needed // len(others) - HOT)
-    links = _pack(places, received, others.take(needed[needed < 0] % len(others)), compression="zstd")
+    links = pack(places, received, others.take(needed[needed < 0] % len(others)), compression="zstd")
 
     routes = np.sort((far * len(ids) + own)[~is_hot])
     steps = np.diff(routes, prepend=-1)
-    members = _pack(ids, np.bincount(own), np.bincount(own, is_hot) > 0, steps[steps > 0], compression="zstd")
+    members = pack(ids, np.bincount(own), np.bincount(own, is_hot) > 0, steps[steps > 0], compression="zstd")
     listed = pa.ListArray.from_arrays([0, len(ids)], ids)
     return pa.table({"block": rows["block"][:1], "ids": listed, "members": [members], "links": [links]})
 
 
 def hold(block: pa.Table, given: pa.Table) -> pa.Table:
     """A block's row with the ``features`` that are given for each of its ids, in place of solved ones."""
-    places = pc.index_in(_unpack(block["members"][0])[0], given["id"].combine_chunks())
+    places = pc.index_in(unpack(block["members"][0])[0], given["id"].combine_chunks())
     vectors = as_matrix(given["features"].take(places)).astype(np.float32)
     return block.select(["block", "members"]).append_column("vectors", pa.array([_pack_vectors(vectors)]))
 
 
 def _opened(batches: Iterable[pa.RecordBatch], factors: int) -> Iterator[tuple]:
     for batch in batches:
-        for members, vectors in zip(map(_unpack, batch["members"]), map(_unpack_vectors, batch["vectors"])):
+        for members, vectors in zip(map(unpack, batch["members"]), map(_unpack_vectors, batch["vectors"])):
             yield *members, _with_zeros(*vectors, len(members[0]), factors)
 
 
@@ -158,7 +144,7 @@ def send(batches: Iterable[pa.RecordBatch], factors: int, tasks: int) -> Iterato
 def send_hot(batches: Iterable[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
     """The ``features`` of hot ids, under their ``id``, for every task of the other side."""
     for batch in filter(len, batches):
-        data = _pack(batch["id"], as_matrix(batch["features"]).astype(np.float32).ravel())
+        data = pack(batch["id"], as_matrix(batch["features"]).astype(np.float32).ravel())
         for task in range(tasks):
             yield pa.record_batch([[task], [HOT], [data]], schema=_PACKETS)
 
@@ -170,7 +156,7 @@ class _Received:
         self.factors, self.hot, self.ordinary = factors, [], {}
         for origin, data in zip(packets["origin"].to_pylist(), packets["data"]):
             if origin == HOT:
-                self.hot.append(_unpack(data))
+                self.hot.append(unpack(data))
             elif origin > HOT:
                 bits, values, marks = _unpack_vectors(data)
                 bits = bits.reshape(len(marks), -1)
@@ -230,7 +216,7 @@ def solve_blocks(blocks: pa.Table, packets: pa.Table, tasks: int, *loss: np.ndar
     received, parts = _Received(packets, len(loss[0])), dict(zip(packets["origin"].to_pylist(), packets["data"]))
     solved = []
     for block, members, links in zip(blocks["block"].to_pylist(), blocks["members"], blocks["links"]):
-        (places, *needed), earlier = _unpack(links), parts.get(EARLIER - block)
+        (places, *needed), earlier = unpack(links), parts.get(EARLIER - block)
         solved += _solve_block(block, members, places, received.for_block(block // tasks, *needed), earlier, loss)
     return pa.Table.from_pylist(solved, _SOLVED)
 
@@ -238,7 +224,7 @@ def solve_blocks(blocks: pa.Table, packets: pa.Table, tasks: int, *loss: np.ndar
 def _solve_block(
     block: int, members: pa.Scalar, places: np.ndarray, fixed: np.ndarray, earlier: pa.Scalar | None, loss: tuple
 ) -> list[dict]:
-    (ids, counts, is_hot, _), factors = _unpack(members), fixed.shape[1]
+    (ids, counts, is_hot, _), factors = unpack(members), fixed.shape[1]
     vectors, starts = np.zeros((len(ids), factors), np.float32), np.cumsum(counts) - counts
     guess = vectors if earlier is None else _with_zeros(*_unpack_vectors(earlier), *vectors.shape)
 

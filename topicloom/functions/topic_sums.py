@@ -11,6 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from topicloom.functions.kernels import portions
+from topicloom.functions.packets import by_byte, from_bytes, pack, unpack
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _VIEWERS_AT_ONCE = 128
@@ -94,17 +97,37 @@ def leading_frequencies(pairs: pa.Table, weights: pa.Table, places: tuple[int, i
     return profiles.rows(kept, **{name: values.astype(np.int64) for name, values in counts.items()})
 
 
-def leading_sums(lists: pa.Table, index: pa.Table, places: Mapping[str, int], decimals: int) -> pa.Table:
+def pages(batches: Iterable[pa.RecordBatch], page_size: int) -> Iterator[pa.RecordBatch]:
+    """Viewers' scored ``titles`` as rows of about ``page_size`` entries: the ``title_ids`` and the packed ``lists``."""
+    for rows in portions(batches, page_size, lambda batch: len(batch["titles"].flatten())):
+        lists = rows["titles"].combine_chunks()
+        entries, sizes = lists.flatten(), lists.value_lengths().fill_null(0)
+        titles, scores = entries.field("title_id").dictionary_encode("encode"), entries.field("score").fill_null(0)
+        numbers = by_byte(titles.indices.to_numpy()), by_byte(scores.to_numpy().astype(np.float64))
+        packed = pack(rows["user_id"].combine_chunks(), sizes, *numbers, compression="zstd")
+        title_ids = pa.ListArray.from_arrays([0, len(titles.dictionary)], titles.dictionary)
+        yield pa.record_batch({"title_ids": title_ids, "lists": [packed]})
+
+
+def leading_sums(lane: pa.Table, index: pa.Table, places: Mapping[str, int], decimals: int) -> pa.Table:
     """``user_id``, ``topic`` and summed ``score`` of the topics that have one of a viewer's best distinct sums.
 
-    ``index`` has each ``title_id`` with a list of topics for each kind, and ``places`` tells how many
-    sums of each kind count. Sums are equal if they agree to ``decimals``.
+    ``lane`` holds pages of lists. ``index`` has each ``title_id`` with a list of topics for each kind, and
+    ``places`` tells how many sums of each kind count. Sums are equal if they agree to ``decimals``.
     """
-    entries, users = pc.list_flatten(lists["titles"]).combine_chunks(), lists["user_id"].combine_chunks()
-    title = pc.index_in(entries.field("title_id"), index["title_id"].combine_chunks()).fill_null(-1).to_numpy()
-    owner, score = pc.list_parent_indices(lists["titles"]).to_numpy(), entries.field("score").fill_null(0).to_numpy()
+    own = zip(lane["title_ids"], lane["lists"])
+    return pa.concat_tables(_sums_of_page(ids.values, lists, index, places, decimals) for ids, lists in own)
+
+
+def _sums_of_page(
+    title_ids: pa.Array, lists: pa.Scalar, index: pa.Table, places: Mapping[str, int], decimals: int
+) -> pa.Table:
+    users, lengths, numbers, scores = unpack(lists)
+    known = pc.index_in(title_ids, index["title_id"].combine_chunks()).fill_null(-1).to_numpy()
+    title, score = known[from_bytes(numbers, np.int32)], from_bytes(scores, np.float64)
+    owner = np.repeat(np.arange(len(users)), lengths)
     owner, score, title = (column[title >= 0] for column in (owner, score, title))
-    borders = np.unique(np.searchsorted(owner, [*range(0, len(lists), _VIEWERS_AT_ONCE), len(lists)]))
+    borders = np.unique(np.searchsorted(owner, [*range(0, len(users), _VIEWERS_AT_ONCE), len(users)]))
     key_type = index[next(iter(places))].type.value_type
     found = [pa.schema({"user_id": users.type, "topic": key_type, "score": pa.float64()}).empty_table()]
     for kind, count in places.items():

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from topicloom.config import TAG, TIE_DECIMALS, Rules
 from topicloom.functions import topic_sums
-from topicloom.functions.columns import is_tag, lane, or_zero, per_kind
+from topicloom.functions.columns import is_tag, long_array, or_zero, per_kind
 from topicloom.operators.index import TopicIndex
 from topicloom.operators.layout import Lookup, partitions_for, spread_by
 from topicloom.sources.scratch import materialize
@@ -30,6 +30,8 @@ PAIRS_PER_TASK = 100_000
 #: The same for titles that come in lists, which take far less room.
 LISTED_PER_TASK = 2_000_000
 
+_PAGES = "title_ids array<string>, lists binary"
+
 
 def _by_viewer(rows: DataFrame, size: int) -> DataFrame:
     return spread_by(rows, ["user_id"], size, PAIRS_PER_TASK)
@@ -90,13 +92,17 @@ def sum_topics(
 def sum_listed_topics(lists: DataFrame, index: TopicIndex, places: Mapping[str, int], size: int) -> DataFrame:
     """Summed ``score`` per ``user_id`` and ``topic``, from one row per viewer with a short list of scored ``titles``.
 
-    The lists have about ``size`` entries, which fan out into ten times as many topics. So a lane of
-    viewers meets the index rows of just its titles in a task, and of all their sums only the leading
-    ones become rows: for each kind, all topics with one of a viewer's best ``places`` distinct sums.
+    The lists have about ``size`` entries, which fan out into ten times as many topics. So they are packed into
+    pages, which name each title once. A page meets the index rows of just its titles in a task, and of all its
+    sums only the leading ones become rows: for each kind, all topics with one of a viewer's best ``places``
+    distinct sums.
     """
-    lists, lanes = materialize(lists), partitions_for(lists.sparkSession, size, LISTED_PER_TASK)
-    own = lists.select("user_id", "titles", lane("user_id", lanes).alias("lane"))
-    needed = own.select(F.col("lane").alias("target"), F.explode("titles.title_id").alias("title_id")).distinct()
+    lanes, page_size = partitions_for(lists.sparkSession, size, LISTED_PER_TASK), LISTED_PER_TASK
+    packed = lists.select("user_id", "titles").mapInArrow(lambda rows: topic_sums.pages(rows, page_size), _PAGES)
+    pages = materialize(packed.withColumn("page", F.monotonically_increasing_id()))
+    numbers = long_array(sorted(page for (page,) in pages.select("page").collect()))
+    own = pages.withColumn("lane", (F.array_position(numbers, F.col("page")) % lanes).cast("int"))
+    needed = own.select(F.col("lane").alias("target"), F.explode("title_ids").alias("title_id"))
     topics = [F.col(kind)["topic"].alias(kind) for kind in index.kinds]
     titles = needed.join(index.titles.rows.select("title_id", *topics), "title_id")
     left, right = (rows.repartitionById(lanes, key).groupBy(key) for rows, key in ((own, "lane"), (titles, "target")))
