@@ -22,3 +22,12 @@ def test_links_reach_their_block_in_few_packets_whatever_their_order(monkeypatch
     (block,) = laid_out(links)
     assert block["ids"] == sorted(map(str, range(1, 50, 2)))
     assert [block] == laid_out(links.take(np.random.default_rng(0).permutation(1000)))
+
+
+def test_packed_vectors_keep_every_bit_in_less_room_than_their_values():
+    draw = np.random.default_rng(1)
+    vectors = (draw.random((5000, 37)) * (draw.random((5000, 37)) < 0.3)).astype(np.float32)
+    assert len(factor_blocks._pack_vectors(vectors)) < vectors[vectors > 0].nbytes
+    for own in (vectors, np.zeros((3, 5), np.float32)):
+        unpacked = factor_blocks._unpack_vectors(pa.scalar(factor_blocks._pack_vectors(own)))
+        assert factor_blocks._with_zeros(*unpacked, *own.shape).tobytes() == own.tobytes()

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from topicloom.functions.kernels import BATCH_VALUES, as_matrix, as_rows, nonnegative_minimum, portions, slices
-from topicloom.functions.packets import pack, unpack
+from topicloom.functions.packets import by_byte, from_bytes, pack, unpack
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -58,11 +58,14 @@ def _with_zeros(bits: np.ndarray, values: np.ndarray, rows: int, factors: int) -
 
 
 def _pack_vectors(vectors: np.ndarray, *more: np.ndarray) -> bytes:
-    return pack(*_without_zeros(vectors), *more)
+    bits, values = _without_zeros(vectors)
+    return pack(bits, *np.split(by_byte(values), values.itemsize), *more, compression="zstd")
 
 
 def _unpack_vectors(data: pa.BinaryScalar) -> list[np.ndarray]:
-    return unpack(data)
+    """The vectors without their zeros, to the last bit, and what was packed with them."""
+    bits, *rest = unpack(data)
+    return [bits, from_bytes(np.concatenate(rest[:4]), np.float32), *rest[4:]]
 
 
 def _numbered(ids: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
