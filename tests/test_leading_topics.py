@@ -72,3 +72,15 @@ def test_lists_are_rolled_up_from_pages_that_name_each_title_once(configure, mon
     assert_same_rows(picks.roll_up_lists(lists, index, Rules(), 1), picks.roll_up(scores, index, Rules(), 1))
     named = [page.title_ids for page in stored[0].collect()]
     assert 8 < len(named) < lists.count() / 2 and all(len(ids) == len(set(ids)) for ids in named)
+
+
+def test_a_roll_up_ranks_few_sums_and_picks_as_from_all(configure, monkeypatch, index, pairs):
+    configure(BATCH_SETTING, 7)
+    draw, rank, ranked = F.pmod(F.hash("user_id", "title_id"), 40), picks._best_distinct_sums, []
+    score = F.when(draw == 0, float("nan")).when((draw > 1) & (F.col("user_id") != ""), draw / 4 - 2)
+    scores = pairs.select("user_id", "title_id", score.alias("score"))
+    whole = index.named(profiles.sum_topics(scores, index, {"score": F.sum("score")}, 1))
+    monkeypatch.setattr(picks, "_best_distinct_sums", lambda sums, rules: ranked.append(sums) or rank(sums, rules))
+    results = picks.roll_up(scores, index, Rules(), 1), rank(whole, Rules())
+    assert_same_rows(*(rows.replace(float("nan"), 1e9) for rows in results))
+    assert ranked[0].count() < whole.count() / 4

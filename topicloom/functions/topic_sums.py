@@ -97,6 +97,22 @@ def leading_frequencies(pairs: pa.Table, weights: pa.Table, places: tuple[int, i
     return profiles.rows(kept, **{name: values.astype(np.int64) for name, values in counts.items()})
 
 
+def leading_scores(pairs: pa.Table, tags: pa.Table, places: tuple[int, int], decimals: int) -> pa.RecordBatch:
+    """The summed ``score`` of the topics that have one of a viewer's best distinct sums, or only null scores.
+
+    ``tags`` has each ``topic`` that is a tag. ``places`` are for tags and people.
+    """
+    profiles = _Profiles(pairs)
+    sums = profiles.total(pairs["score"].fill_null(0).to_numpy()[profiles.pair])
+    is_null = profiles.total(pairs["score"].is_valid().to_numpy()[profiles.pair]) == 0
+    is_tag = pc.is_in(profiles.topics, tags["topic"].combine_chunks()).to_numpy(zero_copy_only=False)[profiles.topic]
+    kept = is_null.copy()
+    for enters, count in zip((is_tag, ~is_tag), places):
+        rows = np.flatnonzero(enters & ~is_null)
+        kept[rows] = _is_leading(profiles.owner[rows], np.rint(sums[rows] * 10**decimals), count)
+    return profiles.rows(kept, score=pa.array(sums, mask=is_null))
+
+
 def pages(batches: Iterable[pa.RecordBatch], page_size: int) -> Iterator[pa.RecordBatch]:
     """Viewers' scored ``titles`` as rows of about ``page_size`` entries: the ``title_ids`` and the packed ``lists``."""
     for rows in portions(batches, page_size, lambda batch: len(batch["titles"].flatten())):

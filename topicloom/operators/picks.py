@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.config import PERSON, SCORE_DECIMALS, TAG, TIE_DECIMALS, VERSION, Rules
-from topicloom.functions.columns import is_person, per_kind
+from topicloom.functions import topic_sums
+from topicloom.functions.columns import is_person, is_tag, per_kind
 from topicloom.operators import profiles
 from topicloom.operators.index import TopicIndex
 from topicloom.operators.ranking import rank_within, top_k
@@ -110,7 +111,10 @@ def roll_up(title_scores: DataFrame, index: TopicIndex, rules: Rules, size: int)
     together end with equal sums and would fill a viewer's places with one interest, so only the
     smallest name of each sum stays. ``size`` is about the number of scores.
     """
-    sums = profiles.sum_topics(title_scores, index, {"score": F.sum("score").cast("double")}, size)
+    tags, places = index.names.where(is_tag()).select("topic").toArrow(), (rules.tags, rules.people)
+    leading = partial(topic_sums.leading_scores, tags=tags, places=places, decimals=TIE_DECIMALS)
+    scores = title_scores.select("user_id", "title_id", F.col("score").cast("double"))
+    sums = profiles.sum_topics(scores, index, {"score": F.sum("score")}, size, leading=leading)
     return _best_distinct_sums(index.named(sums), rules)
 
 
