@@ -141,3 +141,15 @@ def test_votes_are_summed_in_tasks_sized_by_their_number(spark, configure, monke
     pairs = frame(spark, [(user, t) for user, own in watched.items() for t in own], "user_id string, title_id string")
     found = cowatch.recommend(pairs, frame(spark, links, "title_id string, neighbor_id string, overlap double"), 6)
     assert tuples(found) == expected and found.rdd.getNumPartitions() >= 225 * 5 / 50
+
+
+def test_sets_that_share_only_a_few_tokens_are_not_sent_on_to_be_compared(spark, monkeypatch):
+    draw, verify, compared = random.Random(4), similar_sets._verified, []
+    sets = {f"large{number}": set(draw.sample(range(300), 50)) for number in range(80)}
+    sets |= {f"small{number}": set(draw.sample(range(60), 10)) for number in range(80)}
+    sets |= {f"near {name}": set(sorted(sets[name])[: len(sets[name]) // 2]) for name in ("large0", "small0")}
+    monkeypatch.setattr(similar_sets, "_verified", lambda *args: compared.append(args[0].count()) or verify(*args))
+    members = frame(spark, [(name, token) for name, own in sets.items() for token in own], "id string, token int")
+    expected = [pair for pair in overlaps(sets) if pair[3] >= 0.5]
+    assert tuples(similar_sets.similar_pairs(members, 0.5)) == expected
+    assert 2 <= len(expected) <= compared[0] < 30

@@ -4,15 +4,19 @@ This is a prefix-filter join (Bayardo et al., 2007; Xiao et al., 2008), so no pa
 Tokens are ordered rarest first. Two sets that are similar enough must share tokens near the
 start of both, so only those form join keys, and a hit title or a mood tag hardly ever does.
 Small sets must share two such tokens, which keeps the candidates about linear in the data.
+Keys carry a bitmap of their set (Sandes et al., 2020). Two bitmaps differ in no more bits than their
+sets do in tokens, so most candidates are ruled out where they meet, before any is shuffled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.columns import jaccard
-from topicloom.operators.layout import tiled_join
+from topicloom.functions.columns import jaccard, lane
+from topicloom.operators.layout import Lookup, tiled_join
 from topicloom.operators.ranking import number_rows
 from topicloom.sources.scratch import materialize
 
@@ -23,6 +27,8 @@ ROW_TOKENS = 4096
 
 _WHOLE = -1
 _NO_TOKEN = -1
+# The 64-bit words of a set's bitmap. Two-token keys, which join small sets, carry them folded into one.
+_BITMAP_WORDS = 8
 
 
 def _at_least(amount: Column) -> Column:
@@ -35,7 +41,7 @@ def _needed(size_a: Column, size_b: Column, threshold: float) -> Column:
 
 
 def _copies(members: DataFrame, min_size: int) -> DataFrame:
-    """Each ``id`` with its ``size``, the smallest id of the same set (``set_id``) and their number.
+    """Each ``id`` with its ``size``, a number for its set (``set_id``), that set's ``copies``, and if it ``is_first``.
 
     Sets are compared by two order-free 64-bit fingerprints, so no set has to be gathered.
     """
@@ -43,27 +49,38 @@ def _copies(members: DataFrame, min_size: int) -> DataFrame:
     sets = materialize(members.groupBy("id").agg(F.count("*").alias("size"), *prints).where(F.col("size") >= min_size))
     same_set = ["size", "print_1", "print_2"]
     # Adaptive execution can split the join on a large class only between stored tables.
-    classes = materialize(sets.groupBy(*same_set).agg(F.min("id").alias("set_id"), F.count("*").alias("copies")))
-    return materialize(sets.join(classes, same_set).select("id", "size", "set_id", "copies"))
+    classes = sets.groupBy(*same_set).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    classes = materialize(classes.withColumn("set_id", F.monotonically_increasing_id()))
+    is_first = (F.col("id") == F.col("first_id")).alias("is_first")
+    return materialize(sets.join(classes, same_set).select("id", "size", "set_id", "copies", is_first))
+
+
+def _bitmap_word(word: int) -> Column:
+    """Aggregate: one word of the bitmap in which each token ``rank`` flips one bit."""
+    place = lane("rank", 64 * _BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    return F.bit_xor(F.when(F.shiftright(place, 6) == word, bit).otherwise(0))
 
 
 def _token_rows(members: DataFrame, copies: DataFrame, row_tokens: int) -> DataFrame:
-    """Each distinct set as sorted ``tokens`` ranks, with the number of its tokens in earlier rows."""
-    ranks = number_rows(members.groupBy("token").count(), ["count", "token"], "rank")
-    firsts = copies.where(F.col("id") == F.col("set_id")).select("id", "size")
+    """Each distinct set's number, ``bitmap`` and sorted ``tokens`` ranks, and how many of them are in earlier rows."""
+    ranks = Lookup.of(number_rows(members.groupBy("token").count(), ["count", "token"], "rank").drop("count"))
+    firsts = copies.where("is_first").select("id", "set_id", "size")
     part = F.when(F.col("size") <= row_tokens, _WHOLE).otherwise(F.floor(F.col("rank") / row_tokens))
+    words = {f"word_{word}": _bitmap_word(word) for word in range(_BITMAP_WORDS)}
     rows = (
         members.join(firsts, "id")
-        .join(ranks, "token")
-        .groupBy("id", "size", part.alias("part"))
-        .agg(F.sort_array(F.collect_list("rank")).alias("tokens"))
+        .join(ranks.side, "token")
+        .groupBy(F.col("set_id").alias("id"), "size", part.alias("part"))
+        .agg(F.sort_array(F.collect_list("rank")).alias("tokens"), *(own.alias(name) for name, own in words.items()))
     )
     through = F.sum(F.size("tokens")).over(Window.partitionBy("id").orderBy("part"))
-    return materialize(rows.withColumn("before", through - F.size("tokens")))
+    bitmap = F.array(*(F.bit_xor(word).over(Window.partitionBy("id")) for word in words))
+    return materialize(rows.withColumns({"before": through - F.size("tokens"), "bitmap": bitmap}).drop(*words))
 
 
 def _keys(rows: DataFrame, needed: Column, by_two: Column, by_one: Column, side: str) -> DataFrame:
-    """The join keys (``first``, ``second``) of each set, and how many tokens follow the key."""
+    """The join keys (``first``, ``second``) of each set with its bitmap, and how many tokens follow the key."""
     prefix = F.col("size") - needed + 1
     in_reach = F.greatest(prefix + 1 - F.col("before"), F.lit(0)).cast("int")
     tokens = rows.select("*", F.posexplode(F.slice("tokens", 1, in_reach)).alias("index", "second"))
@@ -72,15 +89,24 @@ def _keys(rows: DataFrame, needed: Column, by_two: Column, by_one: Column, side:
         F.slice("tokens", 1, F.when(by_two, F.col("index")).otherwise(0)),
         F.array_repeat(F.lit(_NO_TOKEN).cast("bigint"), (by_one & (place <= prefix)).cast("int")),
     )
-    return tokens.select(
-        F.explode(firsts).alias("first"),
+    folded = reduce(lambda a, b: a.bitwiseXOR(b), (F.col("bitmap")[word] for word in range(_BITMAP_WORDS)))
+    return tokens.withColumn("first", F.explode(firsts)).select(
+        "first",
         "second",
         F.col("id").alias(f"id_{side}"),
         F.col("size").alias(f"size_{side}"),
+        folded.alias(f"folded_{side}"),
         (F.col("size") - place).alias(f"rest_{side}"),
+        F.when(F.col("first") == _NO_TOKEN, F.col("bitmap")).alias(f"bitmap_{side}"),
     )
 
 
+def _fewest_unshared() -> Column:
+    """The bits in which the bitmaps of two joined keys differ. At least so many tokens are in only one set."""
+    words = (F.col("bitmap_a")[word].bitwiseXOR(F.col("bitmap_b")[word]) for word in range(_BITMAP_WORDS))
+    return F.coalesce(sum(map(F.bit_count, words)), F.bit_count(F.col("folded_a").bitwiseXOR(F.col("folded_b"))))
+
+
 def _candidates(rows: DataFrame, threshold: float) -> DataFrame:
     """Pairs that may reach the threshold; ``a`` is the smaller set, and its size decides the key."""
     size = F.col("size")
@@ -103,6 +129,7 @@ def _candidates(rows: DataFrame, threshold: float) -> DataFrame:
         tiled_join(smaller, larger, ["first", "second"], "id_a", "id_b")
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b"))))
         .where(most_shared >= _needed(size_a, size_b, threshold))
+        .where(_fewest_unshared() <= size_a + size_b - 2 * _needed(size_a, size_b, threshold))
         .select("id_a", "id_b", "size_a", "size_b")
         .distinct()
     )
@@ -135,8 +162,8 @@ def similar_pairs(members: DataFrame, threshold: float, min_size: int = 1, row_t
     copies = _copies(members, min_size)
     rows = _token_rows(members, copies, row_tokens)
 
-    repeated = copies.where((F.col("id") == F.col("set_id")) & (F.col("copies") > 1))
-    identical = repeated.select("id", "id", "size", F.lit(1.0)).toDF("id_a", "id_b", "shared", "similarity")
+    repeated = copies.where(F.col("is_first") & (F.col("copies") > 1))
+    identical = repeated.select("set_id", "set_id", "size", F.lit(1.0)).toDF("id_a", "id_b", "shared", "similarity")
     set_pairs = materialize(_verified(_candidates(rows, threshold), rows, threshold, row_tokens).unionByName(identical))
 
     def ids(side: str) -> DataFrame:
