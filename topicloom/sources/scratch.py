@@ -17,6 +17,9 @@ from topicloom.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Ids draw on few characters but hardly repeat, so a codec that only looks for repeats leaves them large.
+_COMPRESSION = "zstd"
+
 _application_folders: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -61,7 +64,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(frame: DataFrame, reader: DataFrameReader | None = None) -> DataFrame:
     """Compute ``frame`` once, for several readers or for the next step of a loop."""
     path = scratch_path(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=_COMPRESSION)
     return (reader or frame.sparkSession.read.schema(frame.schema)).parquet(path)
 
 
@@ -70,7 +73,7 @@ def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     path = scratch_path(spark, "table")
     with scratch_scope(spark):
         frame = build()
-        frame.write.parquet(path)
+        frame.write.parquet(path, compression=_COMPRESSION)
     return spark.read.schema(frame.schema).parquet(path)
 
 
