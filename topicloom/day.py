@@ -177,14 +177,14 @@ class Day:
         """The head of each served viewer's rankings, from which both TF-IDF models pick."""
         if self._kept_leaders is not None:
             return self._kept_leaders
-        index = self.index.only(*self.rules.picked_kinds)
-        profile = profiles.leading_profile(self.user_titles, index, self.tag_weights, self.rules, self.size)
-        return picks.leaders(profile, self.rules)
+        return picks.leaders(self.profile(*self.rules.picked_kinds, served_only=True), self.rules)
 
     def keep_leaders(self) -> Day:
         """Store the leaders, so that the profiles are summed and ranked once for all their readers."""
         if self._kept_leaders is None:
-            self._kept_leaders = materialize(self.leaders)
+            index = self.index.only(*self.rules.picked_kinds)
+            profile = profiles.leading_profile(self.user_titles, index, self.tag_weights, self.rules, self.size)
+            self._kept_leaders = materialize(picks.leaders(profile, self.rules))
         return self
 
     # The factor model
