@@ -169,3 +169,9 @@ def test_new_views_are_written_only_to_their_day_folders(spark, tmp_path, monkey
         new = job.store_new_views(batch("a", "b", "b"), 1)
         assert tuples(new) == [(AS_OF, "u", "b")] and all("/views/" in name for name in new.inputFiles())
     assert tuples(job.read()) == [(AS_OF, "u", "a"), (AS_OF, "u", "b")]
+
+
+def test_a_batch_of_tfidf_topics_builds_no_whole_profiles(day, sample_data, tmp_path, monkeypatch):
+    monkeypatch.delattr("topicloom.operators.profiles.term_frequencies")
+    found = TfidfTopics(day, str(tmp_path)).replay(day.history_of(None), deliveries=1)
+    assert_same_rows(found, stated(sample_data, "stream_tfidf_topics"))
