@@ -13,7 +13,7 @@ from tests.samples import frame
 from topicloom import Rules
 from topicloom.operators import picks, profiles
 from topicloom.operators.index import TopicIndex
-from topicloom.operators.layout import Lookup
+from topicloom.operators.layout import BROADCAST_LIMIT_SETTING, Lookup
 from topicloom.sources.scratch import materialize
 
 TOPICS = "array<struct<topic: bigint, pairings: bigint>>"
@@ -84,3 +84,19 @@ def test_a_roll_up_ranks_few_sums_and_picks_as_from_all(configure, monkeypatch,
     results = picks.roll_up(scores, index, Rules(), 1), rank(whole, Rules())
     assert_same_rows(*(rows.replace(float("nan"), 1e9) for rows in results))
     assert ranked[0].count() < whole.count() / 4
+
+
+@pytest.mark.parametrize(("broadcast_limit", "pairs_per_task"), [(1 << 30, 1000), (1 << 30, 40), (-1, 1000)])
+def test_leaders_from_viewing_equal_those_of_whole_profiles(
+    configure, monkeypatch, capsys, index, pairs, weights, broadcast_limit, pairs_per_task
+):
+    rules = Rules()
+    whole = profiles.with_scores(profiles.term_frequencies(pairs, index, 1, rules.min_titles), index, weights)
+    configure(BATCH_SETTING, 50)
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    monkeypatch.setattr(profiles, "PAIRS_PER_TASK", pairs_per_task)
+    found = picks.leaders_from_viewing(pairs, index, weights, rules, 1)
+    assert_same_rows(found, picks.leaders(whole, rules))
+    found.explain()
+    is_ranked_in_place = capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert is_ranked_in_place == (broadcast_limit > 0 and pairs_per_task > index.titles.count)
