@@ -12,6 +12,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import stated
 from tests.samples import AS_OF, ago, frame, tuples
@@ -115,6 +116,15 @@ def test_lists_from_several_cells_are_merged_without_a_row_for_each_match(spark)
     assert "Generate" not in plan.getvalue()
 
 
+def test_barred_items_are_gathered_only_for_the_cells_that_are_visited(spark, monkeypatch):
+    items = materialize(frame(spark, [("near", 0), ("far", 1)], "item string, cell int"))
+    barred = materialize(frame(spark, [("q", "near"), ("q", "far")], "query string, item string"))
+    gather, checked = F.collect_list, F.when(F.col("item") == "far", F.raise_error("not visited"))
+    monkeypatch.setattr(F, "collect_list", lambda item: gather(checked.otherwise(F.col(item))))
+    found = nearest._with_barred_lists(frame(spark, [("q", 0), ("r", 1)], "query string, cell int"), items, barred, 2)
+    assert tuples(found) == [("q", 0, ["near"]), ("r", 1, [])]
+
+
 def test_the_longest_items_share_a_cell_whatever_their_factors(spark):
     items = {f"{kind}{n}": np.eye(4)[n % 4] * size for kind, size in (("hit", 5), ("rare", 0.1)) for n in range(8)}
     cells = nearest._in_cells(vector_frame(spark, items, "item"), 8)
