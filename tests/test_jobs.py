@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import samples
@@ -23,6 +24,7 @@ from topicloom.jobs.erasure import erase_accounts
 from topicloom.jobs.history import UserTitles, load_reports
 from topicloom.jobs.nightly import run_night
 from topicloom.jobs.title_registry import TitleRegistry
+from topicloom.operators.layout import BROADCAST_LIMIT_SETTING
 from topicloom.plans import catalog, publishing
 from topicloom.sources import schemas, tables
 from topicloom.sources.files import Folder
@@ -227,6 +229,34 @@ def test_a_stopped_erasure_is_finished_and_touches_nothing_else(spark, tmp_path,
     assert not in_files & {"cat", ""}
 
 
+@pytest.mark.parametrize(("broadcast_limit", "shuffles_by_day"), [(1 << 20, 0), (-1, 1)])
+def test_erasure_regroups_the_history_only_after_a_join_by_shuffle(
+    spark, tmp_path, configure, monkeypatch, capsys, broadcast_limit, shuffles_by_day
+):
+    history, topics = f"{tmp_path}/history", TopicTable(spark, f"{tmp_path}/topics")
+    reports = [("u", AS_OF), ("u", AS_OF), ("v", AS_OF), (None, AS_OF), ("v", ago(1))]
+    tables.replace_partitions(frame(spark, reports, "user_id string, watch_day date"), history, "watch_day")
+    for model in BOTH:
+        topics.publish(published(spark, "1", "2"), AS_OF, model)
+    write = DataFrameWriter.parquet
+
+    def explained(writer, path, **options):
+        if path.startswith(history) and writer._df.inputFiles():
+            writer._df.explain()
+        write(writer, path, **options)
+
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    assert tuples(erase_accounts(frame(spark, [("u",)], "user_id string"), history, topics.root.path)) == [
+        ("history", ago(1), 1, 0, 0, 1, 1),
+        ("history", AS_OF, 4, 2, 1, 2, 1),
+        ("topics", AS_OF, 4, 4, 1, 0, 0),
+    ]
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == 2
+    assert plans.count("Exchange hashpartitioning(watch_day") == shuffles_by_day
+
+
 def test_stored_viewing_advances_from_new_rows_alone(spark, sample_data, tmp_path):
     history, table = Day(spark, sample_data, AS_OF).history_of(None), UserTitles(spark, str(tmp_path))
     table.advance(history, ago(1), landing_cutoff(ago(1)))

@@ -39,7 +39,7 @@ def erase_accounts(closed: DataFrame, history_path: str, topics_path: str) -> Da
         raise ValueError(f"{topics_path} is no topic table")
     history.repair()
     topic_folders = topics.repair()
-    accounts = Lookup.of(closed.select("user_id", F.col("user_id").alias("closed_id")).dropna().distinct()).side
+    accounts = Lookup.of(closed.select("user_id", F.col("user_id").alias("closed_id")).dropna().distinct())
 
     def stored_users() -> DataFrame:
         watched = history.read().select(F.lit("history").alias("store"), F.col(history.column).alias("day"), "user_id")
@@ -47,22 +47,22 @@ def erase_accounts(closed: DataFrame, history_path: str, topics_path: str) -> Da
         return watched.unionByName(picked, allowMissingColumns=True)
 
     def without_closed(rows: DataFrame) -> DataFrame:
-        return rows.join(accounts, "user_id", "left_anti")
+        return rows.join(accounts.side, "user_id", "left_anti")
 
+    # Plain counts come first: gathering sets straight from the stored rows would sort them all.
+    held = stored_users().join(accounts.side, "user_id", "left").groupBy("store", "day", "model", "closed_id").count()
+    is_closed = F.col("closed_id").isNotNull()
     before = materialize(
-        stored_users()
-        .join(accounts, "user_id", "left")
-        .groupBy("store", "day")
-        .agg(
-            F.count("*").alias("rows_before"),
-            F.count("closed_id").alias("rows_erased"),
+        held.groupBy("store", "day").agg(
+            F.sum("count").alias("rows_before"),
+            F.sum(F.when(is_closed, F.col("count")).otherwise(0)).alias("rows_erased"),
             F.count_distinct("closed_id").alias("users_erased"),
-            F.collect_set(F.when(F.col("closed_id").isNotNull(), F.col("model"))).alias("models"),
+            F.collect_set(F.when(is_closed, F.col("model"))).alias("models"),
         )
     )
     affected = before.where(F.col("rows_erased") > 0).collect()
     days = {row.day for row in affected if row.store == "history"}
-    history.rewrite(without_closed(history.read(days)), days)
+    history.rewrite(without_closed(history.read(days)), days, rebalance=not accounts.is_small)
     for row in affected:
         for model in row.models:
             topics.rewrite(row.day, model, without_closed)

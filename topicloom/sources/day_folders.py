@@ -38,10 +38,13 @@ class DayFolders:
         for name in self._aside.names(f"{self.column}=*"):
             (self._aside / name).move_files(self.root / name, "part-*")
 
-    def rewrite(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Replace the given days with ``rows``, which may be read from them. A day may be left without rows."""
+    def rewrite(self, rows: DataFrame, days: Collection[date], rebalance: bool = True) -> None:
+        """Replace the given days with ``rows``, which may be read from them. A day may be left without rows.
+
+        Rows that were only filtered since they were read still lie by day, and need no ``rebalance``.
+        """
         if days:
-            self._write_aside(rows)
+            self._write_aside(rows, rebalance)
             self.root.write_text(_PENDING, " ".join(map(str, sorted(days))))
             self.repair()
 
@@ -49,13 +52,14 @@ class DayFolders:
         """Finish a rewrite that a stop cut short, and leave no rows aside."""
         if days := set(map(date.fromisoformat, (self.root.read_text(_PENDING) or "").split())):
             rows = tables.read_written_days(self.spark, self._aside.path, self.schema, self.column)
-            tables.replace_partitions(rows, self.root.path, self.column)
+            tables.replace_partitions(rows, self.root.path, self.column, rebalance=False)
             for day in days - self._aside.day_folders(self.column).keys():
                 tables.store_day(no_rows(self.spark, self.schema).drop(self.column), self.root.path, day, self.column)
             self.root.write_text(_PENDING, "")
         if self._aside.day_folders(self.column):
             self._write_aside(no_rows(self.spark, self.schema))
 
-    def _write_aside(self, rows: DataFrame) -> None:
-        writer = rows.select(*self.schema.names).hint("rebalance", self.column).write.partitionBy(self.column)
+    def _write_aside(self, rows: DataFrame, rebalance: bool = True) -> None:
+        rows = rows.select(*self.schema.names)
+        writer = (rows.hint("rebalance", self.column) if rebalance else rows).write.partitionBy(self.column)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._aside.path)

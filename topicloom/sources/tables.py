@@ -135,12 +135,13 @@ def read_weights(spark: SparkSession, locations: Locations, day: date) -> DataFr
     return read_days(spark, locations, "idf_weights", schemas.IDF_WEIGHTS, "idf_day", DayRange.only(day))
 
 
-def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, *columns: str, rebalance: bool = True) -> None:
     """Write one folder for each value of the columns in ``rows``, replacing those and leaving all others.
 
-    Rebalancing gives a small partition one file and splits a large one among tasks.
+    Rebalancing gives a small partition one file and splits a large one among tasks. Rows that come
+    straight from such folders need none.
     """
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
+    writer = (rows.hint("rebalance", *columns) if rebalance else rows).write.partitionBy(*columns)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
