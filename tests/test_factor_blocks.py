@@ -31,3 +31,14 @@ def test_packed_vectors_keep_every_bit_in_less_room_than_their_values():
     for own in (vectors, np.zeros((3, 5), np.float32)):
         unpacked = factor_blocks._unpack_vectors(pa.scalar(factor_blocks._pack_vectors(own)))
         assert factor_blocks._with_zeros(*unpacked, *own.shape).tobytes() == own.tobytes()
+
+
+def test_a_dealt_link_takes_a_few_bytes_however_long_its_ids():
+    draw = np.random.default_rng(2)
+    users, titles = (np.array([draw.bytes(8).hex() for _ in range(count)]) for count in (1000, 2000))
+    user, title, never = np.arange(50_000) // 50, draw.integers(0, 2000, 50_000), np.zeros(50_000, bool)
+    ends = {"id": titles[title], "block": np.zeros(50_000, np.int32), "is_hot": never}
+    links = pa.table(ends | {"other": users[user], "other_block": user % 8, "other_is_hot": never})
+    packets = pa.Table.from_batches(factor_blocks.deal(links.to_batches()))
+    assert packets.nbytes < 3 * len(links)
+    assert factor_blocks.lay_out(packets)["ids"].to_pylist() == [sorted(set(titles[title]))]
