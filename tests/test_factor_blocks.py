@@ -5,7 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from topicloom.functions import factor_blocks
+from tests.samples import frame
+from topicloom.functions import factor_blocks, kernels
+from topicloom.operators.least_squares import Sides
+from topicloom.sources.scratch import materialize
 
 
 def test_links_reach_their_block_in_few_packets_whatever_their_order(monkeypatch):
@@ -42,3 +45,25 @@ def test_a_dealt_link_takes_a_few_bytes_however_long_its_ids():
     packets = pa.Table.from_batches(factor_blocks.deal(links.to_batches()))
     assert packets.nbytes < 3 * len(links)
     assert factor_blocks.lay_out(packets)["ids"].to_pylist() == [sorted(set(titles[title]))]
+
+
+def test_moments_lie_in_the_order_that_the_solver_reads():
+    draw, counts = np.random.default_rng(3), np.array([1, 3, 3, 20, 70, 6000])
+    vectors, places = draw.random((50, 6), np.float32) ** 4, draw.integers(0, 50, counts.sum())
+    grams, sums, _ = factor_blocks._moments(vectors, places, np.cumsum(counts) - counts, counts)
+    assert grams[:, 0].flags.c_contiguous
+    linked = np.split(vectors[places].astype(np.float64), np.cumsum(counts)[:-1])
+    assert np.allclose(grams, [own.T @ own for own in linked], rtol=1e-12, atol=0)
+    grams += 1 + np.eye(6) / 10
+    found = kernels.nonnegative_minimum(grams, sums)
+    slope = np.einsum("nij,nj->ni", grams, found) - sums
+    assert found.min() == 0 and slope.min() > -1e-9 and np.abs(slope * found).max() < 1e-9
+
+
+def test_each_pair_is_read_once_to_lay_out_both_sides(spark, monkeypatch):
+    pairs = materialize(frame(spark, [("a", "x"), ("a", "y"), ("b", "x")], "user_id string, title_id string"))
+    mapped, passes = type(pairs).mapInArrow, []
+    monkeypatch.setattr(type(pairs), "mapInArrow", lambda *given: passes.append(given) or mapped(*given))
+    sides = Sides.of(pairs)
+    found = [side.rows.select("block", "ids").collect() for side in (sides.users, sides.titles)]
+    assert len(passes) == 1 and found == [[(0, ["a", "b"])], [(0, ["x", "y"])]]

@@ -17,13 +17,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from topicloom.functions.kernels import BATCH_VALUES, as_matrix, as_rows, nonnegative_minimum, portions, slices
+from topicloom.functions.kernels import as_matrix, as_rows, empty_systems, nonnegative_minimum, portions, slices
 from topicloom.functions.packets import by_byte, coded, decoded, from_bytes, pack, unpack
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: The most matrix elements of systems that are solved together.
 SOLVED_VALUES = 1 << 20
+#: About so many values of linked vectors are multiplied at once, which keeps them in a core's cache.
+LINKED_VALUES = 1 << 15
+#: From so many links on, NumPy's symmetric product is faster than its general one.
+SYMMETRIC_LINKS = 64
 #: About so many links are dealt to their blocks at once.
 DEALT_LINKS = 1 << 20
 
@@ -33,6 +37,9 @@ TASK_BLOCKS = 8
 #: A packet's origin is the block whose vectors it holds, or ``HOT``.
 HOT = -1
 
+#: The columns of a link: three for each of its ends.
+LINK = ["id", "block", "is_hot", "other", "other_block", "other_is_hot"]
+
 _SOLVED = pa.schema(
     {
         "block": pa.int32(),
@@ -94,6 +101,14 @@ def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"block": blocks[order[[start]]], "data": [data]})
 
 
+def deal_both_ends(batches: Iterable[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Deal each link to the block of its ``id``, and reversed to that of the ``other``, numbered from ``blocks`` on."""
+    for rows in portions(batches, DEALT_LINKS):
+        yield from deal(rows.to_batches())
+        for packet in deal(rows.select(LINK[3:] + LINK[:3]).rename_columns(LINK).to_batches()):
+            yield packet.set_column(0, "block", pc.add(packet["block"], pa.scalar(blocks, pa.int32())))
+
+
 def lay_out(packets: pa.Table) -> pa.Table:
     """A block's links as one row: its ``ids``, what they send where (``members``), and what they read (``links``)."""
     ids, own, others, other, marks = zip(*map(unpack, packets["data"]))
@@ -185,14 +200,14 @@ class _Received:
 def _moments(vectors: np.ndarray, places: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """The Gram matrix, sum and number of the vectors that each id is linked to. Runs of equal counts go together."""
     factors = vectors.shape[1]
-    grams, sums = np.empty((len(counts), factors, factors)), np.empty((len(counts), factors))
+    grams, sums = empty_systems(len(counts), factors), np.empty((len(counts), factors))
     for first, last in _runs(counts):
         count = counts[first]
-        for start, end in pairwise([*range(first, last, max(BATCH_VALUES // (count * factors), 1)), last]):
+        for start, end in pairwise([*range(first, last, max(LINKED_VALUES // (count * factors), 1)), last]):
             linked = vectors.take(places[starts[start:end, None] + np.arange(count)], axis=0)
             own = linked.astype(np.float64)
-            # With a second copy NumPy takes the general product, which is the faster one at this size.
-            np.matmul(own.transpose(0, 2, 1), linked.astype(np.float64), out=grams[start:end])
+            # With a second copy NumPy takes the general product.
+            np.matmul(own.transpose(0, 2, 1), own.copy() if count < SYMMETRIC_LINKS else own, out=grams[start:end])
             sums[start:end] = np.ones(count) @ own
     return [grams, sums, counts]
 

@@ -125,13 +125,19 @@ def gram_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"gram": as_rows((vectors.T @ vectors).reshape(1, -1))})
 
 
+def empty_systems(count: int, size: int) -> np.ndarray:
+    """A stack of square matrices whose rows of one number lie side by side, as the solver reads them."""
+    return np.empty((size, count, size)).swapaxes(0, 1)
+
+
 def _solve_free(curvature: np.ndarray, pull: np.ndarray, free: np.ndarray) -> np.ndarray:
     """Solve each system for its free variables, the others being 0. Systems of one size go together."""
-    solution, sizes, width, flat = np.zeros_like(pull), free.sum(axis=1), pull.shape[1], curvature.ravel()
+    solution, sizes, (count, width) = np.zeros_like(pull), free.sum(axis=1), pull.shape
+    flat = curvature.swapaxes(0, 1).ravel()
     for size in np.unique(sizes[sizes > 0]):
         systems = np.flatnonzero(sizes == size)[:, None]
         chosen = np.nonzero(free[systems[:, 0]])[1].reshape(-1, size)
-        reduced = flat.take(((systems * width + chosen) * width)[:, :, None] + chosen[:, None, :])
+        reduced = flat.take(((chosen * count + systems) * width)[:, :, None] + chosen[:, None, :])
         solution[systems, chosen] = np.linalg.solve(reduced, pull[systems, chosen][:, :, None])[:, :, 0]
     return solution
 
@@ -151,14 +157,15 @@ def nonnegative_minimum(curvature: np.ndarray, pull: np.ndarray) -> np.ndarray:
 
     Block principal pivoting (Judice and Pires, 1994): solve for the free variables and swap all
     that break the optimality conditions; after three swaps without progress, swap only the last.
+    Any stack will do, but one from ``empty_systems`` is solved faster.
     """
     systems, size = pull.shape
-    solution = np.zeros_like(pull)
+    solution, by_row = np.zeros_like(pull), curvature.swapaxes(0, 1)
     free = _likely_free(curvature, pull)
     fewest, patience = np.full(systems, size + 1), np.full(systems, 3)
     todo = np.arange(systems)
     while todo.size:
-        a, b = curvature if todo.size == systems else curvature[todo], pull[todo]
+        a, b = (by_row if todo.size == systems else by_row.take(todo, axis=1)).swapaxes(0, 1), pull[todo]
         solution[todo] = x = _solve_free(a, b, free[todo])
         slope = (a @ x[:, :, None])[:, :, 0] - b
         tolerance = 1e-10 * np.abs(b).max(axis=1, keepdims=True)

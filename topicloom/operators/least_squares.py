@@ -154,15 +154,15 @@ class Sides:
                 F.col("chunks").isNotNull().alias(f"{own}_is_hot"),
             )
 
-        def side(own: str, other: str) -> Side:
-            columns = [f"{end}{suffix}" for end in (own, other) for suffix in ("", "_block", "_is_hot")]
-            links = placed.select(*columns).toDF("id", "block", "is_hot", "other", "other_block", "other_is_hot")
-            dealt = links.mapInArrow(factor_blocks.deal, "block int, data binary")
-            gathered = dealt.repartitionById(blocks, "block").groupBy("block")
-            laid_out = gathered.applyInArrow(lambda rows: factor_blocks.lay_out(rows), _LAID_OUT)
-            return Side(materialize(laid_out), blocks, hot[own])
-
-        return cls(*(side(*end) for end in ends))
+        links = placed.select(*[f"{own}{suffix}" for own, _ in ends for suffix in ("", "_block", "_is_hot")])
+        dealt = links.toDF(*factor_blocks.LINK).mapInArrow(
+            lambda rows: factor_blocks.deal_both_ends(rows, blocks), "block int, data binary"
+        )
+        gathered, block = dealt.repartitionById(2 * blocks, "block").groupBy("block"), F.col("block")
+        laid_out = materialize(gathered.applyInArrow(lambda rows: factor_blocks.lay_out(rows), _LAID_OUT))
+        users = Side(laid_out.where(block < blocks), blocks, hot["user_id"])
+        titles = Side(laid_out.where(block >= blocks).withColumn("block", block - blocks), blocks, hot["title_id"])
+        return cls(users, titles)
 
     @property
     def title_ids(self) -> DataFrame:
